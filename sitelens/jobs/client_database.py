@@ -1,0 +1,42 @@
+"""Load the client tables into an SQL database, and extract the models' input from it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sitelens.operators.clients import with_request_totals
+from sitelens.sources.database import Database, append_table, create_table, key_range, read_sql
+
+
+def load_clients(
+    database: Database, clients: DataFrame, ips: DataFrame, requests: DataFrame, create: bool = False
+) -> None:
+    """Append to the tables ``clients``, ``ips`` and ``requests``, creating them first if asked."""
+    if create:
+        create_table(clients, database, "clients", "client_id")
+        create_table(ips, database, "ips", "ip_id")
+        create_table(requests, database, "requests", "request_id", "client_id")
+    for name, rows in {"clients": clients, "ips": ips, "requests": requests}.items():
+        append_table(rows, database, name)
+
+
+def extract_clients(spark: SparkSession, database: Database) -> DataFrame:
+    """Every client with its address, country and number of requests.
+
+    The database joins and counts, one range of client ids per connection, so single requests
+    never cross the wire.
+    """
+    q = database.quote
+    profiles = f"""
+        SELECT c.{q("client_id")}, c.{q("gender")}, c.{q("age")}, c.{q("income_range_id")},
+               i.{q("client_ip")}, i.{q("country")}
+        FROM clients c LEFT JOIN ips i ON i.{q("ip_id")} = c.{q("ip_id")}
+    """
+    totals = f"""
+        SELECT {q("client_id")}, COUNT(*) AS {q("total_requests")}
+        FROM requests GROUP BY {q("client_id")}
+    """
+    bounds = key_range(spark, database, "clients", "client_id")
+    return with_request_totals(
+        read_sql(spark, database, profiles, "client_id", bounds),
+        read_sql(spark, database, totals, "client_id", bounds),
+    ).withColumn("total_requests", F.col("total_requests").cast("bigint"))
