@@ -43,12 +43,16 @@ class Evaluation:
     confusion: DataFrame | None = None
 
 
+def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client of a folder of tables, with its address and country."""
+    clients = read_table(spark, data_dir, "site_clients")
+    return client_profiles(clients, read_table(spark, data_dir, "ips"))
+
+
 def read_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' input from a folder of tables: each client's profile and ``total_requests``."""
-    clients, ips, requests = (
-        read_table(spark, data_dir, name) for name in ("site_clients", "ips", "client_requests")
-    )
-    return with_request_totals(client_profiles(clients, ips), requests_per_client(requests))
+    """The income models' input: each client's profile and ``total_requests``."""
+    totals = requests_per_client(read_table(spark, data_dir, "client_requests"))
+    return with_request_totals(read_profiles(spark, data_dir), totals)
 
 
 def _report_accuracy(spark: SparkSession, output: str) -> float | None:

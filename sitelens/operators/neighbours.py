@@ -48,11 +48,12 @@ def _in_every_group(points: DataFrame, space: FeatureSpace, sizes: str) -> DataF
     """
     views = []
     for subset in product((False, True), repeat=len(space.categories)):
+        flags = ", ".join(map(str, subset))
         shared = ", ".join(f"IF({d}, NULL, point.levels[{i}])" for i, d in enumerate(subset))
         differing = ", ".join(f"IF({d}, point.sizes[{i}], 0)" for i, d in enumerate(subset))
-        views.append(f"array({', '.join(map(str, subset))}), array({shared}), array({differing})")
-    stacked = f"stack({len(views)}, {', '.join(views)}) AS (differing, shared, {sizes})"
-    return points.selectExpr("*", "point.amount AS amount", stacked)
+        views.append(f"struct(array({flags}), array({shared}), array({differing}))")
+    each_view = f"inline(array({', '.join(views)})) AS (differing, shared, {sizes})"
+    return points.selectExpr("*", "point.amount AS amount", each_view)
 
 
 def _lane_cost(space: FeatureSpace) -> Column:

@@ -17,7 +17,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client with its address and country."""
-    return clients.client_profiles(*_tables(spark, data_dir, "site_clients", "ips"))
+    return models.read_profiles(spark, data_dir)
 
 
 def requests_per_client(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.jobs.models import ensure_country_model
+from sitelens.jobs.models import ensure_country_model, read_profiles
 from sitelens.operators import clients, messages
 from sitelens.plans.lineage import scratch_path
-from sitelens.queries.clients import client_profiles
 from sitelens.sources.store import BatchStore
 from sitelens.sources.tables import read_table, stream_table
 from sitelens.streaming import monitors, pages, requests, sessions, topic
@@ -41,7 +40,7 @@ def object_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted country for each request without one, from a saved and reloaded model."""
-    store, pairs = _store(spark), clients.ip_country_pairs(client_profiles(spark, data_dir))
+    store, pairs = _store(spark), clients.ip_country_pairs(read_profiles(spark, data_dir))
     model = ensure_country_model(pairs, f"{store.root}/model")
     requests.score_countries(_log(spark, data_dir), model, store).awaitTermination()
     return store.read(requests.COUNTRY_SCORES)

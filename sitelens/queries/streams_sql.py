@@ -5,9 +5,18 @@ from sitelens.queries.requests_sql import REQUESTS, STATUSES
 
 
 def _member(name: str) -> str:
-    return f"CASE WHEN json_type(value, '$.{name}') = 'VARCHAR' THEN value ->> '$.{name}' END"
+    """The last top-level member with this name, if it is a string."""
+    last = f"list_position(list_reverse(json_keys(value)), '{name}')"
+    member = f"list_reverse(json_extract(value, '$.*'))[{last}]"
+    return f"CASE WHEN json_type({member}) = 'VARCHAR' THEN {member} ->> '$' END"
 
 
+# DuckDB's parser also takes trailing commas, NaN and Infinity, which are not JSON.
+_STRICT = r"""
+json_valid(text) AND NOT regexp_matches(
+    regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')
+"""
+
 _MESSAGES = rf"""
 messages AS (
     SELECT *, {_member("country")} AS country, {_member("path")} AS path,
@@ -15,7 +24,7 @@ messages AS (
            TRY_CAST(regexp_extract({_member("timestamp")},
                                    '^\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?$')
                     AS TIMESTAMP) AS event_time
-    FROM (SELECT *, CASE WHEN json_valid(text) THEN text END AS value
+    FROM (SELECT *, CASE WHEN {_STRICT} THEN text END AS value
           FROM (SELECT message_id, publish_time, payload, try(decode(payload)) AS text,
                        count(*) AS deliveries
                 FROM forbidden_messages GROUP BY ALL)))

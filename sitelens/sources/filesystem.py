@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute location with its scheme, as Spark would resolve it."""
     filesystem, location = hadoop_path(spark, path)

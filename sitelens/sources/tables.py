@@ -1,7 +1,11 @@
 """The input tables, read with declared schemas as batches or as streams."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sitelens.sources import filesystem
+
 SCHEMAS = {
     "web_pages": "name string, html string",
     "bucket_objects": "name string, content binary",
@@ -30,6 +34,10 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, bytes_per_trigger: int = 256 << 30
 ) -> DataFrame:
     """Follow Parquet files as they are added; a backlog is taken in bounded micro-batches."""
+    if not filesystem.is_folder(spark, path):
+        # A stream cannot start from one file or a missing folder, but it can from a pattern.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, f"{{{name}}}")
     return (
         spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", bytes_per_trigger)
@@ -41,5 +49,4 @@ def stream_files(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow ``<data_dir>/<name>.parquet`` as a stream."""
-    # A stream cannot start from a single file, but it can from a pattern that matches one.
-    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name])
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
