@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitelens.plans.ordering import with_position, with_total_before
@@ -80,6 +80,14 @@ class FeatureSpace:
         """The amount's population variance times the squared row count, exactly."""
         return self.rows * self.amount_square_sum - self.amount_sum**2
 
+    def scaled_gap(self, gap: Column) -> Column:
+        """A difference of amounts in population deviations, 0 if the amount is constant."""
+        return gap * (self.rows / math.sqrt(self.amount_spread) if self.amount_spread else 0.0)
+
+    def scaled_amount(self, amount: Column) -> Column:
+        """The amount's standardised value."""
+        return self.scaled_gap(amount - self.amount_sum / max(self.rows, 1))
+
     def with_levels(self, rows: DataFrame) -> DataFrame:
         """Add ``levels``: per category the row's ``level, size, slot``, null for all zeros."""
         names = [f"_level_{index}" for index in range(len(self.categories))]
@@ -111,27 +119,25 @@ class FeatureSpace:
             names.append(name)
         return names
 
-    def _with_features(self, rows: DataFrame, off: list[float], on: list[float], amount: str):
+    def _with_features(
+        self, rows: DataFrame, off: list[float], on: list[float], amount: Column
+    ) -> DataFrame:
         chosen = f"IF(array_contains(slots, slot), {_doubles(on)}[slot], value)"
-        indicators = f"transform({_doubles(off)}, (value, slot) -> {chosen})"
+        indicators = F.expr(f"transform({_doubles(off)}, (value, slot) -> {chosen})")
         return (
             self.with_levels(rows)
             .withColumn("slots", F.col("levels.slot"))
-            .withColumn("features", F.expr(f"array_append({indicators}, {amount})"))
+            .withColumn("features", F.array_append(indicators, amount))
             .drop("levels", "slots")
         )
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add the unscaled ``features``."""
-        width = len(self._dense_levels)
-        return self._with_features(rows, [0.0] * width, [1.0] * width, f"double({self.amount})")
+        width, amount = len(self._dense_levels), F.col(self.amount).cast("double")
+        return self._with_features(rows, [0.0] * width, [1.0] * width, amount)
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` scaled by the fitted mean and population deviation, 0 if constant."""
         odds = [level.size / (self.rows - level.size) for level in self._dense_levels]
-        amount = "0D"
-        if self.amount_spread:
-            mean, deviation = self.amount_sum / self.rows, math.sqrt(self.amount_spread) / self.rows
-            amount = f"({self.amount} - {mean!r}D) / {deviation!r}D"
         off, on = [-math.sqrt(odd) for odd in odds], [1 / math.sqrt(odd) for odd in odds]
-        return self._with_features(rows, off, on, amount)
+        return self._with_features(rows, off, on, self.scaled_amount(F.col(self.amount)))

@@ -61,10 +61,6 @@ def _lane_cost(space: FeatureSpace) -> Column:
     return sum(F.when(share > 0, 1 / (share * (1 - share))).otherwise(0.0) for share in shares)
 
 
-def _gap_cost(gap: Column, space: FeatureSpace) -> Column:
-    return F.pow(gap, 2) * (space.rows**2 / (space.amount_spread or 1))
-
-
 def _tier(cost: Column) -> Column:
     return F.floor(F.log2(cost + 1))
 
@@ -79,7 +75,7 @@ def _lane_members(train: DataFrame, space: FeatureSpace, k: int) -> DataFrame:
 def _probes(queries: DataFrame, members: DataFrame, space: FeatureSpace, k: int) -> DataFrame:
     """Each query point with the lanes that can hold one of its neighbours."""
     members = members.withColumn("cost", _lane_cost(space))
-    off_centre = F.col("cost") + _gap_cost(F.col("amount") - space.amount_sum / space.rows, space)
+    off_centre = F.col("cost") + space.scaled_amount(F.col("amount")) ** 2
     anchors = (
         top_rows_per_group(members, _GROUP, [off_centre, "neighbour_id"], k)
         .groupBy(*_GROUP)
@@ -87,7 +83,7 @@ def _probes(queries: DataFrame, members: DataFrame, space: FeatureSpace, k: int)
     )
     farthest = F.greatest(F.col("amount") - F.col("low"), F.col("high") - F.col("amount"))
     # A little too wide, so that floating-point error cannot shut out a lane that ties.
-    reach = (F.col("most") + _gap_cost(farthest, space)) * (1 + 1e-4)
+    reach = (F.col("most") + space.scaled_gap(farthest) ** 2) * (1 + 1e-4)
     lanes = members.select(*_LANE, "cost", _tier(F.col("cost")).alias("tier")).distinct()
     return (
         _in_every_group(queries, space, "own_sizes")

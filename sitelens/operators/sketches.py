@@ -80,6 +80,8 @@ def frequent_bigrams(lines: DataFrame, share: float = 0.001, error: float = 0.00
         corpus.bigrams(corpus.tokenize(lines))
         .groupBy(_merge_group())
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(bigram, {counters}) sketch"))
+        # A constant group, because an ungrouped merge fails in a task that gets no sketch.
+        .groupBy(F.lit("corpus"))
         .agg(F.sum("n").alias("total"), F.expr(f"{merged} AS frequent"))
         .select(F.inline("frequent").alias("bigram", "estimate"), "total")
         .where(F.col("estimate") >= F.col("total") * (share - error))
