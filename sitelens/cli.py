@@ -6,6 +6,7 @@ A command's parameters are its arguments. Those with a default are options.
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -14,26 +15,42 @@ from pyspark.sql import functions as F
 
 from sitelens.jobs import (
     corpus_report,
+    databases,
     link_report,
     log_to_model,
     models,
+    normalization,
     request_handling,
     request_logging,
     resumable_pagerank,
     upserts,
 )
 from sitelens.operators import clients, corpus, handlers, income, links, pagerank
-from sitelens.queries import catalog
-from sitelens.session import build_session
-from sitelens.sources.files import scan_pages
+from sitelens.queries.catalog import QUERIES
+from sitelens.session import session_builder
+from sitelens.sources import files
+from sitelens.sources.database import Database
 from sitelens.sources.store import BatchStore
-from sitelens.sources.tables import read_table, stream_table
-from sitelens.streaming import monitors, pages, requests, sessions, topic
-from sitelens.streaming.runner import StreamOptions
+from sitelens.sources.tables import read_table, table_path
+from sitelens.streaming import topic
+from sitelens.streaming.catalog import STREAMS
 
 
-def _log_and_objects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "bucket_objects")
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def _database(url: str) -> Database:
+    """Credentials come from the environment, which keeps them out of process lists."""
+    variables = {"user": "SITELENS_DB_USER", "password": "SITELENS_DB_PASSWORD"}
+    options = {option: os.environ[name] for option, name in variables.items() if name in os.environ}
+    return Database(url, options)
+
+
+def _clients(spark: SparkSession, source: str) -> DataFrame:
+    if source.startswith("jdbc:"):
+        return databases.extract_clients(spark, _database(source))
+    return models.read_clients(spark, source)
 
 
 def _print_evaluation(evaluation: models.Evaluation) -> None:
@@ -46,7 +63,20 @@ def _print_evaluation(evaluation: models.Evaluation) -> None:
         matrix.orderBy("true_label").show(len(matrix.columns))
 
 
-def analyze_links(spark: SparkSession, folder: str, prefix: str = links.GRAPH_PREFIX, top: int = 10):
+def import_pages(spark: SparkSession, folder: str, data_dir: str, prefix: str = "") -> None:
+    """Turn a folder of .html files into the web_pages table of a data folder."""
+    files.scan_pages(spark, folder, prefix).write.parquet(table_path(data_dir, "web_pages"))
+
+
+def import_objects(spark: SparkSession, folder: str, data_dir: str) -> None:
+    """Turn a folder of served files into the bucket_objects table of a data folder."""
+    objects = files.scan_objects(spark, folder).select("name", "content")
+    objects.write.parquet(table_path(data_dir, "bucket_objects"))
+
+
+def analyze_links(
+    spark: SparkSession, folder: str, prefix: str = links.GRAPH_PREFIX, top: int = 10
+) -> None:
     """Print degree statistics, PageRank convergence and the top pages of a folder of pages."""
     print(link_report.analyze_link_graph(spark, folder, prefix, top))
 
@@ -58,138 +88,126 @@ def rank_pages(
     prefix: str = links.GRAPH_PREFIX,
     damping: float = pagerank.DAMPING,
     tolerance: float = pagerank.TOLERANCE,
-):
+) -> None:
     """Write the PageRank of a folder of pages, resuming a stopped run with the same output."""
-    site = scan_pages(spark, folder, prefix)
-    trace = resumable_pagerank.run_pagerank(site, output, damping, tolerance)
+    pages = files.scan_pages(spark, folder, prefix)
+    trace = resumable_pagerank.run_pagerank(pages, output, damping, tolerance)
     for iteration, change, total in sorted(trace.collect()):
         print(f"{iteration:>3}  change {change:.6f}  rank left {total:.6f}")
 
 
-def top_counts(spark: SparkSession, pattern: str, output: str, k: int = corpus.TOP_K):
+def top_counts(spark: SparkSession, pattern: str, output: str, k: int = corpus.TOP_K) -> None:
     """Write the top links and word bigrams of the files that match a pattern."""
     top = corpus_report.report_top_counts(spark, pattern, output, k)
     top.orderBy("list_name", "position").show(len(corpus_report.LISTS) * k, truncate=False)
 
 
-def handle_requests(spark: SparkSession, data_dir: str, output: str, profile: str = "basic"):
-    """Decide every logged request by one handler's rules."""
-    log, objects = _log_and_objects(spark, data_dir)
+def handle_requests(spark: SparkSession, data_dir: str, output: str, profile: str = "basic") -> None:
+    """Decide every request of the log by one handler's rules."""
+    log, objects = _tables(spark, data_dir, "request_log", "bucket_objects")
     decisions = request_handling.handle_requests(log, objects, handlers.PROFILES[profile], output)
     decisions.groupBy("status").count().orderBy("status").show()
 
 
-def log_requests(spark: SparkSession, data_dir: str, output: str):
+def log_requests(spark: SparkSession, data_dir: str, output: str) -> None:
     """Append the raw log to the requests table, the failures table and the denied topic."""
-    request_logging.log_requests(*_log_and_objects(spark, data_dir), BatchStore(spark, output))
+    log, objects = _tables(spark, data_dir, "request_log", "bucket_objects")
+    request_logging.log_requests(log, objects, BatchStore(spark, output))
+
+
+def normalize(spark: SparkSession, data_dir: str, logged: str, output: str) -> None:
+    """Split the requests that log-requests wrote into address, client and request tables."""
+    requests = BatchStore(spark, logged).read(request_logging.REQUESTS)
+    normalization.normalize_requests(requests, read_table(spark, data_dir, "income_ranges"), output)
 
 
-def merge_addresses(spark: SparkSession, data_dir: str, output: str):
+def export_requests(
+    spark: SparkSession, logged: str, url: str, first_batch: int = 0, create: bool = False
+) -> None:
+    """Append the requests and failures that log-requests wrote to a JDBC database."""
+    databases.export_requests(BatchStore(spark, logged), _database(url), first_batch, create)
+
+
+def export_clients(spark: SparkSession, data_dir: str, url: str, create: bool = False) -> None:
+    """Append the three client tables to a JDBC database."""
+    tables = _tables(spark, data_dir, "site_clients", "ips", "client_requests")
+    databases.load_clients(_database(url), *tables, create=create)
+
+
+def merge_addresses(spark: SparkSession, data_dir: str, output: str) -> None:
     """Merge the log's addresses and claimed countries into the address directory."""
-    ips, log = read_table(spark, data_dir, "ips"), read_table(spark, data_dir, "request_log")
-    upserts.merge_addresses(ips, log, BatchStore(spark, output))
+    upserts.merge_addresses(*_tables(spark, data_dir, "ips", "request_log"), BatchStore(spark, output))
 
 
-def merge_traffic(spark: SparkSession, data_dir: str, output: str, until: str = ""):
+def merge_traffic(spark: SparkSession, data_dir: str, output: str, until: str = "") -> None:
     """Merge the log's arrival days, up to an ISO date, into the daily traffic table."""
-    log, last_day = read_table(spark, data_dir, "request_log"), until and date.fromisoformat(until)
-    upserts.merge_daily_traffic(log, BatchStore(spark, output), last_day or None)
+    log = read_table(spark, data_dir, "request_log")
+    last_day = date.fromisoformat(until) if until else None
+    upserts.merge_daily_traffic(log, BatchStore(spark, output), last_day)
 
 
-def subscribe(spark: SparkSession, source: str, output: str, clock: str = "now", interval: str = ""):
+def subscribe(
+    spark: SparkSession, source: str, output: str, clock: str = "now", interval: str = ""
+) -> None:
     """Append a line per message of the denied topic to a text log."""
     stamp = F.col("publish_time") if clock == "published" else None
-    store, options = BatchStore(spark, output), StreamOptions(interval or None)
-    topic.append_log(topic.subscribe(spark, source), store, stamp, options).awaitTermination()
+    store = BatchStore(spark, output)
+    topic.append_log(topic.subscribe(spark, source), store, stamp, interval or None).awaitTermination()
 
 
-def stream(
-    spark: SparkSession, job: str, data_dir: str, output: str, interval: str = "", horizon: str = ""
-):
+def stream(spark: SparkSession, job: str, data_dir: str, output: str, interval: str = "") -> None:
     """Run a streaming job on the tables of a data folder, from where it last stopped."""
-    store, options = BatchStore(spark, output), StreamOptions(interval or None, horizon or None)
-    log, deliveries, site = (
-        stream_table(spark, data_dir, name)
-        for name in ("request_log", "forbidden_messages", "web_pages")
-    )
-    match job:
-        case "ingest" | "lookup":
-            start = requests.ingest_requests if job == "ingest" else requests.attach_objects
-            running = start(log, read_table(spark, data_dir, "bucket_objects"), store, options)
-        case "score":
-            pairs = clients.ip_country_pairs(models.read_profiles(spark, data_dir))
-            model = models.ensure_country_model(pairs, f"{output}/model")
-            running = requests.score_countries(log, model, store, options)
-        case "publish":
-            running = topic.publish_events(log, output, options=options)
-        case "messages":
-            running = topic.tabulate_messages(deliveries, output, options)
-        case "quarantine":
-            running = topic.quarantine_bad_messages(deliveries, store, options)
-        case "denials":
-            running = topic.count_hourly(deliveries, store, options=options)
-        case "deliveries":
-            running = topic.check_deliveries(log, deliveries, store, options)
-        case "errors":
-            running = monitors.watch_storage_errors(log, store, options=options)
-        case "offenders":
-            running = monitors.alert_repeat_offenders(log, store, options=options)
-        case "hitters":
-            running = monitors.track_heavy_hitters(log, store, options=options)
-        case "sessions":
-            running = sessions.track_sessions(log, store, options=options)
-        case "corpus":
-            running = pages.count_corpus(site, store, options)
-        case _:
-            running = pages.grow_link_graph(site, store, options=options)
-    running.awaitTermination()
+    STREAMS[job].start(data_dir, BatchStore(spark, output), interval or None).awaitTermination()
 
 
 def predict_income(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output: str,
     model: str = "neighbours",
     neighbours: int = income.NEIGHBOURS,
-):
-    """Train and evaluate a model of the clients' income ranges."""
-    rows = models.read_clients(spark, data_dir)
+) -> None:
+    """Train and evaluate an income model on the clients of a data folder or JDBC URL."""
     if model == "boosting":
-        _print_evaluation(models.run_income_boosting(rows, output))
+        _print_evaluation(models.run_income_boosting(_clients(spark, source), output))
     else:
-        _print_evaluation(models.run_income_neighbours(rows, output, neighbours))
+        _print_evaluation(models.run_income_neighbours(_clients(spark, source), output, neighbours))
 
 
-def predict_country(spark: SparkSession, data_dir: str, output: str):
-    """Train and evaluate the forest that predicts a country from an address."""
-    pairs = clients.ip_country_pairs(models.read_profiles(spark, data_dir))
+def predict_country(spark: SparkSession, source: str, output: str) -> None:
+    """Train and evaluate the country model on the clients of a data folder or JDBC URL."""
+    pairs = clients.ip_country_pairs(_clients(spark, source))
     _print_evaluation(models.run_country_forest(pairs, output))
 
 
 def model_from_log(
     spark: SparkSession, data_dir: str, output: str, neighbours: int = income.NEIGHBOURS
-):
+) -> None:
     """Go from the raw log to an evaluated income model, skipping the finished stages."""
-    log, objects = _log_and_objects(spark, data_dir)
-    ranges = read_table(spark, data_dir, "income_ranges")
-    _print_evaluation(log_to_model.run_log_to_model(log, objects, ranges, output, neighbours))
+    tables = _tables(spark, data_dir, "request_log", "bucket_objects", "income_ranges")
+    _print_evaluation(log_to_model.run_log_to_model(*tables, output, neighbours))
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str = ""):
+def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
     """Run a ready-made query; show its first rows, or write it to a new Parquet folder."""
-    result = catalog.QUERIES[name](spark, data_dir)
+    result = QUERIES[name](spark, data_dir)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=60)
 
 
-_COMMANDS: tuple[Callable, ...] = (
+_COMMANDS: tuple[Callable[..., None], ...] = (
+    import_pages,
+    import_objects,
     analyze_links,
     rank_pages,
     top_counts,
     handle_requests,
     log_requests,
+    normalize,
+    export_requests,
+    export_clients,
     merge_addresses,
     merge_traffic,
     subscribe,
@@ -203,12 +221,46 @@ _CHOICES = {
     "profile": list(handlers.PROFILES),
     "clock": ["now", "published"],
     "model": ["neighbours", "boosting"],
-    "name": list(catalog.QUERIES),
-    "job": [
-        *("ingest", "lookup", "score", "publish", "messages", "quarantine", "denials"),
-        *("deliveries", "errors", "offenders", "hitters", "sessions", "corpus", "graph"),
-    ],
+    "name": list(QUERIES),
+    "job": list(STREAMS),
 }
+_HELP = {
+    "folder": "a folder of files, on any file system",
+    "data_dir": "a folder of <table>.parquet inputs",
+    "output": "where the job keeps its results",
+    "logged": "the output of log-requests or of the ingest stream",
+    "source": "where to read from",
+    "url": "a JDBC URL; set SITELENS_DB_USER and SITELENS_DB_PASSWORD if it needs them",
+    "pattern": "file names, like 'site/**/*.html'",
+    "prefix": "how the names of the pages start",
+    "top": "how many pages to list",
+    "k": "how long each list is",
+    "damping": "the share of rank that follows links",
+    "tolerance": "stop once the summed change is below this",
+    "first_batch": "skip the batches before this one",
+    "create": "create the tables first",
+    "until": "the last complete arrival day",
+    "interval": "keep running with a micro-batch this often, like '10 minutes'",
+    "neighbours": "how many neighbours vote",
+}
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, required = parameter.name, parameter.default is parameter.empty
+    flag = name if required else f"--{name.replace('_', '-')}"
+    text = "one of: %(choices)s" if name in _CHOICES else _HELP[name]
+    if parameter.annotation is bool:
+        command.add_argument(flag, action="store_true", help=text)
+        return
+    default = None if required else parameter.default
+    command.add_argument(
+        flag,
+        type=parameter.annotation,
+        choices=_CHOICES.get(name),
+        default=default,
+        metavar=name,
+        help=f"{text} (default: %(default)s)" if default else text,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -218,14 +270,9 @@ def _parser() -> argparse.ArgumentParser:
         title = run.__name__.replace("_", "-")
         command = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name, parameter in list(inspect.signature(run).parameters.items())[1:]:
-            settings = {"type": parameter.annotation, "metavar": name, "help": ""}
-            if name in _CHOICES:
-                settings.update(choices=_CHOICES[name], help="one of: %(choices)s")
-            if parameter.default is not parameter.empty:
-                name, settings["default"] = f"--{name}", parameter.default
-                settings["help"] += " (default: %(default)r)"
-            command.add_argument(name, **settings)
+        _, *parameters = inspect.signature(run).parameters.values()
+        for parameter in parameters:
+            _add_argument(command, parameter)
     return parser
 
 
@@ -234,4 +281,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sitelens").setLevel(logging.INFO)
-    arguments.pop("run")(spark or build_session(), **arguments)
+    arguments.pop("run")(spark or session_builder().getOrCreate(), **arguments)

@@ -11,6 +11,8 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+_INTEGER = r"\A[+-]?[0-9]+\z"
+
 
 def strip(value: Column) -> Column:
     """Trim Unicode white space; Spark's ``trim`` removes only spaces."""
@@ -24,8 +26,9 @@ def header_text(header: Column) -> Column:
 
 def try_integer(header: Column) -> Column:
     """The header as a number if it is optionally signed ASCII digits within 64 bits, else null."""
-    trimmed = strip(header)
-    return F.when(trimmed.rlike(r"\A[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
+    # Nearly all numbers come unpadded, and trimming is the slow step.
+    candidates = (F.when(value.rlike(_INTEGER), value) for value in (header, strip(header)))
+    return F.coalesce(*candidates).try_cast("bigint")
 
 
 def header_integer(header: Column) -> Column:

@@ -77,7 +77,9 @@ def decode(text: Column, pieces: Column) -> Column:
     literal = F.concat(F.lit("{"), F.concat_ws(", ", *entries), F.lit("}"))
     usual = F.struct(literal.alias("literal"), *(v.alias(name) for name, v in members.items()))
     decode_others = F.pandas_udf(_decode_batch, ", ".join(f"{name} string" for name in _FIELDS))
-    return F.when(pieces.isNotNull(), usual).otherwise(decode_others(F.when(pieces.isNull(), text)))
+    # Marked so that Spark does not copy the whole decoding into every later filter on a member.
+    others = decode_others.asNondeterministic()(F.when(pieces.isNull(), text))
+    return F.when(pieces.isNotNull(), usual).otherwise(others)
 
 
 def _literals_as_json(literals: pd.Series) -> pd.Series:

@@ -69,9 +69,10 @@ def argument_map(query: Column) -> Column:
             ),
         )
 
-    arguments = _arguments(F.coalesce(query, F.lit("")))
+    arguments = _arguments(query)
     decoded = F.struct(
         F.transform(arguments, _name).alias("names"), F.transform(arguments, _value).alias("values")
     )
     # The one-element array names the decoded arguments, so that they are decoded only once.
-    return F.transform(F.array(decoded), first_values)[0]
+    by_name = F.transform(F.array(decoded), first_values)[0]
+    return F.when(query.isNotNull(), by_name).otherwise(F.create_map().cast("map<string, string>"))

@@ -1,9 +1,8 @@
 """Split flat, typed requests into the three tables of the client database."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sitelens.operators.clients import income_range, numbered_values, with_ids
+from sitelens.operators.clients import numbered_values, with_ids, with_income_range
 from sitelens.plans.lineage import materialize
 from sitelens.sources.store import Table, new_output
 from sitelens.sources.tables import SCHEMAS
@@ -22,14 +21,15 @@ def normalize_requests(requests: DataFrame, income_ranges: DataFrame, output: st
 
     An address is a ``client_ip`` with a country. A client is an address with a gender, an age
     and an income range. Requests are joined once; addresses are taken from the clients.
+    A repeated request counts once.
     """
-    ranged = requests.withColumn("income_range_id", income_range(F.col("income"), income_ranges))
-    ranged = materialize(ranged.select("request_id", *_CLIENT))
+    ranged = with_income_range(requests, income_ranges).select("request_id", *_CLIENT)
     clients = materialize(numbered_values(ranged, _CLIENT, "client_id"))
     with new_output(requests.sparkSession, output) as batch:
         ips = batch.write(IPS, numbered_values(clients, _ADDRESS, "ip_id"))
         batch.write(CLIENTS, with_ids(clients, ips, "ip_id"))
-        batch.write(CLIENT_REQUESTS, with_ids(ranged, clients, "client_id"))
+        owners = with_ids(ranged, clients, "client_id").select(CLIENT_REQUESTS.columns)
+        batch.write(CLIENT_REQUESTS, owners.distinct())
 
 
 def read_normalized_requests(spark: SparkSession, output: str) -> DataFrame:

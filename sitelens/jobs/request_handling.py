@@ -19,7 +19,7 @@ AUDIT_LOG = Table("audit_log", "value string", format="text")
 def _decide(log: DataFrame, objects: DataFrame, profile: handlers.Profile) -> DataFrame:
     zone = handlers.zone().alias("zone")
     requests = handlers.unique_requests(log, "ts", zone, *handlers.DECISION_COLUMNS)
-    return materialize(handlers.classify_requests(requests, objects, profile))
+    return handlers.classify_requests(requests, objects, profile)
 
 
 def handle_requests(
@@ -31,16 +31,17 @@ def handle_requests(
     """
     decided = _decide(log, objects, profile)
     with new_output(log.sparkSession, output) as batch:
-        batch.write(DECISIONS, decided)
-        batch.write(TOPIC, messages.as_deliveries(handlers.forbidden_events(decided, profile)))
-        if profile.parses_url:
+        if profile.keeps_audit_log:
+            decided = materialize(decided)
             batch.write(AUDIT_LOG, audit.audit_lines(audit.audit_events(decided)))
+        batch.write(DECISIONS, decided)
+        batch.write(TOPIC, messages.as_deliveries(handlers.forbidden_events(log, profile)))
     return DECISIONS.read(log.sparkSession, output)
 
 
 def write_audit_log(log: DataFrame, objects: DataFrame, output: str) -> DataFrame:
     """Write only the serverless handler's audit log, as JSON lines, and return its events."""
-    events = audit.audit_events(_decide(log, objects, handlers.FUNCTION))
+    events = audit.audit_events(materialize(_decide(log, objects, handlers.FUNCTION)))
     with new_output(log.sparkSession, output) as batch:
         batch.write(AUDIT_LOG, audit.audit_lines(events))
     return events

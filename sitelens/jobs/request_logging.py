@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from sitelens.jobs.request_handling import TOPIC
 from sitelens.operators import handlers, messages
-from sitelens.plans.lineage import materialize
+from sitelens.sources.merges import REQUEST_RECEIPTS, admit_new_rows
 from sitelens.sources.store import Batch, BatchStore, Table
 
 REQUESTS = Table(
@@ -19,20 +19,21 @@ FAILED_REQUESTS = Table(
 LOG_COLUMNS = ("ts", "client_ip", "x_gender", "x_age", "x_income", *handlers.DECISION_COLUMNS)
 
 
-def record_requests(requests: DataFrame, objects: DataFrame, batch: Batch) -> None:
-    """Write distinct, not yet logged requests to the three outputs."""
-    logged = handlers.classify_requests(requests.where(handlers.is_logged()), objects, handlers.LOGGED)
-    logged = materialize(logged.select("request_id", *LOG_COLUMNS, "status"))
-    batch.write(REQUESTS, handlers.request_rows(logged))
-    batch.write(FAILED_REQUESTS, handlers.failed_request_rows(logged))
-    batch.write(TOPIC, messages.as_deliveries(handlers.forbidden_events(logged, handlers.LOGGED)))
+def record_requests(log: DataFrame, objects: DataFrame, batch: Batch) -> None:
+    """Write raw requests that are not logged yet to the three outputs.
+
+    Each output scans only the rows and columns that it needs, which costs less than storing a
+    copy of the log for all three.
+    """
+    batch.write(REQUESTS, handlers.request_rows(log))
+    batch.write(FAILED_REQUESTS, handlers.failed_request_rows(log, objects))
+    batch.write(TOPIC, messages.as_deliveries(handlers.forbidden_events(log, handlers.LOGGED)))
 
 
 def log_requests(log: DataFrame, objects: DataFrame, store: BatchStore) -> None:
     """Append a raw log to the outputs as one load. Requests that they hold already are skipped."""
-    requests = handlers.unique_requests(log, *LOG_COLUMNS)
     with store.new_batch() as batch:
-        record_requests(requests.join(store.read(REQUESTS), "request_id", "left_anti"), objects, batch)
+        record_requests(admit_new_rows(log, REQUEST_RECEIPTS, store, batch), objects, batch)
 
 
 def read_logged_requests(store: BatchStore) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitelens.functions import times
 from sitelens.operators import clients, traffic
 from sitelens.plans.lineage import materialize
+from sitelens.sources.merges import combine_with_stored
 from sitelens.sources.store import BatchStore, Table
 
 IP_DIRECTORY = Table(
@@ -17,6 +18,7 @@ DAILY_TRAFFIC = Table(
     "daily_traffic",
     "day date, country string, requests bigint, denied bigint, late bigint, last_load date",
     key=("day", "country"),
+    clock="unix_date(day)",
 )
 
 
@@ -33,21 +35,6 @@ def merge_addresses(ips: DataFrame, log: DataFrame, store: BatchStore) -> None:
         batch.write(IP_DIRECTORY, clients.directory_changes(store.read(IP_DIRECTORY), log))
 
 
-def _merge_load(load: DataFrame, first_day: date, store: BatchStore) -> DataFrame:
-    """The new totals of the days and countries that a load touches."""
-    earlier = store.read(DAILY_TRAFFIC).where(F.col("day") >= first_day)
-    return (
-        earlier.withColumn("touched", F.lit(False))
-        .unionByName(load.withColumn("touched", F.lit(True)))
-        .groupBy(*DAILY_TRAFFIC.key)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("requests", "denied", "late")),
-            *(F.max(name).alias(name) for name in ("last_load", "touched")),
-        )
-        .where("touched")
-    )
-
-
 def merge_daily_traffic(log: DataFrame, store: BatchStore, until: date | None = None) -> None:
     """Merge, in order, each arrival day of the log that is later than the last one merged.
 
@@ -60,7 +47,11 @@ def merge_daily_traffic(log: DataFrame, store: BatchStore, until: date | None =
     if until:
         log = log.where(F.col("logged_at") < times.day_start(until + timedelta(days=1)))
     loads = materialize(traffic.daily_loads(log))
-    for load_day, first_day in sorted(loads.groupBy("last_load").agg(F.min("day")).collect()):
+    sums = {name: F.sum(name) for name in ("requests", "denied", "late")}
+    for load_day, since in sorted(loads.groupBy("last_load").agg(DAILY_TRAFFIC.earliest()).collect()):
         load = loads.where(F.col("last_load") == load_day)
+        totals = combine_with_stored(
+            load, DAILY_TRAFFIC, store, since, **sums, last_load=F.max("last_load")
+        )
         with store.new_batch(load_day.toordinal()) as batch:
-            batch.write(DAILY_TRAFFIC, _merge_load(load, first_day, store))
+            batch.write(DAILY_TRAFFIC, totals)

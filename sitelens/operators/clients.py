@@ -5,8 +5,6 @@
     requests(request_id, client_id)
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +12,54 @@ from sitelens.functions import headers
 from sitelens.plans.lineage import materialize, measured
 from sitelens.plans.ordering import with_position
 
-MAX_INCOME_RANGES = 1000
+# Up to this many income ranges become one CASE expression; more are joined.
+MAX_INLINE_RANGES = 100
+
+_MIN_LONG, _MAX_LONG = -(2**63), 2**63 - 1
+
+
+def _join_income_ranges(incomes: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``income, income_range_id`` for the distinct incomes that lie in a range.
 
-_MAX_ID = 2**63 - 1
+    A range is filed under the few cells that it touches on a grid about as coarse as itself.
+    An income looks into its own cell of every grid, which makes the range lookup an equi-join.
+    """
+    width = F.col("high").cast("decimal(20, 0)") - F.col("low") + 1
+    bits = F.least(F.floor(F.log2(width)), F.lit(63))
+    cells = (
+        bounds.where("low <= high")
+        .withColumn("bits", bits.cast("int"))
+        .withColumn("cell", F.expr("explode(sequence(shiftright(low, bits), shiftright(high, bits)))"))
+    )
+    return (
+        incomes.distinct()
+        .withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .withColumn("cell", F.expr("shiftright(income, bits)"))
+        .join(cells, ["bits", "cell"])
+        .where("income BETWEEN low AND high")
+        .groupBy("income")
+        .agg(F.min("income_range_id").alias("income_range_id"))
+    )
 
 
-def income_range(income: Column, ranges: DataFrame) -> Column:
-    """The lowest range id whose inclusive bounds hold the income; null for none or income 0.
+def with_income_range(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add ``income_range_id``: the lowest range whose inclusive bounds hold the row's ``income``.
 
-    The ranges are a short code list, so they become one CASE expression instead of a join.
+    A null bound is open. The id is null if no range holds the income, or if it is 0.
     """
-    columns = ("income_range_id", "min_income", "max_income")
-    listed = ranges.select(*columns).orderBy("income_range_id").take(MAX_INCOME_RANGES + 1)
-    if len(listed) > MAX_INCOME_RANGES:
-        raise ValueError(f"more than {MAX_INCOME_RANGES} income ranges")
-    range_id = F.when(income == 0, None)
-    for candidate, low, high in listed:
-        low, high = -_MAX_ID - 1 if low is None else low, _MAX_ID if high is None else high
-        range_id = range_id.when(income.between(low, high), candidate)
-    return range_id.cast("bigint")
+    bounds = ranges.select(
+        "income_range_id",
+        F.coalesce("min_income", F.lit(_MIN_LONG)).alias("low"),
+        F.coalesce("max_income", F.lit(_MAX_LONG)).alias("high"),
+    )
+    listed = bounds.take(MAX_INLINE_RANGES + 1)
+    if len(listed) > MAX_INLINE_RANGES:
+        found = _join_income_ranges(rows.select("income").where("income != 0"), bounds)
+        return rows.join(materialize(found), "income", "left")
+    range_id = F.when(F.col("income") == 0, None)
+    for candidate, low, high in sorted(listed):
+        range_id = range_id.when(F.col("income").between(low, high), candidate)
+    return rows.withColumn("income_range_id", range_id.cast("bigint"))
 
 
 def client_profiles(clients: DataFrame, ips: DataFrame) -> DataFrame:
@@ -118,7 +145,7 @@ def with_ids(rows: DataFrame, numbered: DataFrame, name: str) -> DataFrame:
         for column in numbered.columns
         if column != name
     ]
-    return left.join(right, reduce(lambda a, b: a & b, equal)).select("rows.*", name)
+    return left.join(right, equal).select("rows.*", name)
 
 
 def latest_claims(log: DataFrame) -> DataFrame:
@@ -133,7 +160,7 @@ def _with_unused_ip_ids(new: DataFrame, ips: DataFrame) -> DataFrame:
     used, highest = ips.agg(F.count("*"), F.max("ip_id")).first()
     new, size = measured(new, new=F.count("*"))
     new = with_position(new, ["client_ip"], "position")
-    if (highest or 0) + size["new"] < _MAX_ID:
+    if (highest or 0) + size["new"] < _MAX_LONG:
         return new.withColumn("ip_id", F.col("position") + ((highest or 0) + 1))
     candidates = new.sparkSession.range(used + size["new"]).toDF("ip_id")
     unused = with_position(candidates.join(ips, "ip_id", "left_anti"), ["ip_id"], "position")
@@ -146,7 +173,8 @@ def directory_changes(ips: DataFrame, log: DataFrame) -> DataFrame:
     completed = ips.where("coalesce(country, '') = ''").join(
         claims.where("claim IS NOT NULL"), "client_ip"
     )
-    added = _with_unused_ip_ids(claims.join(ips, "client_ip", "left_anti"), ips)
+    listed = ips.select("client_ip").distinct()
+    added = _with_unused_ip_ids(claims.join(listed, "client_ip", "left_anti"), ips)
     columns = ("ip_id", "client_ip", "claim AS country")
     return completed.selectExpr(*columns, "'updated' AS action").union(
         added.selectExpr(*columns, "'inserted' AS action")

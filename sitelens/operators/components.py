@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators.links import LinkGraph
 from sitelens.plans.lineage import Steps, materialize
-from sitelens.plans.skew import salted_join
+from sitelens.plans.skew import broadcast_if_few, salted_join
 
 
 def _label_all_nodes(graph: LinkGraph, labels: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
         state, step = steps.save(state, changes=F.count_if("changed"))
         if not step["changes"]:
             break
-        along = arcs.join(state.where("changed"), ["forward", "id"])
+        along = arcs.join(broadcast_if_few(state.where("changed"), step["changes"]), ["forward", "id"])
         relays = state.where("label != id").selectExpr("forward", "id AS label", "label AS further")
         skipping = state.join(relays, ["forward", "label"])
         offers = (

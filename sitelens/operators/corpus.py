@@ -4,7 +4,7 @@ Nothing crosses a line end. Every occurrence counts: repeats, self-links, unknow
 markup included. Counts are combined in each task before they are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import text
@@ -31,15 +31,34 @@ def bigrams(tokens: DataFrame, *keep: str) -> DataFrame:
 
 def corpus_items(lines: DataFrame, *kinds: str) -> DataFrame:
     """``kind, item`` for each occurrence of the kinds 'link', 'word' or 'bigram', in one pass."""
-    pairs = text.neighbouring_pairs(F.col("words"))
-    items = {
-        "link": text.links(F.col("line")),
-        "word": F.col("words"),
-        "bigram": F.transform(pairs, lambda pair: F.concat_ws(" ", pair["first"], pair["second"])),
+
+    def alone(items: Column) -> Column:
+        return F.arrays_zip(items.alias("first"), F.lit([]).cast("array<string>").alias("second"))
+
+    # Pairs are joined only after they are exploded, as ``transform`` would end code generation.
+    parts = {
+        "link": alone(text.links(F.col("line"))),
+        "word": alone(F.col("words")),
+        "bigram": text.neighbouring_pairs(F.col("words")),
     }
-    lists = [F.struct(F.lit(kind).alias("kind"), items[kind].alias("items")) for kind in kinds]
-    per_kind = tokenize(lines).select(F.inline(F.array(*lists)))
-    return per_kind.select("kind", F.explode("items").alias("item"))
+    lists = [F.struct(F.lit(kind).alias("kind"), parts[kind].alias("parts")) for kind in kinds]
+    return (
+        tokenize(lines)
+        .select(F.inline(F.array(*lists)))
+        .select("kind", F.inline("parts"))
+        .select("kind", F.concat_ws(" ", "first", "second").alias("item"))
+    )
+
+
+def occurrences(pages: DataFrame, items: Column, name: str) -> DataFrame:
+    """Rows of a page's ``name``, an item, ``n`` and ``pages``, for an array of items per page.
+
+    Summed per item, ``n`` counts its occurrences and ``pages`` the pages that hold it. Repeats
+    are found inside the page's row, so that needs no shuffle by item and page.
+    """
+    counted = "stack(2, items, 1L, 0L, array_distinct(items), 0L, 1L) AS (items, n, pages)"
+    per_page = pages.select("name", items.alias("items")).selectExpr("name", counted)
+    return per_page.select("name", F.explode("items").alias(name), "n", "pages")
 
 
 def link_counts(lines: DataFrame) -> DataFrame:
@@ -48,10 +67,10 @@ def link_counts(lines: DataFrame) -> DataFrame:
     return links.groupBy("link").agg(F.count("*").alias("n"))
 
 
-def word_counts(lines: DataFrame) -> DataFrame:
-    """``word, n, pages``: each word's occurrences and the pages that hold it."""
-    words = lines.select("name", F.explode(text.words(F.col("line"))).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("n"), F.countDistinct("name").alias("pages"))
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``word, n, pages``: each word's occurrences, and how many ``name, html`` rows hold it."""
+    words = occurrences(pages, text.words(F.col("html")), "word")
+    return words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("pages").alias("pages"))
 
 
 def bigram_counts(lines: DataFrame, *group: str) -> DataFrame:

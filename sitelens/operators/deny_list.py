@@ -1,10 +1,12 @@
 """Ways in which requests get past the deny rule."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import headers, times
 from sitelens.operators.handlers import DENIED_COUNTRIES, LOGGED, is_supported, unique_requests
+from sitelens.plans.lineage import materialize
+from sitelens.plans.ordering import with_last_value
 
 
 def near_misses(log: DataFrame, countries: tuple[str, ...] = DENIED_COUNTRIES) -> DataFrame:
@@ -24,40 +26,36 @@ def near_misses(log: DataFrame, countries: tuple[str, ...] = DENIED_COUNTRIES) -
     )
 
 
+def _near_a_denial(log: DataFrame, reach: int) -> DataFrame:
+    """The GET requests whose address was denied in their slot of time, or in the one before."""
+    slot = times.time_slot(F.col("ts"), reach)
+    denials = log.where(LOGGED.is_denied())
+    slots = denials.select("client_ip", F.explode(F.array(slot, slot + 1)).alias("slot")).distinct()
+    requests = log.where(is_supported()).withColumn("slot", slot)
+    return requests.join(materialize(slots), ["client_ip", "slot"], "left_semi")
+
+
 def evasions(log: DataFrame, within_seconds: int = 600) -> DataFrame:
     """Passing GET requests, each with the latest earlier denial of its address within the time.
 
-    An address's requests are cut into slots of a twentieth of that time, so that a gateway is
-    spread over many tasks. A slot's last denial is copied into the slots that it can reach.
+    The requests near a denial are sorted by address and time into even key ranges, so a gateway
+    is spread over many tasks, even if all of its requests come in one burst.
     """
-    slots_in_reach = 20
     reach = within_seconds * times.SECOND
     requests = unique_requests(
-        log.where(is_supported()),
+        _near_a_denial(log, reach),
         "client_ip",
         "ts",
         LOGGED.country().alias("country"),
         LOGGED.is_denied().alias("denied"),
-    ).withColumn("slot", times.time_slot(F.col("ts"), reach // slots_in_reach))
-    denial = F.struct("ts", "request_id", "country")
-    later_slots = F.sequence(F.col("slot") + 1, F.col("slot") + slots_in_reach)
-    carried = (
-        requests.where("denied")
-        .groupBy("client_ip", "slot", "denied")
-        .agg(F.max(denial).alias("last"))
-        .select("client_ip", "denied", "last.*", F.explode(later_slots).alias("slot"))
     )
     # At equal times denials sort last, where the passing requests do not see them.
-    so_far = (
-        Window.partitionBy("client_ip", "slot")
-        .orderBy("ts", "denied", "request_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    order = ["client_ip", "ts", "denied", "request_id"]
+    denial = F.when(F.col("denied"), F.struct("client_ip", "ts", "request_id", "country"))
     gap = times.micros_between(F.col("denial.ts"), F.col("ts"))
     return (
-        requests.unionByName(carried)
-        .withColumn("denial", F.last(F.when(F.col("denied"), denial), True).over(so_far))
-        .where(~F.col("denied") & (gap <= reach))
+        with_last_value(requests, order, denial, "denial")
+        .where(~F.col("denied") & (F.col("denial.client_ip") == F.col("client_ip")) & (gap <= reach))
         .select(
             "request_id",
             "client_ip",

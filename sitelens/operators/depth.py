@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators.links import LinkGraph
 from sitelens.plans.lineage import Steps
+from sitelens.plans.skew import broadcast_if_few
 
 # Edges into settled pages are dropped each time the open pages have shrunk by this factor.
 _PRUNE_FACTOR = 8
@@ -37,10 +38,10 @@ def _start(graph: LinkGraph, entries: DataFrame) -> DataFrame:
     )
 
 
-def _advance(state: DataFrame, edges: DataFrame, level: int, pages: int) -> DataFrame:
-    """Offer the improved routes to the pages that are not settled at this level."""
+def _advance(state: DataFrame, news: int, edges: DataFrame, level: int, pages: int) -> DataFrame:
+    """Offer the ``news`` improved routes to the pages that are not settled at this level."""
     improved = state.where("improved").selectExpr("id AS src", f"{_extended('route', '1')} AS offer")
-    offers = edges.join(improved, "src").groupBy(F.col("dst").alias("id"))
+    offers = edges.join(broadcast_if_few(improved, news), "src").groupBy(F.col("dst").alias("id"))
     gates = state.selectExpr(
         "id AS gate", "route AS gate_route", "gate AS next_gate", "gate_links AS next_links"
     )
@@ -82,7 +83,7 @@ def link_depth(graph: LinkGraph, entries: DataFrame) -> DataFrame:
         if step["size"] * _PRUNE_FACTOR <= size_when_pruned:
             edges = pruned.store(edges.join(state.selectExpr("id AS dst"), "dst", "left_semi"))
             size_when_pruned = step["size"]
-        state = _advance(state, edges, level, pages)
+        state = _advance(state, step["news"], edges, level, pages)
     reached = (
         levels.read_all()
         .where(f"level = least(route.depth, {level}) AND route IS NOT NULL")

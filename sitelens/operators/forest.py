@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sitelens.plans.lineage import materialize
 from sitelens.plans.ordering import top_rows_per_group
+from sitelens.plans.skew import spread_by
 
 TREES = 100
 SEED = 42
@@ -72,10 +73,9 @@ def grow_forest(
     def runs_of_block(cells: pd.DataFrame) -> pd.DataFrame:
         return _runs_of_block(cells, trees, seed)
 
+    cells = train.groupBy(F.col(feature).alias("code"), F.col(label).alias("label")).count()
     runs = materialize(
-        train.groupBy(F.col(feature).alias("code"), F.col(label).alias("label"))
-        .count()
-        .withColumn("block", F.expr(f"code div {_CODES_PER_BLOCK}"))
+        spread_by(cells.withColumn("block", F.expr(f"code div {_CODES_PER_BLOCK}")), "block")
         .groupBy("block")
         .applyInPandas(runs_of_block, ", ".join(f"{name} long" for name in _RUN_COLUMNS))
     )

@@ -1,10 +1,12 @@
 """The decisions of the site's four request handlers, as operators on a request log.
 
 The handlers share one ordered list of rules and differ in the details that a :class:`Profile`
-holds. Everything here works row by row or by a lookup, on batches and streams alike.
+holds. Deciding a request takes only its own row and a lookup, so it works on streams as well.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +22,13 @@ DENIED_COUNTRIES = (
 LOGGED_METHODS = ("GET", "POST", "PUT", "DELETE", "PATCH", "OPTIONS", "CONNECT", "TRACE")
 # The log columns that decide a status.
 DECISION_COLUMNS = ("method", "path", "query", "x_country", "storage_error")
+# The log columns that go into a denial message.
+DENIAL_COLUMNS = ("ts", "method", "path", "query", "x_country")
 # The folder in which a ``file`` argument is looked up.
 FILE_FOLDER = "webdir/"
 
+_OBJECT_COLUMNS = ("found", "content", "size_bytes", "is_text")
+
 
 class Reply(NamedTuple):
     """A status with its fixed response text."""
@@ -41,6 +47,7 @@ class Profile:
 
     name: str
     parses_url: bool = False
+    keeps_audit_log: bool = False
     trims_country: bool = False
     answers_health_checks: bool = False
     denied_countries: tuple[str, ...] = DENIED_COUNTRIES
@@ -75,7 +82,7 @@ class Profile:
         return is_supported() & ~self.is_health_check() & listed
 
 
-FUNCTION = Profile("function", parses_url=True)
+FUNCTION = Profile("function", parses_url=True, keeps_audit_log=True)
 BASIC = Profile("basic", storage_failure=Reply(None, None))
 LOGGED = Profile(
     "logged",
@@ -152,9 +159,8 @@ def lookup_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
     return requests.join(stored, "object_key", "left").fillna({"found": False})
 
 
-def classify_requests(log: DataFrame, objects: DataFrame, profile: Profile) -> DataFrame:
-    """Add ``object_key``, the name of the first matching rule as ``outcome``, its ``status``
-    and ``reason``, and the ``content_bytes`` served."""
+def _with_decision(looked_up: DataFrame, profile: Profile) -> DataFrame:
+    """Add the ``outcome``, ``status`` and ``reason`` of the first rule that matches."""
     key = F.col("object_key")
     not_found = F.concat(F.lit("404 Not Found: "), key) if profile.parses_url else "404 Not Found"
     rules = {
@@ -167,24 +173,34 @@ def classify_requests(log: DataFrame, objects: DataFrame, profile: Profile) -> D
         "not_text": (F.lit(profile.parses_url) & ~F.col("is_text"), *profile.storage_failure),
         "served": (F.lit(True), 200, None),
     }
-    outcome = status = reason = F
-    for name, (matches, code, text) in rules.items():
-        outcome = outcome.when(matches, name)
-        status = status.when(F.col("outcome") == name, code)
-        reason = reason.when(F.col("outcome") == name, text)
-    served_bytes = F.when(F.col("outcome") == "served", F.col("size_bytes"))
+    outcomes, statuses, reasons = [], [], []
+    for name, (matches, status, reason) in rules.items():
+        outcomes.append(F.when(matches, name))
+        statuses.append(F.when(F.col("outcome") == name, status))
+        reasons.append(F.when(F.col("outcome") == name, reason))
+    return looked_up.withColumn("outcome", F.coalesce(*outcomes)).withColumns(
+        {"status": F.coalesce(*statuses), "reason": F.coalesce(*reasons)}
+    )
+
+
+def classify_requests(log: DataFrame, objects: DataFrame, profile: Profile) -> DataFrame:
+    """Decide each row of a log.
+
+    Adds ``object_key``, the name of the first matching rule as ``outcome``, its ``status`` and
+    ``reason``, and the ``content_bytes`` served.
+    """
+    looked_up = lookup_objects(log.withColumn("object_key", profile.object_key()), objects)
     return (
-        lookup_objects(log.withColumn("object_key", profile.object_key()), objects)
-        .withColumn("outcome", outcome)
-        .withColumns({"status": status, "reason": reason, "content_bytes": served_bytes})
-        .drop("found", "content", "size_bytes", "is_text")
+        _with_decision(looked_up, profile)
+        .withColumn("content_bytes", F.when(F.col("outcome") == "served", F.col("size_bytes")))
+        .drop(*_OBJECT_COLUMNS)
     )
 
 
 def request_rows(log: DataFrame) -> DataFrame:
     """The logging handler's typed record of each request that it logs, whatever the status."""
-    return parse_requests(log.where(is_logged())).select(
-        "request_id",
+    return unique_requests(
+        parse_requests(log.where(is_logged())),
         "country",
         "client_ip",
         "gender",
@@ -196,14 +212,15 @@ def request_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def failed_request_rows(classified: DataFrame) -> DataFrame:
-    """The child row of each of :func:`request_rows` whose ``status`` is not 200."""
-    return classified.where(is_logged() & (F.col("status") != 200)).select(
+def failed_request_rows(log: DataFrame, objects: DataFrame) -> DataFrame:
+    """The child row of each of :func:`request_rows` whose status is not 200."""
+    failed = classify_requests(log.where(is_logged()), objects, LOGGED).where("outcome != 'served'")
+    return failed.select(
         F.col("ts").alias("time_of_request"),
         target().alias("requested_file"),
         F.col("status").alias("error_code"),
         "request_id",
-    )
+    ).distinct()
 
 
 def denial_members(profile: Profile) -> list[Column]:
@@ -217,10 +234,8 @@ def denial_members(profile: Profile) -> list[Column]:
 
 
 def forbidden_events(log: DataFrame, *profiles: Profile) -> DataFrame:
-    """The JSON ``message`` that each handler publishes for a denied request, with its members.
-
-    A repeated log row gives a repeated event.
-    """
+    """The JSON ``message`` that each handler publishes for a denied request, with its members."""
+    denied = log.where(reduce(or_, (profile.is_denied() for profile in profiles)))
     events = [
         F.when(p.is_denied(), F.struct(F.lit(p.name).alias("profile"), *denial_members(p)))
         for p in profiles
@@ -228,17 +243,33 @@ def forbidden_events(log: DataFrame, *profiles: Profile) -> DataFrame:
     members = ("country", "path", "method", "timestamp")
     message = F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
     return (
-        log.select("request_id", F.inline(F.array_compact(F.array(*events))))
+        unique_requests(denied, *DENIAL_COLUMNS)
+        .select("request_id", F.inline(F.array(*events)))
+        .where(F.col("profile").isNotNull())
         .select("profile", "request_id", *members, message.alias("message"))
     )
 
 
+def count_cases(log: DataFrame, *columns: Column) -> DataFrame:
+    """Count as ``requests`` those that are equal in the columns and that no rule tells apart.
+
+    The result can be decided like a log, and holds a popular target a few times, not millions.
+    """
+    denied = reduce(or_, (profile.is_denied() for profile in PROFILES.values()))
+    alike = log.withColumn("x_country", F.when(denied, F.col("x_country")))
+    cases = unique_requests(alike, *columns, *DECISION_COLUMNS).drop("request_id")
+    return cases.groupBy(cases.columns).agg(F.count("*").alias("requests"))
+
+
 def status_comparison(log: DataFrame, objects: DataFrame) -> DataFrame:
     """Requests per combination of the four handlers' statuses; 0 stands for no response."""
-    requests = unique_requests(log, *DECISION_COLUMNS)
-    for name, profile in PROFILES.items():
-        requests = classify_requests(requests, objects, profile).withColumn(
-            f"{name}_status", F.coalesce("status", F.lit(0))
-        )
+    cases = count_cases(log)
+    # Handlers that form their key in the same way share a lookup.
+    for profiles in ([FUNCTION], [BASIC, LOGGED, ZONAL]):
+        keyed = cases.drop(*_OBJECT_COLUMNS).withColumn("object_key", profiles[0].object_key())
+        cases = lookup_objects(keyed, objects)
+        for profile in profiles:
+            status = F.coalesce("status", F.lit(0))
+            cases = _with_decision(cases, profile).withColumn(f"{profile.name}_status", status)
     statuses = [f"{name}_status" for name in PROFILES]
-    return requests.groupBy(*statuses).agg(F.count("*").alias("requests"))
+    return cases.groupBy(*statuses).agg(F.sum("requests").alias("requests"))

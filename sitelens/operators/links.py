@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import text
+from sitelens.operators.corpus import occurrences
 from sitelens.plans.lineage import materialize
 from sitelens.plans.ordering import with_position, with_sorted_id
 from sitelens.plans.skew import salted_join
@@ -120,21 +121,21 @@ def adjacency_chunks(edges: DataFrame, size: int = 1000) -> DataFrame:
 
 def link_audit(pages: DataFrame) -> DataFrame:
     """Per page, how many links became edges, and how many were self-links, unknown or repeats."""
-    occurrences = (
-        pages.select("name", F.explode_outer(text.links(F.col("html"))).alias("dst"))
-        .groupBy("name", "dst")
-        .agg(F.count("dst").alias("n"))
+    # In a page's sorted links, a repeat is a link that equals the one before it.
+    in_order = F.array_prepend(F.sort_array(text.links(F.col("html"))), "")
+    linked = pages.select("name", in_order.alias("in_order")).select(
+        "name", F.inline_outer(text.neighbouring_pairs(F.col("in_order"))).alias("before", "dst")
     )
     known = pages.select(F.col("name").alias("dst"), F.lit(True).alias("known"))
     return (
-        occurrences.join(known, "dst", "left")
+        linked.join(known, "dst", "left")
         .groupBy("name")
         .agg(
-            F.sum("n").alias("links"),
-            F.expr("sum(IF(dst = name, n, 0))").alias("self_links"),
-            F.expr("sum(IF(known, 0, n))").alias("unknown_links"),
-            F.expr("sum(IF(known AND dst != name, n - 1, 0))").alias("repeat_links"),
-            F.expr("count_if(known AND dst != name)").alias("edges"),
+            F.count("dst").alias("links"),
+            F.expr("count_if(dst = name)").alias("self_links"),
+            F.expr("count(dst) - count(known)").alias("unknown_links"),
+            F.expr("count_if(known AND dst != name AND dst = before)").alias("repeat_links"),
+            F.expr("count_if(known AND dst != name AND dst != before)").alias("edges"),
         )
     )
 
@@ -142,11 +143,9 @@ def link_audit(pages: DataFrame) -> DataFrame:
 def broken_link_targets(files: DataFrame, prefix: str = GRAPH_PREFIX) -> DataFrame:
     """``target, n, pages, first_page`` for links under the prefix that name no stored file."""
     return (
-        extract_links(select_pages(files, prefix))
-        .where(F.col("dst").startswith(prefix))
-        .join(files.select(F.col("name").alias("dst")), "dst", "left_anti")
-        .groupBy(F.col("dst").alias("target"), "src")
-        .agg(F.count("*").alias("n"))
+        occurrences(select_pages(files, prefix), text.links(F.col("html")), "target")
+        .where(F.col("target").startswith(prefix))
         .groupBy("target")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("pages"), F.min("src").alias("first_page"))
+        .agg(F.sum("n").alias("n"), F.sum("pages").alias("pages"), F.min("name").alias("first_page"))
+        .join(files.select(F.col("name").alias("target")), "target", "left_anti")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions import headers, times, urls
 from sitelens.operators import handlers
-from sitelens.operators.clients import income_range
+from sitelens.operators.clients import with_income_range
 from sitelens.operators.handlers import LOGGED, unique_requests
 from sitelens.plans.ordering import top_rows_per_group
 
@@ -58,11 +58,11 @@ def daily_loads(log: DataFrame) -> DataFrame:
 
 def daily_status_report(log: DataFrame, objects: DataFrame) -> DataFrame:
     """Logged requests, distinct targets and share of the day, per day and status."""
-    requests = unique_requests(log.where(handlers.is_logged()), _day(), *handlers.DECISION_COLUMNS)
+    cases = handlers.count_cases(log.where(handlers.is_logged()), _day())
     return (
-        handlers.classify_requests(requests, objects, LOGGED)
+        handlers.classify_requests(cases, objects, LOGGED)
         .groupBy("day", "status")
-        .agg(F.count("*").alias("requests"), F.countDistinct(handlers.target()).alias("targets"))
+        .agg(F.sum("requests").alias("requests"), F.countDistinct(handlers.target()).alias("targets"))
         .withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("day")))
     )
 
@@ -74,15 +74,16 @@ def audience_breakdown(log: DataFrame, income_ranges: DataFrame) -> DataFrame:
         "country": F.col("country"),
         "gender": F.col("gender"),
         "age_decade": F.when(age > 0, age - age % 10),
-        "income_range": income_range(F.col("income"), income_ranges),
+        "income_range": F.col("income_range_id"),
     }
     values = [
         F.coalesce(value.cast("string"), F.lit("unknown")).alias(name)
         for name, value in dimensions.items()
     ]
     denied = LOGGED.is_denied().alias("denied")
+    typed = with_income_range(handlers.parse_requests(log), income_ranges)
     return (
-        unique_requests(handlers.parse_requests(log), "client_ip", denied, *values)
+        unique_requests(typed, "client_ip", denied, *values)
         .unpivot(["client_ip", "denied"], list(dimensions), "dimension", "value")
         .groupBy("dimension", "value")
         .agg(*_audience_measures())

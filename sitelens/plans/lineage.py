@@ -57,15 +57,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, now, and read the stored result, in another session if given."""
-    spark = spark or rows.sparkSession
-    return _write_and_read(spark, rows, scratch_path(spark, "table"))
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return a DataFrame that reads the stored result."""
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def measured(
@@ -92,7 +91,7 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         """Store the next state and return a DataFrame that reads it."""
         path = f"{self._folder}/{len(self._paths)}"
-        stored = _write_and_read(self._spark, rows, path)
+        stored = _write_and_read(rows, path)
         if self._paths and not self._keep_all:
             filesystem, superseded = hadoop_path(self._spark, self._paths[-1])
             filesystem.delete(superseded, True)

@@ -59,13 +59,37 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return ranged.withColumn(name, F.col(name) + _per_range(shifts)).drop("_range")
 
 
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Store the rows in key ranges of about equal size, numbered by ``_range``."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def with_total_before(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
     """Add the sum of the integer column ``amount`` over all earlier rows; ``order`` is unique.
 
     Tasks sum one key range each. Only the totals of the ranges are collected.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, order)
     totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
     starts = dict(zip(totals, accumulate(totals.values(), initial=0)))
     within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order)) - F.col(amount)
     return ranged.withColumn(name, within + _per_range(starts)).drop("_range")
+
+
+def with_last_value(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the last non-null ``value`` up to and including each row; ``order`` is unique.
+
+    Tasks fill one key range each, starting from what the ranges before theirs ended with.
+    """
+    ranged = _in_ranges(rows, order)
+    ending = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+    # This window and the broadcast hold one row per shuffle partition.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("_range").agg(F.last(ending, True).over(before).alias("_carried"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn(name, F.last(value, True).over(so_far))
+        .join(F.broadcast(carried), "_range")
+        .withColumn(name, F.coalesce(name, "_carried"))
+        .drop("_range", "_carried")
+    )

@@ -1,4 +1,4 @@
-"""Even work for tasks when keys or input files are uneven.
+"""Even work for tasks when keys are uneven.
 
 A join against a stored table needs nothing from here: adaptive execution measures both sides,
 broadcasts one if it is small, and otherwise splits the partitions of hot keys. It cannot split
@@ -10,22 +10,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 20 MB of rows that hold a few numbers each.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt_from: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows to their group's summary, spreading each group over all shuffle partitions.
 
-    The salt is a hash of the column ``spread_by``, so a retried task draws the same salts.
+    The salt is a hash of the column ``salt_from``, so a retried task draws the same salts.
     A summary row is copied only for the salts that its group uses.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.lit(_shuffle_partitions(rows))))
     copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; leave others alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast narrow rows of a known ``count`` if they are few; otherwise leave them to shuffle.
+
+    Adaptive execution would see how few they are only after shuffling the other side as well.
+    """
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition few but costly rows by key, in a way that Spark will not merge into one task."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)

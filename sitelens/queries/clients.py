@@ -35,10 +35,10 @@ def _income_data(spark: SparkSession, data_dir: str) -> income.IncomeData:
 
 def request_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests, split into address, client and request tables and joined back."""
-    typed = handlers.request_rows(read_table(spark, data_dir, "request_log"))
-    requests = handlers.unique_requests(typed, "client_ip", "country", "gender", "age", "income")
+    log, income_ranges = _tables(spark, data_dir, "request_log", "income_ranges")
+    requests = handlers.parse_requests(log.where(handlers.is_logged()))
     output = scratch_path(spark, "normalized")
-    normalization.normalize_requests(requests, read_table(spark, data_dir, "income_ranges"), output)
+    normalization.normalize_requests(requests, income_ranges, output)
     return normalization.read_normalized_requests(spark, output)
 
 

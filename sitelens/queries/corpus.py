@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.operators import corpus, links, sketches
-from sitelens.plans.skew import use_all_cores
 from sitelens.sources.tables import read_table
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.select_pages(read_table(spark, data_dir, "web_pages", spread=True))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = links.select_pages(read_table(spark, data_dir, "web_pages"))
-    return corpus.split_lines(use_all_cores(pages))
+    return corpus.split_lines(_pages(spark, data_dir))
 
 
 def link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def top_linking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's occurrences and pages."""
-    return corpus.word_counts(_lines(spark, data_dir))
+    return corpus.word_counts(_pages(spark, data_dir))
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,8 @@ def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest bigrams of each language in the plain-text documents."""
-    documents = read_table(spark, data_dir, "documents").select("lang", "text").fillna({"lang": ""})
-    return corpus.top_bigrams(corpus.split_lines(use_all_cores(documents), "text"), "lang")
+    documents = read_table(spark, data_dir, "documents", spread=True).fillna({"lang": ""})
+    return corpus.top_bigrams(corpus.split_lines(documents, "text"), "lang")
 
 
 def frequent_bigrams_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,7 @@ def request_logging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logging handler's table of failures: time, target and error code per failed request."""
-    requests = handlers.unique_requests(_log(spark, data_dir), "ts", *handlers.DECISION_COLUMNS)
-    classified = handlers.classify_requests(requests, _objects(spark, data_dir), handlers.LOGGED)
-    return handlers.failed_request_rows(classified)
+    return handlers.failed_request_rows(_log(spark, data_dir), _objects(spark, data_dir))
 
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +61,7 @@ def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forbidden_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that each of the four handlers publishes for a denied request."""
-    # The logging handler trims the country, so it denies whatever any handler denies.
-    denied = _log(spark, data_dir).where(handlers.LOGGED.is_denied())
-    requests = handlers.unique_requests(denied, "ts", "method", "path", "query", "x_country")
-    return handlers.forbidden_events(requests, *handlers.PROFILES.values())
+    return handlers.forbidden_events(_log(spark, data_dir), *handlers.PROFILES.values())
 
 
 def handler_status_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,129 +3,103 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.jobs.models import ensure_country_model, read_profiles
-from sitelens.operators import clients, messages
+from sitelens.jobs.request_handling import TOPIC
+from sitelens.operators import messages
 from sitelens.plans.lineage import scratch_path
 from sitelens.sources.store import BatchStore
-from sitelens.sources.tables import read_table, stream_table
+from sitelens.sources.tables import stream_table
 from sitelens.streaming import monitors, pages, requests, sessions, topic
+from sitelens.streaming.catalog import STREAMS
 
 
-def _store(spark: SparkSession) -> BatchStore:
+def _new_store(spark: SparkSession) -> BatchStore:
     return BatchStore(spark, scratch_path(spark, "stream"))
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "request_log")
-
-
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "forbidden_messages")
+def _catch_up(spark: SparkSession, data_dir: str, job: str) -> BatchStore:
+    store = _new_store(spark)
+    STREAMS[job].start(data_dir, store).awaitTermination()
+    return store
 
 
 def request_logging_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day and country in the three outputs that one request stream feeds."""
-    store, objects = _store(spark), read_table(spark, data_dir, "bucket_objects")
-    requests.ingest_requests(_log(spark, data_dir), objects, store).awaitTermination()
-    return requests.read_ingest_totals(store)
+    return requests.read_ingest_totals(_catch_up(spark, data_dir, "ingest"))
 
 
 def object_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each GET request with the size of the content that was written beside it."""
-    store, objects = _store(spark), read_table(spark, data_dir, "bucket_objects")
-    requests.attach_objects(_log(spark, data_dir), objects, store).awaitTermination()
+    responses = _catch_up(spark, data_dir, "lookup").read(requests.RESPONSES)
     size = F.octet_length("content").cast("bigint")
-    return store.read(requests.RESPONSES).withColumn("content_bytes", size).drop("content")
+    return responses.withColumn("content_bytes", size).drop("content")
 
 
 def country_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted country for each request without one, from a saved and reloaded model."""
-    store, pairs = _store(spark), clients.ip_country_pairs(read_profiles(spark, data_dir))
-    model = ensure_country_model(pairs, f"{store.root}/model")
-    requests.score_countries(_log(spark, data_dir), model, store).awaitTermination()
-    return store.read(requests.COUNTRY_SCORES)
+    return _catch_up(spark, data_dir, "score").read(requests.COUNTRY_SCORES)
 
 
 def forbidden_log_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text log of the denied topic, each line stamped with its time of publishing."""
-    store = _store(spark)
-    topic.append_log(_deliveries(spark, data_dir), store, F.col("publish_time")).awaitTermination()
+    store, deliveries = _new_store(spark), stream_table(spark, data_dir, "forbidden_messages")
+    topic.append_log(deliveries, store, F.col("publish_time")).awaitTermination()
     return store.read(topic.LOG).toDF("line")
 
 
 def forbidden_request_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denied requests carried by a producer and a separate subscriber into the text log."""
-    store, folder = _store(spark), scratch_path(spark, "topic")
-    topic.publish_events(_log(spark, data_dir), folder).awaitTermination()
-    topic.append_log(topic.subscribe(spark, folder), store).awaitTermination()
-    return messages.parse_log_lines(store.read(topic.LOG))
+    producer, subscriber = _catch_up(spark, data_dir, "publish"), _new_store(spark)
+    topic.append_log(topic.subscribe(spark, producer.pattern(TOPIC)), subscriber).awaitTermination()
+    return messages.parse_log_lines(subscriber.read(topic.LOG))
 
 
 def forbidden_message_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denied topic as a typed table without redeliveries."""
-    folder = scratch_path(spark, "messages")
-    topic.tabulate_messages(_deliveries(spark, data_dir), folder).awaitTermination()
-    return spark.read.schema(topic.MESSAGES.schema).parquet(folder)
+    return _catch_up(spark, data_dir, "messages").read(topic.MESSAGES)
 
 
 def bad_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be decoded, with the reason and their number of deliveries."""
-    store = _store(spark)
-    topic.quarantine_bad_messages(_deliveries(spark, data_dir), store).awaitTermination()
-    return topic.read_bad_messages(store)
+    return topic.read_bad_messages(_catch_up(spark, data_dir, "quarantine"))
 
 
 def forbidden_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denials per country and hour of event time, despite redeliveries and late messages."""
-    store = _store(spark)
-    topic.count_hourly(_deliveries(spark, data_dir), store).awaitTermination()
-    return store.read(topic.HOURLY_COUNTS)
+    return _catch_up(spark, data_dir, "denials").read(topic.HOURLY_COUNTS)
 
 
 def forbidden_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each denied request with its matching messages, none if its message was lost."""
-    store, deliveries = _store(spark), _deliveries(spark, data_dir)
-    topic.check_deliveries(_log(spark, data_dir), deliveries, store).awaitTermination()
-    return store.read(topic.DELIVERY_CHECKS)
+    return _catch_up(spark, data_dir, "deliveries").read(topic.DELIVERY_CHECKS)
 
 
 def storage_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage error rate per zone in sliding windows; late requests are set aside."""
-    store = _store(spark)
-    monitors.watch_storage_errors(_log(spark, data_dir), store).awaitTermination()
-    return store.read(monitors.ERROR_WINDOWS)
+    return _catch_up(spark, data_dir, "errors").read(monitors.ERROR_WINDOWS)
 
 
 def repeat_offender_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per address and day with five or more denials."""
-    store = _store(spark)
-    monitors.alert_repeat_offenders(_log(spark, data_dir), store).awaitTermination()
-    return store.read(monitors.ALERTS)
+    return _catch_up(spark, data_dir, "offenders").read(monitors.ALERTS)
 
 
 def heavy_hitters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest addresses and paths, from sketches of bounded size."""
-    store = _store(spark)
-    monitors.track_heavy_hitters(_log(spark, data_dir), store).awaitTermination()
-    return monitors.read_heavy_hitters(store)
+    return monitors.read_heavy_hitters(_catch_up(spark, data_dir, "hitters"))
 
 
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's visits, which end after a pause of more than 30 minutes."""
-    store = _store(spark)
-    sessions.track_sessions(_log(spark, data_dir), store).awaitTermination()
-    return sessions.read_sessions(store)
+    return sessions.read_sessions(_catch_up(spark, data_dir, "sessions"))
 
 
 def corpus_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of links and bigrams over the pages that have arrived."""
-    store = _store(spark)
-    pages.count_corpus(stream_table(spark, data_dir, "web_pages"), store).awaitTermination()
+    store, files = _new_store(spark), stream_table(spark, data_dir, "web_pages", spread=True)
+    pages.count_corpus(files, store).awaitTermination()
     return store.read(pages.CORPUS_COUNTS)
 
 
 def link_graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degrees and waiting links of a link graph that grows as pages arrive."""
-    store = _store(spark)
-    pages.grow_link_graph(stream_table(spark, data_dir, "web_pages"), store).awaitTermination()
-    return pages.read_graph_status(store)
+    return pages.read_graph_status(_catch_up(spark, data_dir, "graph"))

@@ -1,14 +1,19 @@
-"""The Spark session of the command line."""
+"""The session settings that suit the jobs. None of them changes a result."""
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again and again; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def build_session(name: str = "sitelens") -> SparkSession:
-    """Return a session; master, memory and ``spark.checkpoint.dir`` come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # Split a hot join key even where that costs the next step another shuffle.
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+
+def session_builder(name: str = "sitelens") -> SparkSession.Builder:
+    """A builder with ``SETTINGS``. Master, memory and ``spark.checkpoint.dir`` are the cluster's."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS)

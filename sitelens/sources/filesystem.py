@@ -2,14 +2,14 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """Return Hadoop's ``FileSystem`` and ``Path`` objects for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,14 +39,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of one small file."""
     filesystem, location = hadoop_path(spark, path)
-    stream = filesystem.create(location, True)
-    try:
+    with closing(filesystem.create(location, True)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
 
 
 @contextmanager

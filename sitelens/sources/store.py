@@ -7,32 +7,47 @@ All tables of a batch appear with one rename, so they always agree with each oth
 replayed batch is recognised by its folder. A root has one writer at a time.
 """
 
+import json
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitelens.plans.lineage import measured
+from sitelens.plans.ordering import top_rows_per_group
 from sitelens.sources import filesystem
 
 _PREFIX = "batch-"
+_LATEST_FILE = "_latest"
 
 
 @dataclass(frozen=True)
 class Table:
-    """An output table. Without a key it is append-only; with one, a key's newest row wins."""
+    """An output table. Without a key it is append-only; with one, a key's newest row wins.
+
+    ``clock`` is SQL for a whole number that places a row in time and never falls for a key.
+    Each batch notes its latest one, so that a read of recent rows does not open old batches.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    clock: str | None = None
     format: str = "parquet"
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    def earliest(self) -> Column:
+        """The least clock of some rows, as an aggregate."""
+        return F.min(F.expr(self.clock))
+
     def read(self, spark: SparkSession, *folders: str) -> DataFrame:
         """All rows that the given output folders hold for this table."""
         paths = [f"{folder}/{self.name}" for folder in folders]
@@ -50,8 +65,17 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write this batch's rows of a table. The result reads them back until the batch ends."""
-        rows.select(table.columns).write.format(table.format).save(f"{self.folder}/{table.name}")
-        return table.read(self.spark, self.folder)
+        path = f"{self.folder}/{table.name}"
+
+        def save(observed: DataFrame) -> DataFrame:
+            observed.write.format(table.format).save(path)
+            return table.read(self.spark, self.folder)
+
+        if table.clock is None:
+            return save(rows.select(table.columns))
+        stored, found = measured(rows.select(table.columns), save, latest=F.max(F.expr(table.clock)))
+        filesystem.write_text(self.spark, f"{path}/{_LATEST_FILE}", json.dumps(found["latest"]))
+        return stored
 
 
 @contextmanager
@@ -61,12 +85,13 @@ def new_output(spark: SparkSession, folder: str) -> Iterator[Batch]:
         yield Batch(spark, pending)
 
 
-@dataclass(frozen=True)
 class BatchStore:
     """The tables that one job keeps under ``root``."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._latest: dict[str, int | None] = {}
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -97,10 +122,22 @@ class BatchStore:
         rows = table.read(self.spark, *map(self.folder, numbers))
         if not table.key or len(numbers) <= 1:
             return rows
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_batch"))
-        return (
-            rows.withColumn("_batch", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_batch", "_age")
-        )
+        batch_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+        versions = rows.withColumn("_batch", batch_name)
+        return top_rows_per_group(versions, table.key, [F.desc("_batch")], 1).select(table.columns)
+
+    def read_since(self, table: Table, since: int | None) -> DataFrame:
+        """The table's current rows with a clock of at least ``since``.
+
+        None, which is the least clock of no rows, selects nothing.
+        """
+        if since is None:
+            return self.read(table, [])
+        recent = [number for number in self.batches() if self._reaches(table, number, since)]
+        return self.read(table, recent).where(F.expr(table.clock) >= since)
+
+    def _reaches(self, table: Table, number: int, since: int) -> bool:
+        path = f"{self.folder(number)}/{table.name}/{_LATEST_FILE}"
+        if path not in self._latest:
+            self._latest[path] = json.loads(filesystem.read_text(self.spark, path))
+        return self._latest[path] is not None and self._latest[path] >= since

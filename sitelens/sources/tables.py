@@ -24,10 +24,30 @@ SCHEMAS = {
     "income_ranges": "income_range_id bigint, min_income bigint, max_income bigint",
 }
 
+_SMALL_BYTES_PER_CORE = 32 << 20
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = filesystem.total_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read an input table of a data folder.
+
+    ``spread`` is for rows that take long to process. It shuffles a table that is too small to
+    give every core a split of its own, and leaves a larger one alone.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread_if_small(rows, path) if spread else rows
 
 
 def stream_files(
@@ -47,6 +67,8 @@ def stream_files(
     )
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow ``<data_dir>/<name>.parquet`` as a stream."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Follow the table of :func:`read_table` as a stream."""
+    path = table_path(data_dir, name)
+    rows = stream_files(spark, path, SCHEMAS[name])
+    return _spread_if_small(rows, path) if spread else rows

@@ -7,23 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from sitelens.functions import times
 from sitelens.operators import handlers
 from sitelens.operators.sketches import counters_for
-from sitelens.plans.lineage import materialize
 from sitelens.plans.ordering import top_rows_per_group
+from sitelens.sources.merges import REQUEST_RECEIPTS, combine_with_stored
 from sitelens.sources.store import Batch, BatchStore, Table
 from sitelens.sources.tables import SCHEMAS
-from sitelens.streaming.runner import StreamOptions, first_copies, start_batches
+from sitelens.streaming.runner import start_aggregate, start_batches
 
 LATE_REQUESTS = Table("late_requests", SCHEMAS["request_log"])
 ERROR_WINDOWS = Table(
     "error_windows",
     "window_start timestamp, zone string, requests bigint, errors bigint, error_rate double",
     key=("window_start", "zone"),
+    clock="unix_micros(window_start)",
 )
 OFFENDERS = Table(
     "offenders",
     "client_ip string, day date, denied bigint, "
     "earliest array<struct<ts: timestamp, request_id: bigint>>",
     key=("client_ip", "day"),
+    clock="unix_date(day)",
 )
 ALERTS = Table(
     "alerts",
@@ -39,74 +41,66 @@ def watch_storage_errors(
     length: str = "10 minutes",
     slide: str = "5 minutes",
     late_after_seconds: int = 600,
-    options: StreamOptions = StreamOptions(),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the storage error rate per zone and sliding window in ``ERROR_WINDOWS``.
 
     A request that reached the log too long after it was made goes to ``LATE_REQUESTS`` instead.
     That is decided by the row itself, so unlike a watermark it does not depend on batching.
     """
-    key = list(ERROR_WINDOWS.key)
     delay = times.micros_between(F.col("ts"), F.col("logged_at"))
     is_late = delay > late_after_seconds * times.SECOND
+    zone = handlers.zone().alias("zone")
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        requests = materialize(rows, store.spark)
-        batch.write(LATE_REQUESTS, requests.where(is_late))
+        batch.write(LATE_REQUESTS, rows.where(is_late).distinct())
         fresh = (
-            requests.where(~is_late)
-            .groupBy(F.window("ts", length, slide), handlers.zone().alias("zone"))
-            .agg(F.count("*").alias("new"), F.count_if("storage_error").alias("new_errors"))
-            .withColumn("window_start", F.col("window.start"))
+            handlers.unique_requests(rows.where(~is_late), "ts", zone, "storage_error")
+            .groupBy(F.window("ts", length, slide)["start"].alias("window_start"), "zone")
+            .agg(F.count("*").alias("requests"), F.count_if("storage_error").alias("errors"))
         )
-        updated = fresh.join(store.read(ERROR_WINDOWS), key, "left").selectExpr(
-            *key,
-            "coalesce(requests, 0) + new AS requests",
-            "coalesce(errors, 0) + new_errors AS errors",
+        windows = combine_with_stored(
+            fresh, ERROR_WINDOWS, store, requests=F.sum("requests"), errors=F.sum("errors")
         )
-        batch.write(ERROR_WINDOWS, updated.withColumn("error_rate", F.expr("errors / requests")))
+        batch.write(ERROR_WINDOWS, windows.withColumn("error_rate", F.expr("errors / requests")))
 
-    return start_batches(first_copies(log, ["request_id"], options), store, write, options)
+    return start_batches(log, store, write, interval, REQUEST_RECEIPTS)
+
+
+def _tally_denials(denials: DataFrame, keep: int) -> DataFrame:
+    """Per address and day, the number of denials and the ``keep`` earliest of them."""
+    key = list(OFFENDERS.key)
+    earliest = (
+        top_rows_per_group(denials, key, ["ts", "request_id"], keep)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "request_id"))).alias("earliest"))
+    )
+    return denials.groupBy(*key).agg(F.count("*").alias("denied")).join(earliest, key)
 
 
 def alert_repeat_offenders(
-    log: DataFrame, store: BatchStore, threshold: int = 5, options: StreamOptions = StreamOptions()
+    log: DataFrame, store: BatchStore, threshold: int = 5, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row in ``ALERTS`` per address and day with at least ``threshold`` denials.
 
     The alert names the denial that reached the threshold, so a late row can move it earlier.
     Per address and day only a count and the first ``threshold`` denials are remembered.
     """
-    key = list(OFFENDERS.key)
+    day = times.utc_day(F.col("ts")).alias("day")
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, threshold)
+    trigger = F.col("earliest")[threshold - 1]
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        denials = materialize(rows, store.spark)
-        first_new = (
-            top_rows_per_group(denials, key, ["ts", "request_id"], threshold)
-            .groupBy(*key)
-            .agg(F.collect_list(F.struct("ts", "request_id")).alias("first_new"))
-        )
-        merged = "array_sort(concat(coalesce(earliest, array()), first_new))"
-        offenders = (
-            denials.groupBy(*key)
-            .agg(F.count("*").alias("new"))
-            .join(first_new, key)
-            .join(store.read(OFFENDERS), key, "left")
-            .selectExpr(
-                *key,
-                "coalesce(denied, 0) + new AS denied",
-                f"slice({merged}, 1, {threshold}) AS earliest",
-            )
+        fresh = _tally_denials(handlers.unique_requests(rows, "client_ip", day, "ts"), threshold)
+        offenders = combine_with_stored(
+            fresh, OFFENDERS, store, denied=F.sum("denied"), earliest=earliest
         )
-        trigger = F.col("earliest")[threshold - 1]
         alerts = batch.write(OFFENDERS, offenders).where(F.col("denied") >= threshold)
         columns = {"alert_request_id": trigger["request_id"], "alert_time": trigger["ts"]}
         batch.write(ALERTS, alerts.withColumns(columns))
 
-    denied = log.where(handlers.LOGGED.is_denied()).select(
-        "request_id", "ts", "client_ip", times.utc_day(F.col("ts")).alias("day")
-    )
-    return start_batches(first_copies(denied, ["request_id"], options), store, write, options)
+    denied = log.where(handlers.LOGGED.is_denied()).select(*REQUEST_RECEIPTS.columns, "client_ip", "ts")
+    return start_batches(denied, store, write, interval, REQUEST_RECEIPTS)
 
 
 def track_heavy_hitters(
@@ -114,7 +108,7 @@ def track_heavy_hitters(
     store: BatchStore,
     share: float = 0.005,
     error: float = 0.001,
-    options: StreamOptions = StreamOptions(),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """After each micro-batch, list the addresses and paths with at least ``share`` of all rows.
 
@@ -129,9 +123,7 @@ def track_heavy_hitters(
         .select("kind", F.inline("frequent").alias("item", "estimate"), "total")
         .where(F.col("estimate") >= F.col("total") * (share - error))
     )
-    return start_batches(
-        hitters, store, lambda rows, batch: batch.write(HEAVY_HITTERS, rows), options, "complete"
-    )
+    return start_aggregate(hitters, store, HEAVY_HITTERS, "complete", interval)
 
 
 def read_heavy_hitters(store: BatchStore) -> DataFrame:

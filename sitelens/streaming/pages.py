@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitelens.operators import corpus, degrees, links
 from sitelens.plans.lineage import materialize
 from sitelens.sources.store import Batch, BatchStore, Table
-from sitelens.streaming.runner import StreamOptions, start_batches
+from sitelens.streaming.runner import start_aggregate, start_batches
 
 CORPUS_COUNTS = Table("corpus_counts", "kind string, item string, n bigint", key=("kind", "item"))
 NODES = Table("nodes", "name string")
@@ -16,27 +16,23 @@ EDGES = Table("edges", "src string, dst string")
 EARLY_LINKS = Table("early_links", "src string, dst string")
 
 
-def count_corpus(
-    files: DataFrame, store: BatchStore, options: StreamOptions = StreamOptions()
-) -> StreamingQuery:
+def count_corpus(files: DataFrame, store: BatchStore, interval: str | None = None) -> StreamingQuery:
     """Keep the running count of every link and bigram in ``CORPUS_COUNTS``."""
     items = corpus.corpus_items(corpus.split_lines(links.select_pages(files)), "link", "bigram")
     counts = items.groupBy(*CORPUS_COUNTS.key).agg(F.count("*").alias("n"))
-    return start_batches(
-        counts, store, lambda rows, batch: batch.write(CORPUS_COUNTS, rows), options, "update"
-    )
+    return start_aggregate(counts, store, CORPUS_COUNTS, "update", interval)
 
 
 def grow_link_graph(
     files: DataFrame,
     store: BatchStore,
     prefix: str = links.GRAPH_PREFIX,
-    options: StreamOptions = StreamOptions(),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append to ``NODES`` and ``EDGES``. An edge is written when the later of its pages arrives."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        pages = materialize(rows, store.spark)
+        pages = materialize(rows)
         arrived = batch.write(NODES, pages)
         known = store.read(NODES).union(arrived).selectExpr("name AS dst", "true AS known")
         candidates = links.candidate_edges(pages).where(links.is_page_name(F.col("dst"), prefix))
@@ -45,7 +41,8 @@ def grow_link_graph(
         batch.write(EDGES, candidates.where("known").drop("known").unionByName(completed))
         batch.write(EARLY_LINKS, candidates.where("known IS NULL"))
 
-    return start_batches(links.link_targets(links.select_pages(files, prefix)), store, write, options)
+    targets = links.link_targets(links.select_pages(files, prefix))
+    return start_batches(targets, store, write, interval)
 
 
 def read_graph_status(store: BatchStore) -> DataFrame:

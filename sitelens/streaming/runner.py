@@ -1,57 +1,44 @@
 """Starting streams, and writing their micro-batches exactly once.
 
-No stream here has a watermark on event time: a row counts however late it comes. Results that a
-late row can change are keyed tables, in which the corrected row replaces the old one.
+A row counts however late it comes, and only once however late its copy comes. No watermark can
+promise that, and without one ``dropDuplicates`` would keep every id on the executors for ever and
+send all copies of a row to one task. So ids are kept as Parquet receipts beside the output, and
+results that a late row can change are keyed tables, in which the corrected row replaces the old.
+
+Every stream takes an ``interval``, like "10 minutes", to keep running. Without one it stops once
+it has caught up, and the next start goes on from there.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.plans.lineage import scratch_scope
-from sitelens.sources.store import Batch, BatchStore
+from sitelens.sources.merges import admit_new_rows
+from sitelens.sources.store import Batch, BatchStore, Table
+
+Write = Callable[[DataFrame, Batch], object]
 
-# State lives in RocksDB, off the heap, unless the session has chosen otherwise.
+# Running aggregates live in RocksDB, off the heap, unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-
-@dataclass(frozen=True)
-class StreamOptions:
-    """How a stream runs.
-
-    ``interval``, like "1 minute", keeps it running; without one it stops once it has caught up.
-    ``copy_horizon``, like "7 days", forgets an id that long after its arrival, which bounds the
-    state; without one a repeated row is recognised however late it comes.
-    """
-
-    interval: str | None = None
-    copy_horizon: str | None = None
-
-
-def first_copies(stream: DataFrame, keys: list[str], options: StreamOptions) -> DataFrame:
-    """Pass on only the first row with each key."""
-    if options.copy_horizon is None:
-        return stream.dropDuplicates(keys)
-    # The watermark follows the time of arrival, so it expires ids but never drops a late row.
-    arrived = stream.withColumn("_arrived", F.current_timestamp())
-    watermarked = arrived.withWatermark("_arrived", options.copy_horizon)
-    return watermarked.dropDuplicatesWithinWatermark(keys).drop("_arrived")
+# Split a hot join key even where that costs the next step another shuffle.
+_JOIN_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings while a stream starts; the stream keeps its own copy of them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -60,39 +47,57 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, root: str, options: StreamOptions
+    stream: DataFrame,
+    store: BatchStore,
+    handle: Callable[[DataFrame, int], None],
+    output_mode: str,
+    interval: str | None,
 ) -> StreamingQuery:
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    # The checkpoint lies inside the output, so the two cannot get out of step.
-    with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
-
-
-def start_append(stream: DataFrame, folder: str, options: StreamOptions) -> StreamingQuery:
-    """Append a stream to a single Parquet table with Spark's file sink."""
-    writer = stream.writeStream.format("parquet").option("path", folder)
-    return _start(stream.sparkSession, writer, folder, options)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
+        # The checkpoint lies inside the output, so the two cannot get out of step.
+        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def start_batches(
     stream: DataFrame,
     store: BatchStore,
-    write: Callable[[DataFrame, Batch], object],
-    options: StreamOptions,
-    output_mode: str = "append",
+    write: Write,
+    interval: str | None,
+    receipts: Table | None = None,
 ) -> StreamingQuery:
-    """Let ``write(rows, batch)`` turn each micro-batch into one batch of the store.
+    """Let ``write(rows, batch)`` turn each micro-batch of a stream into one batch of the store.
 
-    ``write`` should run through ``rows`` once, storing them if it needs them again.
+    With ``receipts``, it does not get the rows that an earlier micro-batch held too.
     """
 
+    def handle(rows: DataFrame, number: int) -> None:
+        if store.has(number):
+            return
+        with scratch_scope(store.spark), store.new_batch(number) as batch:
+            write(admit_new_rows(rows, receipts, store, batch) if receipts else rows, batch)
+
+    with _defaults(stream.sparkSession, _JOIN_DEFAULTS):
+        return _start(stream, store, handle, "append", interval)
+
+
+def start_aggregate(
+    totals: DataFrame, store: BatchStore, table: Table, output_mode: str, interval: str | None
+) -> StreamingQuery:
+    """Write what a streaming aggregate emits in each micro-batch as one batch of the store."""
+
     def handle(rows: DataFrame, number: int) -> None:
         if store.has(number):
             # Published just before a stop. The stream's own state still has to see the rows.
             rows.write.format("noop").mode("append").save()
             return
-        with scratch_scope(store.spark), store.new_batch(number) as batch:
-            write(rows, batch)
+        with store.new_batch(number) as batch:
+            batch.write(table, rows)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return _start(store.spark, writer, store.root, options)
+    with _defaults(totals.sparkSession, _STATE_DEFAULTS):
+        return _start(totals, store, handle, output_mode, interval)

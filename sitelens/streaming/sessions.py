@@ -6,18 +6,23 @@ with a third of the traffic therefore has no more rows to sort than any steady v
 visit's paths are ever held in one row, as they would be with ``session_window``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.functions import times
+from sitelens.operators.handlers import unique_requests
 from sitelens.plans.lineage import measured
+from sitelens.sources.merges import REQUEST_RECEIPTS
 from sitelens.sources.store import Batch, BatchStore, Table
-from sitelens.streaming.runner import StreamOptions, first_copies, start_batches
+from sitelens.streaming.runner import start_batches
 
 SLOT_PATHS = Table(
     "slot_paths",
     "client_ip string, slot bigint, path string, start timestamp, end timestamp, requests bigint",
+    clock="slot",
 )
 # A visit that has become part of an earlier one is replaced by a row without requests.
 SESSIONS = Table(
@@ -25,12 +30,17 @@ SESSIONS = Table(
     "client_ip string, session_start timestamp, session_end timestamp, requests bigint, "
     "paths bigint",
     key=("client_ip", "session_start"),
+    clock="unix_micros(session_end)",
 )
 
 
+def _without_absorbed(sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.col("requests").isNotNull())
+
+
 def read_sessions(store: BatchStore) -> DataFrame:
     """All visits so far, open ones included."""
-    return store.read(SESSIONS).where(F.col("requests").isNotNull())
+    return _without_absorbed(store.read(SESSIONS))
 
 
 def _join_spans(fresh: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
@@ -45,7 +55,7 @@ def _join_spans(fresh: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = times.micros_between(covered, F.col("start")) <= gap
     visit = "struct(session_start, end, requests, slot IS NOT NULL AS changed)"
-    absorbed = "struct(start AS session_start, NULL AS end, NULL AS requests, true AS changed)"
+    absorbed = "struct(start AS session_start, end, NULL AS requests, true AS changed)"
     return (
         new.unionByName(stored, allowMissingColumns=True)
         .withColumn("opens", F.when(continues, None).otherwise(F.col("start")))
@@ -69,7 +79,8 @@ def _with_paths(visits: DataFrame, slot_paths: DataFrame, gap: int) -> DataFrame
     """Count each visit's distinct paths. Every slot from its first to its last is its own."""
     first, last = (times.time_slot(F.col(edge), gap) for edge in ("session_start", "session_end"))
     paths = (
-        visits.select(*SESSIONS.key, F.explode(F.sequence(first, last)).alias("slot"))
+        _without_absorbed(visits)
+        .select(*SESSIONS.key, F.explode(F.sequence(first, last)).alias("slot"))
         .join(slot_paths, ["client_ip", "slot"])
         .groupBy(*SESSIONS.key)
         .agg(F.countDistinct("path").alias("paths"))
@@ -77,28 +88,33 @@ def _with_paths(visits: DataFrame, slot_paths: DataFrame, gap: int) -> DataFrame
     return visits.join(paths, list(SESSIONS.key), "left")
 
 
+def _sum_up_slots(log: DataFrame, gap: int) -> DataFrame:
+    slot = times.time_slot(F.col("ts"), gap).alias("slot")
+    return (
+        unique_requests(log, "client_ip", "ts", "path")
+        .groupBy("client_ip", slot, "path")
+        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("requests"))
+    )
+
+
 def track_sessions(
-    log: DataFrame, store: BatchStore, gap_minutes: int = 30, options: StreamOptions = StreamOptions()
+    log: DataFrame, store: BatchStore, gap_minutes: int = 30, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``SESSIONS``. A longer pause than the gap ends a visit; a late row may join two."""
     gap = gap_minutes * times.MINUTE
 
-    def write(requests: DataFrame, batch: Batch) -> None:
-        slot = times.time_slot(F.col("ts"), gap).alias("slot")
-        fresh, earliest = measured(
-            requests.groupBy("client_ip", slot, "path").agg(
-                F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("requests")
-            ),
-            lambda rows: batch.write(SLOT_PATHS, rows),
-            slot=F.min("slot"),
+    def write(rows: DataFrame, batch: Batch) -> None:
+        fresh, found = measured(
+            _sum_up_slots(rows, gap),
+            partial(batch.write, SLOT_PATHS),
+            reach=F.min(F.unix_micros("start")) - gap,
         )
-        horizon = F.timestamp_micros(F.lit(((earliest["slot"] or 0) - 1) * gap))
-        visits, earliest = measured(
-            _join_spans(fresh, read_sessions(store).where(F.col("session_end") >= horizon), gap),
-            slot=F.min(times.time_slot(F.col("session_start"), gap)),
+        visits, found = measured(
+            _join_spans(fresh, _without_absorbed(store.read_since(SESSIONS, found["reach"])), gap),
+            first_slot=F.min(times.time_slot(F.col("session_start"), gap)),
         )
-        history = store.read(SLOT_PATHS).where(F.col("slot") >= F.lit(earliest["slot"]))
-        batch.write(SESSIONS, _with_paths(visits, history.union(fresh), gap))
+        earlier = store.read_since(SLOT_PATHS, found["first_slot"])
+        batch.write(SESSIONS, _with_paths(visits, earlier.union(fresh), gap))
 
-    requests = log.select("request_id", "client_ip", "ts", "path")
-    return start_batches(first_copies(requests, ["request_id"], options), store, write, options)
+    requests = log.select(*REQUEST_RECEIPTS.columns, "client_ip", "ts", "path")
+    return start_batches(requests, store, write, interval, REQUEST_RECEIPTS)

@@ -3,22 +3,24 @@
 Consumers take any stream of ``message_id, publish_time, payload`` rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.functions import times
+from sitelens.jobs.request_handling import TOPIC
 from sitelens.operators import handlers, messages
 from sitelens.plans.lineage import materialize, measured
+from sitelens.sources.merges import MESSAGE_RECEIPTS, REQUEST_RECEIPTS, combine_with_stored
 from sitelens.sources.store import Batch, BatchStore, Table
-from sitelens.sources.tables import SCHEMAS, stream_files
-from sitelens.streaming.runner import StreamOptions, first_copies, start_append, start_batches
-
-_DELIVERY = SCHEMAS["forbidden_messages"]
+from sitelens.sources.tables import stream_files
+from sitelens.streaming.runner import start_batches
 
 LOG = Table("log", "value string", format="text")
-ACCEPTED = Table("accepted", _DELIVERY)
-QUARANTINE = Table("quarantine", f"{_DELIVERY}, reason string")
+ACCEPTED = Table("accepted", TOPIC.schema)
+QUARANTINE = Table("quarantine", f"{TOPIC.schema}, reason string")
 MESSAGES = Table(
     "messages",
     "message_id bigint, publish_time timestamp, country string, path string, method string, "
@@ -28,9 +30,16 @@ HOURLY_COUNTS = Table(
     "hourly_counts",
     "hour_start timestamp, country string, messages bigint, late bigint",
     key=("hour_start", "country"),
+    clock="unix_micros(hour_start)",
 )
+# A denial as seen in the request log or on the topic.
 SIGHTINGS = Table(
-    "sightings", "is_request boolean, id bigint, country string, target string, time timestamp"
+    "sightings",
+    "is_request boolean, id bigint, country string, target string, time timestamp",
+    clock="unix_micros(time)",
+)
+SIGHTING_RECEIPTS = Table(
+    "receipts", "is_request boolean, id bigint, time timestamp", clock="unix_micros(time)"
 )
 DELIVERY_CHECKS = Table(
     "delivery_checks",
@@ -41,25 +50,34 @@ DELIVERY_CHECKS = Table(
 
 def publish_events(
     log: DataFrame,
-    topic: str,
+    store: BatchStore,
     profile: handlers.Profile = handlers.BASIC,
-    options: StreamOptions = StreamOptions(),
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish one message per denied request to the folder ``topic``."""
-    events = first_copies(handlers.forbidden_events(log, profile), ["request_id"], options)
-    return start_append(messages.as_deliveries(events), topic, options)
+    """Publish one message per denied request to the store's ``TOPIC``."""
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        batch.write(TOPIC, messages.as_deliveries(handlers.forbidden_events(rows, profile)))
+
+    denied = log.where(profile.is_denied()).select(*REQUEST_RECEIPTS.columns, *handlers.DENIAL_COLUMNS)
+    return start_batches(denied, store, write, interval, REQUEST_RECEIPTS)
 
 
 def subscribe(spark: SparkSession, topic: str) -> DataFrame:
-    """Follow a topic: the folder of :func:`publish_events`, or the pattern of a store's topic."""
-    return stream_files(spark, topic, _DELIVERY)
+    """Follow a topic: Parquet files of deliveries, or a store's ``pattern(TOPIC)``."""
+    return stream_files(spark, topic, TOPIC.schema)
+
+
+def _quarantine_bad(deliveries: DataFrame, batch: Batch, *decoded: str) -> DataFrame:
+    """Write the undecodable deliveries aside; return the others with some decoded columns."""
+    events = messages.read_events(deliveries).select(*QUARANTINE.columns, *decoded)
+    good, bad = messages.route_bad_messages(materialize(events))
+    batch.write(QUARANTINE, bad)
+    return good
 
 
 def append_log(
-    deliveries: DataFrame,
-    store: BatchStore,
-    clock: Column | None = None,
-    options: StreamOptions = StreamOptions(),
+    deliveries: DataFrame, store: BatchStore, clock: Column | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Append a line per delivery to the text ``LOG``, and undecodable ones to ``QUARANTINE``.
 
@@ -67,27 +85,21 @@ def append_log(
     """
     clock = F.current_timestamp() if clock is None else clock
 
-    def write(events: DataFrame, batch: Batch) -> None:
-        good, bad = messages.route_bad_messages(materialize(events, store.spark))
-        batch.write(LOG, messages.format_log_lines(good, clock))
-        batch.write(QUARANTINE, bad)
+    def write(rows: DataFrame, batch: Batch) -> None:
+        batch.write(LOG, messages.format_log_lines(_quarantine_bad(rows, batch, "literal"), clock))
 
-    events = messages.read_events(deliveries).select(*deliveries.columns, "reason", "literal")
-    return start_batches(events, store, write, options)
+    return start_batches(deliveries, store, write, interval)
 
 
 def quarantine_bad_messages(
-    deliveries: DataFrame, store: BatchStore, options: StreamOptions = StreamOptions()
+    deliveries: DataFrame, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
     """Send every delivery, unchanged, either to ``ACCEPTED`` or to ``QUARANTINE``."""
 
-    def write(events: DataFrame, batch: Batch) -> None:
-        good, bad = messages.route_bad_messages(materialize(events, store.spark))
-        batch.write(ACCEPTED, good)
-        batch.write(QUARANTINE, bad)
+    def write(rows: DataFrame, batch: Batch) -> None:
+        batch.write(ACCEPTED, _quarantine_bad(rows, batch))
 
-    events = messages.read_events(deliveries).select(QUARANTINE.columns)
-    return start_batches(events, store, write, options)
+    return start_batches(deliveries, store, write, interval)
 
 
 def read_bad_messages(store: BatchStore) -> DataFrame:
@@ -96,41 +108,40 @@ def read_bad_messages(store: BatchStore) -> DataFrame:
 
 
 def tabulate_messages(
-    deliveries: DataFrame, folder: str, options: StreamOptions = StreamOptions()
+    deliveries: DataFrame, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each decodable message once, with typed members, to the Parquet table ``folder``."""
-    good, _ = messages.route_bad_messages(messages.read_events(deliveries))
-    typed = good.select(MESSAGES.columns)
-    return start_append(first_copies(typed, ["message_id"], options), folder, options)
+    """Append each decodable message once, with typed members, to ``MESSAGES``."""
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        good, _ = messages.route_bad_messages(messages.read_events(rows.distinct()))
+        batch.write(MESSAGES, good)
+
+    return start_batches(deliveries, store, write, interval, MESSAGE_RECEIPTS)
 
 
 def count_hourly(
-    deliveries: DataFrame,
-    store: BatchStore,
-    late_after_seconds: int = 600,
-    options: StreamOptions = StreamOptions(),
+    deliveries: DataFrame, store: BatchStore, late_after_seconds: int = 600, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``HOURLY_COUNTS`` of messages per country and hour of their own time.
 
     A message without a valid time of its own counts at its time of publishing.
     """
     time = F.coalesce("event_time", "publish_time")
-    delay = times.micros_between(time, F.col("publish_time"))
-    events = messages.read_events(deliveries).where(F.col("country").isNotNull())
-    events = events.select(
-        "message_id",
-        times.hour_start(time).alias("hour_start"),
-        "country",
-        (delay > late_after_seconds * times.SECOND).alias("is_late"),
-    )
-    counts = (
-        first_copies(events, ["message_id"], options)
-        .groupBy(*HOURLY_COUNTS.key)
-        .agg(F.count("*").alias("messages"), F.count_if("is_late").alias("late"))
-    )
-    return start_batches(
-        counts, store, lambda rows, batch: batch.write(HOURLY_COUNTS, rows), options, "update"
-    )
+    is_late = times.micros_between(time, F.col("publish_time")) > late_after_seconds * times.SECOND
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        fresh = (
+            messages.read_events(rows.distinct())
+            .where(F.col("country").isNotNull())
+            .groupBy(times.hour_start(time).alias("hour_start"), "country")
+            .agg(F.count("*").alias("messages"), F.count_if(is_late).alias("late"))
+        )
+        counts = combine_with_stored(
+            fresh, HOURLY_COUNTS, store, messages=F.sum("messages"), late=F.sum("late")
+        )
+        batch.write(HOURLY_COUNTS, counts)
+
+    return start_batches(deliveries, store, write, interval, MESSAGE_RECEIPTS)
 
 
 def _recheck(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -151,12 +162,11 @@ def _recheck(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def check_deliveries(
-    log: DataFrame, deliveries: DataFrame, store: BatchStore, options: StreamOptions = StreamOptions()
+    log: DataFrame, deliveries: DataFrame, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``DELIVERY_CHECKS``: each denied request with the messages that match it so far.
 
-    Either side may arrive first. Both are kept in ``SIGHTINGS``, of which a micro-batch reads
-    only the stretch of time that it touches.
+    Either side may arrive first, so both are kept in ``SIGHTINGS``.
     """
     denials = log.where(handlers.LOGGED.is_denied()).select(
         F.lit(True), "request_id", handlers.LOGGED.country(), handlers.target(), "ts"
@@ -164,18 +174,12 @@ def check_deliveries(
     published = messages.read_events(deliveries).select(
         F.lit(False), "message_id", "country", "path", "event_time"
     )
-    sightings = denials.union(published).toDF(*SIGHTINGS.columns).dropna()
+    sightings = denials.union(published.dropna()).toDF(*SIGHTINGS.columns)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        micros = F.unix_micros("time")
-        fresh, span = measured(
-            rows,
-            lambda observed: batch.write(SIGHTINGS, observed),
-            start=F.min(micros) - 2 * times.SECOND,
-            end=F.max(micros) + 2 * times.SECOND,
-        )
-        start, end = (F.timestamp_micros(F.lit(span[edge] or 0)) for edge in ("start", "end"))
-        earlier = store.read(SIGHTINGS).where(F.col("time").between(start, end))
-        batch.write(DELIVERY_CHECKS, _recheck(fresh, earlier))
+        # A new message reopens the requests of its own clock second and of the one before.
+        reach = SIGHTINGS.earliest() - 2 * times.SECOND
+        fresh, found = measured(rows.distinct(), partial(batch.write, SIGHTINGS), since=reach)
+        batch.write(DELIVERY_CHECKS, _recheck(fresh, store.read_since(SIGHTINGS, found["since"])))
 
-    return start_batches(first_copies(sightings, ["is_request", "id"], options), store, write, options)
+    return start_batches(sightings, store, write, interval, SIGHTING_RECEIPTS)

@@ -1,6 +1,9 @@
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
+from sitelens.sources.database import Database
 from tests import odd_tables
 from tests.support import data_dir
 
@@ -14,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Results must be in UTC even in a zone with a half-hour offset and summer time.
@@ -41,6 +46,12 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def database(spark):
+    """An empty database in the memory of the session's own process."""
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

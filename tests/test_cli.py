@@ -3,7 +3,8 @@
 import pytest
 
 from sitelens import cli
-from tests.support import linked_pages
+from sitelens.sources.tables import read_table
+from tests.support import linked_pages, rows
 
 
 @pytest.fixture
@@ -55,7 +56,7 @@ def test_rerun_replaces_the_top_lists(run, site, tmp_path):
         (["log-requests"], "batch-*/failed_requests"),
         (["merge-addresses"], "batch-*/ips"),
         (["merge-traffic", "--until", "2025-01-31"], "batch-*/daily_traffic"),
-        (["stream", "offenders", "--horizon", "2 days"], "batch-*/alerts"),
+        (["stream", "offenders"], "batch-*/alerts"),
         (["stream", "graph"], "batch-*/edges"),
         (["predict-income", "--neighbours", "3"], "results/*.csv"),
         (["predict-country"], "results/*.csv"),
@@ -74,3 +75,21 @@ def test_subscriber_takes_a_source_and_a_log_location(run, odd_dir, tmp_path):
 
 def test_query_is_shown(run, odd_dir):
     assert "client_without_label" in run("query", "client_integrity_report", odd_dir)
+
+
+def test_folders_become_tables(spark, run, site, tmp_path):
+    (site / "logo.png").write_bytes(b"\xff")
+    run("import-pages", site, tmp_path / "data")
+    run("import-objects", site, tmp_path / "data")
+    assert "|graph/a.html|graph/b.html|" in run("query", "link_edges", tmp_path / "data")
+    assert ("logo.png", b"\xff") in rows(read_table(spark, str(tmp_path / "data"), "bucket_objects"))
+
+
+def test_raw_log_reaches_a_model_through_the_database(run, odd_dir, tmp_path, database):
+    logged, normalized = tmp_path / "logged", tmp_path / "normalized"
+    run("log-requests", odd_dir, logged)
+    run("normalize", odd_dir, logged, normalized)
+    run("export-clients", normalized, database.url, "--create")
+    report = run("predict-country", database.url, tmp_path / "from-database")
+    assert report.startswith("Test accuracy")
+    assert report == run("predict-country", normalized, tmp_path / "from-folder")

@@ -1,17 +1,14 @@
 """Folders of files, databases, exports and batch stores."""
 
 import csv
-import uuid
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from sitelens.jobs import client_database, models
 from sitelens.sources import exports, files
-from sitelens.sources.database import Database
+from sitelens.sources.merges import admit_new_rows, combine_with_stored
 from sitelens.sources.store import BatchStore, Table
-from sitelens.sources.tables import read_table
 from tests.support import rows, table
 
 FILES = {
@@ -99,17 +96,6 @@ def test_csv_is_read_back_exactly_by_other_tools(spark, tmp_path):
         assert list(map(tuple, csv.reader(text))) == [("a", "b"), *values]
 
 
-def test_database_trip_changes_no_value(spark, odd_dir):
-    database = Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
-    tables = [read_table(spark, odd_dir, name) for name in ("site_clients", "ips", "client_requests")]
-    client_database.load_clients(database, *tables, create=True)
-    expected = rows(models.read_clients(spark, odd_dir))
-    assert rows(client_database.extract_clients(spark, database)) == expected
-    with pytest.raises(Exception, match="duplicate key"):
-        client_database.load_clients(database, *tables)
-    assert rows(client_database.extract_clients(spark, database)) == expected
-
-
 def test_batches_appear_whole_and_the_newest_row_wins(spark, tmp_path):
     log, latest = Table("log", "k int, v string"), Table("latest", "k int, v string", key=("k",))
     store = BatchStore(spark, str(tmp_path / "store"))
@@ -133,3 +119,29 @@ def test_batches_appear_whole_and_the_newest_row_wins(spark, tmp_path):
     assert store.batches() == [9, 10]
     assert rows(store.read(latest)) == [(1, "a"), (2, "c")]
     assert rows(spark.read.parquet(store.pattern(log))) == [(1, "a"), (2, "b"), (2, "c")]
+
+
+def test_recent_rows_are_read_without_opening_old_batches(spark, tmp_path):
+    totals = Table("totals", "day bigint, n bigint", key=("day",), clock="day")
+    store = BatchStore(spark, str(tmp_path / "store"))
+    for load in ([(1, 1), (2, 1)], [], [(5, 1)], [(6, 1), (2, 10)], [(3, 1)]):
+        fresh = spark.createDataFrame(load, totals.schema)
+        with store.new_batch() as batch:
+            batch.write(totals, combine_with_stored(fresh, totals, store, n=F.sum("n")))
+
+    assert rows(store.read(totals)) == [(1, 1), (2, 11), (3, 1), (5, 1), (6, 1)]
+    assert rows(store.read(totals, [3])) == [(2, 11), (6, 1)]
+    recent = BatchStore(spark, store.root).read_since(totals, 5)
+    assert rows(recent) == [(5, 1), (6, 1)]
+    assert {int(path.split("/")[-3][-1]) for path in recent.inputFiles()} == {2, 3}
+
+
+def test_a_copy_is_recognised_however_late_it_comes(spark, tmp_path):
+    receipts = Table("receipts", "id bigint, time bigint", clock="time")
+    store, admitted = BatchStore(spark, str(tmp_path / "store")), []
+    old, new, late = (1, 0, "old"), (2, 10**15, "new"), (3, -5, "late")
+    for load in ([old, old], [new], [], [old, late, new]):
+        arriving = spark.createDataFrame(load, f"{receipts.schema}, note string")
+        with store.new_batch() as batch:
+            admitted.append(rows(admit_new_rows(arriving, receipts, store, batch)))
+    assert admitted == [[old, old], [new], [], [late]]

@@ -17,7 +17,6 @@ from sitelens.sources import filesystem
 from sitelens.sources.store import BatchStore
 from sitelens.sources.tables import read_table, stream_table
 from sitelens.streaming import monitors, pages, requests, sessions, topic
-from sitelens.streaming.runner import StreamOptions
 from tests import odd_tables
 from tests.support import NOON, assert_matches_sql, request, rows, run_sql
 
@@ -131,14 +130,19 @@ def test_each_delivery_is_accepted_or_quarantined(site):
 
 
 def test_producer_and_subscriber_restart_independently(spark, site, tmp_path):
-    folder = str(tmp_path / "topic")
+    published = BatchStore(spark, str(tmp_path / "topic"))
+
+    def producer():
+        return topic.publish_events(site.log, published)
 
     def subscriber():
-        return topic.append_log(topic.subscribe(spark, folder), site.store)
+        return topic.append_log(topic.subscribe(spark, published.pattern(TOPIC)), site.store)
 
     for part in range(3):
         site.arrive(part)
-        topic.publish_events(site.log, folder).awaitTermination()
+        if part == 2:
+            site.crash(producer, after_publishing=True)
+        producer().awaitTermination()
         if part == 1:
             site.crash(subscriber, after_publishing=True)
     subscriber().awaitTermination()
@@ -149,13 +153,11 @@ def test_producer_and_subscriber_restart_independently(spark, site, tmp_path):
         assert line.endswith(f" - FORBIDDEN: {dict(country=country, path=path, timestamp=timestamp)}")
 
 
-@pytest.mark.parametrize("horizon", [None, "1 hour"])
-def test_redeliveries_add_no_row(spark, site, horizon):
+def test_redeliveries_add_no_row(site):
     for part in (0, 1, 2, 0):
         site.arrive(part)
-        options = StreamOptions(copy_horizon=horizon)
-        topic.tabulate_messages(site.deliveries, site.store.root, options).awaitTermination()
-    site.check(spark.read.parquet(site.store.root), streams_sql.FORBIDDEN_MESSAGE_TABLE)
+        topic.tabulate_messages(site.deliveries, site.store).awaitTermination()
+    site.check(site.store.read(topic.MESSAGES), streams_sql.FORBIDDEN_MESSAGE_TABLE)
 
 
 def test_late_messages_correct_their_hour(site):
@@ -226,7 +228,7 @@ def test_waiting_links_become_edges(site):
 def test_running_stream_keeps_up_and_cleans_its_scratch(spark, site):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("sitelens-*/*"))
-    running = sessions.track_sessions(site.log, site.store, options=StreamOptions("1 second"))
+    running = sessions.track_sessions(site.log, site.store, interval="1 second")
     try:
         for part in range(3):
             site.arrive(part)
