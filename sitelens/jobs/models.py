@@ -1,19 +1,21 @@
 """Train and evaluate the client models, and publish their results.
 
-An output folder holds ``predictions`` (every row with its side of the split), ``accuracy``,
+An output folder holds ``predictions`` (every row with its side of the split), ``metrics.json``,
 ``results`` (the test rows as CSV) and, for income, ``confusion_matrix``.
 """
 
+import json
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import country, income, metrics
 from sitelens.operators.clients import client_profiles, requests_per_client, with_request_totals
-from sitelens.operators.encoding import FeatureSpace
 from sitelens.operators.income import PREDICTED, TRUTH
+from sitelens.plans.lineage import measured
 from sitelens.sources import filesystem
 from sitelens.sources.exports import write_predictions
 from sitelens.sources.store import Batch, Table, new_output
@@ -28,7 +30,6 @@ COUNTRY_PREDICTIONS = Table(
     "predictions",
     "client_id bigint, client_ip string, true_country string, is_test boolean, pred_country string",
 )
-ACCURACY = Table("accuracy", "test_rows bigint, correct bigint, accuracy double", format="json")
 CONFUSION_MATRIX = Table(
     "confusion_matrix", "true_label bigint, pred_label bigint, n bigint, true_total bigint"
 )
@@ -55,15 +56,28 @@ def read_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_request_totals(read_profiles(spark, data_dir), totals)
 
 
+def _write_scored(
+    batch: Batch, table: Table, predictions: DataFrame, truth: str, predicted: str
+) -> DataFrame:
+    """Write the predictions, and the metrics that are taken in the same pass."""
+    stored, scores = measured(
+        predictions,
+        partial(batch.write, table),
+        test_rows=F.count_if("is_test"),
+        accuracy=metrics.accuracy(truth, predicted),
+    )
+    filesystem.write_text(batch.spark, f"{batch.folder}/metrics.json", json.dumps(scores) + "\n")
+    return stored
+
+
 def _report_accuracy(spark: SparkSession, output: str) -> float | None:
-    accuracy = ACCURACY.read(spark, output).first()["accuracy"]
-    logger.info("test accuracy of %s: %s", output, accuracy)
-    return accuracy
+    scores = json.loads(filesystem.read_text(spark, f"{output}/metrics.json"))
+    logger.info("%s: accuracy %s on %d test rows", output, scores["accuracy"], scores["test_rows"])
+    return scores["accuracy"]
 
 
 def _write_income_results(batch: Batch, predictions: DataFrame, results: DataFrame) -> None:
-    stored = batch.write(INCOME_PREDICTIONS, predictions)
-    batch.write(ACCURACY, metrics.accuracy(stored.where("is_test"), TRUTH, PREDICTED))
+    stored = _write_scored(batch, INCOME_PREDICTIONS, predictions, TRUTH, PREDICTED)
     batch.write(CONFUSION_MATRIX, income.income_confusion(stored))
     write_predictions(results, f"{batch.folder}/results")
 
@@ -104,9 +118,8 @@ def run_country_forest(pairs: DataFrame, output: str) -> Evaluation:
         return Evaluation(spark.createDataFrame([], COUNTRY_PREDICTIONS.schema), None)
     predictions = country.predict_country(pairs)
     with new_output(spark, output) as batch:
-        tested = batch.write(COUNTRY_PREDICTIONS, predictions).where("is_test")
-        batch.write(ACCURACY, metrics.accuracy(tested, "true_country", "pred_country"))
-        results = tested.select("client_ip", "true_country", "pred_country")
+        stored = _write_scored(batch, COUNTRY_PREDICTIONS, predictions, "true_country", "pred_country")
+        results = stored.where("is_test").select("client_ip", "true_country", "pred_country")
         write_predictions(results, f"{batch.folder}/results")
     return Evaluation(COUNTRY_PREDICTIONS.read(spark, output), _report_accuracy(spark, output))
 
@@ -137,8 +150,8 @@ def publish_features(clients: DataFrame, output: str, scaled: bool) -> DataFrame
     """
     spark, data = clients.sparkSession, income.income_features(clients)
     names = data.space.feature_names()
-    encode = FeatureSpace.standardize if scaled else FeatureSpace.one_hot
-    matrix = encode(data.space, data.labelled).select(
+    encode = data.space.standardize if scaled else data.space.one_hot
+    matrix = encode(data.labelled).select(
         income.KEY, income.LABEL, F.col("features").alias("features", metadata={"names": names})
     )
     with filesystem.publishing(spark, output) as pending:

@@ -1,4 +1,12 @@
-"""How many links each page lies from the pages where visitors enter."""
+"""How many links each page lies from the pages where visitors enter.
+
+The search keeps one row per page that is still open:
+
+``route``       the best ``depth`` and ``entry`` page found so far, or null
+``improved``    whether the last iteration changed the route
+``gate``        a page that every way to this one passes through; the page itself if none is known
+``gate_links``  the number of links from the gate to this page
+"""
 
 from itertools import count
 
@@ -14,6 +22,7 @@ _PRUNE_FACTOR = 8
 
 
 def _extended(route: str, links: str) -> str:
+    """SQL for a route that goes on for some more links."""
     longer = f"named_struct('depth', {route}.depth + {links}, 'entry', {route}.entry)"
     return f"IF({route} IS NULL, NULL, {longer})"
 

@@ -1,14 +1,16 @@
 """Codes and feature vectors for the models."""
 
+import json
 import math
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.plans.lineage import measured
 from sitelens.plans.ordering import with_position, with_total_before
 
 # The widest dense feature vector. The neighbour search builds none and has no such limit.
@@ -38,17 +40,26 @@ def locate_values(values: DataFrame, dictionary: DataFrame, column: str, code: s
     return located.select(column, code, (F.col("known") == 1).alias("is_known"))
 
 
-def _doubles(values: Iterable[float]) -> str:
-    return f"CAST(array({', '.join(f'{value!r}D' for value in values)}) AS array<double>)"
+def _constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal, sent to Spark in one piece instead of value by value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def _indicators(value: Column, levels: Sequence[str], off: list[float], on: list[float]) -> Column:
+    """One entry per level: from ``on`` where it equals the value, otherwise from ``off``."""
+    place = F.array_position(_constant_array(levels, "string"), value).cast("int")
+    others, own = _constant_array(off, "double"), _constant_array(on, "double")
+    before, after = F.slice(others, 1, place - 1), F.slice(others, place + 1, len(levels))
+    return F.when(place > 0, F.concat(before, F.slice(own, place, 1), after)).otherwise(others)
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
     """Indicators for text ``categories``, followed by one whole-number ``amount``.
 
-    ``levels(category, level, size, slot)`` has a row for each value of each category except its
-    first in code point order. That value, null and any unseen value are all zeros. ``size``
-    counts the fitted rows with the value, and ``slot`` is its place in the feature vector.
+    ``levels(category, level, size)`` has a row for each value of each category except its first
+    in code point order. That value, null and any unseen value are all zeros. ``size`` counts the
+    fitted rows with the value, and ``rows`` all of them.
     """
 
     categories: tuple[str, ...]
@@ -60,20 +71,28 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, rows: DataFrame, categories: Sequence[str], amount: str) -> "FeatureSpace":
-        """Learn the levels, and the exact moments that scaling needs."""
+        """Learn the levels, and the exact moments that scaling needs, in one pass."""
         exact = F.col(amount).cast("decimal(19, 0)")
-        size, total, squares, *firsts = rows.agg(
-            F.count("*"), F.sum(exact), F.sum(exact * exact), *map(F.min, categories)
-        ).first()
-        kept = [F.when(F.col(name) > first, F.col(name)) for name, first in zip(categories, firsts)]
-        levels = (
-            rows.select(F.posexplode(F.array(*kept)).alias("category", "level"))
-            .where(F.col("level").isNotNull())
+        values = (
+            rows.unpivot(amount, list(categories), "category", "level")
             .groupBy("category", "level")
-            .agg(F.count("*").alias("size"))
+            .agg(F.count("*").alias("size"), F.sum(exact), F.sum(exact * exact))
+            .toDF("category", "level", "size", "total", "squares")
         )
-        levels = with_position(levels, ["category", "level"], "slot")
-        return cls(tuple(categories), amount, levels, size, int(total or 0), int(squares or 0))
+
+        def of(category: str, column: str) -> Column:
+            return F.when(F.col("category") == category, F.col(column))
+
+        # Null is among a category's values here, so any one category covers every row.
+        values, found = measured(
+            values,
+            **{name: F.sum(of(categories[0], name)) for name in ("size", "total", "squares")},
+            **{f"first_{category}": F.min(of(category, "level")) for category in categories},
+        )
+        after_first = [of(category, "level") > found[f"first_{category}"] for category in categories]
+        levels = values.where(F.coalesce(*after_first)).select("category", "level", "size")
+        moments = (int(found[name] or 0) for name in ("size", "total", "squares"))
+        return cls(tuple(categories), amount, levels, *moments)
 
     @property
     def amount_spread(self) -> int:
@@ -89,25 +108,29 @@ class FeatureSpace:
         return self.scaled_gap(amount - self.amount_sum / max(self.rows, 1))
 
     def with_levels(self, rows: DataFrame) -> DataFrame:
-        """Add ``levels``: per category the row's ``level, size, slot``, null for all zeros."""
-        names = [f"_level_{index}" for index in range(len(self.categories))]
-        for index, category in enumerate(self.categories):
-            entries = self.levels.where(F.col("category") == index).select(
-                F.col("level").alias(category), F.struct("level", "size", "slot").alias(names[index])
+        """Add ``levels``: per category the row's ``level`` and its ``size``, null for all zeros."""
+        names = {category: f"_{category}_level" for category in self.categories}
+        for category, name in names.items():
+            entries = self.levels.where(F.col("category") == category).select(
+                F.col("level").alias(category), F.struct("level", "size").alias(name)
             )
             rows = rows.join(entries, category, "left")
-        return rows.withColumn("levels", F.array(*names)).drop(*names)
+        return rows.withColumn("levels", F.array(*names.values())).drop(*names.values())
 
     @cached_property
-    def _dense_levels(self) -> list[Row]:
-        levels = self.levels.orderBy("slot").take(MAX_DENSE_FEATURES)
+    def _level_sizes(self) -> dict[str, dict[str, int]]:
+        """Per category, the size of each level, in the order of the dense features."""
+        levels = self.levels.take(MAX_DENSE_FEATURES)
         if len(levels) == MAX_DENSE_FEATURES:
             raise ValueError(f"the categories need more than {MAX_DENSE_FEATURES} dense features")
-        return levels
+        sizes = {category: {} for category in self.categories}
+        for category, level, size in sorted(levels):
+            sizes[category][level] = size
+        return sizes
 
     def feature_names(self) -> list[str]:
         """Names like ``country_New_Verim``, with a number added where two would be alike."""
-        raw = [f"{self.categories[row.category]}_{row.level}" for row in self._dense_levels]
+        raw = [f"{name}_{level}" for name, levels in self._level_sizes.items() for level in levels]
         names, taken = [], set()
         for stem in (re.sub(r"\W+", "_", name) for name in [*raw, self.amount]):
             name, copy = stem, 1
@@ -119,25 +142,21 @@ class FeatureSpace:
             names.append(name)
         return names
 
-    def _with_features(
-        self, rows: DataFrame, off: list[float], on: list[float], amount: Column
-    ) -> DataFrame:
-        chosen = f"IF(array_contains(slots, slot), {_doubles(on)}[slot], value)"
-        indicators = F.expr(f"transform({_doubles(off)}, (value, slot) -> {chosen})")
-        return (
-            self.with_levels(rows)
-            .withColumn("slots", F.col("levels.slot"))
-            .withColumn("features", F.array_append(indicators, amount))
-            .drop("levels", "slots")
-        )
-
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add the unscaled ``features``."""
-        width, amount = len(self._dense_levels), F.col(self.amount).cast("double")
-        return self._with_features(rows, [0.0] * width, [1.0] * width, amount)
+        blocks = [
+            _indicators(F.col(category), list(levels), [0.0] * len(levels), [1.0] * len(levels))
+            for category, levels in self._level_sizes.items()
+        ]
+        amount = F.col(self.amount).cast("double")
+        return rows.withColumn("features", F.concat(*blocks, F.array(amount)))
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` scaled by the fitted mean and population deviation, 0 if constant."""
-        odds = [level.size / (self.rows - level.size) for level in self._dense_levels]
-        off, on = [-math.sqrt(odd) for odd in odds], [1 / math.sqrt(odd) for odd in odds]
-        return self._with_features(rows, off, on, self.scaled_amount(F.col(self.amount)))
+        blocks = []
+        for category, sizes in self._level_sizes.items():
+            roots = [math.sqrt(size / (self.rows - size)) for size in sizes.values()]
+            off, on = [-root for root in roots], [1 / root for root in roots]
+            blocks.append(_indicators(F.col(category), list(sizes), off, on))
+        amount = self.scaled_amount(F.col(self.amount))
+        return rows.withColumn("features", F.concat(*blocks, F.array(amount)))

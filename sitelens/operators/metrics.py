@@ -2,16 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def accuracy(predictions: DataFrame, truth: str, predicted: str) -> DataFrame:
-    """One row of ``test_rows, correct, accuracy``; the accuracy of no rows is null."""
-    return predictions.agg(
-        F.count("*").alias("test_rows"),
-        F.count_if(F.col(truth) == F.col(predicted)).alias("correct"),
-    ).withColumn("accuracy", F.try_divide("correct", "test_rows"))
+def accuracy(truth: str, predicted: str) -> Column:
+    """The aggregate share of right predictions among the ``is_test`` rows; null without any."""
+    is_right = F.col(truth).eqNullSafe(F.col(predicted))
+    return F.try_divide(F.count_if(F.col("is_test") & is_right), F.count_if("is_test"))
 
 
 def confusion_matrix(

@@ -28,6 +28,7 @@ from sitelens.plans.ordering import top_rows_per_group
 
 _GROUP = ["differing", "shared"]
 _LANE = [*_GROUP, "lane_sizes"]
+# A stop is one amount on one lane.
 _STOP = [*_LANE, "amount"]
 
 
@@ -57,11 +58,13 @@ def _in_every_group(points: DataFrame, space: FeatureSpace, sizes: str) -> DataF
 
 
 def _lane_cost(space: FeatureSpace) -> Column:
+    """What the levels of a lane's members add to the squared distance of a query that differs."""
     shares = [F.col("lane_sizes")[index] / space.rows for index in range(len(space.categories))]
     return sum(F.when(share > 0, 1 / (share * (1 - share))).otherwise(0.0) for share in shares)
 
 
 def _tier(cost: Column) -> Column:
+    """Costs within a factor of two share a tier, which makes "up to this cost" an equi-join."""
     return F.floor(F.log2(cost + 1))
 
 

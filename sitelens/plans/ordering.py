@@ -1,7 +1,7 @@
 """Ranks and running totals without sending a table, or a hot group, through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,17 +79,25 @@ def with_total_before(rows: DataFrame, order: Order, amount: str, name: str) ->
 def with_last_value(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the last non-null ``value`` up to and including each row; ``order`` is unique.
 
-    Tasks fill one key range each, starting from what the ranges before theirs ended with.
+    Tasks fill one key range each. A range's last value is handed on, as an extra first row, up to
+    the next range that has a value of its own. Only the numbers of the ranges are collected.
     """
-    ranged = _in_ranges(rows, order)
-    ending = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
-    # This window and the broadcast hold one row per shuffle partition.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ranged.groupBy("_range").agg(F.last(ending, True).over(before).alias("_carried"))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = _in_ranges(rows.withColumn(name, value), order)
+    counts = sorted(ranged.groupBy("_range").agg(F.count(name)).collect())
+    with_values = [index for index, count in counts if count]
+    past_the_end = max((index + 1 for index, _ in counts), default=0)
+    reach = _per_range(dict(pairwise([*with_values, past_the_end])))
+    handed_on = (
+        ranged.where(F.col(name).isNotNull())
+        .groupBy("_range")
+        .agg(F.max_by(name, F.struct(*order)).alias(name))
+        .withColumn("_range", F.explode(F.sequence(F.col("_range") + 1, reach)))
+    )
+    in_order = Window.partitionBy("_range").orderBy(F.asc_nulls_first("_own"), *order)
     return (
-        ranged.withColumn(name, F.last(value, True).over(so_far))
-        .join(F.broadcast(carried), "_range")
-        .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_range", "_carried")
+        ranged.withColumn("_own", F.lit(True))
+        .unionByName(handed_on, allowMissingColumns=True)
+        .withColumn(name, F.last(name, True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("_own")
+        .drop("_range", "_own")
     )

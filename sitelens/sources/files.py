@@ -5,6 +5,7 @@ that start with ``_`` or ``.``, and they hold the whole listing in one process.
 is a DataFrame, and tasks reach the files through Arrow's file systems (POSIX, HDFS, S3, GCS).
 """
 
+import logging
 import math
 import posixpath
 import re
@@ -24,6 +25,7 @@ PAGE_SUFFIX = ".html"
 
 _TASK_BYTES = 128 << 20
 _ARROW_BATCH_BYTES = 16 << 20
+_ARROW_BATCH_NAMES = 10_000
 # Opening a file counts as much as reading this many bytes.
 _OPEN_COST_BYTES = 32 << 10
 _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
@@ -43,7 +45,9 @@ def _list_folders(root: str, batches: Batches) -> Batches:
     for batch in batches:
         for folder in batch["name"].to_pylist():
             selector = fs.FileSelector(posixpath.join(base, folder), allow_not_found=True)
-            if entries := store.get_file_info(selector):
+            listing = store.get_file_info(selector)
+            for start in range(0, len(listing), _ARROW_BATCH_NAMES):
+                entries = listing[start : start + _ARROW_BATCH_NAMES]
                 yield pa.record_batch(
                     {
                         "name": [posixpath.join(folder, entry.base_name) for entry in entries],
@@ -62,9 +66,10 @@ def _read_contents(root: str, skip_unreadable: bool, batches: Batches) -> Batche
             try:
                 with store.open_input_stream(f"{base}/{name}", compression=None) as stream:
                     content = stream.read()
-            except OSError:
+            except OSError as error:
                 if not skip_unreadable:
                     raise
+                logging.getLogger(__name__).warning("reading %s as empty: %s", name, error)
                 content = b""
             rows.append({"name": name, "content": content})
             size += len(content)

@@ -6,24 +6,17 @@ with a third of the traffic therefore has no more rows to sort than any steady v
 visit's paths are ever held in one row, as they would be with ``session_window``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.functions import times
 from sitelens.operators.handlers import unique_requests
-from sitelens.plans.lineage import measured
+from sitelens.plans.lineage import materialize, measured
 from sitelens.sources.merges import REQUEST_RECEIPTS
 from sitelens.sources.store import Batch, BatchStore, Table
 from sitelens.streaming.runner import start_batches
 
-SLOT_PATHS = Table(
-    "slot_paths",
-    "client_ip string, slot bigint, path string, start timestamp, end timestamp, requests bigint",
-    clock="slot",
-)
 # A visit that has become part of an earlier one is replaced by a row without requests.
 SESSIONS = Table(
     "sessions",
@@ -32,6 +25,11 @@ SESSIONS = Table(
     key=("client_ip", "session_start"),
     clock="unix_micros(session_end)",
 )
+# Whenever a visit changes, all of its distinct paths are filed under its last slot. So recent
+# batches hold the whole of a recent visit, however long ago it began.
+SESSION_PATHS = Table(
+    "session_paths", "client_ip string, session_start timestamp, slot bigint, path string", clock="slot"
+)
 
 
 def _without_absorbed(sessions: DataFrame) -> DataFrame:
@@ -43,28 +41,32 @@ def read_sessions(store: BatchStore) -> DataFrame:
     return _without_absorbed(store.read(SESSIONS))
 
 
-def _join_spans(fresh: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
-    """The visits that hold a new slot, and an empty row for each stored visit that they absorb."""
-    new = fresh.groupBy("client_ip", "slot").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("requests").alias("requests")
+def _spans(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The new requests of each slot and the stored visits, as stretches from ``start`` to ``end``."""
+    new = requests.groupBy("client_ip", "slot").agg(
+        F.min("ts").alias("start"),
+        F.max("ts").alias("end"),
+        F.count("*").alias("requests"),
+        F.lit(True).alias("changed"),
     )
     stored = sessions.selectExpr(
-        "client_ip", "session_start AS start", "session_end AS end", "requests"
+        "client_ip", "session_start AS start", "session_end AS end", "requests", "false AS changed"
     )
-    in_order = Window.partitionBy("client_ip").orderBy("start", "slot")
+    return new.drop("slot").unionByName(stored)
+
+
+def _chain(spans: DataFrame, gap: int) -> DataFrame:
+    """The visits that hold a new span, and an empty row for each stored visit that they absorb."""
+    in_order = Window.partitionBy("client_ip").orderBy("start", "changed")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = times.micros_between(covered, F.col("start")) <= gap
-    visit = "struct(session_start, end, requests, slot IS NOT NULL AS changed)"
+    visit = "struct(session_start, end, requests, changed)"
     absorbed = "struct(start AS session_start, end, NULL AS requests, true AS changed)"
+    parts = f"IF(NOT changed AND start > session_start, array({visit}, {absorbed}), array({visit}))"
     return (
-        new.unionByName(stored, allowMissingColumns=True)
-        .withColumn("opens", F.when(continues, None).otherwise(F.col("start")))
+        spans.withColumn("opens", F.when(continues, None).otherwise(F.col("start")))
         .withColumn("session_start", F.max("opens").over(in_order))
-        .selectExpr(
-            "client_ip",
-            f"inline(IF(slot IS NULL AND start > session_start, array({visit}, {absorbed}), "
-            f"array({visit})))",
-        )
+        .select("client_ip", F.inline(F.expr(parts)))
         .groupBy(*SESSIONS.key)
         .agg(
             F.max("end").alias("session_end"),
@@ -75,25 +77,14 @@ def _join_spans(fresh: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _with_paths(visits: DataFrame, slot_paths: DataFrame, gap: int) -> DataFrame:
-    """Count each visit's distinct paths. Every slot from its first to its last is its own."""
+def _paths_of(visits: DataFrame, slot_paths: DataFrame, gap: int) -> DataFrame:
+    """Each visit's distinct paths. Every slot from its first to its last is the visit's own."""
     first, last = (times.time_slot(F.col(edge), gap) for edge in ("session_start", "session_end"))
-    paths = (
-        _without_absorbed(visits)
-        .select(*SESSIONS.key, F.explode(F.sequence(first, last)).alias("slot"))
-        .join(slot_paths, ["client_ip", "slot"])
-        .groupBy(*SESSIONS.key)
-        .agg(F.countDistinct("path").alias("paths"))
-    )
-    return visits.join(paths, list(SESSIONS.key), "left")
-
-
-def _sum_up_slots(log: DataFrame, gap: int) -> DataFrame:
-    slot = times.time_slot(F.col("ts"), gap).alias("slot")
     return (
-        unique_requests(log, "client_ip", "ts", "path")
-        .groupBy("client_ip", slot, "path")
-        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("requests"))
+        visits.withColumn("slot", F.explode(F.sequence(first, last)))
+        .join(slot_paths, ["client_ip", "slot"])
+        .select(*SESSIONS.key, last.alias("slot"), "path")
+        .distinct()
     )
 
 
@@ -102,19 +93,21 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep ``SESSIONS``. A longer pause than the gap ends a visit; a late row may join two."""
     gap = gap_minutes * times.MINUTE
+    slot = times.time_slot(F.col("ts"), gap)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        fresh, found = measured(
-            _sum_up_slots(rows, gap),
-            partial(batch.write, SLOT_PATHS),
-            reach=F.min(F.unix_micros("start")) - gap,
-        )
-        visits, found = measured(
-            _join_spans(fresh, _without_absorbed(store.read_since(SESSIONS, found["reach"])), gap),
-            first_slot=F.min(times.time_slot(F.col("session_start"), gap)),
+        requests, reach = measured(
+            unique_requests(rows, "client_ip", "ts", "path").withColumn("slot", slot),
+            time=F.min(F.unix_micros("ts")) - gap,
+            slot=F.min("slot") - 1,
         )
-        earlier = store.read_since(SLOT_PATHS, found["first_slot"])
-        batch.write(SESSIONS, _with_paths(visits, earlier.union(fresh), gap))
-
-    requests = log.select(*REQUEST_RECEIPTS.columns, "client_ip", "ts", "path")
-    return start_batches(requests, store, write, interval, REQUEST_RECEIPTS)
+        recent = _without_absorbed(store.read_since(SESSIONS, reach["time"]))
+        visits = materialize(_chain(_spans(requests, recent), gap))
+        recent_paths = store.read_since(SESSION_PATHS, reach["slot"]).drop("session_start")
+        slot_paths = recent_paths.union(requests.select(recent_paths.columns))
+        paths = batch.write(SESSION_PATHS, _paths_of(_without_absorbed(visits), slot_paths, gap))
+        counts = paths.groupBy(*SESSIONS.key).agg(F.count("*").alias("paths"))
+        batch.write(SESSIONS, visits.join(counts, list(SESSIONS.key), "left"))
+
+    needed = log.select(*REQUEST_RECEIPTS.columns, "client_ip", "ts", "path")
+    return start_batches(needed, store, write, interval, REQUEST_RECEIPTS)

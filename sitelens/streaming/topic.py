@@ -39,7 +39,7 @@ SIGHTINGS = Table(
     clock="unix_micros(time)",
 )
 SIGHTING_RECEIPTS = Table(
-    "receipts", "is_request boolean, id bigint, time timestamp", clock="unix_micros(time)"
+    "receipts", "is_request boolean, id bigint, arrival timestamp", clock="unix_micros(arrival)"
 )
 DELIVERY_CHECKS = Table(
     "delivery_checks",
@@ -161,6 +161,16 @@ def _recheck(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _sightings(arrivals: DataFrame) -> DataFrame:
+    """The denied requests among the arrivals, and the messages that describe one, once each."""
+    deliveries = arrivals.where("NOT is_request").select("is_request", "id", "payload").distinct()
+    described = messages.read_events(deliveries).selectExpr(
+        "is_request", "id", "country", "path AS target", "event_time AS time"
+    )
+    requests = arrivals.where("is_request").select(SIGHTINGS.columns).distinct()
+    return requests.unionByName(described.dropna())
+
+
 def check_deliveries(
     log: DataFrame, deliveries: DataFrame, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
@@ -169,17 +179,22 @@ def check_deliveries(
     Either side may arrive first, so both are kept in ``SIGHTINGS``.
     """
     denials = log.where(handlers.LOGGED.is_denied()).select(
-        F.lit(True), "request_id", handlers.LOGGED.country(), handlers.target(), "ts"
+        F.lit(True).alias("is_request"),
+        F.col("request_id").alias("id"),
+        F.col("logged_at").alias("arrival"),
+        handlers.LOGGED.country().alias("country"),
+        handlers.target().alias("target"),
+        F.col("ts").alias("time"),
     )
-    published = messages.read_events(deliveries).select(
-        F.lit(False), "message_id", "country", "path", "event_time"
+    published = deliveries.selectExpr(
+        "false AS is_request", "message_id AS id", "publish_time AS arrival", "payload"
     )
-    sightings = denials.union(published.dropna()).toDF(*SIGHTINGS.columns)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         # A new message reopens the requests of its own clock second and of the one before.
         reach = SIGHTINGS.earliest() - 2 * times.SECOND
-        fresh, found = measured(rows.distinct(), partial(batch.write, SIGHTINGS), since=reach)
+        fresh, found = measured(_sightings(rows), partial(batch.write, SIGHTINGS), since=reach)
         batch.write(DELIVERY_CHECKS, _recheck(fresh, store.read_since(SIGHTINGS, found["since"])))
 
-    return start_batches(sightings, store, write, interval, SIGHTING_RECEIPTS)
+    arrivals = denials.unionByName(published, allowMissingColumns=True)
+    return start_batches(arrivals, store, write, interval, SIGHTING_RECEIPTS)

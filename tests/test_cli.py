@@ -19,7 +19,8 @@ def run(spark, capsys):
 @pytest.fixture
 def site(tmp_path):
     (tmp_path / "site" / "graph").mkdir(parents=True)
-    for name, html in linked_pages({"graph/a.html": ["graph/b.html"] * 2 + ["it's"], "graph/b.html": []}):
+    links = {"graph/a.html": ["graph/b.html", "graph/b.html", "it's"], "graph/b.html": []}
+    for name, html in linked_pages(links):
         (tmp_path / "site" / name).write_text(html)
     return tmp_path / "site"
 

@@ -1,4 +1,4 @@
-"""Column expressions against the Python standard library."""
+"""Column expressions against the Python standard library. The corrupted text is made up."""
 
 import json
 import re
@@ -49,7 +49,7 @@ def test_links_need_double_quotes_and_a_value(spark):
 
 
 @few_batches
-@given(texts_of("%", "+", "a", "é", "%2B", "%25", "%C3", "%bc", "%E2", "%82", "%ED", "%a0", "%F0", "%90"))
+@given(texts_of(*"% + a é %2B %25 %C3 %bc %E2 %82 %ED %a0 %F0 %90".split()))
 @example(["%ED%A0%80", "%F4%90%80%80", "%C0%80", "%E0%80%80", "%-1", "%+1", "%4", "%٤٤", "%F0%9F%98"])
 def test_decoding_is_lenient_like_urllib(spark, values):
     assert evaluate(spark, urls.percent_decode, values) == list(map(unquote, values))
@@ -130,7 +130,8 @@ def test_payloads_must_be_strict_json(spark):
 def test_extreme_payloads_do_not_stop_the_job(spark):
     # Made up for the test: a huge number, half a surrogate pair, endless nesting, a long path.
     long_path = json.dumps({"country": "Cuba", "path": "x" * 200_000, "timestamp": ""}).encode()
-    huge, half, deep, long = decode(spark, [b"9" * 5000, b'{"path": "\\ud800"}', b"[" * 10**5, long_path])
+    extremes = [b"9" * 5000, b'{"path": "\\ud800"}', b"[" * 10**5, long_path]
+    huge, half, deep, long = decode(spark, extremes)
     assert huge.literal == "9" * 5000
     assert (half.literal, half.path) == ("{'path': '\\ud800'}", "�")
     assert deep.reason == "not_json"

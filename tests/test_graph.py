@@ -68,7 +68,8 @@ def test_pagerank_refuses_settings_that_never_converge(spark):
 
 
 def test_top_pages_ignore_floating_point_noise(spark):
-    ranks = spark.createDataFrame([("b", 0.1 + 0.2), ("a", 0.3), ("z", 0.4), ("c", 0.0)], ["name", "rank"])
+    ranked = [("b", 0.1 + 0.2), ("a", 0.3), ("z", 0.4), ("c", 0.0)]
+    ranks = spark.createDataFrame(ranked, ["name", "rank"])
     assert [name for _, name, _ in rows(pagerank.top_pages(ranks))] == ["z", "a", "b", "c"]
 
 
@@ -139,7 +140,8 @@ def test_long_chains_and_rings_take_few_iterations(spark, stored_steps):
 
     found = depth.link_depth(graph, spark.createDataFrame([("c0000",)], "name string"))
     assert [row[1] for row in rows(found)] == [*range(size), *[None] * size]
-    assert {row[1:] for row in rows(components.link_components(graph))} == {("c0000", size), ("r0000", size)}
+    islands = {row[1:] for row in rows(components.link_components(graph))}
+    assert islands == {("c0000", size), ("r0000", size)}
     expected = [(page, page, 1, False) if page < "r" else (page, "r0000", size, True) for page in site]
     assert rows(components.rank_traps(graph)) == expected
     assert len(stored_steps) < size / 5

@@ -45,7 +45,8 @@ def exact_distance(clients: list[tuple]):
 
 
 def nearest(client: tuple, train: list[tuple], distance, k: int) -> list[tuple]:
-    return sorted((distance(client, other), other[0], other[4]) for other in train if other != client)[:k]
+    others = [other for other in train if other != client]
+    return sorted((distance(client, other), other[0], other[4]) for other in others)[:k]
 
 
 def vote(neighbours: list[tuple]) -> int:
@@ -70,7 +71,10 @@ POPULATIONS = {
     "rare levels": random_clients(2, 250, 120, 30, [*range(40), 900]),
     "constant amount": [*random_clients(3, 80, 20, 3, [5]), (999, "0", "0", 77, None)],
     # One giant makes a request worth less than a double can add to a country's cost.
-    "gaps below double precision": [*random_clients(4, 150, 60, 4, [*range(9)]), (999, "1", "1", 10**12, 1)],
+    "gaps below double precision": [
+        *random_clients(4, 150, 60, 4, [*range(9)]),
+        (999, "1", "1", 10**12, 1),
+    ],
     "fewer than k": [(1, "a", None, 3, 2), (2, "b", None, 1, 1), (3, "c", "x", 2, None)],
 }
 
@@ -106,9 +110,11 @@ def test_a_single_labelled_client_has_no_neighbours(spark):
 
 def test_income_job_publishes_votes_evaluation_and_scaled_features(spark, tmp_path):
     clients = [client for client in POPULATIONS["many ties"] if client[4] is not None]
-    result = models.run_income_neighbours(spark.createDataFrame(clients, CLIENTS), str(tmp_path / "out"), 4)
+    frame = spark.createDataFrame(clients, CLIENTS)
+    result = models.run_income_neighbours(frame, str(tmp_path / "out"), 4)
     predicted = {key: label for key, _, is_test, label in rows(result.predictions) if is_test}
-    train, test = [c for c in clients if c[0] not in predicted], [c for c in clients if c[0] in predicted]
+    train = [client for client in clients if client[0] not in predicted]
+    test = [client for client in clients if client[0] in predicted]
     distance = exact_distance(clients)
     assert predicted == {client[0]: vote(nearest(client, train, distance, 4)) for client in test}
     assert len(test) == math.ceil(len(clients) / 5)
@@ -194,7 +200,8 @@ def grow_tree(sample: dict[int, Counter]):
     if len(codes) == 1 or len(counts) == 1:
         return lambda _: {label: Fraction(n, counts.total()) for label, n in counts.items()}
     cut = max(range(1, len(codes)), key=lambda at: purity(codes[:at]) + purity(codes[at:]))
-    left, right = (grow_tree({code: sample[code] for code in part}) for part in (codes[:cut], codes[cut:]))
+    left = grow_tree({code: sample[code] for code in codes[:cut]})
+    right = grow_tree({code: sample[code] for code in codes[cut:]})
     return lambda value: (left if value <= (codes[cut - 1] + codes[cut]) / 2 else right)(value)
 
 
@@ -226,7 +233,7 @@ def test_forest_equals_trees_grown_split_by_split(spark, monkeypatch):
 
 def test_forest_recalls_addresses_whose_countries_follow_no_pattern(spark, tmp_path):
     rng = random.Random(6)
-    homes = [(f"10.0.{number // 256}.{number % 256}", f"land, {rng.randrange(300)}") for number in range(5000)]
+    homes = [(f"10.0.{n // 256}.{n % 256}", f"land, {rng.randrange(300)}") for n in range(5000)]
     pairs = spark.createDataFrame([(key, *rng.choice(homes)) for key in range(10_001)], PAIRS)
     result = models.run_country_forest(pairs, str(tmp_path / "out"))
     train = [row for row in rows(result.predictions) if not row[3]]
@@ -271,16 +278,19 @@ def test_boosted_trees_keep_up_with_each_countrys_commonest_label(spark, tmp_pat
 
 
 def test_reports_tally_the_same_predictions(spark, shared_dir):
-    cells = Counter((row[1], row[3]) for row in rows(queries.income_prediction(spark, shared_dir)) if row[2])
+    predictions = rows(queries.income_prediction(spark, shared_dir))
+    cells = Counter((truth, predicted) for _, truth, is_test, predicted in predictions if is_test)
     matrix = rows(queries.income_confusion_matrix(spark, shared_dir))
     assert {row[:2]: row[2] for row in matrix if row[2]} == cells
 
     hits = [row[2] == row[4] for row in rows(queries.country_prediction(spark, shared_dir)) if row[3]]
-    assert rows(queries.country_accuracy_report(spark, shared_dir))[0][:3] == ("all", len(hits), sum(hits))
+    report = rows(queries.country_accuracy_report(spark, shared_dir))
+    assert report[0][:3] == ("all", len(hits), sum(hits))
 
 
 def test_run_from_the_raw_log_resumes_after_its_last_stage(spark, odd_dir, tmp_path, monkeypatch):
-    log, *rest = (read_table(spark, odd_dir, n) for n in ("request_log", "bucket_objects", "income_ranges"))
+    names = ("request_log", "bucket_objects", "income_ranges")
+    log, *rest = (read_table(spark, odd_dir, name) for name in names)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(models, "run_income_neighbours", lambda *_: 1 / 0)
         log_to_model.run_log_to_model(log, *rest, str(tmp_path))

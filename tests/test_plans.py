@@ -54,7 +54,9 @@ def test_popular_link_target_is_split_over_tasks(skewed, plan):
 
 
 def test_shared_gateway_is_split_over_tasks(skewed, plan):
-    people = skewed.selectExpr("xxhash64(id) client_id", "'' gender", "1 age", "1 income_range_id", "key ip_id")
+    people = skewed.selectExpr(
+        "xxhash64(id) AS client_id", "'' AS gender", "1 AS age", "1 AS income_range_id", "key AS ip_id"
+    )
     ips = skewed.selectExpr("id AS ip_id", "'a' AS client_ip", "'b' AS country")
     assert "skew=true" in plan(clients.client_profiles(people, ips))
 
@@ -75,8 +77,21 @@ def test_positions_and_totals_run_across_key_ranges(skewed):
     assert rows(totals.select("key", "id", "before")) == [(*row, n) for row, n in zip(ordered, before)]
 
 
+def test_last_value_is_carried_over_ranges_that_have_none(skewed):
+    marker = F.when(F.col("id") % 20_000 == 7, F.col("id"))
+    filled = ordering.with_last_value(skewed.select("id"), ["id"], marker, "last")
+    assert rows(filled) == [(n, n - (n - 7) % 20_000 if n >= 7 else None) for n in range(90_000)]
+
+
+@pytest.mark.parametrize("count, broadcasts", [(10, True), (skew.MAX_BROADCAST_ROWS + 1, False)])
+def test_only_few_rows_are_broadcast(skewed, plan, count, broadcasts):
+    joined = skewed.join(skew.broadcast_if_few(skewed.select("id").where("id < 10"), count), "id")
+    assert ("Broadcast" in plan(joined)) == broadcasts
+
+
 def test_top_of_a_group_is_cut_before_the_shuffle(skewed, plan):
-    assert re.search("WindowGroupLimit.*Partial", plan(ordering.top_rows_per_group(skewed, ["key"], ["id"], 2)))
+    top = ordering.top_rows_per_group(skewed, ["key"], ["id"], 2)
+    assert re.search("WindowGroupLimit.*Partial", plan(top))
 
 
 def test_scans_read_only_what_they_need(spark, shared_dir, settings, plan):
@@ -88,7 +103,16 @@ def test_scans_read_only_what_they_need(spark, shared_dir, settings, plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["bigram_counts", "link_audit", "handler_status_comparison", "deny_list_evasion"]
+    "name",
+    [
+        "bigram_counts",
+        "word_counts",
+        "link_audit",
+        "broken_link_targets",
+        "handler_status_comparison",
+        "daily_status_report",
+        "deny_list_evasion",
+    ],
 )
 def test_large_scans_stay_in_the_jvm_and_use_equi_joins(spark, shared_dir, settings, plan, name):
     settings(LARGE_INPUT)

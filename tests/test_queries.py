@@ -1,6 +1,8 @@
 """Every ready-made query that SQL can state, against DuckDB; the others on empty tables."""
 
+import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -27,3 +29,8 @@ def test_query_runs_on_empty_tables(spark, empty_dir, name):
         "country_accuracy_report": [(group, 0, 0, None, None) for group in ("all", "seen", "unseen")],
     }
     assert sorted(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, [])
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == set(QUERIES)

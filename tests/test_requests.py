@@ -1,6 +1,7 @@
 """The request handlers and the batch jobs that are built on them."""
 
 import json
+import random
 from datetime import date
 from unittest.mock import ANY
 from urllib.parse import parse_qsl, unquote
@@ -8,7 +9,7 @@ from urllib.parse import parse_qsl, unquote
 import pytest
 
 from sitelens.jobs import normalization, request_handling, request_logging, upserts
-from sitelens.operators import deny_list, handlers, zones
+from sitelens.operators import clients, deny_list, handlers, zones
 from sitelens.queries import clients as client_queries
 from sitelens.queries import requests_sql
 from sitelens.sources.store import Batch, BatchStore
@@ -98,7 +99,8 @@ def test_audit_log_tells_what_was_received_and_decided(spark, odd_dir, tmp_path)
     tables = [read_table(spark, odd_dir, name) for name in ("request_log", "bucket_objects")]
     events = rows(request_handling.write_audit_log(*tables, str(tmp_path / "out")))
     assert [(*event[:4], json.loads(event[6])) for event in events] == expected
-    assert [event[4:6] for event in events] == [(row[4].get("path"), row[4].get("file")) for row in expected]
+    repeated = [(details.get("path"), details.get("file")) for *_, details in expected]
+    assert [event[4:6] for event in events] == repeated
 
     lines = rows(request_handling.AUDIT_LOG.read(spark, str(tmp_path / "out")))
     written = sorted(repr(json.loads(line)) for (line,) in lines)
@@ -111,8 +113,9 @@ def test_handler_publishes_one_message_per_denial(spark, odd_dir, tmp_path, prof
     tables = [read_table(spark, odd_dir, name) for name in ("request_log", "bucket_objects")]
     request_handling.handle_requests(*tables, profile, str(tmp_path / "out"))
     topic = request_handling.TOPIC.read(spark, str(tmp_path / "out"))
-    sql = f"SELECT request_id, message FROM ({requests_sql.FORBIDDEN_EVENTS}) WHERE profile = '{profile.name}'"
-    assert_matches_sql(topic.selectExpr("message_id request_id", "string(payload) message"), sql, odd_dir)
+    sql = f"""SELECT request_id AS message_id, encode(message) AS payload
+              FROM ({requests_sql.FORBIDDEN_EVENTS}) WHERE profile = '{profile.name}'"""
+    assert_matches_sql(topic.drop("publish_time"), sql, odd_dir)
     assert (tmp_path / "out" / "audit_log").exists() == (profile is handlers.FUNCTION)
 
 
@@ -177,6 +180,26 @@ def test_address_merge_fills_gaps_and_is_idempotent(spark, tmp_path, highest_id)
     assert rows(store.read(upserts.IP_DIRECTORY)) == merged
 
 
+@pytest.mark.parametrize("size", [clients.MAX_INLINE_RANGES - 4, 3 * clients.MAX_INLINE_RANGES])
+def test_income_gets_the_lowest_range_that_holds_it(spark, size):
+    rng, least, most = random.Random(size), -(2**63), 2**63 - 1
+    starts = [rng.randrange(-100, 10**6) for _ in range(size)]
+    bounds = [(start, start + rng.choice([-1, 0, 1, 64, 1000, 10**4])) for start in starts]
+    bounds += [(None, -50), (10**7, None), (-5, 5), (most, most)]
+    ranges = [(number, *pair) for number, pair in enumerate(rng.sample(bounds, len(bounds)))]
+    edges = [edge for pair in bounds[:-1] for edge in pair if edge is not None]
+    incomes = sorted({0, least, most, *(edge + step for edge in edges for step in (-1, 0, 1))})
+
+    def lowest(income: int) -> int | None:
+        for number, low, high in ranges:
+            if income and (low is None or low <= income) and (high is None or income <= high):
+                return number
+
+    claims = spark.createDataFrame(zip(incomes), "income bigint")
+    found = clients.with_income_range(claims, table(spark, "income_ranges", ranges))
+    assert rows(found) == [(income, lowest(income)) for income in incomes]
+
+
 def test_normalized_tables_join_back_to_the_requests(spark, odd_dir):
     joined = client_queries.request_normalization(spark, odd_dir)
     flat = f"""{requests_sql.REQUESTS}
@@ -191,6 +214,7 @@ def test_normalized_tables_join_back_to_the_requests(spark, odd_dir):
 def test_normalization_leaves_an_existing_output_alone(spark, odd_dir, tmp_path):
     requests = handlers.request_rows(read_table(spark, odd_dir, "request_log"))
     (tmp_path / "keep.txt").write_text("mine")
+    ranges = read_table(spark, odd_dir, "income_ranges")
     with pytest.raises(FileExistsError):
-        normalization.normalize_requests(requests, read_table(spark, odd_dir, "income_ranges"), str(tmp_path))
+        normalization.normalize_requests(requests, ranges, str(tmp_path))
     assert (tmp_path / "keep.txt").read_text() == "mine"

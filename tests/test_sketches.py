@@ -24,7 +24,9 @@ def test_degree_quantiles(spark):
     _, outgoing, incoming = map(sorted, zip(*rows(run_sql(graph_sql.PAGE_DEGREES, folder))))
     estimates = rows(graph.degree_quantiles_approx(spark, folder))
     assert [row[:3] for row in estimates] == [
-        (direction, percent, len(outgoing)) for direction in ("in", "out") for percent in sketches.PERCENTS
+        (direction, percent, len(outgoing))
+        for direction in ("in", "out")
+        for percent in sketches.PERCENTS
     ]
     for direction, percent, _, degree in estimates:
         assert_quantile(degree, percent, outgoing if direction == "out" else incoming, 0.001)

@@ -1,4 +1,4 @@
-"""Folders of files, databases, exports and batch stores."""
+"""Folders of files, exports and batch stores."""
 
 import csv
 
@@ -11,6 +11,7 @@ from sitelens.sources.merges import admit_new_rows, combine_with_stored
 from sitelens.sources.store import BatchStore, Table
 from tests.support import rows, table
 
+# Made up for the tests, the invalid bytes too.
 FILES = {
     "graph/a.html": b"one\r\ntwo\rtwo\n\nend\r",
     "graph/empty.html": b"",
@@ -74,7 +75,8 @@ def test_lines_of_the_files_that_match(spark, site, pattern, expected):
 def test_any_object_key_survives_a_folder(spark, tmp_path):
     keys = ["a", "a/b", "a/", "", ".", "../x", "a//..", "ü +%~!*\0", "é" * 400, "x" * 200 + ".", "z.gz"]
     objects = [(key, key.encode()) for key in keys] + [("binary", b"\xff\x00")]
-    escaped = table(spark, "bucket_objects", objects).withColumn("name", files.escape_name(F.col("name")))
+    stored = table(spark, "bucket_objects", objects)
+    escaped = stored.withColumn("name", files.escape_name(F.col("name")))
     files.write_files(escaped, str(tmp_path / "objects"))
     expected = [(key, data, len(data), None if key == "binary" else key) for key, data in objects]
     assert rows(files.scan_objects(spark, str(tmp_path / "objects"), escaped=True)) == sorted(expected)
@@ -91,7 +93,8 @@ def test_files_are_written_only_into_a_new_folder(spark, tmp_path):
 
 def test_csv_is_read_back_exactly_by_other_tools(spark, tmp_path):
     values = [(" padded ", 'say "hi", back\\slash'), ("", "two\nlines")]
-    exports.write_predictions(spark.createDataFrame(values, ["a", "b"]).coalesce(1), str(tmp_path / "out"))
+    results = spark.createDataFrame(values, ["a", "b"]).coalesce(1)
+    exports.write_predictions(results, str(tmp_path / "out"))
     with next((tmp_path / "out").glob("*.csv")).open(newline="") as text:
         assert list(map(tuple, csv.reader(text))) == [("a", "b"), *values]
 

@@ -115,7 +115,8 @@ def test_subscriber_logs_every_good_delivery(site):
     site.check(topic.read_bad_messages(site.store), streams_sql.BAD_MESSAGE_QUARANTINE)
     bad = {row[0] for row in rows(run_sql(streams_sql.BAD_MESSAGE_QUARANTINE, site.dir))}
     expected = [
-        f"{row['publish_time'].replace(tzinfo=None).isoformat()} - FORBIDDEN: {json.loads(row['payload'])!r}"
+        f"{row['publish_time'].replace(tzinfo=None).isoformat()} - FORBIDDEN: "
+        f"{json.loads(row['payload'])!r}"
         for row in site.tables["forbidden_messages"]
         if row["message_id"] not in bad
     ]
@@ -147,7 +148,8 @@ def test_producer_and_subscriber_restart_independently(spark, site, tmp_path):
             site.crash(subscriber, after_publishing=True)
     subscriber().awaitTermination()
     trail = messages.parse_log_lines(site.store.read(topic.LOG))
-    denials = f"FROM ({requests_sql.FORBIDDEN_EVENTS}) SELECT country, path, timestamp WHERE profile = 'basic'"
+    denials = f"""SELECT country, path, timestamp FROM ({requests_sql.FORBIDDEN_EVENTS})
+                  WHERE profile = 'basic'"""
     site.check(trail.drop("line"), denials)
     for country, path, timestamp, line in rows(trail):
         assert line.endswith(f" - FORBIDDEN: {dict(country=country, path=path, timestamp=timestamp)}")
