@@ -90,5 +90,5 @@ def literal_as_json(literal: Column) -> Column:
     """The JSON text behind a ``literal`` of :func:`decode`."""
     swapped = F.replace(literal, F.lit("'"), F.lit('"'))
     usual = ~literal.contains('"') & swapped.rlike(_USUAL_LAYOUT)
-    convert_others = F.pandas_udf(_literals_as_json, "string")
+    convert_others = F.pandas_udf(_literals_as_json, "string").asNondeterministic()
     return F.when(usual, swapped).otherwise(convert_others(F.when(~usual, literal)))

@@ -4,16 +4,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import times, urls
-from sitelens.operators.handlers import FUNCTION, denial_members
+from sitelens.operators.handlers import FUNCTION, by_outcome
 
+# The event that follows each outcome. A request that names no file has none.
+OUTCOME_EVENTS = {
+    "unsupported": "501_error",
+    "denied": "forbidden_country",
+    "storage_error": "500_error",
+    "not_found": "404_error",
+    "not_text": "500_error",
+    "served": "200_success",
+}
+_ERRORS = {"storage_error": "reading the object failed", "not_text": "the object is not UTF-8 text"}
 
-def _event(name: str, *details: Column | str, path: Column | None = None, file: Column | None = None):
-    return F.struct(
-        F.lit(name).alias("event"),
-        F.lit(path).cast("string").alias("path"),
-        F.lit(file).cast("string").alias("file"),
-        F.to_json(F.struct(*details)).alias("details"),
-    )
+
+def _only_for(column: str, *outcomes: str) -> Column:
+    return F.when(F.col("outcome").isin(*outcomes), F.col(column))
+
+
+def _json_object(**members: Column) -> Column:
+    named = [value.alias(name) for name, value in members.items()]
+    return F.to_json(F.struct(*named), {"ignoreNullFields": "true"})
 
 
 def audit_events(decided: DataFrame) -> DataFrame:
@@ -22,34 +33,36 @@ def audit_events(decided: DataFrame) -> DataFrame:
     Each request has a received event, and an outcome event unless it names no file.
     ``details`` is JSON; ``path`` and ``file`` repeat its members of those names.
     """
-    path, key, outcome = FUNCTION.path(), F.col("object_key"), F.col("outcome")
-    arguments = urls.argument_map(F.col("query")).alias("args")
-    received = _event("request_received", "method", path.alias("path"), arguments, path=path)
-    outcomes = {
-        "unsupported": _event("501_error", "method"),
-        "denied": _event("forbidden_country", *denial_members(FUNCTION), path=path),
-        "storage_error": _event("500_error", F.lit("reading the object failed").alias("error")),
-        "not_found": _event("404_error", key.alias("file"), file=key),
-        "not_text": _event("500_error", F.lit("the object is not UTF-8 text").alias("error")),
-        "served": _event("200_success", key.alias("file"), file=key),
-    }
-    answered = F.coalesce(*(F.when(outcome == name, event) for name, event in outcomes.items()))
+    requests = decided.withColumns({"path": FUNCTION.path(), "timestamp": times.iso_text(F.col("ts"))})
+    denied_path, file = _only_for("path", "denied"), _only_for("object_key", "not_found", "served")
+    received = _json_object(
+        method=F.col("method"), path=F.col("path"), args=urls.argument_map(F.col("query"))
+    )
+    answered = _json_object(
+        country=_only_for("x_country", "denied"),
+        path=denied_path,
+        method=_only_for("method", "denied", "unsupported"),
+        timestamp=_only_for("timestamp", "denied"),
+        file=file,
+        error=by_outcome(_ERRORS),
+    )
+    both_events = requests.withColumns(
+        {
+            "received": received,
+            "answer": by_outcome(OUTCOME_EVENTS),
+            "denied_path": denied_path,
+            "file": file,
+            "answered": answered,
+        }
+    )
+    one_row_each = """stack(2, 1, 'request_received', path, NULL, received,
+                               2, answer, denied_path, file, answered)"""
     return (
-        decided.select(
-            "request_id",
-            times.iso_text(F.col("ts")).alias("timestamp"),
-            F.posexplode(F.array(received, answered)).alias("index", "entry"),
-        )
-        .where(F.col("entry").isNotNull())
-        .selectExpr(
-            "request_id",
-            "index + 1 AS seq",
-            "entry.event",
-            "timestamp",
-            "entry.path",
-            "entry.file",
-            "entry.details",
+        both_events.selectExpr(
+            "request_id", "timestamp", f"{one_row_each} AS (seq, event, path, file, details)"
         )
+        .where(F.col("event").isNotNull())
+        .select("request_id", "seq", "event", "timestamp", "path", "file", "details")
     )
 
 

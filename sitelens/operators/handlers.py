@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import headers, times, urls
+from sitelens.plans.skew import salted_join
 
 # The countries whose requests are refused.
 DENIED_COUNTRIES = (
@@ -27,7 +28,7 @@ DENIAL_COLUMNS = ("ts", "method", "path", "query", "x_country")
 # The folder in which a ``file`` argument is looked up.
 FILE_FOLDER = "webdir/"
 
-_OBJECT_COLUMNS = ("found", "content", "size_bytes", "is_text")
+_OBJECT_COLUMNS = ("found", "size_bytes", "is_text")
 
 
 class Reply(NamedTuple):
@@ -144,7 +145,7 @@ def parse_requests(log: DataFrame) -> DataFrame:
 
 
 def lookup_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add ``found, content, size_bytes, is_text`` of the object named by ``object_key``.
+    """Add ``found, size_bytes, is_text`` of the object named by ``object_key``.
 
     Only the columns that are used later get read and shuffled. Popular keys are split by
     adaptive execution, as both sides reach the join through a plain shuffle.
@@ -152,35 +153,47 @@ def lookup_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
     stored = objects.select(
         F.col("name").alias("object_key"),
         F.lit(True).alias("found"),
-        "content",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         F.is_valid_utf8(F.col("content").cast("string")).alias("is_text"),
     )
     return requests.join(stored, "object_key", "left").fillna({"found": False})
 
 
+def attach_content(requests: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add ``found`` and the ``content`` of the object named by each request's ``object_key``.
+
+    A popular object's requests are small to shuffle but huge to write, so their key is salted.
+    """
+    stored = objects.select(F.col("name").alias("object_key"), "content")
+    answered = salted_join(requests, stored, ["object_key"], "request_id", "left")
+    return answered.withColumn("found", F.col("content").isNotNull())
+
+
+def by_outcome(values: dict[str, int | str | None]) -> Column:
+    """The value listed for a decided request's ``outcome``; null if there is none."""
+    entries = [F.lit(part) for entry in values.items() for part in entry]
+    return F.try_element_at(F.create_map(entries), F.col("outcome"))
+
+
 def _with_decision(looked_up: DataFrame, profile: Profile) -> DataFrame:
     """Add the ``outcome``, ``status`` and ``reason`` of the first rule that matches."""
-    key = F.col("object_key")
-    not_found = F.concat(F.lit("404 Not Found: "), key) if profile.parses_url else "404 Not Found"
+    key, parses_url = F.col("object_key"), F.lit(profile.parses_url)
     rules = {
-        "unsupported": (~is_supported(), *profile.unsupported),
-        "health_check": (profile.is_health_check(), 200, "OK"),
-        "denied": (profile.is_denied(), *profile.denied),
-        "no_file": (key.isNull(), 400, "No file specified"),
-        "storage_error": (storage_failed(), *profile.storage_failure),
-        "not_found": (~F.col("found"), 404, not_found),
-        "not_text": (F.lit(profile.parses_url) & ~F.col("is_text"), *profile.storage_failure),
-        "served": (F.lit(True), 200, None),
+        "unsupported": (~is_supported(), profile.unsupported),
+        "health_check": (profile.is_health_check(), Reply(200, "OK")),
+        "denied": (profile.is_denied(), profile.denied),
+        "no_file": (key.isNull(), Reply(400, "No file specified")),
+        "storage_error": (storage_failed(), profile.storage_failure),
+        "not_found": (~F.col("found"), Reply(404, "404 Not Found")),
+        "not_text": (parses_url & ~F.col("is_text"), profile.storage_failure),
+        "served": (F.lit(True), Reply(200, None)),
     }
-    outcomes, statuses, reasons = [], [], []
-    for name, (matches, status, reason) in rules.items():
-        outcomes.append(F.when(matches, name))
-        statuses.append(F.when(F.col("outcome") == name, status))
-        reasons.append(F.when(F.col("outcome") == name, reason))
-    return looked_up.withColumn("outcome", F.coalesce(*outcomes)).withColumns(
-        {"status": F.coalesce(*statuses), "reason": F.coalesce(*reasons)}
-    )
+    outcome = F.coalesce(*(F.when(matches, name) for name, (matches, _) in rules.items()))
+    status = by_outcome({name: reply.status for name, (_, reply) in rules.items()})
+    reason = by_outcome({name: reply.reason for name, (_, reply) in rules.items()})
+    names_key = parses_url & (F.col("outcome") == "not_found")
+    reason = F.when(names_key, F.concat_ws(": ", reason, key)).otherwise(reason)
+    return looked_up.withColumn("outcome", outcome).withColumns({"status": status, "reason": reason})
 
 
 def classify_requests(log: DataFrame, objects: DataFrame, profile: Profile) -> DataFrame:
@@ -223,7 +236,7 @@ def failed_request_rows(log: DataFrame, objects: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def denial_members(profile: Profile) -> list[Column]:
+def _denial_members(profile: Profile) -> list[Column]:
     """``country, path, method, timestamp`` of a denial message; a null method is left out of it."""
     return [
         profile.country().alias("country"),
@@ -237,7 +250,7 @@ def forbidden_events(log: DataFrame, *profiles: Profile) -> DataFrame:
     """The JSON ``message`` that each handler publishes for a denied request, with its members."""
     denied = log.where(reduce(or_, (profile.is_denied() for profile in profiles)))
     events = [
-        F.when(p.is_denied(), F.struct(F.lit(p.name).alias("profile"), *denial_members(p)))
+        F.when(p.is_denied(), F.struct(F.lit(p.name).alias("profile"), *_denial_members(p)))
         for p in profiles
     ]
     members = ("country", "path", "method", "timestamp")

@@ -1,8 +1,8 @@
 """Even work for tasks when keys are uneven.
 
-A join against a stored table needs nothing from here: adaptive execution measures both sides,
-broadcasts one if it is small, and otherwise splits the partitions of hot keys. It cannot split
-a join against an aggregate on the same key, which is what :func:`salted_join` is for.
+Most joins need nothing from here: adaptive execution measures both sides, broadcasts one if it is
+small, and otherwise splits the partitions of hot keys. :func:`salted_join` is for the joins that it
+leaves alone: against an aggregate on the same key, or where small rows pick up large values.
 """
 
 from collections.abc import Sequence
@@ -10,25 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.plans.lineage import materialize
+
 # About 20 MB of rows that hold a few numbers each.
 MAX_BROADCAST_ROWS = 500_000
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+ROWS_PER_SALT = 250
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt_from: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to their group's summary, spreading each group over all shuffle partitions.
+    """Join rows to a lookup with one row per key, cutting each frequent key into small pieces.
 
-    The salt is a hash of the column ``salt_from``, so a retried task draws the same salts.
-    A summary row is copied only for the salts that its group uses.
+    A key gets salts in proportion to its rows, and only such keys' lookup rows are copied. A row's
+    salt is a hash of its column ``salt_from``, so a retried task draws the same one.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.lit(_shuffle_partitions(rows))))
-    copies = salted.select(*keys, "_salt").distinct().join(summary, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    keys = list(keys)
+    salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    frequent = materialize(rows.groupBy(keys).agg(salts).where("_salts > 1"))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * _shuffle_partitions(rows)))
+    salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_from), salts))
+    copies = lookup.join(frequent, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -42,3 +47,7 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition few but costly rows by key, in a way that Spark will not merge into one task."""
     return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
