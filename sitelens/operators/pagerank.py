@@ -8,7 +8,7 @@ to less than 1. Iteration stops once the summed absolute change is below the tol
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators.links import LinkGraph
@@ -18,6 +18,9 @@ from sitelens.plans.ordering import top_rows
 DAMPING = 0.85
 TOLERANCE = 0.005
 
+# A page with more edges than this, such as a site map, is cut into pieces for different tasks.
+_EDGES_PER_PIECE = 1000
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -48,10 +51,28 @@ def initial_state(graph: LinkGraph, visits: DataFrame | None = None) -> DataFram
     return nodes.select("id", "out_degree", weight.alias("weight"), weight.alias("rank"))
 
 
+def _pieces() -> Column:
+    return F.ceil(F.col("out_degree") / _EDGES_PER_PIECE)
+
+
+def _partition_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """``src, piece, dst``, laid out as the join of every iteration needs them."""
+    return (
+        edges.join(state.selectExpr("id AS src", "out_degree"), "src")
+        .select("src", F.pmod(F.xxhash64("dst"), _pieces()).alias("piece"), "dst")
+        .repartition("src", "piece")
+        .sortWithinPartitions("src", "piece")
+    )
+
+
 def _next_state(state: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    shares = state.where("out_degree > 0").selectExpr("id AS src", "rank / out_degree AS inflow")
+    shares = state.where("out_degree > 0").select(
+        F.col("id").alias("src"),
+        F.explode(F.sequence(F.lit(0), _pieces() - 1)).alias("piece"),
+        F.expr("rank / out_degree").alias("inflow"),
+    )
     # Flows into a popular page are summed in each task before they are shuffled.
-    flows = edges.join(shares, "src").selectExpr("dst AS id", "inflow")
+    flows = edges.join(shares, ["src", "piece"]).selectExpr("dst AS id", "inflow")
     rank = f"{1 - damping!r}D * max(weight) + {damping!r}D * coalesce(sum(inflow), 0)"
     return (
         state.select("id", "out_degree", "weight", "rank")
@@ -75,12 +96,11 @@ def converge(
 ) -> tuple[DataFrame, list[float]]:
     """Iterate from ``state``, storing each new state with ``save``; return the last and the changes.
 
-    The edges are partitioned and sorted once, so an iteration shuffles only ranks and summed
-    flows. The edges of one source come from one page, which bounds their number.
+    The edges are partitioned and sorted once, so an iteration shuffles only ranks and summed flows.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and a positive tolerance")
-    edges = edges.repartition("src").sortWithinPartitions("src").persist()
+    edges = _partition_edges(edges, state).persist()
     changes: list[float] = []
     try:
         while not changes or changes[-1] >= tolerance:

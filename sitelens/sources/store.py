@@ -91,6 +91,8 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # A stream's checkpoint lies inside its output, so that the two stay together.
+        self.checkpoint = f"{root}/_checkpoint"
         self._latest: dict[str, int | None] = {}
 
     def batches(self) -> list[int]:
@@ -113,6 +115,8 @@ class BatchStore:
     def new_batch(self, number: int | None = None) -> AbstractContextManager[Batch]:
         """Write a batch, by default the next one. Until it ends, reads see only earlier ones."""
         if number is None:
+            if filesystem.exists(self.spark, self.checkpoint):
+                raise FileExistsError(f"{self.root} belongs to a stream, which numbers its batches")
             number = max(self.batches(), default=-1) + 1
         return new_output(self.spark, self.folder(number))
 

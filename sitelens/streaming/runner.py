@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.plans.lineage import scratch_scope
+from sitelens.sources import filesystem
 from sitelens.sources.merges import admit_new_rows
 from sitelens.sources.store import Batch, BatchStore, Table
 
@@ -53,12 +54,14 @@ def _start(
     output_mode: str,
     interval: str | None,
 ) -> StreamingQuery:
+    if not filesystem.exists(store.spark, store.checkpoint) and store.batches():
+        # A new stream would take them for its own first micro-batches, and skip those.
+        raise FileExistsError(f"{store.root} holds batches but no checkpoint of a stream")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
-        # The checkpoint lies inside the output, so the two cannot get out of step.
-        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .option("checkpointLocation", store.checkpoint)
         .trigger(**trigger)
         .start()
     )

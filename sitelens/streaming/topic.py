@@ -144,21 +144,17 @@ def count_hourly(
     return start_batches(deliveries, store, write, interval, MESSAGE_RECEIPTS)
 
 
-def _recheck(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Match the new requests, and the earlier ones that a new message may belong to."""
+def _reopened(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The earlier requests that a new message may belong to."""
     cell = ["country", "target", "second"]
     second = times.time_slot(F.col("time"), times.SECOND)
     reached = fresh.where("NOT is_request").withColumn("second", F.explode(F.array(second - 1, second)))
-    affected = (
+    return (
         earlier.where("is_request")
         .withColumn("second", second)
-        .join(reached.select(*cell).distinct(), cell, "left_semi")
+        .join(materialize(reached.select(cell).distinct()), cell, "left_semi")
         .drop("second")
     )
-    return messages.match_messages(
-        fresh.where("is_request").unionByName(affected),
-        fresh.unionByName(earlier).where("NOT is_request"),
-    )
 
 
 def _sightings(arrivals: DataFrame) -> DataFrame:
@@ -194,7 +190,11 @@ def check_deliveries(
         # A new message reopens the requests of its own clock second and of the one before.
         reach = SIGHTINGS.earliest() - 2 * times.SECOND
         fresh, found = measured(_sightings(rows), partial(batch.write, SIGHTINGS), since=reach)
-        batch.write(DELIVERY_CHECKS, _recheck(fresh, store.read_since(SIGHTINGS, found["since"])))
+        earlier, unsettled = store.read_since(SIGHTINGS, found["since"]), fresh.where("is_request")
+        if store.batches():
+            unsettled = unsettled.unionByName(_reopened(earlier, fresh))
+        candidates = fresh.unionByName(earlier).where("NOT is_request")
+        batch.write(DELIVERY_CHECKS, messages.match_messages(unsettled, candidates))
 
     arrivals = denials.unionByName(published, allowMissingColumns=True)
     return start_batches(arrivals, store, write, interval, SIGHTING_RECEIPTS)

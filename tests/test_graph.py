@@ -62,6 +62,14 @@ def test_pagerank_loses_rank_at_dead_ends(spark, site, iterations, ranks):
     assert [rank for _, _, rank in rows(ranking.ranks)] == pytest.approx(ranks, abs=1e-9)
 
 
+def test_site_map_shares_its_rank_evenly_among_thousands_of_pages(spark):
+    leaves = [f"p{number}" for number in range(2500)]
+    ranking = pagerank.pagerank(graph_of(spark, {"map": leaves, **dict.fromkeys(leaves, [])}))
+    floor = 0.15 / 2501
+    expected = [floor] + [floor + 0.85 * floor / 2500] * 2500
+    assert [rank for _, _, rank in rows(ranking.ranks)] == pytest.approx(expected, rel=1e-9)
+
+
 def test_pagerank_refuses_settings_that_never_converge(spark):
     with pytest.raises(ValueError, match="damping"):
         pagerank.pagerank(graph_of(spark, FIVE_PAGES), damping=1)

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sitelens.operators import clients, handlers, links
+from sitelens.operators import clients, handlers, links, pagerank
 from sitelens.plans import lineage, ordering, skew
 from sitelens.queries.catalog import QUERIES
 from tests.support import rows
@@ -68,6 +68,19 @@ def test_salted_join_spreads_a_giant_group(skewed):
     assert max(size for _, size in rows(per_task)) < 4000
 
 
+def test_site_map_is_spread_and_its_edges_are_shuffled_only_once(skewed):
+    edges = skewed.selectExpr("key AS src", "(id + 1) % 90000 AS dst")
+    state = pagerank.initial_state(links.LinkGraph(skewed.select("id"), edges))
+    laid_out = pagerank._partition_edges(edges, state).persist()
+    try:
+        assert max(size for _, size in rows(laid_out.groupBy(F.spark_partition_id()).count())) < 6000
+        iteration = pagerank._next_state(state, laid_out, pagerank.DAMPING)
+        steps = iteration._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert "Exchange" not in steps.split("SortMergeJoin")[-1]
+    finally:
+        laid_out.unpersist()
+
+
 def test_positions_and_totals_run_across_key_ranges(skewed):
     ordered = sorted((key, number) for number, key in rows(skewed))
     numbered = ordering.with_position(skewed, ["key", "id"], "position")

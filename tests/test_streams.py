@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sitelens.jobs import models
 from sitelens.jobs.request_handling import TOPIC
+from sitelens.jobs.request_logging import log_requests
 from sitelens.operators import clients, messages
 from sitelens.queries import requests_sql, streams_sql
 from sitelens.sources import filesystem
@@ -83,6 +84,16 @@ def test_ingest_keeps_its_three_outputs_in_step(spark, site, tmp_path):
     assert log.read(topic.LOG).count() == site.store.read(TOPIC).count()
 
 
+def test_stream_and_batch_loads_cannot_share_an_output(spark, site, tmp_path):
+    log, loaded = read_table(spark, site.dir, "request_log"), BatchStore(spark, str(tmp_path / "loaded"))
+    log_requests(log, site.objects, loaded)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        requests.ingest_requests(site.log, site.objects, loaded)
+    requests.ingest_requests(site.log, site.objects, site.store).awaitTermination()
+    with pytest.raises(FileExistsError, match="belongs to a stream"):
+        log_requests(log, site.objects, site.store)
+
+
 def test_lookup_attaches_the_unchanged_bytes(site):
     site.run(lambda: requests.attach_objects(site.log, site.objects, site.store))
     sql = f"""SELECT request_id, object_key, found, content
