@@ -147,12 +147,12 @@ def merge_traffic(spark: SparkSession, data_dir: str, output: str, until: str =
 
 
 def subscribe(
-    spark: SparkSession, source: str, output: str, clock: str = "now", interval: str = ""
+    spark: SparkSession, messages: str, output: str, clock: str = "now", interval: str = ""
 ) -> None:
     """Append a line per message of the denied topic to a text log."""
     stamp = F.col("publish_time") if clock == "published" else None
     store = BatchStore(spark, output)
-    topic.append_log(topic.subscribe(spark, source), store, stamp, interval or None).awaitTermination()
+    topic.append_log(topic.subscribe(spark, messages), store, stamp, interval or None).awaitTermination()
 
 
 def stream(spark: SparkSession, job: str, data_dir: str, output: str, interval: str = "") -> None:
@@ -229,7 +229,8 @@ _HELP = {
     "data_dir": "a folder of <table>.parquet inputs",
     "output": "where the job keeps its results",
     "logged": "the output of log-requests or of the ingest stream",
-    "source": "where to read from",
+    "source": "a data folder or a JDBC URL",
+    "messages": "the topic: Parquet files of deliveries, or a pattern for them",
     "url": "a JDBC URL; set SITELENS_DB_USER and SITELENS_DB_PASSWORD if it needs them",
     "pattern": "file names, like 'site/**/*.html'",
     "prefix": "how the names of the pages start",
@@ -281,4 +282,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sitelens").setLevel(logging.INFO)
-    arguments.pop("run")(spark or session_builder().getOrCreate(), **arguments)
+    try:
+        arguments.pop("run")(spark or session_builder().getOrCreate(), **arguments)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"sitelens: {error}") from error

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.operators.clients import numbered_values, with_ids, with_income_range
+from sitelens.operators.handlers import unique_requests
 from sitelens.plans.lineage import materialize
 from sitelens.sources.store import Table, new_output
 from sitelens.sources.tables import SCHEMAS
@@ -23,13 +24,12 @@ def normalize_requests(requests: DataFrame, income_ranges: DataFrame, output: st
     and an income range. Requests are joined once; addresses are taken from the clients.
     A repeated request counts once.
     """
-    ranged = with_income_range(requests, income_ranges).select("request_id", *_CLIENT)
+    ranged = materialize(unique_requests(with_income_range(requests, income_ranges), *_CLIENT))
     clients = materialize(numbered_values(ranged, _CLIENT, "client_id"))
     with new_output(requests.sparkSession, output) as batch:
         ips = batch.write(IPS, numbered_values(clients, _ADDRESS, "ip_id"))
         batch.write(CLIENTS, with_ids(clients, ips, "ip_id"))
-        owners = with_ids(ranged, clients, "client_id").select(CLIENT_REQUESTS.columns)
-        batch.write(CLIENT_REQUESTS, owners.distinct())
+        batch.write(CLIENT_REQUESTS, with_ids(ranged, clients, "client_id"))
 
 
 def read_normalized_requests(spark: SparkSession, output: str) -> DataFrame:

@@ -74,8 +74,9 @@ def grow_forest(
         return _runs_of_block(cells, trees, seed)
 
     cells = train.groupBy(F.col(feature).alias("code"), F.col(label).alias("label")).count()
+    cells = cells.withColumn("block", F.expr(f"code div {_CODES_PER_BLOCK}"))
     runs = materialize(
-        spread_by(cells.withColumn("block", F.expr(f"code div {_CODES_PER_BLOCK}")), "block")
+        spread_by(cells, highest // _CODES_PER_BLOCK + 1, "block")
         .groupBy("block")
         .applyInPandas(runs_of_block, ", ".join(f"{name} long" for name in _RUN_COLUMNS))
     )

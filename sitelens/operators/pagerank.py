@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from sitelens.operators.links import LinkGraph
 from sitelens.plans.lineage import Steps, measured
 from sitelens.plans.ordering import top_rows
+from sitelens.plans.skew import spread_by
 
 DAMPING = 0.85
 TOLERANCE = 0.005
 
 # A page with more edges than this, such as a site map, is cut into pieces for different tasks.
 _EDGES_PER_PIECE = 1000
+_MIN_EDGES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,11 @@ def _pieces() -> Column:
     return F.ceil(F.col("out_degree") / _EDGES_PER_PIECE)
 
 
-def _partition_edges(edges: DataFrame, state: DataFrame) -> DataFrame:
+def _partition_edges(edges: DataFrame, state: DataFrame, tasks: int) -> DataFrame:
     """``src, piece, dst``, laid out as the join of every iteration needs them."""
-    return (
-        edges.join(state.selectExpr("id AS src", "out_degree"), "src")
-        .select("src", F.pmod(F.xxhash64("dst"), _pieces()).alias("piece"), "dst")
-        .repartition("src", "piece")
-        .sortWithinPartitions("src", "piece")
-    )
+    piece = F.pmod(F.xxhash64("dst"), _pieces()).alias("piece")
+    pieces = edges.join(state.selectExpr("id AS src", "out_degree"), "src").select("src", piece, "dst")
+    return spread_by(pieces, tasks, "src", "piece").sortWithinPartitions("src", "piece")
 
 
 def _next_state(state: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -100,7 +99,7 @@ def converge(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and a positive tolerance")
-    edges = _partition_edges(edges, state).persist()
+    edges = _partition_edges(edges, state, edges.count() // _MIN_EDGES_PER_TASK + 1).persist()
     changes: list[float] = []
     try:
         while not changes or changes[-1] >= tolerance:

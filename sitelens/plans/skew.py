@@ -44,9 +44,12 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition few but costly rows by key, in a way that Spark will not merge into one task."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+def spread_by(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Partition rows by key over a fixed number of tasks, at most the shuffle partitions.
+
+    For where adaptive execution picks badly: few but costly rows, or rows that will be cached.
+    """
+    return rows.repartition(min(tasks, _shuffle_partitions(rows)), *keys)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

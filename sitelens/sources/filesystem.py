@@ -19,10 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file, not a folder."""
     filesystem, location = hadoop_path(spark, path)
-    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -53,9 +53,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def stream_files(
     spark: SparkSession, path: str, schema: str, bytes_per_trigger: int = 256 << 30
 ) -> DataFrame:
-    """Follow Parquet files as they are added; a backlog is taken in bounded micro-batches."""
-    if not filesystem.is_folder(spark, path):
-        # A stream cannot start from one file or a missing folder, but it can from a pattern.
+    """Follow Parquet files as they are added; a backlog is taken in bounded micro-batches.
+
+    ``path`` is an existing file or folder, or a pattern that need not match anything yet.
+    """
+    if filesystem.is_file(spark, path):
+        # A stream cannot start from one file, but it can from a pattern that matches it.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
     return (

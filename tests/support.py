@@ -63,10 +63,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The result has the columns and rows that the SQL gives on the folder's tables."""
     expected = run_sql(sql, folder)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(rows(result), rows(expected))
 
 

@@ -1,6 +1,7 @@
 """The jobs from end to end, through the command line."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sitelens import cli
 from sitelens.sources.tables import read_table
@@ -29,7 +30,7 @@ def test_link_report_counts_an_empty_page_as_a_node(run, site):
     report = run("analyze-links", site)
     assert "mean            0.50        0.50" in report
     assert report.endswith("Highest PageRank\n  0.138750  graph/b.html\n  0.075000  graph/a.html\n")
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SystemExit, match="no .html file"):
         run("analyze-links", site, "--prefix", "other/")
 
 
@@ -74,6 +75,11 @@ def test_subscriber_takes_a_source_and_a_log_location(run, odd_dir, tmp_path):
     assert "2025-01-31T12:00:00 - FORBIDDEN: {}\n" in log
 
 
+def test_mistyped_source_is_an_error(run, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("subscribe", tmp_path / "no-such-topic", tmp_path / "log")
+
+
 def test_query_is_shown(run, odd_dir):
     assert "client_without_label" in run("query", "client_integrity_report", odd_dir)
 

@@ -71,7 +71,7 @@ def test_salted_join_spreads_a_giant_group(skewed):
 def test_site_map_is_spread_and_its_edges_are_shuffled_only_once(skewed):
     edges = skewed.selectExpr("key AS src", "(id + 1) % 90000 AS dst")
     state = pagerank.initial_state(links.LinkGraph(skewed.select("id"), edges))
-    laid_out = pagerank._partition_edges(edges, state).persist()
+    laid_out = pagerank._partition_edges(edges, state, tasks=64).persist()
     try:
         assert max(size for _, size in rows(laid_out.groupBy(F.spark_partition_id()).count())) < 6000
         iteration = pagerank._next_state(state, laid_out, pagerank.DAMPING)

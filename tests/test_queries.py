@@ -1,13 +1,14 @@
 """Every ready-made query that SQL can state, against DuckDB; the others on empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 from sitelens.queries.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows
 
 SQL = {
     name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
@@ -15,20 +16,38 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["shared_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def folders(shared_dir, odd_dir, empty_dir):
+    return {"shared": shared_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def query_runs(spark, folders, request):
+    """A future for each selected case. Tiny jobs mostly wait, so several queries run at a time."""
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if "query_runs" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["shared", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
-def test_query_equals_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+def test_query_equals_its_sql(query_runs, folders, name, tables):
+    assert_matches_sql(query_runs[name, tables].result(), SQL[name], folders[tables])
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if not sql])
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
+def test_query_without_input_has_only_its_fixed_rows(query_runs, name, tables):
     fixed_rows = {
         "corpus_cardinality_approx": [("bigram", 0, 0), ("link", 0, 0), ("word", 0, 0)],
         "country_accuracy_report": [(group, 0, 0, None, None) for group in ("all", "seen", "unseen")],
     }
-    assert sorted(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, [])
+    assert rows(query_runs[name, tables].result()) == fixed_rows.get(name, [])
 
 
 def test_every_query_is_documented():
