@@ -28,6 +28,8 @@ def _join_income_ranges(incomes: DataFrame, bounds: DataFrame) -> DataFrame:
     bits = F.least(F.floor(F.log2(width)), F.lit(63))
     cells = (
         bounds.where("low <= high")
+        .groupBy("low", "high")
+        .agg(F.min("income_range_id").alias("income_range_id"))
         .withColumn("bits", bits.cast("int"))
         .withColumn("cell", F.expr("explode(sequence(shiftright(low, bits), shiftright(high, bits)))"))
     )

@@ -4,6 +4,7 @@ The handlers share one ordered list of rules and differ in the details that a :c
 holds. Deciding a request takes only its own row and a lookup, so it works on streams as well.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -121,6 +122,10 @@ def zone() -> Column:
     return F.coalesce(F.substring_index("zone_path", "/", -1), F.lit("unknown"))
 
 
+def _denied_by_any(profiles: Iterable[Profile]) -> Column:
+    return reduce(or_, (profile.is_denied() for profile in profiles))
+
+
 def unique_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
     """``request_id`` and the given columns, once per request.
 
@@ -248,7 +253,6 @@ def _denial_members(profile: Profile) -> list[Column]:
 
 def forbidden_events(log: DataFrame, *profiles: Profile) -> DataFrame:
     """The JSON ``message`` that each handler publishes for a denied request, with its members."""
-    denied = log.where(reduce(or_, (profile.is_denied() for profile in profiles)))
     events = [
         F.when(p.is_denied(), F.struct(F.lit(p.name).alias("profile"), *_denial_members(p)))
         for p in profiles
@@ -256,7 +260,7 @@ def forbidden_events(log: DataFrame, *profiles: Profile) -> DataFrame:
     members = ("country", "path", "method", "timestamp")
     message = F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
     return (
-        unique_requests(denied, *DENIAL_COLUMNS)
+        unique_requests(log.where(_denied_by_any(profiles)), *DENIAL_COLUMNS)
         .select("request_id", F.inline(F.array(*events)))
         .where(F.col("profile").isNotNull())
         .select("profile", "request_id", *members, message.alias("message"))
@@ -268,8 +272,7 @@ def count_cases(log: DataFrame, *columns: Column) -> DataFrame:
 
     The result can be decided like a log, and holds a popular target a few times, not millions.
     """
-    denied = reduce(or_, (profile.is_denied() for profile in PROFILES.values()))
-    alike = log.withColumn("x_country", F.when(denied, F.col("x_country")))
+    alike = log.withColumn("x_country", F.when(_denied_by_any(PROFILES.values()), F.col("x_country")))
     cases = unique_requests(alike, *columns, *DECISION_COLUMNS).drop("request_id")
     return cases.groupBy(cases.columns).agg(F.count("*").alias("requests"))
 

@@ -5,6 +5,7 @@ linking pages. Rank that reaches a dead end is lost and nothing is normalised, s
 to less than 1. Iteration stops once the summed absolute change is below the tolerance.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from sitelens.plans.lineage import Steps, measured
 from sitelens.plans.ordering import top_rows
 from sitelens.plans.skew import spread_by
 
+logger = logging.getLogger(__name__)
+
+# The share of rank that follows links, and the summed change at which iteration stops.
 DAMPING = 0.85
 TOLERANCE = 0.005
 
@@ -107,6 +111,7 @@ def converge(
             if step["change"] is None:
                 break
             changes.append(step["change"])
+            logger.info("ranks changed by %.6f; stopping below %g", changes[-1], tolerance)
     finally:
         edges.unpersist()
     return state, changes

@@ -5,6 +5,7 @@ Unlike ``checkpoint()``, a table tells the planner its true size, so size estima
 compound from one iteration to the next.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sitelens.sources.filesystem import hadoop_path
 
+logger = logging.getLogger(__name__)
+
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -83,6 +86,7 @@ class Steps:
 
     def __init__(self, spark: SparkSession, label: str, keep_all: bool = False):
         self._spark = spark
+        self._label = label
         self._folder = scratch_path(spark, label)
         self._keep_all = keep_all
         self._paths: list[str] = []
@@ -101,7 +105,9 @@ class Steps:
 
     def save(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like :meth:`store`, and also return aggregates of the state."""
-        return measured(rows, self.store, **metrics)
+        stored, found = measured(rows, self.store, **metrics)
+        logger.info("%s, step %d: %s", self._label, len(self._paths), found)
+        return stored, found
 
     def read_all(self) -> DataFrame:
         """The rows of all kept states, as one scan."""

@@ -26,9 +26,10 @@ def salted_join(
     salt is a hash of its column ``salt_from``, so a retried task draws the same one.
     """
     keys = list(keys)
-    salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
-    frequent = materialize(rows.groupBy(keys).agg(salts).where("_salts > 1"))
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * _shuffle_partitions(rows)))
+    # More salts than a few per shuffle partition would spread a key no further.
+    needed = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(4 * _shuffle_partitions(rows)))
+    frequent = materialize(rows.groupBy(keys).agg(needed.alias("_salts")).where("_salts > 1"))
+    salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_from), salts))
     copies = lookup.join(frequent, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

@@ -1,11 +1,14 @@
 """Small metadata operations on any file system that the Spark session can reach."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """Return Hadoop's ``FileSystem`` and ``Path`` objects for a location."""
@@ -73,3 +76,4 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     yield pending.toString()
     if filesystem.exists(target) or not filesystem.rename(pending, target):
         raise OSError(f"could not publish {folder}; is another job writing it?")
+    logger.info("published %s", folder)
