@@ -121,17 +121,15 @@ def normalize(spark: SparkSession, data_dir: str, logged: str, output: str) -> N
     normalization.normalize_requests(requests, read_table(spark, data_dir, "income_ranges"), output)
 
 
-def export_requests(
-    spark: SparkSession, logged: str, url: str, first_batch: int = 0, create: bool = False
-) -> None:
+def export_requests(spark: SparkSession, logged: str, url: str, first_batch: int = 0) -> None:
     """Append the requests and failures that log-requests wrote to a JDBC database."""
-    databases.export_requests(BatchStore(spark, logged), _database(url), first_batch, create)
+    databases.export_requests(BatchStore(spark, logged), _database(url), first_batch)
 
 
-def export_clients(spark: SparkSession, data_dir: str, url: str, create: bool = False) -> None:
+def export_clients(spark: SparkSession, data_dir: str, url: str) -> None:
     """Append the three client tables to a JDBC database."""
     tables = _tables(spark, data_dir, "site_clients", "ips", "client_requests")
-    databases.load_clients(_database(url), *tables, create=create)
+    databases.load_clients(_database(url), *tables)
 
 
 def merge_addresses(spark: SparkSession, data_dir: str, output: str) -> None:
@@ -239,7 +237,6 @@ _HELP = {
     "damping": "the share of rank that follows links",
     "tolerance": "stop once the summed change is below this",
     "first_batch": "skip the batches before this one",
-    "create": "create the tables first",
     "until": "the last complete arrival day",
     "interval": "keep running with a micro-batch this often, like '10 minutes'",
     "neighbours": "how many neighbours vote",
@@ -250,9 +247,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     name, required = parameter.name, parameter.default is parameter.empty
     flag = name if required else f"--{name.replace('_', '-')}"
     text = "one of: %(choices)s" if name in _CHOICES else _HELP[name]
-    if parameter.annotation is bool:
-        command.add_argument(flag, action="store_true", help=text)
-        return
     default = None if required else parameter.default
     command.add_argument(
         flag,

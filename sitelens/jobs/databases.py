@@ -1,6 +1,7 @@
 """The site's two SQL databases: one of logged requests and one of clients.
 
-Each has a table named ``requests``, so they must be separate. Loading again adds no row twice.
+Each has a table named ``requests``, so they must be separate. Missing tables are created, and
+loading again adds no row twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,39 +13,34 @@ from sitelens.sources.database import (
     Database,
     append_table,
     create_index,
-    create_table,
+    ensure_table,
     key_range,
     read_sql,
 )
 from sitelens.sources.store import BatchStore
 
 
-def _load_table(rows: DataFrame, database: Database, table: str, key: str, create: bool) -> None:
-    if create:
-        create_table(rows, database, table, key)
-    append_table(rows, database, table, key)
-
-
-def export_requests(
-    store: BatchStore, database: Database, first_batch: int = 0, create: bool = False
-) -> None:
+def export_requests(store: BatchStore, database: Database, first_batch: int = 0) -> None:
     """Append a store's logged requests, from a batch on, to ``requests`` and ``failed_requests``.
 
     Parents are written first, so a failure's foreign key always holds.
     """
     batches = [number for number in store.batches() if number >= first_batch]
     for table in (REQUESTS, FAILED_REQUESTS):
-        _load_table(store.read(table, batches), database, table.name, "request_id", create)
+        rows = store.read(table, batches)
+        ensure_table(rows, database, table.name, "request_id")
+        append_table(rows, database, table.name, "request_id")
 
 
-def load_clients(
-    database: Database, clients: DataFrame, ips: DataFrame, requests: DataFrame, create: bool = False
-) -> None:
-    """Append to the tables ``clients``, ``ips`` and ``requests``, creating them first if asked."""
-    _load_table(ips, database, "ips", "ip_id", create)
-    _load_table(clients, database, "clients", "client_id", create)
-    _load_table(requests, database, "requests", "request_id", create)
-    if create:
+def load_clients(database: Database, clients: DataFrame, ips: DataFrame, requests: DataFrame) -> None:
+    """Append to the tables ``ips``, ``clients`` and ``requests``."""
+    for rows, table, key in ((ips, "ips", "ip_id"), (clients, "clients", "client_id")):
+        ensure_table(rows, database, table, key)
+        append_table(rows, database, table, key)
+    is_new = ensure_table(requests, database, "requests", "request_id")
+    append_table(requests, database, "requests", "request_id")
+    if is_new:
+        # For the counts of extract_clients. It is quicker to build once the rows are in.
         create_index(requests.sparkSession, database, "requests", "client_id")
 
 

@@ -96,7 +96,7 @@ def test_raw_log_reaches_a_model_through_the_database(run, odd_dir, tmp_path, da
     logged, normalized = tmp_path / "logged", tmp_path / "normalized"
     run("log-requests", odd_dir, logged)
     run("normalize", odd_dir, logged, normalized)
-    run("export-clients", normalized, database.url, "--create")
+    run("export-clients", normalized, database.url)
     report = run("predict-country", database.url, tmp_path / "from-database")
     assert report.startswith("Test accuracy")
     assert report == run("predict-country", normalized, tmp_path / "from-folder")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sitelens.operators import clients, handlers, links, pagerank
 from sitelens.plans import lineage, ordering, skew
+from sitelens.queries import clients_sql, graph_sql, streams_sql
 from sitelens.queries.catalog import QUERIES
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
 
 # With these, a few thousand rows are planned as terabytes would be.
 LARGE_INPUT = {
@@ -142,6 +143,31 @@ def test_loop_states_lie_in_the_shared_folder_and_replace_each_other(spark):
     assert [folder.name for folder in kept] == ["1"]
 
 
+@pytest.mark.parametrize(
+    "name, statements",
+    [
+        ("pagerank", graph_sql),
+        ("link_depth", graph_sql),
+        ("ip_country_codes", clients_sql),
+        ("visitor_sessions_stream", streams_sql),
+    ],
+)
+def test_losing_all_that_executors_hold_between_steps_changes_nothing(
+    spark, odd_dir, monkeypatch, name, statements
+):
+    context, store = spark.sparkContext._jsc, lineage._write_and_read
+
+    def store_and_lose_the_rest(*arguments):
+        stored = store(*arguments)
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        for cached in list(context.getPersistentRDDs()):
+            context.env().blockManager().master().removeRdd(cached, True)
+        return stored
+
+    monkeypatch.setattr(lineage, "_write_and_read", store_and_lose_the_rest)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), getattr(statements, name.upper()), odd_dir)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
