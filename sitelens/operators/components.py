@@ -8,11 +8,11 @@ single 64-bit value is one-to-one, so the order has no ties.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.operators.links import LinkGraph
-from sitelens.plans.lineage import Steps, materialize
+from sitelens.operators.links import LinkGraph, edge_ends
+from sitelens.plans.lineage import Steps, materialize, measured
 from sitelens.plans.skew import broadcast_if_few, salted_join
 
 
@@ -66,7 +66,12 @@ def link_components(graph: LinkGraph) -> DataFrame:
     return named.select("name", "component", "component_size")
 
 
-def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
+def _order_from(pivot: int, seed: int) -> Column:
+    """A ``label``'s place in a random order without ties, in which the pivot comes first."""
+    return F.expr(f"xxhash64({seed}, label) ^ xxhash64({seed}, {pivot}L) ^ shiftleft(1L, 63)")
+
+
+def _first_relatives(edges: DataFrame, order: Column) -> DataFrame:
     """``id, label``: the first ``ancestor`` and ``descendant`` of each node, itself included.
 
     Labels move along the edges in both directions at once. A node also adopts the label of its
@@ -77,7 +82,7 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     offers = arcs.selectExpr(
         "forward", "stack(3, id, id, id, next, next, next, next, id, NULL) AS (id, label, old)"
     )
-    first = F.expr(f"min_by(label, xxhash64({seed}, label))")
+    first = F.min_by("label", order)
     while True:
         state = offers.groupBy("forward", "id").agg(
             first.alias("label"), (first != F.max("old")).alias("changed")
@@ -100,14 +105,19 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     return steps.store(state.groupBy("id").agg(relatives.alias("label")))
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop edges that cannot lie on a cycle because nothing precedes or nothing follows them."""
-    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, outgoing)")
-    both_ways = F.expr("bool_or(outgoing) AND NOT bool_and(outgoing) AS passable")
-    passable = materialize(ends.groupBy("id").agg(both_ways).where("passable").select("id"))
-    return edges.join(passable.toDF("src"), "src", "left_semi").join(
-        passable.toDF("dst"), "dst", "left_semi"
+def _trim(edges: DataFrame) -> tuple[DataFrame, int | None]:
+    """Drop edges that cannot lie on a cycle because nothing precedes or nothing follows them.
+
+    Also return the node with the most ways through it.
+    """
+    ways = F.expr("double(count_if(outgoing)) * count_if(NOT outgoing) AS ways")
+    passable, found = measured(
+        edge_ends(edges).groupBy("node").agg(ways).where("ways > 0"),
+        busiest=F.max_by("node", F.struct("ways", F.xxhash64("node"))),
     )
+    for end in ("src", "dst"):
+        edges = edges.join(passable.selectExpr(f"node AS {end}"), end, "left_semi")
+    return edges, found["busiest"]
 
 
 def _strong_labels(edges: DataFrame) -> DataFrame:
@@ -115,15 +125,17 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
 
     Nodes that reach each other have the same first ancestor and first descendant. Where the two
     are one node, its component is complete. The other nodes keep only the edges between equal
-    pairs, which cuts the graph into ever smaller parts.
+    pairs, which cuts the graph into ever smaller parts. The busiest node comes first, so that one
+    pass nearly always settles the giant component (Slota, Rajamanickam and Madduri, 2014).
     """
     steps = Steps(edges.sparkSession, "unsettled")
     settled = edges.selectExpr("src AS id", "src AS label").limit(0)
     for seed in count():
-        edges, left = steps.save(_trim(edges), edges=F.count("*"))
+        edges, pivot = _trim(edges)
+        edges, left = steps.save(edges, edges=F.count("*"))
         if not left["edges"]:
             break
-        relatives = _first_relatives(edges, seed)
+        relatives = _first_relatives(edges, _order_from(pivot, seed))
         complete = F.expr("label.ancestor = label.descendant")
         settled = settled.union(relatives.where(complete).select("id", "label.ancestor"))
         edges = _with_end_labels(edges, relatives.where(~complete))
