@@ -128,9 +128,8 @@ def ensure_country_model(pairs: DataFrame, folder: str) -> country.CountryModel:
     """Load the country model in ``folder``, first training it on all pairs if there is none."""
     spark = pairs.sparkSession
     if not filesystem.exists(spark, folder):
-        coded = country.encode_pairs(pairs)
         with filesystem.publishing(spark, folder) as pending:
-            country.train_country_model(coded, coded.rows).save(pending)
+            country.train_country_model(pairs).save(pending)
     return country.CountryModel.load(spark, folder)
 
 

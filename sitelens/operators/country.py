@@ -62,18 +62,24 @@ def encode_pairs(pairs: DataFrame) -> CodedPairs:
     return CodedPairs(rows.select(*pairs.columns, "ip_code", "country_code"), addresses, countries)
 
 
-def train_country_model(coded: CodedPairs, train: DataFrame) -> CountryModel:
-    """Grow the forest on ``train``, some or all of the coded rows."""
-    leaves = forest.grow_forest(train, "ip_code", "country_code", coded.addresses.count())
+def _grow(coded: CodedPairs, train: DataFrame, weight: str | None = None) -> CountryModel:
+    highest = coded.addresses.count()
+    leaves = forest.grow_forest(train, "ip_code", "country_code", highest, weight=weight)
     return CountryModel(leaves, coded.addresses, coded.countries)
 
 
+def train_country_model(pairs: DataFrame) -> CountryModel:
+    """Grow the forest on all pairs. Equal pairs are counted first, so a gateway is coded once."""
+    coded = encode_pairs(pairs.groupBy("client_ip", "country").agg(F.count("*").alias("clients")))
+    return _grow(coded, coded.rows, weight="clients")
+
+
 def predict_country(pairs: DataFrame) -> DataFrame:
     """``client_id, client_ip, true_country, is_test, pred_country`` after a random split."""
     coded = encode_pairs(pairs)
     rows = splits.random_split(materialize(coded.rows), "client_id")
     train, test = rows.where("NOT is_test"), rows.where("is_test")
-    predicted = train_country_model(coded, train).predict_codes(test)
+    predicted = _grow(coded, train).predict_codes(test)
     return (
         test.join(predicted, "ip_code", "left")
         .unionByName(train, allowMissingColumns=True)

@@ -63,17 +63,25 @@ def _runs_of_block(cells: pd.DataFrame, trees: int, seed: int) -> pd.DataFrame:
 
 
 def grow_forest(
-    train: DataFrame, feature: str, label: str, highest: int, trees: int = TREES, seed: int = SEED
+    train: DataFrame,
+    feature: str,
+    label: str,
+    highest: int,
+    trees: int = TREES,
+    seed: int = SEED,
+    weight: str | None = None,
 ) -> DataFrame:
     """The leaves of a forest that predicts an integer label for features from 0 to ``highest``.
 
-    Equal rows are counted first, so a hot feature value is a single cell.
+    Equal rows are counted first, so a hot feature value is a single cell. ``weight`` names a
+    column that says how many equal rows each row stands for.
     """
 
     def runs_of_block(cells: pd.DataFrame) -> pd.DataFrame:
         return _runs_of_block(cells, trees, seed)
 
-    cells = train.groupBy(F.col(feature).alias("code"), F.col(label).alias("label")).count()
+    size = F.sum(weight or F.lit(1)).alias("count")
+    cells = train.groupBy(F.col(feature).alias("code"), F.col(label).alias("label")).agg(size)
     cells = cells.withColumn("block", F.expr(f"code div {_CODES_PER_BLOCK}"))
     runs = materialize(
         spread_by(cells, highest // _CODES_PER_BLOCK + 1, "block")

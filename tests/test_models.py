@@ -254,6 +254,15 @@ def test_forest_recalls_addresses_whose_countries_follow_no_pattern(spark, tmp_p
     assert expected["seen"][2] > 0.99
 
 
+def test_saved_model_gives_a_gateway_the_country_of_most_of_its_clients(spark):
+    claims = ["A"] * 20 + ["M"] * 60 + ["Z"] * 20
+    pairs = spark.createDataFrame([(key, "10.0.0.1", name) for key, name in enumerate(claims)], PAIRS)
+    model = country.train_country_model(pairs)
+    shares = rows(model.leaves.groupBy("label").agg(F.avg("share") / 10**9))
+    assert [share for _, share in shares] == pytest.approx([0.2, 0.6, 0.2], abs=0.03)
+    assert rows(model.predict(pairs.select("client_ip").distinct())) == [("10.0.0.1", True, "M")]
+
+
 def test_country_job_writes_nothing_without_pairs(spark, tmp_path):
     result = models.run_country_forest(spark.createDataFrame([], PAIRS), str(tmp_path / "out"))
     assert result.accuracy is None and result.predictions.isEmpty()
