@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.plans.lineage import materialize
+from sitelens.plans.lineage import materialize, measured
 
 # About 20 MB of rows that hold a few numbers each.
 MAX_BROADCAST_ROWS = 500_000
@@ -45,6 +45,12 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store narrow rows for a join, which then broadcasts them if few and else can split hot keys."""
+    stored, found = measured(rows, count=F.count("*"))
+    return broadcast_if_few(stored, found["count"])
+
+
 def spread_by(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Partition rows by key over a fixed number of tasks, at most the shuffle partitions.
 

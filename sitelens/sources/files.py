@@ -33,7 +33,7 @@ _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 Batches = Iterator[pa.RecordBatch]
 
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
+def connect(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a qualified Hadoop location, and the root's path on it."""
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
@@ -41,7 +41,7 @@ def _connect(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _list_folders(root: str, batches: Batches) -> Batches:
-    store, base = _connect(root)
+    store, base = connect(root)
     for batch in batches:
         for folder in batch["name"].to_pylist():
             selector = fs.FileSelector(posixpath.join(base, folder), allow_not_found=True)
@@ -58,7 +58,7 @@ def _list_folders(root: str, batches: Batches) -> Batches:
 
 
 def _read_contents(root: str, skip_unreadable: bool, batches: Batches) -> Batches:
-    store, base = _connect(root)
+    store, base = connect(root)
     schema = pa.schema({"name": pa.string(), "content": pa.binary()})
     rows, size = [], 0
     for batch in batches:
@@ -80,7 +80,7 @@ def _read_contents(root: str, skip_unreadable: bool, batches: Batches) -> Batche
 
 
 def _write_contents(root: str, batches: Batches) -> Batches:
-    store, base = _connect(root)
+    store, base = connect(root)
     for batch in batches:
         names = batch["name"].to_pylist()
         for name in names:
