@@ -10,6 +10,8 @@ from sitelens.plans.lineage import materialize
 
 Order = Sequence[Column | str]
 
+_ROWS_IN_ONE_RANGE = 10_000
+
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``position`` from 1. Each task passes on only its best."""
@@ -44,11 +46,15 @@ def _per_range(values: dict[int, int]) -> Column:
     return F.expr(f"array({listed})[_range]")
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def with_position(rows: DataFrame, order: Order, name: str, count: int | None = None) -> DataFrame:
     """Number the rows from 0 in ``order``, without gaps.
 
-    Tasks number one key range each. Only the sizes of the ranges are collected.
+    Tasks number one key range each. Only the sizes of the ranges are collected. Rows of a known
+    ``count`` that would not fill one range are numbered at once.
     """
+    if count is not None and count <= _ROWS_IN_ONE_RANGE:
+        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.monotonically_increasing_id())
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = materialize(
         ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})

@@ -14,8 +14,11 @@ from sitelens.plans.lineage import materialize, measured
 
 # About 20 MB of rows that hold a few numbers each.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 20 << 20
 ROWS_PER_SALT = 250
 
+_MAX_PUSHED_KEYS = 200
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: str, how: str = "inner"
@@ -27,7 +30,7 @@ def salted_join(
     """
     keys = list(keys)
     # More salts than a few per shuffle partition would spread a key no further.
-    needed = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(4 * _shuffle_partitions(rows)))
+    needed = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows)))
     frequent = materialize(rows.groupBy(keys).agg(needed.alias("_salts")).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_from), salts))
@@ -51,13 +54,29 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(stored, found["count"])
 
 
+def narrow(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Before a join: drop, without a shuffle, the rows of a table that no row of ``keys`` asks for.
+
+    ``keys`` has text columns of the table. Few keys are broadcast, and very few also go into the scan,
+    which skips the row groups without them. With many keys the table is returned whole.
+    """
+    size = F.sum(F.octet_length(F.concat(*keys.columns)))
+    keys, found = measured(keys.dropna().distinct(), count=F.count("*"), size=size)
+    if found["count"] > MAX_BROADCAST_ROWS or (found["size"] or 0) > MAX_BROADCAST_BYTES:
+        return table
+    if found["count"] <= _MAX_PUSHED_KEYS:
+        table = table.where(F.col(keys.columns[0]).isin(sorted({key[0] for key in keys.collect()})))
+    return table.join(F.broadcast(keys), keys.columns, "left_semi").select(table.columns)
+
+
 def spread_by(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Partition rows by key over a fixed number of tasks, at most the shuffle partitions.
 
     For where adaptive execution picks badly: few but costly rows, or rows that will be cached.
     """
-    return rows.repartition(min(tasks, _shuffle_partitions(rows)), *keys)
+    return rows.repartition(min(tasks, shuffle_partitions(rows)), *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle feeds, before adaptive execution merges any."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
