@@ -17,16 +17,18 @@ def run_log_to_model(
 ) -> models.Evaluation:
     """Write ``logged``, ``normalized`` and ``model`` under ``output``, each from the one before.
 
-    A stage appears only when it is complete, and a second call skips the stages that exist.
+    A stage appears only when it is complete, and a second call skips the stages that exist. Once
+    the model has been begun, a call with another ``k`` is refused.
     """
     spark = log.sparkSession
     logged = BatchStore(spark, f"{output}/logged")
     normalized, model = f"{output}/normalized", f"{output}/model"
-    if not logged.batches():
+    if not logged.has(0):
         request_logging.log_requests(log, objects, logged)
-    if not filesystem.exists(spark, normalized):
+    if not filesystem.is_published(spark, normalized):
         requests = logged.read(request_logging.REQUESTS)
         normalization.normalize_requests(requests, income_ranges, normalized)
-    if filesystem.exists(spark, model):
+    filesystem.pin_parameters(spark, output, k=k)
+    if filesystem.is_published(spark, model):
         return models.read_income_evaluation(spark, model)
     return models.run_income_neighbours(models.read_clients(spark, normalized), model, k)

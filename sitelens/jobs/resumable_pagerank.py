@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators import links, pagerank
+from sitelens.plans.lineage import materialize
 from sitelens.sources import filesystem
 from sitelens.sources.store import BatchStore, Table
 
@@ -17,7 +18,7 @@ STATE = Table(
 
 
 def _store_start(store: BatchStore, pages: DataFrame) -> None:
-    graph = links.build_graph(links.link_targets(pages))
+    graph = links.build_graph(materialize(links.link_targets(pages)))
     start = pagerank.initial_state(graph).selectExpr("*", "0 AS iteration", "double(NULL) AS change")
     with store.new_batch(0) as batch:
         batch.write(NODES, graph.nodes)
@@ -34,9 +35,10 @@ def run_pagerank(
     """Rank the pages into ``<output>/ranks`` and return ``iteration, total_change, rank_sum``.
 
     Called again with the same ``output``, it starts from the last finished iteration and does
-    not read the pages again.
+    not read the pages again. It refuses to go on with another damping or tolerance.
     """
     spark = pages.sparkSession
+    filesystem.pin_parameters(spark, output, damping=damping, tolerance=tolerance)
     store = BatchStore(spark, output)
     if not store.has(0):
         _store_start(store, pages)
@@ -48,7 +50,7 @@ def run_pagerank(
         return store.read(STATE, [iteration])
 
     ranks = f"{output}/ranks"
-    if not filesystem.exists(spark, ranks):
+    if not filesystem.is_published(spark, ranks):
         state = store.read(STATE, store.batches()[-1:])
         change = state.agg(F.sum("change")).first()[0]
         if change is None or change >= tolerance:

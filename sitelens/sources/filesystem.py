@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that the Spark session can reach."""
 
+import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+_NOTE_PREFIX = "_publishing-"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """Return Hadoop's ``FileSystem`` and ``Path`` objects for a location."""
@@ -34,6 +38,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, and any that are missing above it."""
+    filesystem, location = hadoop_path(spark, folder)
+    filesystem.mkdirs(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     filesystem, location = hadoop_path(spark, folder)
@@ -62,18 +72,69 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
+def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
+    """Note the parameters with which an output is begun, and refuse to go on with others."""
+    path, text = f"{folder}/_parameters.json", json.dumps(parameters, sort_keys=True)
+    pinned = read_text(spark, path) if exists(spark, path) else ""
+    if not pinned:
+        write_text(spark, path, text)
+    elif pinned != text:
+        raise FileExistsError(f"{folder} was begun with {pinned}, not {text}; take a new output")
+
+
+def _note_of(folder: str) -> str:
+    parent, name = posixpath.split(folder)
+    return f"{parent}/{_NOTE_PREFIX}{name}"
+
+
+def published_names(spark: SparkSession, parent: str) -> list[str]:
+    """The names in a folder, without those whose :func:`publishing` has not ended."""
+    names = set(child_names(spark, parent))
+    return sorted(name for name in names if name[0] != "_" and f"{_NOTE_PREFIX}{name}" not in names)
+
+
+def _move_missing(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, origin = hadoop_path(spark, source)
+    if not exists(spark, target):
+        if not filesystem.rename(origin, hadoop_path(spark, target)[1]):
+            raise OSError(f"could not publish {target}; is another job writing it?")
+    elif not is_file(spark, target):
+        for name in child_names(spark, source):
+            _move_missing(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """For the writer of ``folder``: whether it is there, after ending a move that was cut short."""
+    folder = qualified(spark, folder)
+    if exists(spark, note := _note_of(folder)) and (pending := read_text(spark, note)):
+        _move_missing(spark, f"{posixpath.dirname(folder)}/{pending}", folder)
+        _move_missing(spark, note, f"{folder}/_committed-{uuid.uuid4().hex}")
+    return exists(spark, folder)
+
+
+def finish_publishing(spark: SparkSession, parent: str) -> None:
+    """For the writer of all outputs in ``parent``: end every move that was cut short."""
+    for name in child_names(spark, parent):
+        if name.startswith(_NOTE_PREFIX):
+            is_published(spark, f"{parent}/{name.removeprefix(_NOTE_PREFIX)}")
+
+
 @contextmanager
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a hidden folder to fill, then make it appear as ``folder`` with one rename.
+    """Yield a hidden folder to fill, then move it to the new ``folder``.
 
-    Readers see all of the output or none of it. Nothing is overwritten: an existing ``folder``
-    is an error, and a failed attempt leaves a ``_pending-`` folder that Spark's readers skip.
+    A plain object store moves a folder file by file. So a note beside the folder announces the
+    move, and becomes its ``_committed-`` marker last of all. While the note is there the output does
+    not count, and the next run moves the rest of the same files. An attempt that fails earlier
+    leaves only a ``_pending-`` folder, which Spark's readers skip.
     """
-    filesystem, target = hadoop_path(spark, qualified(spark, folder))
-    if filesystem.exists(target):
+    target = qualified(spark, folder)
+    if is_published(spark, target):
         raise FileExistsError(f"{folder} exists already")
-    _, pending = hadoop_path(spark, f"{target.getParent().toString()}/_pending-{uuid.uuid4().hex}")
-    yield pending.toString()
-    if filesystem.exists(target) or not filesystem.rename(pending, target):
+    pending = f"_pending-{uuid.uuid4().hex}"
+    yield f"{posixpath.dirname(target)}/{pending}"
+    if exists(spark, target):
         raise OSError(f"could not publish {folder}; is another job writing it?")
+    write_text(spark, _note_of(target), pending)
+    is_published(spark, target)
     logger.info("published %s", folder)

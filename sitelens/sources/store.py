@@ -3,11 +3,12 @@
     <root>/batch-000000000007/requests/part-....parquet
     <root>/batch-000000000007/failed_requests/part-....parquet
 
-All tables of a batch appear with one rename, so they always agree with each other, and a
+All tables of a batch are published together, so they always agree with each other, and a
 replayed batch is recognised by its folder. A root has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from sitelens.plans.ordering import top_rows_per_group
 from sitelens.sources import filesystem
 
 _PREFIX = "batch-"
+# A compacted table. The name sorts before any batch's, so that later batches win over it.
+_COMPACTED_PREFIX = "as-of-"
 _LATEST_FILE = "_latest"
 
 
@@ -97,7 +100,7 @@ class BatchStore:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        names = filesystem.child_names(self.spark, self.root)
+        names = filesystem.published_names(self.spark, self.root)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def folder(self, number: int) -> str:
@@ -105,9 +108,14 @@ class BatchStore:
         return f"{self.root}/{_PREFIX}{number:012d}"
 
     def has(self, number: int) -> bool:
-        """Whether a batch is finished."""
+        """For the writer: whether a batch is finished."""
+        self.recover()
         return filesystem.exists(self.spark, self.folder(number))
 
+    def recover(self) -> None:
+        """For the writer, before it reads: finish a batch that a stop left half published."""
+        filesystem.finish_publishing(self.spark, self.root)
+
     def pattern(self, table: Table) -> str:
         """A path pattern under which any reader, batch or stream, finds a table's files."""
         return f"{self.root}/{_PREFIX}*/{table.name}"
@@ -117,14 +125,15 @@ class BatchStore:
         if number is None:
             if filesystem.exists(self.spark, self.checkpoint):
                 raise FileExistsError(f"{self.root} belongs to a stream, which numbers its batches")
+            self.recover()
             number = max(self.batches(), default=-1) + 1
         return new_output(self.spark, self.folder(number))
 
     def read(self, table: Table, batches: list[int] | None = None) -> DataFrame:
         """A table as it stands now, or as only the given batches wrote it."""
-        numbers = self.batches() if batches is None else batches
-        rows = table.read(self.spark, *map(self.folder, numbers))
-        if not table.key or len(numbers) <= 1:
+        folders = self._current_folders(table) if batches is None else list(map(self.folder, batches))
+        rows = table.read(self.spark, *folders)
+        if not table.key or len(folders) <= 1:
             return rows
         batch_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
         versions = rows.withColumn("_batch", batch_name)
@@ -140,6 +149,34 @@ class BatchStore:
         recent = [number for number in self.batches() if self._reaches(table, number, since)]
         return self.read(table, recent).where(F.expr(table.clock) >= since)
 
+    def compact(self, table: Table, rows: DataFrame | None = None) -> None:
+        """Write a table's current rows, or ``rows`` in their place, for later reads to start from.
+
+        The batches stay as they are, so a compaction that is stopped changes nothing.
+        """
+        if batches := self.batches():
+            folder = f"{self.root}/{_COMPACTED_PREFIX}{batches[-1]:012d}-{table.name}"
+            if not filesystem.is_published(self.spark, folder):
+                with new_output(self.spark, folder) as output:
+                    output.write(table, self.read(table) if rows is None else rows)
+
+    def is_overgrown(self, table: Table) -> bool:
+        """Whether a table has doubled since it was compacted. Compacting only then takes linear time."""
+        folders = self._current_folders(table)
+        if len(folders) < 2:
+            return False
+        first, *later = (filesystem.total_bytes(self.spark, f"{each}/{table.name}") for each in folders)
+        return sum(later) >= first
+
+    def _current_folders(self, table: Table) -> list[str]:
+        """The table's latest compaction, if any, and the batches after it."""
+        pattern = re.compile(rf"{_COMPACTED_PREFIX}(\d+)-{table.name}")
+        names = filesystem.published_names(self.spark, self.root)
+        matches = [match for name in names if (match := pattern.fullmatch(name))]
+        covered = int(matches[-1][1]) if matches else -1
+        later = [self.folder(number) for number in self.batches() if number > covered]
+        return [f"{self.root}/{match[0]}" for match in matches[-1:]] + later
+
     def _reaches(self, table: Table, number: int, since: int) -> bool:
         path = f"{self.folder(number)}/{table.name}/{_LATEST_FILE}"
         if path not in self._latest:

@@ -73,17 +73,21 @@ def start_batches(
     write: Write,
     interval: str | None,
     receipts: Table | None = None,
+    then: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Let ``write(rows, batch)`` turn each micro-batch of a stream into one batch of the store.
 
-    With ``receipts``, it does not get the rows that an earlier micro-batch held too.
+    With ``receipts``, it does not get the rows that an earlier micro-batch held too. ``then`` is
+    called with the number of each published batch, and after a stop may be called with it again.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        if store.has(number):
-            return
-        with scratch_scope(store.spark), store.new_batch(number) as batch:
-            write(admit_new_rows(rows, receipts, store, batch) if receipts else rows, batch)
+        with scratch_scope(store.spark):
+            if not store.has(number):
+                with store.new_batch(number) as batch:
+                    write(admit_new_rows(rows, receipts, store, batch) if receipts else rows, batch)
+            if then:
+                then(number)
 
     with _defaults(stream.sparkSession, _JOIN_DEFAULTS):
         return _start(stream, store, handle, "append", interval)
@@ -101,6 +105,8 @@ def start_aggregate(
             return
         with store.new_batch(number) as batch:
             batch.write(table, rows)
+        if table.key and store.is_overgrown(table):
+            store.compact(table)
 
     with _defaults(totals.sparkSession, _STATE_DEFAULTS):
         return _start(totals, store, handle, output_mode, interval)
