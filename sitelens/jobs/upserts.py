@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import times
-from sitelens.operators import clients, traffic
+from sitelens.operators import clients, handlers, traffic
 from sitelens.plans.lineage import materialize
-from sitelens.sources.merges import combine_with_stored
+from sitelens.sources.merges import REQUEST_RECEIPTS, combine_with_stored
 from sitelens.sources.store import BatchStore, Table
 
 IP_DIRECTORY = Table(
@@ -35,23 +35,34 @@ def merge_addresses(ips: DataFrame, log: DataFrame, store: BatchStore) -> None:
         batch.write(IP_DIRECTORY, clients.directory_changes(store.read(IP_DIRECTORY), log))
 
 
-def merge_daily_traffic(log: DataFrame, store: BatchStore, until: date | None = None) -> None:
-    """Merge, in order, each arrival day of the log that is later than the last one merged.
+def _arrived(first: date | None, last: date | None) -> Column:
+    """Whether a log row arrived on one of these days, in a form that prunes the scan."""
+    arrival = F.col("logged_at")
+    after = arrival >= times.day_start(first) if first else F.lit(True)
+    return after & (arrival < times.day_start(last + timedelta(days=1))) if last else after
 
-    Late requests correct the day on which they were made. An arrival day is merged only once,
-    so pass the last complete one as ``until`` while the log is still growing.
+
+def merge_daily_traffic(
+    log: DataFrame, store: BatchStore, since: date | None = None, until: date | None = None
+) -> None:
+    """Merge the requests that the table does not count yet, one arrival day at a time.
+
+    Late requests correct the day on which they were made. Every merged request leaves a receipt, so
+    a day that has grown since it was merged adds just its new requests. ``since`` and ``until`` limit
+    the arrival days that are looked at, which saves reading a long log again.
     """
-    if merged := store.batches():
-        next_load = date.fromordinal(merged[-1]) + timedelta(days=1)
-        log = log.where(F.col("logged_at") >= times.day_start(next_load))
-    if until:
-        log = log.where(F.col("logged_at") < times.day_start(until + timedelta(days=1)))
+    store.recover()
+    log = log.where(_arrived(since, until)).select(*REQUEST_RECEIPTS.columns, *handlers.DENIAL_COLUMNS)
+    if store.batches():
+        merged = store.read_since(REQUEST_RECEIPTS, log.agg(REQUEST_RECEIPTS.earliest()).first()[0])
+        log = materialize(log.join(merged.distinct(), REQUEST_RECEIPTS.columns, "left_anti"))
     loads = materialize(traffic.daily_loads(log))
     sums = {name: F.sum(name) for name in ("requests", "denied", "late")}
-    for load_day, since in sorted(loads.groupBy("last_load").agg(DAILY_TRAFFIC.earliest()).collect()):
+    for load_day, oldest in sorted(loads.groupBy("last_load").agg(DAILY_TRAFFIC.earliest()).collect()):
         load = loads.where(F.col("last_load") == load_day)
         totals = combine_with_stored(
-            load, DAILY_TRAFFIC, store, since, **sums, last_load=F.max("last_load")
+            load, DAILY_TRAFFIC, store, oldest, **sums, last_load=F.max("last_load")
         )
-        with store.new_batch(load_day.toordinal()) as batch:
+        with store.new_batch() as batch:
             batch.write(DAILY_TRAFFIC, totals)
+            batch.write(REQUEST_RECEIPTS, log.where(_arrived(load_day, load_day)))

@@ -12,6 +12,7 @@ from sitelens.jobs import normalization, request_handling, request_logging, upse
 from sitelens.operators import clients, deny_list, handlers, zones
 from sitelens.queries import clients as client_queries
 from sitelens.queries import requests_sql
+from sitelens.queries.catalog import QUERIES
 from sitelens.sources.store import Batch, BatchStore
 from sitelens.sources.tables import read_table
 from tests import odd_tables
@@ -163,6 +164,20 @@ def test_daily_loads_are_merged_once_even_after_a_stop(spark, odd_dir, tmp_path,
         assert_matches_sql(store.read(upserts.DAILY_TRAFFIC), requests_sql.DAILY_TRAFFIC_UPSERT, odd_dir)
 
 
+def test_a_day_that_grows_after_its_merge_is_completed(spark, odd_dir, tmp_path):
+    log, store = read_table(spark, odd_dir, "request_log"), BatchStore(spark, str(tmp_path))
+    upserts.merge_daily_traffic(log.where("request_id % 2 = 0"), store)
+    upserts.merge_daily_traffic(log, store)
+    assert_matches_sql(store.read(upserts.DAILY_TRAFFIC), requests_sql.DAILY_TRAFFIC_UPSERT, odd_dir)
+
+
+def test_directory_query_gives_old_ids_only_to_known_addresses(spark, odd_dir):
+    merged = rows(QUERIES["ip_directory_upsert"](spark, odd_dir).select("ip_id", "old_ip_id", "action"))
+    known = rows(read_table(spark, odd_dir, "ips").select("ip_id", "ip_id"))
+    assert [row[:2] for row in merged if row[2] != "inserted"] == known
+    assert {row[1] for row in merged if row[2] == "inserted"} == {None}
+
+
 @pytest.mark.parametrize("highest_id", [9, 2**63 - 1])
 def test_address_merge_fills_gaps_and_is_idempotent(spark, tmp_path, highest_id):
     known = [(0, "a", "Old"), (1, "a", ""), (2, "b", None), (3, None, None), (highest_id, "c", None)]
