@@ -8,6 +8,7 @@ built-in functions. Only the rest reach Python: Spark's JSON functions either ac
 import ast
 import json
 import re
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,28 +23,75 @@ _USUAL_LAYOUT = (
     rf'\A\{{"country": ?{_PLAIN}, ?"path": ?{_PLAIN}, ?'
     rf'(?:"method": ?{_PLAIN}, ?)?"timestamp": ?{_PLAIN}\}}\z'
 )
+_JSON_PIECES = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[\[\]{}]|[^"\[\]{}]+', re.DOTALL)
+_LITERAL_ATOMS = re.compile(r""""[^"\\]*(?:\\.[^"\\]*)*"|'[^'\\]*(?:\\.[^'\\]*)*'|True|False|None|inf""")
+_JSON_WORDS = {"True": "true", "False": "false", "None": "null", "inf": "1e999"}
 
 
-class _Integer:
-    """A JSON integer kept as text, because ``int`` refuses very long ones."""
+class _Verbatim:
+    """A value that is shown as the given text."""
 
-    def __init__(self, digits: str):
-        self.digits = "0" if digits == "-0" else digits
+    def __init__(self, text: str):
+        self.text = text
 
     def __repr__(self) -> str:
-        return self.digits
+        return self.text
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
+def _loads(text: str, inner: Sequence[object] = ()) -> object:
+    """Strict JSON, except that there must be one ``NaN`` to stand for each of the ``inner`` values."""
+    waiting = list(reversed(inner))
+
+    def constant(name: str) -> object:
+        if name != "NaN" or not waiting:
+            raise ValueError(f"{name} is not JSON")
+        return waiting.pop()
+
+    def integer(digits: str) -> _Verbatim:
+        # Kept as text, because ``int`` refuses very long ones.
+        return _Verbatim("0" if digits == "-0" else digits)
+
+    return json.loads(text, parse_int=integer, parse_constant=constant)
+
+
+def _loads_deep(text: str) -> tuple[object, str]:
+    """The outermost container and the literal of JSON that nests too deeply for recursion.
+
+    Each container is decoded on its own, with numbered marks for those inside it.
+    """
+    closed, unclosed = [], [([], [])]
+    for piece in _JSON_PIECES.findall(text):
+        if piece in ("[", "{"):
+            unclosed.append(([], []))
+        unclosed[-1][0].append(piece)
+        if piece in ("]", "}") and len(unclosed) > 1:
+            pieces, inner = unclosed.pop()
+            unclosed[-1][0].append("NaN")
+            unclosed[-1][1].append(_Verbatim(f"\0{len(closed)}\0"))
+            closed.append(_loads("".join(pieces), inner))
+    if len(unclosed) > 1:
+        raise ValueError("a container is not closed")
+    pieces, inner = unclosed[0]
+    shown, waiting = [], repr(_loads("".join(pieces), inner)).split("\0")
+    while waiting:
+        part = waiting.pop()
+        if part.isdigit():
+            waiting += reversed(repr(closed[int(part)]).split("\0"))
+        else:
+            shown.append(part)
+    return closed[-1], "".join(shown)
 
 
 def _decode_one(text: str) -> dict[str, str]:
     try:
-        value = json.loads(text, parse_int=_Integer, parse_constant=_reject_constant)
-        fields = {"literal": repr(value)}
-    except (ValueError, RecursionError):
+        try:
+            value = _loads(text)
+            literal = repr(value)
+        except RecursionError:
+            value, literal = _loads_deep(text)
+    except ValueError:
         return {}
+    fields = {"literal": literal}
     for name in MEMBERS:
         if isinstance(value, dict) and isinstance(value.get(name), str):
             # JSON can spell half a surrogate pair, which no UTF-8 column can hold.
@@ -82,8 +130,12 @@ def decode(text: Column, pieces: Column) -> Column:
     return F.when(pieces.isNotNull(), usual).otherwise(others)
 
 
+def _atom_as_json(atom: re.Match) -> str:
+    return _JSON_WORDS.get(atom[0]) or json.dumps(ast.literal_eval(atom[0]))
+
+
 def _literals_as_json(literals: pd.Series) -> pd.Series:
-    return literals.map(lambda text: json.dumps(ast.literal_eval(text)), na_action="ignore")
+    return literals.map(lambda text: _LITERAL_ATOMS.sub(_atom_as_json, text), na_action="ignore")
 
 
 def literal_as_json(literal: Column) -> Column:

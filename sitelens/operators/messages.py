@@ -20,6 +20,23 @@ def as_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Deliveries from the rows that Spark's Kafka source gives for one topic, batch or stream.
+
+    A record's place is its id, so one that is read again is an exact copy. A null value is empty.
+    """
+    return records.selectExpr(
+        "shiftleft(bigint(partition), 48) + offset AS message_id",
+        "timestamp AS publish_time",
+        "coalesce(value, X'') AS payload",
+    )
+
+
+def to_kafka(deliveries: DataFrame) -> DataFrame:
+    """Deliveries as the ``key, value`` rows that Spark's Kafka sink takes."""
+    return deliveries.selectExpr("binary(string(message_id)) AS key", "payload AS value")
+
+
 def read_events(deliveries: DataFrame) -> DataFrame:
     """Add what each payload holds.
 

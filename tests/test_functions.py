@@ -10,7 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sitelens.functions import headers, text, times, urls
+from sitelens.functions import headers, payloads, text, times, urls
 from sitelens.operators import messages
 from tests import odd_tables
 
@@ -136,3 +136,37 @@ def test_extreme_payloads_do_not_stop_the_job(spark):
     assert (half.literal, half.path) == ("{'path': '\\ud800'}", "�")
     assert deep.reason == "not_json"
     assert len(long.path) == 200_000
+
+
+def test_valid_json_may_nest_to_any_depth(spark):
+    nested = '[{"a": ' * 10_000 + "1" + "}]" * 10_000
+    good, bad = decode(spark, [f'{{"x": {nested}, "country": "Cuba"}}'.encode(), f"{nested}1".encode()])
+    assert (good.reason, good.country, bad.reason) == (None, "Cuba", "not_json")
+    assert good.literal == f'{{"x": {nested}, "country": "Cuba"}}'.replace('"', "'")
+
+
+@given(st.lists(st.sampled_from(['"a"', '"]\\""', '"', "NaN", "1", "-", "null", *"[[]]{},: "]), max_size=9))
+@example(["{", '"a"', ":", "[", "]", ",", '"a"', ":", "[", "1", "]", "}"])
+def test_decoding_without_recursion_agrees_with_the_usual_way(pieces):
+    def outcome(show):
+        try:
+            return show(f"[{''.join(pieces)}]")
+        except ValueError:
+            return None
+
+    assert outcome(lambda text: payloads._loads_deep(text)[1]) == outcome(lambda t: repr(payloads._loads(t)))
+
+
+def test_every_log_line_can_be_read_back(spark):
+    extras = ["1e999", "-1e999", "9" * 5000, "[" * 20_000 + "]" * 20_000, '["inf", true, null]']
+    texts = [f'{{"path": "it\'s \\"None\\"", "x": {extra}}}'.encode() for extra in extras]
+    events = messages.read_events(spark.createDataFrame(zip(texts), "payload binary"))
+    log = messages.format_log_lines(events, F.current_timestamp())
+    assert [row.path for row in messages.parse_log_lines(log).collect()] == ['it\'s "None"'] * len(extras)
+
+
+def test_broker_records_map_to_deliveries_and_back(spark):
+    records = spark.createDataFrame([(0, 7, b"{}"), (1, 7, None)], "partition int, offset long, value binary")
+    deliveries = messages.from_kafka(records.withColumn("timestamp", F.current_timestamp()))
+    assert deliveries.columns == ["message_id", "publish_time", "payload"]
+    assert messages.to_kafka(deliveries).collect() == [(b"7", b"{}"), (b"%d" % (2**48 + 7), b"")]
