@@ -12,12 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.operators import country, income, metrics
+from sitelens.operators import country, income, metrics, splits
 from sitelens.operators.clients import client_profiles, requests_per_client, with_request_totals
+from sitelens.operators.encoding import FeatureSpace
 from sitelens.operators.income import PREDICTED, TRUTH
-from sitelens.plans.lineage import measured
+from sitelens.plans.lineage import materialize, measured
 from sitelens.sources import filesystem
-from sitelens.sources.exports import write_predictions
+from sitelens.sources.exports import write_predictions, write_wide_csv
 from sitelens.sources.store import Batch, Table, new_output
 from sitelens.sources.tables import read_table
 
@@ -34,6 +35,8 @@ CONFUSION_MATRIX = Table(
     "confusion_matrix", "true_label bigint, pred_label bigint, n bigint, true_total bigint"
 )
 
+_VALUES_PER_FILE = 10_000_000
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -76,10 +79,20 @@ def _report_accuracy(spark: SparkSession, output: str) -> float | None:
     return scores["accuracy"]
 
 
-def _write_income_results(batch: Batch, predictions: DataFrame, results: DataFrame) -> None:
+def _write_income_scores(batch: Batch, predictions: DataFrame) -> DataFrame:
     stored = _write_scored(batch, INCOME_PREDICTIONS, predictions, TRUTH, PREDICTED)
     batch.write(CONFUSION_MATRIX, income.income_confusion(stored))
-    write_predictions(results, f"{batch.folder}/results")
+    return stored
+
+
+def _write_scaled_results(space: FeatureSpace, tested: DataFrame, folder: str) -> None:
+    width = space.level_count + 1
+    labels = tested.sparkSession.range(width, width + 2, numPartitions=1)
+    names = space.feature_names().union(labels.select("id", F.lit([TRUTH, PREDICTED])[labels.id - width]))
+    outcome = F.array(*(F.concat_ws("", name) for name in (TRUTH, PREDICTED)))
+    values = F.concat(F.col("features").cast("array<string>"), outcome)
+    files = space.rows * width * splits.TEST_SHARE // _VALUES_PER_FILE + 1
+    write_wide_csv(names, space.standardize(tested).select(values.alias("values")), folder, files)
 
 
 def read_income_evaluation(spark: SparkSession, output: str) -> Evaluation:
@@ -94,11 +107,10 @@ def read_income_evaluation(spark: SparkSession, output: str) -> Evaluation:
 def run_income_neighbours(clients: DataFrame, output: str, k: int = income.NEIGHBOURS) -> Evaluation:
     """Evaluate the nearest-neighbour model. Its CSV also holds the scaled features."""
     data = income.income_features(clients)
-    predictions = income.predict_income(data, k)
-    features = [f"features[{i}] AS `{name}`" for i, name in enumerate(data.space.feature_names())]
-    scaled = data.space.standardize(predictions.where("is_test"))
+    predictions = materialize(income.predict_income(data, k))
     with new_output(clients.sparkSession, output) as batch:
-        _write_income_results(batch, predictions, scaled.selectExpr(*features, TRUTH, PREDICTED))
+        _write_income_scores(batch, predictions)
+        _write_scaled_results(data.space, predictions.where("is_test"), f"{batch.folder}/results")
     return read_income_evaluation(clients.sparkSession, output)
 
 
@@ -106,7 +118,8 @@ def run_income_boosting(clients: DataFrame, output: str) -> Evaluation:
     """Evaluate gradient-boosted trees on the same split as the nearest-neighbour model."""
     predictions = income.predict_income_boosted(clients)
     with new_output(clients.sparkSession, output) as batch:
-        _write_income_results(batch, predictions, predictions.where("is_test").select(TRUTH, PREDICTED))
+        tested = _write_income_scores(batch, predictions).where("is_test")
+        write_predictions(tested.select(TRUTH, PREDICTED), f"{batch.folder}/results")
     return read_income_evaluation(clients.sparkSession, output)
 
 
@@ -127,7 +140,7 @@ def run_country_forest(pairs: DataFrame, output: str) -> Evaluation:
 def ensure_country_model(pairs: DataFrame, folder: str) -> country.CountryModel:
     """Load the country model in ``folder``, first training it on all pairs if there is none."""
     spark = pairs.sparkSession
-    if not filesystem.exists(spark, folder):
+    if not filesystem.is_published(spark, folder):
         with filesystem.publishing(spark, folder) as pending:
             country.train_country_model(pairs).save(pending)
     return country.CountryModel.load(spark, folder)
@@ -143,17 +156,15 @@ def publish_codes(pairs: DataFrame, output: str) -> DataFrame:
 
 
 def publish_features(clients: DataFrame, output: str, scaled: bool) -> DataFrame:
-    """Write the labelled clients' feature ``matrix`` and ``feature_names.txt``; return the matrix.
+    """Write the labelled clients' feature ``matrix`` and return it.
 
-    The names are also in the metadata of the ``features`` column.
+    ``feature_names`` beside it has text files with the names in order, one per line.
     """
     spark, data = clients.sparkSession, income.income_features(clients)
-    names = data.space.feature_names()
     encode = data.space.standardize if scaled else data.space.one_hot
-    matrix = encode(data.labelled).select(
-        income.KEY, income.LABEL, F.col("features").alias("features", metadata={"names": names})
-    )
+    matrix = encode(data.labelled).select(income.KEY, income.LABEL, "features")
     with filesystem.publishing(spark, output) as pending:
         matrix.write.parquet(f"{pending}/matrix")
-        filesystem.write_text(spark, f"{pending}/feature_names.txt", "\n".join(names) + "\n")
+        names = data.space.feature_names().orderBy("position").select("name")
+        names.write.text(f"{pending}/feature_names")
     return spark.read.schema(matrix.schema).parquet(f"{output}/matrix")

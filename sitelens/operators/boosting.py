@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from sitelens.operators.splits import class_sizes
 from sitelens.plans.lineage import materialize
 
 # How many rows the overall class shares count for in the shares of each category value.
@@ -17,6 +16,16 @@ _PRIOR_ROWS = 2
 _PARALLEL_FITS = 8
 
 
+def _booster_classes(train: DataFrame, label: str, boosters: int) -> tuple[dict[int, int], int | None]:
+    """The rows of each booster's class, in label order, and the class that stands for all rarer ones."""
+    counts = train.groupBy(label).count().orderBy(F.desc("count"), label).take(boosters + 1)
+    sizes, shared = dict(sorted(counts[:boosters])), None
+    if len(counts) > boosters:
+        shared = counts[boosters - 1][0]
+        sizes[shared] += train.count() - sum(sizes.values())
+    return sizes, shared
+
+
 def _with_features(
     cells: DataFrame, categories: Sequence[str], amount: str, priors: list[float]
 ) -> DataFrame:
@@ -48,17 +57,22 @@ def boosted_classify(
     iterations: int = 8,
     depth: int = 3,
     seed: int = 42,
+    max_boosters: int = 64,
 ) -> DataFrame:
     """Learn from the rows where ``is_test`` is false, and add a ``prediction`` to every row.
 
     There is one booster per class against the rest, and the highest margin wins. Rows with
     equal features are trained on, and scored, as one weighted cell.
+
+    If there are more classes than ``max_boosters``, the rarest share the last booster. Where that one
+    wins, a cell gets the commonest of those classes among its own training rows, or else overall.
     """
     train = ~F.col("is_test")
-    sizes = class_sizes(rows.where(train), label)
+    sizes, shared = _booster_classes(rows.where(train), label, max_boosters)
     if len(sizes) < 2:
         return rows.withColumn("prediction", F.lit(min(sizes, default=None)).cast("bigint"))
-    class_rows = F.array(*(F.count_if(train & (F.col(label) == value)) for value in sizes))
+    booster_class = F.when(F.col(label).isin(*sizes), F.col(label)).otherwise(shared)
+    class_rows = F.array(*(F.count_if(train & (booster_class == value)) for value in sizes))
     cells = rows.groupBy(*categories, amount).agg(
         F.count_if(train).alias("rows"), class_rows.alias("class_rows")
     )
@@ -86,4 +100,15 @@ def boosted_classify(
     predictions = scored.withColumn("margins", F.array(*margins)).select(
         cell, F.element_at(F.lit(list(sizes)), best).cast("bigint").alias("prediction")
     )
+    if shared is not None:
+        own = (
+            rows.where(train & (booster_class == shared))
+            .groupBy(cell, label)
+            .count()
+            .groupBy("_cell")
+            .agg(F.min_by(label, F.struct(-F.col("count"), label)).alias("own"))
+        )
+        predictions = predictions.join(own, "_cell", "left").selectExpr(
+            "_cell", f"IF(prediction = {shared}, coalesce(own, prediction), prediction) AS prediction"
+        )
     return rows.select("*", cell).join(materialize(predictions), "_cell").drop("_cell")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sitelens.operators import encoding, forest, splits
 from sitelens.plans.lineage import materialize
+from sitelens.plans.ordering import with_position
+from sitelens.plans.skew import narrow
 
 
 @dataclass(frozen=True)
@@ -24,26 +26,32 @@ class CodedPairs:
 
 @dataclass(frozen=True)
 class CountryModel:
-    """The leaves of the forest and the dictionaries that its codes belong to."""
+    """The leaves of the forest, the dictionaries that its codes belong to, and its votes.
+
+    ``intervals`` numbers the stretches of addresses that get one ``pred_country``. Each ends with its
+    ``client_ip``, which is null for the last.
+    """
 
     leaves: DataFrame
     addresses: DataFrame
     countries: DataFrame
-
-    def predict_codes(self, rows: DataFrame) -> DataFrame:
-        """``ip_code, pred_country`` for each distinct ``ip_code`` of the rows, stored."""
-        names = self.countries.selectExpr("country_code AS prediction", "country AS pred_country")
-        predicted = forest.forest_classify(self.leaves, rows, "ip_code")
-        return materialize(predicted.join(names, "prediction").drop("prediction"))
+    intervals: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_known`` and ``pred_country`` for any ``client_ip``, seen in training or not."""
-        located = materialize(encoding.locate_values(rows, self.addresses, "client_ip", "ip_code"))
-        answers = located.join(self.predict_codes(located), "ip_code", "left").drop("ip_code")
-        return rows.join(answers, "client_ip")
+        """Add ``is_known`` and ``pred_country`` for any ``client_ip``, without asking the trees."""
+        wanted = materialize(rows.select("client_ip").distinct())
+        known = narrow(self.addresses, wanted).selectExpr("client_ip", "true AS is_known")
+        answers = (
+            encoding.locate_values(wanted, self.intervals.dropna(), "client_ip", "interval")
+            .drop("is_known")
+            .join(self.intervals.drop("client_ip"), "interval", "left")
+            .join(known, "client_ip", "left")
+            .selectExpr("client_ip", "is_known IS NOT NULL AS is_known", "pred_country")
+        )
+        return rows.join(materialize(answers), "client_ip")
 
     def save(self, folder: str) -> None:
-        """Write the model as three Parquet tables."""
+        """Write the model as four Parquet tables."""
         for part in fields(self):
             getattr(self, part.name).write.parquet(f"{folder}/{part.name}")
 
@@ -62,16 +70,26 @@ def encode_pairs(pairs: DataFrame) -> CodedPairs:
     return CodedPairs(rows.select(*pairs.columns, "ip_code", "country_code"), addresses, countries)
 
 
-def _grow(coded: CodedPairs, train: DataFrame, weight: str | None = None) -> CountryModel:
-    highest = coded.addresses.count()
-    leaves = forest.grow_forest(train, "ip_code", "country_code", highest, weight=weight)
-    return CountryModel(leaves, coded.addresses, coded.countries)
+def _votes(leaves: DataFrame, countries: DataFrame, rows: DataFrame) -> DataFrame:
+    """``ip_code, pred_country`` for each distinct ``ip_code`` of the rows, stored."""
+    names = countries.selectExpr("country_code AS prediction", "country AS pred_country")
+    predicted = forest.forest_classify(leaves, rows, "ip_code")
+    return materialize(predicted.join(names, "prediction").drop("prediction"))
 
 
 def train_country_model(pairs: DataFrame) -> CountryModel:
-    """Grow the forest on all pairs. Equal pairs are counted first, so a gateway is coded once."""
+    """Grow the forest on all pairs, and let it vote once on every possible address.
+
+    Equal pairs are counted first, so a gateway is coded once.
+    """
     coded = encode_pairs(pairs.groupBy("client_ip", "country").agg(F.count("*").alias("clients")))
-    return _grow(coded, coded.rows, weight="clients")
+    highest = coded.addresses.count()
+    leaves = forest.grow_forest(coded.rows, "ip_code", "country_code", highest, weight="clients")
+    votes = _votes(leaves, coded.countries, pairs.sparkSession.range(highest + 1).toDF("ip_code"))
+    following = votes.withColumn("ip_code", F.col("ip_code") - 1)
+    ends = votes.join(following, votes.columns, "left_anti").join(coded.addresses, "ip_code", "left")
+    intervals = with_position(ends, ["ip_code"], "interval").drop("ip_code")
+    return CountryModel(leaves, coded.addresses, coded.countries, intervals)
 
 
 def predict_country(pairs: DataFrame) -> DataFrame:
@@ -79,7 +97,8 @@ def predict_country(pairs: DataFrame) -> DataFrame:
     coded = encode_pairs(pairs)
     rows = splits.random_split(materialize(coded.rows), "client_id")
     train, test = rows.where("NOT is_test"), rows.where("is_test")
-    predicted = _grow(coded, train).predict_codes(test)
+    leaves = forest.grow_forest(train, "ip_code", "country_code", coded.addresses.count())
+    predicted = _votes(leaves, coded.countries, test)
     return (
         test.join(predicted, "ip_code", "left")
         .unionByName(train, allowMissingColumns=True)

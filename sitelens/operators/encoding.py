@@ -1,20 +1,16 @@
 """Codes and feature vectors for the models."""
 
-import json
 import math
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.plans.lineage import measured
+from sitelens.plans.lineage import materialize, measured
 from sitelens.plans.ordering import with_position, with_total_before
-
-# The widest dense feature vector. The neighbour search builds none and has no such limit.
-MAX_DENSE_FEATURES = 100_000
+from sitelens.plans.skew import broadcast_if_few, shuffle_partitions
 
 
 def label_encode(rows: DataFrame, column: str, code: str) -> DataFrame:
@@ -40,19 +36,6 @@ def locate_values(values: DataFrame, dictionary: DataFrame, column: str, code: s
     return located.select(column, code, (F.col("known") == 1).alias("is_known"))
 
 
-def _constant_array(values: Iterable, element_type: str) -> Column:
-    """An array literal, sent to Spark in one piece instead of value by value."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def _indicators(value: Column, levels: Sequence[str], off: list[float], on: list[float]) -> Column:
-    """One entry per level: from ``on`` where it equals the value, otherwise from ``off``."""
-    place = F.array_position(_constant_array(levels, "string"), value).cast("int")
-    others, own = _constant_array(off, "double"), _constant_array(on, "double")
-    before, after = F.slice(others, 1, place - 1), F.slice(others, place + 1, len(levels))
-    return F.when(place > 0, F.concat(before, F.slice(own, place, 1), after)).otherwise(others)
-
-
 @dataclass(frozen=True)
 class FeatureSpace:
     """Indicators for text ``categories``, followed by one whole-number ``amount``.
@@ -65,6 +48,7 @@ class FeatureSpace:
     categories: tuple[str, ...]
     amount: str
     levels: DataFrame
+    level_count: int
     rows: int
     amount_sum: int
     amount_square_sum: int
@@ -86,13 +70,15 @@ class FeatureSpace:
         # Null is among a category's values here, so any one category covers every row.
         values, found = measured(
             values,
+            values=F.count("level"),
             **{name: F.sum(of(categories[0], name)) for name in ("size", "total", "squares")},
             **{f"first_{category}": F.min(of(category, "level")) for category in categories},
         )
         after_first = [of(category, "level") > found[f"first_{category}"] for category in categories]
         levels = values.where(F.coalesce(*after_first)).select("category", "level", "size")
         moments = (int(found[name] or 0) for name in ("size", "total", "squares"))
-        return cls(tuple(categories), amount, levels, *moments)
+        firsts = sum(found[f"first_{category}"] is not None for category in categories)
+        return cls(tuple(categories), amount, levels, found["values"] - firsts, *moments)
 
     @property
     def amount_spread(self) -> int:
@@ -107,56 +93,69 @@ class FeatureSpace:
         """The amount's standardised value."""
         return self.scaled_gap(amount - self.amount_sum / max(self.rows, 1))
 
-    def with_levels(self, rows: DataFrame) -> DataFrame:
-        """Add ``levels``: per category the row's ``level`` and its ``size``, null for all zeros."""
+    def _join_levels(self, rows: DataFrame, levels: DataFrame, *columns: str) -> DataFrame:
         names = {category: f"_{category}_level" for category in self.categories}
         for category, name in names.items():
-            entries = self.levels.where(F.col("category") == category).select(
-                F.col("level").alias(category), F.struct("level", "size").alias(name)
+            entries = levels.where(F.col("category") == category).select(
+                F.col("level").alias(category), F.struct(*columns).alias(name)
             )
             rows = rows.join(entries, category, "left")
         return rows.withColumn("levels", F.array(*names.values())).drop(*names.values())
 
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        """Add ``levels``: per category the row's ``level`` and its ``size``, null for all zeros."""
+        return self._join_levels(rows, self.levels, "level", "size")
+
     @cached_property
-    def _level_sizes(self) -> dict[str, dict[str, int]]:
-        """Per category, the size of each level, in the order of the dense features."""
-        levels = self.levels.take(MAX_DENSE_FEATURES)
-        if len(levels) == MAX_DENSE_FEATURES:
-            raise ValueError(f"the categories need more than {MAX_DENSE_FEATURES} dense features")
-        sizes = {category: {} for category in self.categories}
-        for category, level, size in sorted(levels):
-            sizes[category][level] = size
-        return sizes
-
-    def feature_names(self) -> list[str]:
-        """Names like ``country_New_Verim``, with a number added where two would be alike."""
-        raw = [f"{name}_{level}" for name, levels in self._level_sizes.items() for level in levels]
-        names, taken = [], set()
-        for stem in (re.sub(r"\W+", "_", name) for name in [*raw, self.amount]):
-            name, copy = stem, 1
-            # Spark and most databases ignore case in column names.
-            while name.lower() in taken:
-                copy += 1
-                name = f"{stem}_{copy}"
-            taken.add(name.lower())
-            names.append(name)
-        return names
+    def _numbered_levels(self) -> DataFrame:
+        """The levels, each with its ``position`` in a dense vector."""
+        order = [F.array_position(F.lit(list(self.categories)), F.col("category")), "level"]
+        return materialize(with_position(self.levels, order, "position", self.level_count))
+
+    def feature_names(self) -> DataFrame:
+        """``position, name``, like ``country_New_Verim``, with a number added where two would be alike."""
+        last = self.levels.sparkSession.range(self.level_count, self.level_count + 1, numPartitions=1)
+        names = (
+            self._numbered_levels.select("position", F.concat_ws("_", "category", "level").alias("name"))
+            .union(last.withColumn("name", F.lit(self.amount)))
+            .withColumn("name", F.regexp_replace("name", r"[^\p{L}\p{N}_]+", "_"))
+        )
+        # Spark and most databases ignore case in column names.
+        copy = F.row_number().over(Window.partitionBy(F.lower("name")).orderBy("position"))
+        while True:
+            names, found = measured(names.withColumn("copy", copy), most=F.max("copy"))
+            names = names.selectExpr("position", "concat_ws('_', name, nullif(copy, 1)) AS name")
+            if found["most"] == 1:
+                return names
+
+    def _with_features(self, rows: DataFrame, off: str, on: str, amount: Column) -> DataFrame:
+        """Start from the vector of ``off`` values, and put ``on`` at the row's own positions.
+
+        That vector is no larger than any row of the result, and each task gets one copy of it.
+        """
+        copies = shuffle_partitions(rows)
+        levels = self._numbered_levels.selectExpr("*", f"{off} AS off", f"{on} AS on")
+        blanks = levels.agg(F.expr("sort_array(collect_list(struct(position, off))).off AS _blank"))
+        blanks = blanks.withColumn("_copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
+
+        def switch_on(vector: Column, level: Column) -> Column:
+            at = level.position.cast("int")
+            parts = F.slice(vector, 1, at), F.array(level.on), F.slice(vector, at + 2, self.level_count)
+            return F.coalesce(F.concat(*parts), vector)
+
+        indicators = F.aggregate("levels", F.col("_blank").cast("array<double>"), switch_on)
+        return (
+            self._join_levels(rows, levels, "position", "on")
+            .withColumn("_copy", F.pmod(F.hash(*rows.columns), F.lit(copies)))
+            .join(broadcast_if_few(blanks, copies * self.level_count), "_copy")
+            .select(*rows.columns, F.array_append(indicators, amount).alias("features"))
+        )
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add the unscaled ``features``."""
-        blocks = [
-            _indicators(F.col(category), list(levels), [0.0] * len(levels), [1.0] * len(levels))
-            for category, levels in self._level_sizes.items()
-        ]
-        amount = F.col(self.amount).cast("double")
-        return rows.withColumn("features", F.concat(*blocks, F.array(amount)))
+        return self._with_features(rows, "0D", "1D", F.col(self.amount).cast("double"))
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` scaled by the fitted mean and population deviation, 0 if constant."""
-        blocks = []
-        for category, sizes in self._level_sizes.items():
-            roots = [math.sqrt(size / (self.rows - size)) for size in sizes.values()]
-            off, on = [-root for root in roots], [1 / root for root in roots]
-            blocks.append(_indicators(F.col(category), list(sizes), off, on))
-        amount = self.scaled_amount(F.col(self.amount))
-        return rows.withColumn("features", F.concat(*blocks, F.array(amount)))
+        root = f"sqrt(size / ({self.rows} - size))"
+        return self._with_features(rows, f"-{root}", f"1 / {root}", self.scaled_amount(F.col(self.amount)))

@@ -69,7 +69,7 @@ def predict_income_boosted(clients: DataFrame) -> DataFrame:
 
 def income_confusion(predictions: DataFrame) -> DataFrame:
     """The confusion matrix of the test rows, over the labels of all rows."""
-    labels = splits.class_sizes(predictions, TRUTH)
+    labels = predictions.select(TRUTH)
     return metrics.confusion_matrix(predictions.where("is_test"), TRUTH, PREDICTED, labels)
 
 

@@ -1,10 +1,14 @@
 """How well predictions match the truth."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.plans.lineage import measured
+from sitelens.plans.skew import broadcast_if_few, spread_by
+
+_LABELS_PER_STRIP = 1000
+_CELLS_PER_TASK = 1_000_000
+
 
 def accuracy(truth: str, predicted: str) -> Column:
     """The aggregate share of right predictions among the ``is_test`` rows; null without any."""
@@ -12,18 +16,25 @@ def accuracy(truth: str, predicted: str) -> Column:
     return F.try_divide(F.count_if(F.col("is_test") & is_right), F.count_if("is_test"))
 
 
-def confusion_matrix(
-    predictions: DataFrame, truth: str, predicted: str, labels: Iterable[int]
-) -> DataFrame:
-    """``true_label, pred_label, n, true_total`` for every cell over ``labels``, zeros included."""
-    each_label = F.explode(F.lit(list(labels)).cast("array<bigint>"))
-    empty_cells = (
-        predictions.sparkSession.range(1, numPartitions=1)
-        .select(each_label.alias("true_label"))
-        .select("true_label", each_label.alias("pred_label"), F.lit(0).alias("n"))
+def _empty_cells(labels: DataFrame) -> DataFrame:
+    """Every ordered pair of labels. Each row of the grid is made in strips, which tasks share."""
+    labels, found = measured(labels.toDF("label").distinct(), count=F.count("*"))
+    strips = found["count"] // _LABELS_PER_STRIP + 1
+    columns = labels.groupBy(F.expr(f"pmod(xxhash64(label), {strips}) AS strip")).agg(
+        F.collect_list("label").alias("labels")
     )
+    pieces = labels.selectExpr("label", f"explode(sequence(0L, {strips - 1})) AS strip")
+    pieces = spread_by(pieces, found["count"] ** 2 // _CELLS_PER_TASK + 1, "label", "strip")
+    return pieces.join(broadcast_if_few(columns, found["count"]), "strip").selectExpr(
+        "label AS true_label", "explode(labels) AS pred_label", "0 AS n"
+    )
+
+
+def confusion_matrix(predictions: DataFrame, truth: str, predicted: str, labels: DataFrame) -> DataFrame:
+    """``true_label, pred_label, n, true_total`` for every cell over a column of labels, zeros included."""
     return (
-        empty_cells.union(predictions.select(truth, predicted, F.lit(1)))
+        _empty_cells(labels)
+        .union(predictions.select(truth, predicted, F.lit(1)))
         .groupBy("true_label", "pred_label")
         .agg(F.sum("n").alias("n"))
         .withColumn("true_total", F.sum("n").over(Window.partitionBy("true_label")))

@@ -12,79 +12,75 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.plans.lineage import materialize, measured
+from sitelens.plans.ordering import with_position
+from sitelens.plans.skew import broadcast_if_few
+
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
-# The most classes that a label may have.
-MAX_CLASSES = 10_000
 
 _ROWS_PER_BUCKET = 100_000
 
 
-def class_sizes(rows: DataFrame, label: Column | str) -> dict[int, int]:
-    """The number of rows of each value of a non-null integer label, in label order."""
-    counts = rows.select(label).toDF("label").groupBy("label").count()
-    sizes = dict(counts.orderBy("label").take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} classes")
-    return sizes
-
-
-def class_quotas(sizes: dict[int, int], share: Fraction = TEST_SHARE) -> dict[int, int]:
-    """Share ``ceil(n * share)`` places among classes by largest remainder, ties to the lower."""
-    total = sum(sizes.values())
+def _quotas(sizes: DataFrame, classes: int, total: int, share: Fraction) -> DataFrame:
+    """Share ``ceil(total * share)`` places among classes by largest remainder, ties to the lower."""
     places = math.ceil(total * share)
-    quotas = {label: places * size // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % total), label))
-    for label in by_remainder[: places - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
-
-
-def _per_class(values: dict[int, int]) -> Column:
-    entries = ", ".join(f"{label}L, {value}L" for label, value in values.items())
-    return F.expr(f"try_element_at(CAST(map({entries}) AS map<bigint, bigint>), _class)")
+    exact = f"CAST(size AS decimal(19, 0)) * {places}"
+    shares = sizes.selectExpr(
+        "_class", f"{exact} DIV {max(total, 1)} AS whole", f"{exact} % {max(total, 1)} AS remainder"
+    )
+    spare = places - shares.agg(F.sum("whole")).first()[0] if classes > 1 else 0
+    ranked = with_position(shares, [F.desc("remainder"), "_class"], "place", classes)
+    return ranked.selectExpr("_class", f"whole + int(place < {spare}) AS label_test_rows")
 
 
-def _last_test_draws(drawn: DataFrame, largest_class: int) -> dict[int, int]:
-    """For each class with a quota, the draw that fills it."""
+def _last_test_draws(drawn: DataFrame, quotas: DataFrame, classes: int, largest_class: int) -> DataFrame:
+    """For each class with a quota, that quota and the draw that fills it."""
     bits = max(4, (largest_class // _ROWS_PER_BUCKET).bit_length())
-    draws = drawn.select("_class", "_quota", "_draw", F.shiftright("_draw", 64 - bits).alias("bucket"))
+    draws = drawn.select("_class", "_draw", F.shiftright("_draw", 64 - bits).alias("bucket"))
     earlier = F.sum("count").over(Window.partitionBy("_class").orderBy("bucket")) - F.col("count")
     filling = (
-        draws.groupBy("_class", "_quota", "bucket")
+        draws.groupBy("_class", "bucket")
         .count()
-        .withColumn("missing", F.col("_quota") - earlier)
+        .join(broadcast_if_few(quotas, classes), "_class")
+        .withColumn("missing", F.col("label_test_rows") - earlier)
         .where("missing BETWEEN 1 AND count")
-        .select("_class", "bucket", "missing")
     )
-    # One bucket and one draw per class, and class_sizes has checked the number of classes.
-    return dict(
-        draws.join(F.broadcast(filling), ["_class", "bucket"])
+    return (
+        draws.join(broadcast_if_few(filling, classes), ["_class", "bucket"])
         .withColumn("place", F.row_number().over(Window.partitionBy("_class").orderBy("_draw")))
         .where("place = missing")
-        .select("_class", "_draw")
-        .collect()
+        .selectExpr("_class", "label_test_rows", "_draw AS _last_draw")
     )
 
 
 def stratified_split(
     rows: DataFrame, key: str, label: Column | str, share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``label_test_rows``, the quota of the row's label, and ``is_test``.
+    """Add ``label_test_rows``, the quota of the row's non-null integer label, and ``is_test``.
 
-    ``rows`` are read several times, so pass a stored table if they are costly to compute.
+    There may be any number of labels. ``rows`` are read several times, so pass a stored table if
+    they are costly to compute.
     """
-    sizes = class_sizes(rows, label)
     drawn = rows.withColumns(
         {
             "_class": (F.col(label) if isinstance(label, str) else label).cast("bigint"),
             "_draw": F.xxhash64(F.lit(seed), F.col(key).cast("bigint")),
         }
-    ).withColumn("_quota", _per_class(class_quotas(sizes, share)))
-    last_draws = _last_test_draws(drawn, max(sizes.values(), default=0))
-    is_test = F.coalesce(F.col("_draw") <= _per_class(last_draws), F.lit(False))
-    return drawn.select(
-        *rows.columns, F.col("_quota").alias("label_test_rows"), is_test.alias("is_test")
+    )
+    sizes, found = measured(
+        drawn.groupBy("_class").agg(F.count("*").alias("size")),
+        classes=F.count("*"),
+        total=F.sum("size"),
+        largest=F.max("size"),
+    )
+    classes = found["classes"]
+    quotas = _quotas(sizes, classes, found["total"] or 0, share)
+    last_draws = materialize(_last_test_draws(drawn, quotas, classes, found["largest"] or 0))
+    return drawn.join(broadcast_if_few(last_draws, classes), "_class", "left").select(
+        *rows.columns,
+        F.expr("coalesce(label_test_rows, 0) AS label_test_rows"),
+        F.expr("(_draw <= _last_draw) IS TRUE AS is_test"),
     )
 
 

@@ -4,6 +4,7 @@ import csv
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelens.jobs import log_to_model, models
-from sitelens.operators import country, encoding, forest, income, metrics, splits
+from sitelens.operators import boosting, country, encoding, forest, income, metrics, splits
 from sitelens.queries import clients as queries
+from sitelens.sources import exports
 from sitelens.sources.tables import read_table
 from tests.support import assert_same_rows, data_dir, rows
 
@@ -135,7 +137,7 @@ def test_indicators_drop_the_first_level_and_keep_names_apart(spark):
     values = ["a-b", None, "a b", "A, B", "", "é"]
     frame = spark.createDataFrame([(i, v, 2) for i, v in enumerate(values)], "id int, c string, n long")
     space = encoding.FeatureSpace.fit(frame, ["c"], "n")
-    assert space.feature_names() == ["c_A_B", "c_a_b_2", "c_a_b_3", "c_é", "n"]
+    assert rows(space.feature_names()) == list(enumerate(["c_A_B", "c_a_b_2", "c_a_b_3", "c_é", "n"]))
     vectors = [vector for _, vector in rows(space.one_hot(frame).select("id", "features"))]
     assert vectors[0] == (0, 0, 1, 0, 2) and vectors[1] == vectors[4] == (0, 0, 0, 0, 2)
     assert {vector[-1] for (vector,) in rows(space.standardize(frame).select("features"))} == {0.0}
@@ -145,7 +147,8 @@ def test_feature_names_and_dictionaries_are_published(spark, tmp_path):
     clients = spark.createDataFrame(POPULATIONS["fewer than k"], CLIENTS)
     matrix = models.publish_features(clients, str(tmp_path / "features"), scaled=True)
     assert rows(matrix) == [(1, 2, (-1.0, 1.0)), (2, 1, (1.0, -1.0))]
-    assert (tmp_path / "features" / "feature_names.txt").read_text() == "country_b\ntotal_requests\n"
+    parts = sorted(tmp_path.glob("features/feature_names/*.txt"))
+    assert "".join(part.read_text() for part in parts) == "country_b\ntotal_requests\n"
 
     pairs = spark.createDataFrame([(1, "10.0.0.2", ""), (2, "10.0.0.10", "B")], PAIRS)
     models.publish_codes(pairs, str(tmp_path / "codes"))
@@ -158,16 +161,54 @@ def test_feature_names_and_dictionaries_are_published(spark, tmp_path):
     assert [row[1:] for row in rows(located)] == [(0, False), (0, True), (1, False), (2, False)]
 
 
-def test_quotas_go_by_largest_remainder():
-    assert splits.class_quotas({1: 6, 2: 3, 3: 2}) == {1: 2, 2: 1, 3: 0}
-    assert splits.class_quotas({7: 1, 5: 1}) == {5: 1, 7: 0}
-    assert splits.class_quotas({0: 15}) == {0: 3}
+def test_over_a_hundred_thousand_levels_are_encoded_and_written(spark, tmp_path):
+    frame = spark.range(100_002).selectExpr("id", "format_string('%06d', id) AS c", "id % 2 AS n")
+    space = encoding.FeatureSpace.fit(frame, ["c"], "n")
+    few = frame.where("id IN (0, 100001)")
+    vectors = [vector for _, vector in rows(space.one_hot(few).select("id", "features"))]
+    assert vectors == [(0,) * 100_002, (0,) * 100_000 + (1, 1)]
+    scaled = space.standardize(few).select(F.col("features").cast("array<string>"))
+    exports.write_wide_csv(space.feature_names(), scaled, str(tmp_path / "wide"), files=2)
+    last = sorted(float(record["c_100001"]) for record in read_csv(tmp_path / "wide"))
+    assert last == pytest.approx([-(100_001**-0.5), 100_001**0.5])
+
+
+def class_quotas(sizes: dict[int, int]) -> dict[int, int]:
+    total = sum(sizes.values())
+    places = math.ceil(total / 5)
+    quotas = {label: places * size // total for label, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % total), label))
+    lucky = set(by_remainder[: places - sum(quotas.values())])
+    return {label: quota + (label in lucky) for label, quota in quotas.items()}
+
+
+@pytest.mark.parametrize(
+    "sizes, quotas",
+    [({1: 6, 2: 3, 3: 2}, {1: 2, 2: 1, 3: 0}), ({7: 1, 5: 1}, {5: 1, 7: 0}), ({0: 15}, {0: 3})],
+)
+def test_quotas_go_by_largest_remainder(spark, sizes, quotas):
+    labelled = spark.createDataFrame(enumerate(Counter(sizes).elements()), "id long, label long")
+    split = rows(splits.stratified_split(labelled, "id", "label"))
+    assert {label: quota for _, label, quota, _ in split} == quotas
+
+
+def test_over_ten_thousand_labels_are_split_exactly(spark):
+    labelled = spark.range(37_000).withColumn("label", F.expr("id % 10001"))
+    split = rows(splits.stratified_split(labelled, "id", "label"))
+    quotas = class_quotas(Counter(label for _, label, _, _ in split))
+    assert Counter(label for _, label, _, is_test in split if is_test) == Counter(quotas)
+
+
+def test_rare_classes_share_a_booster_and_are_still_predicted(spark):
+    labelled = spark.range(300).selectExpr("id % 6 AS y", "string(y) AS c", "1 AS n", "id < 30 AS is_test")
+    predicted = boosting.boosted_classify(labelled, ["c"], "n", "y", iterations=2, max_boosters=3)
+    assert predicted.count() == predicted.where("prediction = y").count() == 300
 
 
 def test_split_is_exact_repeatable_and_even(spark):
     labelled = spark.range(5001).withColumn("label", F.expr("int(log2(id + 1))"))
     split = rows(splits.stratified_split(labelled, "id", "label"))
-    quotas = splits.class_quotas(Counter(label for _, label, _, _ in split))
+    quotas = class_quotas(Counter(label for _, label, _, _ in split))
     assert {label: quota for _, label, quota, _ in split} == quotas
     assert Counter(label for _, label, _, is_test in split if is_test) == Counter(quotas)
     assert rows(splits.stratified_split(labelled.repartition(3), "id", "label")) == split
@@ -181,7 +222,7 @@ def test_split_is_exact_repeatable_and_even(spark):
 
 def test_confusion_matrix_covers_labels_outside_the_test_set(spark):
     tested = spark.createDataFrame([(1, 1), (1, 5)], "truth long, predicted long")
-    matrix = metrics.confusion_matrix(tested, "truth", "predicted", [1, 5])
+    matrix = metrics.confusion_matrix(tested, "truth", "predicted", spark.range(1, 6, 4))
     assert rows(matrix) == [(1, 1, 1, 2), (1, 5, 1, 2), (5, 1, 0, 0), (5, 5, 0, 0)]
 
 
@@ -263,6 +304,18 @@ def test_saved_model_gives_a_gateway_the_country_of_most_of_its_clients(spark):
     assert rows(model.predict(pairs.select("client_ip").distinct())) == [("10.0.0.1", True, "M")]
 
 
+def test_saved_votes_equal_those_of_the_trees_without_reading_them(spark):
+    rng = random.Random(0)
+    claims = [(n, f"10.0.{n % 70 * 2}", rng.choice(f"{n % 70 // 9}" * 3 + "AB")) for n in range(150)]
+    model = country.train_country_model(spark.createDataFrame(claims, PAIRS))
+    wanted = spark.createDataFrame(zip(["", "9", *(f"10.0.{n}" for n in range(150))]), "client_ip string")
+    located = encoding.locate_values(wanted, model.addresses, "client_ip", "ip_code")
+    voted = located.join(forest.forest_classify(model.leaves, located, "ip_code"), "ip_code")
+    voted = voted.join(model.countries, F.expr("prediction = country_code"))
+    predicted = replace(model, leaves=None).predict(wanted)
+    assert rows(predicted) == rows(voted.select("client_ip", "is_known", "country"))
+
+
 def test_country_job_writes_nothing_without_pairs(spark, tmp_path):
     result = models.run_country_forest(spark.createDataFrame([], PAIRS), str(tmp_path / "out"))
     assert result.accuracy is None and result.predictions.isEmpty()
@@ -309,3 +362,5 @@ def test_run_from_the_raw_log_resumes_after_its_last_stage(spark, odd_dir, tmp_p
         labelled.select(income.KEY, income.LABEL)
     )
     assert 0 <= resumed.accuracy == log_to_model.run_log_to_model(log, *rest, str(tmp_path)).accuracy
+    with pytest.raises(FileExistsError, match="was begun with"):
+        log_to_model.run_log_to_model(log, *rest, str(tmp_path), k=3)
