@@ -7,18 +7,17 @@ from sitelens.plans.lineage import materialize
 from sitelens.sources.store import Table, new_output
 from sitelens.sources.tables import SCHEMAS
 
-DECISIONS = Table(
-    "decisions",
-    "request_id bigint, zone string, object_key string, status int, reason string, "
-    "content_bytes bigint",
-)
 TOPIC = Table("forbidden_messages", SCHEMAS["forbidden_messages"])
 AUDIT_LOG = Table("audit_log", "value string", format="text")
 
 
 def _decide(log: DataFrame, objects: DataFrame, profile: handlers.Profile) -> DataFrame:
-    zone = handlers.zone().alias("zone")
-    requests = handlers.unique_requests(log, "ts", zone, *handlers.DECISION_COLUMNS)
+    extras = ["ts"] if profile.keeps_audit_log else []
+    if "zone" in profile.reports:
+        extras.append(handlers.zone().alias("zone"))
+    if profile.inspects_content:
+        objects = handlers.requested_objects(log, objects, profile)
+    requests = handlers.unique_requests(log, *extras, *handlers.DECISION_COLUMNS)
     return handlers.classify_requests(requests, objects, profile)
 
 
@@ -27,16 +26,18 @@ def handle_requests(
 ) -> DataFrame:
     """Write the decisions and denial messages to the new folder ``output``; return the decisions.
 
-    The serverless handler also writes its audit log there.
+    A decision has ``request_id`` and what the profile reports. The serverless handler also writes its
+    audit log there.
     """
     decided = _decide(log, objects, profile)
+    decisions = Table("decisions", decided.select("request_id", *profile.reports).schema.toDDL())
     with new_output(log.sparkSession, output) as batch:
         if profile.keeps_audit_log:
             decided = materialize(decided)
             batch.write(AUDIT_LOG, audit.audit_lines(audit.audit_events(decided)))
-        batch.write(DECISIONS, decided)
+        batch.write(decisions, decided)
         batch.write(TOPIC, messages.as_deliveries(handlers.forbidden_events(log, profile)))
-    return DECISIONS.read(log.sparkSession, output)
+    return decisions.read(log.sparkSession, output)
 
 
 def write_audit_log(log: DataFrame, objects: DataFrame, output: str) -> DataFrame:

@@ -22,12 +22,12 @@ LOG_COLUMNS = ("ts", "client_ip", "x_gender", "x_age", "x_income", *handlers.DEC
 def record_requests(log: DataFrame, objects: DataFrame, batch: Batch) -> None:
     """Write raw requests that are not logged yet to the three outputs.
 
-    Each output scans only the rows and columns that it needs, which costs less than storing a
-    copy of the log for all three.
+    Each step scans only the columns that it needs, which costs less than storing a copy of the log.
     """
-    batch.write(REQUESTS, handlers.request_rows(log))
-    batch.write(FAILED_REQUESTS, handlers.failed_request_rows(log, objects))
-    batch.write(TOPIC, messages.as_deliveries(handlers.forbidden_events(log, handlers.LOGGED)))
+    requests = batch.write(REQUESTS, handlers.request_rows(log))
+    names = handlers.requested_objects(log, objects, handlers.LOGGED)
+    batch.write(FAILED_REQUESTS, handlers.failed_request_rows(log, names))
+    batch.write(TOPIC, messages.as_deliveries(handlers.banned_events(requests)))
 
 
 def log_requests(log: DataFrame, objects: DataFrame, store: BatchStore) -> None:

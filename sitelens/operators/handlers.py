@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import headers, times, urls
-from sitelens.plans.skew import salted_join
+from sitelens.plans.skew import narrow, salted_join
 
 # The countries whose requests are refused.
 DENIED_COUNTRIES = (
@@ -45,6 +45,7 @@ class Profile:
 
     A handler that ``parses_url`` decodes the path, takes a ``file`` argument at the root and
     serves text only. The others use the raw path and query as the key and serve any bytes.
+    ``reports`` names the columns of its decisions.
     """
 
     name: str
@@ -52,6 +53,7 @@ class Profile:
     keeps_audit_log: bool = False
     trims_country: bool = False
     answers_health_checks: bool = False
+    reports: tuple[str, ...] = ("object_key", "status", "reason")
     denied_countries: tuple[str, ...] = DENIED_COUNTRIES
     unsupported: Reply = Reply(501, "501 Not Implemented")
     denied: Reply = Reply(400, "Permission Denied")
@@ -83,9 +85,22 @@ class Profile:
         listed = self.country().isin(*self.denied_countries)
         return is_supported() & ~self.is_health_check() & listed
 
+    def reaches_store(self) -> Column:
+        """Whether the answer depends on the requested object."""
+        return is_supported() & ~self.is_health_check() & ~self.is_denied() & ~storage_failed()
+
+    @property
+    def inspects_content(self) -> bool:
+        """Whether the handler needs more of an object than its name."""
+        return self.parses_url or "content_bytes" in self.reports
+
 
 FUNCTION = Profile("function", parses_url=True, keeps_audit_log=True)
-BASIC = Profile("basic", storage_failure=Reply(None, None))
+BASIC = Profile(
+    "basic",
+    reports=("object_key", "status", "reason", "content_bytes"),
+    storage_failure=Reply(None, None),
+)
 LOGGED = Profile(
     "logged",
     trims_country=True,
@@ -93,7 +108,12 @@ LOGGED = Profile(
     denied=Reply(400, "Forbidden Country"),
     storage_failure=Reply(500, "Storage Error"),
 )
-ZONAL = Profile("zonal", answers_health_checks=True, denied=Reply(403, "Permission Denied"))
+ZONAL = Profile(
+    "zonal",
+    answers_health_checks=True,
+    reports=("zone", "status", "reason"),
+    denied=Reply(403, "Permission Denied"),
+)
 PROFILES = {profile.name: profile for profile in (FUNCTION, BASIC, LOGGED, ZONAL)}
 
 
@@ -149,6 +169,11 @@ def parse_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def requested_objects(log: DataFrame, objects: DataFrame, profile: Profile) -> DataFrame:
+    """At least the objects that decide a request of the log, and for a small log no others."""
+    return narrow(objects, log.where(profile.reaches_store()).select(profile.object_key().alias("name")))
+
+
 def lookup_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Add ``found, size_bytes, is_text`` of the object named by ``object_key``.
 
@@ -167,9 +192,11 @@ def lookup_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
 def attach_content(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Add ``found`` and the ``content`` of the object named by each request's ``object_key``.
 
-    A popular object's requests are small to shuffle but huge to write, so their key is salted.
+    Objects that nobody asks for are dropped before any shuffle. A popular object's requests are
+    small to shuffle but huge to write, so their key is salted.
     """
-    stored = objects.select(F.col("name").alias("object_key"), "content")
+    wanted = narrow(objects, requests.select(F.col("object_key").alias("name")))
+    stored = wanted.select(F.col("name").alias("object_key"), "content")
     answered = salted_join(requests, stored, ["object_key"], "request_id", "left")
     return answered.withColumn("found", F.col("content").isNotNull())
 
@@ -267,6 +294,13 @@ def forbidden_events(log: DataFrame, *profiles: Profile) -> DataFrame:
     )
 
 
+def banned_events(requests: DataFrame) -> DataFrame:
+    """``request_id, message``: the logging handler's denial messages, from :func:`request_rows`."""
+    timestamp = times.iso_text(F.col("time_of_day")).alias("timestamp")
+    members = F.struct("country", F.col("requested_file").alias("path"), timestamp)
+    return requests.where("is_banned").select("request_id", F.to_json(members).alias("message"))
+
+
 def count_cases(log: DataFrame, *columns: Column) -> DataFrame:
     """Count as ``requests`` those that are equal in the columns and that no rule tells apart.
 

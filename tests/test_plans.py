@@ -8,10 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sitelens.jobs.request_handling import handle_requests
 from sitelens.operators import clients, handlers, links, pagerank
 from sitelens.plans import lineage, ordering, skew
 from sitelens.queries import clients_sql, graph_sql, streams_sql
 from sitelens.queries.catalog import QUERIES
+from sitelens.sources.tables import read_table
 from tests.support import assert_matches_sql, rows
 
 # With these, a few thousand rows are planned as terabytes would be.
@@ -49,6 +51,26 @@ def test_popular_object_is_split_over_tasks(skewed, plan):
     assert "skew=true" in plan(handlers.lookup_objects(requests, objects))
 
 
+def test_only_requested_content_is_shuffled(spark, skewed, plan):
+    objects = lineage.materialize(skewed.selectExpr("string(id) AS name", "binary('x') AS content"))
+    requests = spark.range(3000).selectExpr("id AS request_id", "string(id) AS object_key")
+    before_scan = plan(handlers.attach_content(requests, objects)).split("content:binary")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_scan.rsplit("Exchange", 1)[1])
+
+
+def test_a_small_batch_prunes_the_scan_of_the_objects(spark, skewed, plan):
+    objects = lineage.materialize(skewed.selectExpr("string(id) AS name", "binary('x') AS content"))
+    requests = spark.range(1).selectExpr("id AS request_id", "'77' AS object_key")
+    assert "EqualTo(name,77)" in plan(handlers.attach_content(requests, objects))
+
+
+def test_zonal_handler_needs_only_the_names_of_objects(spark, odd_dir, tmp_path):
+    log, objects = (read_table(spark, odd_dir, name) for name in ("request_log", "bucket_objects"))
+    objects = objects.withColumn("content", F.expr("binary(raise_error(name))"))
+    decisions = handle_requests(log, objects, handlers.ZONAL, str(tmp_path / "out"))
+    assert decisions.columns == ["request_id", "zone", "status", "reason"]
+
+
 def test_popular_link_target_is_split_over_tasks(skewed, plan):
     pages = skewed.selectExpr("md5(string(id)) name", """concat('href="', md5(string(key)), '"') html""")
     assert "skew=true" in plan(links.link_edges(pages))
