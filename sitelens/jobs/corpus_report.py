@@ -19,7 +19,8 @@ def report_top_counts(
 ) -> DataFrame:
     """Write each list as ``<output>/<list>.txt`` and return ``list_name, position, item, n``.
 
-    The files are read once for all lists. A rerun replaces the three outputs.
+    The files are read once for all lists. A rerun replaces the three outputs, unless the pattern's
+    folder does not exist, which is an error.
     """
     items = corpus.corpus_items(scan_lines(spark, pattern), "link", "bigram")
     counts = items.groupBy("kind", "item").agg(F.count("*").alias("n"))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from sitelens.operators import degrees, links, pagerank
 from sitelens.plans.lineage import materialize
@@ -11,12 +11,16 @@ from sitelens.sources.files import scan_pages
 
 @dataclass(frozen=True)
 class LinkReport:
-    """Degree statistics by name, the change of each PageRank iteration, and the top ranks."""
+    """Degree statistics by name, the change of each PageRank iteration, and the top ranks.
+
+    ``unreadable`` pages count as pages without links, so many of them make the ranks misleading.
+    """
 
     out_degree: dict[str, float]
     in_degree: dict[str, float]
     changes: list[float]
     top: dict[str, float]
+    unreadable: int
 
     def rows(self) -> list[tuple[str, str, float]]:
         """The report as ``section, item, value``."""
@@ -40,6 +44,8 @@ class LinkReport:
         lines += [f"  {number:>3}  {change:.6f}" for number, change in enumerate(self.changes, 1)]
         lines += ["", "Highest PageRank"]
         lines += [f"  {rank:.6f}  {name}" for name, rank in self.top.items()]
+        if self.unreadable:
+            lines += ["", f"Unreadable pages: {self.unreadable}"]
         return "\n".join(lines)
 
 
@@ -47,9 +53,11 @@ def analyze_link_graph(
     spark: SparkSession, folder: str, prefix: str = links.GRAPH_PREFIX, top: int = 10
 ) -> LinkReport:
     """Read the page files once and report on their graph. Having no page is an error."""
-    graph = links.build_graph(materialize(links.link_targets(scan_pages(spark, folder, prefix))))
+    scan = Observation()
+    graph = links.build_graph(materialize(links.link_targets(scan_pages(spark, folder, prefix, scan))))
     statistics = degrees.degree_stats(degrees.page_degrees(graph.nodes, graph.edges, "id"))
     by_direction = {row[0]: dict(zip(statistics.columns[1:], row[1:])) for row in statistics.collect()}
     ranking = pagerank.pagerank(graph)
     best = {page.name: page.rank for page in sorted(pagerank.top_pages(ranking.ranks, top).collect())}
-    return LinkReport(by_direction["out"], by_direction["in"], ranking.changes, best)
+    unreadable = scan.get["unreadable"]
+    return LinkReport(by_direction["out"], by_direction["in"], ranking.changes, best, unreadable)

@@ -7,18 +7,21 @@ is a DataFrame, and tasks reach the files through Arrow's file systems (POSIX, H
 
 import logging
 import math
+import os
 import posixpath
 import re
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions import text
-from sitelens.plans.lineage import Steps
+from sitelens.plans.lineage import Steps, materialize
 from sitelens.sources import filesystem
 
 PAGE_SUFFIX = ".html"
@@ -28,6 +31,8 @@ _ARROW_BATCH_BYTES = 16 << 20
 _ARROW_BATCH_NAMES = 10_000
 # Opening a file counts as much as reading this many bytes.
 _OPEN_COST_BYTES = 32 << 10
+_LINE_END_BYTES = 64 << 10
+_RETRY_PAUSES = (0.2, 1.0, 5.0)
 _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,39 +45,81 @@ def connect(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
 
 
+def _entries(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, bool]]:
+    """Name, size and whether it is a folder, for all that a folder holds.
+
+    A POSIX folder is streamed, without sizes, which cost a call each. Other stores send sizes with
+    their listing, and Arrow hands that over only as a whole.
+    """
+    if not isinstance(store, fs.LocalFileSystem):
+        for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield info.base_name, info.size, info.type == fs.FileType.Directory
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as listing:
+            yield from ((entry.name, None, entry.is_dir()) for entry in listing)
+
+
 def _list_folders(root: str, batches: Batches) -> Batches:
     store, base = connect(root)
+    kind = pa.struct({"name": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
     for batch in batches:
         for folder in batch["name"].to_pylist():
-            selector = fs.FileSelector(posixpath.join(base, folder), allow_not_found=True)
-            listing = store.get_file_info(selector)
-            for start in range(0, len(listing), _ARROW_BATCH_NAMES):
-                entries = listing[start : start + _ARROW_BATCH_NAMES]
-                yield pa.record_batch(
-                    {
-                        "name": [posixpath.join(folder, entry.base_name) for entry in entries],
-                        "size_bytes": [entry.size or 0 for entry in entries],
-                        "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-                    }
-                )
-
-
-def _read_contents(root: str, skip_unreadable: bool, batches: Batches) -> Batches:
+            listing = _entries(store, posixpath.join(base, folder))
+            while entries := list(islice(listing, _ARROW_BATCH_NAMES)):
+                rows = [(posixpath.join(folder, name), *rest) for name, *rest in entries]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
+
+
+def _fetch_sizes(root: str, batches: Batches) -> Batches:
+    store, base = connect(root)
+    for batch in batches:
+        infos = store.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()])
+        yield batch.append_column("size_bytes", pa.array([info.size or 0 for info in infos], pa.int64()))
+
+
+def _patiently(read: Callable[[], bytes]) -> bytes:
+    """Try again after a failure that may pass, such as throttling."""
+    for pause in _RETRY_PAUSES:
+        try:
+            return read()
+        except (FileNotFoundError, PermissionError):
+            raise
+        except OSError:
+            time.sleep(pause)
+    return read()
+
+
+def _read_file(store: fs.FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _read_lines(store: fs.FileSystem, path: str, start: int, end: int) -> bytes:
+    """The whole lines that begin in a range of a file's bytes."""
+    with store.open_input_file(path) as source:
+        source.seek(max(start - 1, 0))
+        content = source.read(end - source.tell())
+        parts = [content.partition(b"\n")[2] if start else content]
+        while parts[-1] and not parts[-1].endswith(b"\n"):
+            parts.append(b"".join(source.read(_LINE_END_BYTES).partition(b"\n")[:2]))
+        return b"".join(parts)
+
+
+def _read_contents(root: str, read: Callable[..., bytes], skip_unreadable: bool, batches: Batches) -> Batches:
     store, base = connect(root)
     schema = pa.schema({"name": pa.string(), "content": pa.binary()})
     rows, size = [], 0
     for batch in batches:
-        for name in batch["name"].to_pylist():
+        for name, *byte_range in zip(*batch.to_pydict().values()):
             try:
-                with store.open_input_stream(f"{base}/{name}", compression=None) as stream:
-                    content = stream.read()
+                content = _patiently(partial(read, store, f"{base}/{name}", *byte_range))
             except OSError as error:
                 if not skip_unreadable:
                     raise
-                logging.getLogger(__name__).warning("reading %s as empty: %s", name, error)
-                content = b""
+                logging.getLogger(__name__).warning("cannot read %s: %s", name, error)
+                content = None
             rows.append({"name": name, "content": content})
-            size += len(content)
+            size += len(content or b"")
             if size >= _ARROW_BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
@@ -97,9 +144,13 @@ def _write_contents(root: str, batches: Batches) -> Batches:
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """``name, size_bytes`` of every file under ``root`` whose relative name has the prefix.
 
-    The tree is listed one depth at a time, with the folders of a depth spread over tasks.
+    The tree is listed one depth at a time, with the folders of a depth spread over tasks. A ``root``
+    that does not exist is an error.
     """
-    list_folders = partial(_list_folders, filesystem.qualified(spark, root))
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"{root} does not exist")
+    root = filesystem.qualified(spark, root)
+    list_folders = partial(_list_folders, root)
     depths = Steps(spark, "listing", keep_all=True)
     folders = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(prefix)).alias("name"))
     while True:
@@ -108,19 +159,29 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
             entries.where(F.col("name").startswith(prefix)), folders=F.count_if("is_folder")
         )
         if not found["folders"]:
-            return depths.read_all().where(~F.col("is_folder")).drop("is_folder")
+            break
         tasks = min(found["folders"], 4 * spark.sparkContext.defaultParallelism)
         folders = entries.where("is_folder").select("name").repartition(tasks)
+    files = depths.read_all().where(~F.col("is_folder")).drop("is_folder")
+    if not root.startswith("file:"):
+        return files
+    names = files.select("name").repartition(spark.sparkContext.defaultParallelism, "name")
+    return materialize(names.mapInArrow(partial(_fetch_sizes, root), files.schema))
+
+
+def _read_spread(parts: DataFrame, read: Callable[[Batches], Batches]) -> DataFrame:
+    """Share the reads of ``size_bytes`` each among enough tasks."""
+    work = parts.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(parts.sparkSession.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
+    parts = parts.drop("size_bytes")
+    return parts.repartition(tasks, *parts.columns).mapInArrow(read, "name string, content binary")
 
 
 def read_files(files: DataFrame, root: str, skip_unreadable: bool = False) -> DataFrame:
-    """``name, content`` of listed files. A skipped unreadable file is read as an empty one."""
-    spark = files.sparkSession
-    work = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
-    read = partial(_read_contents, filesystem.qualified(spark, root), skip_unreadable)
-    names = files.select("name").repartition(tasks, "name")
-    return names.mapInArrow(read, "name string, content binary")
+    """``name, content`` of listed files. One that stays unreadable is an error, or skipped as null."""
+    root = filesystem.qualified(files.sparkSession, root)
+    read = partial(_read_contents, root, _read_file, skip_unreadable)
+    return _read_spread(files.select("name", "size_bytes"), read)
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -131,6 +192,7 @@ def write_files(files: DataFrame, root: str) -> None:
     spark = files.sparkSession
     if filesystem.exists(spark, root):
         raise FileExistsError(f"{root} exists already")
+    filesystem.make_folder(spark, root)
     write = partial(_write_contents, filesystem.qualified(spark, root))
     contents = files.select("name", F.col("content").cast("binary"))
     contents.mapInArrow(write, "files long").write.format("noop").mode("append").save()
@@ -160,18 +222,26 @@ def list_pages(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return pages
 
 
-def scan_pages(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """``name, html`` of the page files with a prefix; '' for a file that is not readable text."""
+def scan_pages(
+    spark: SparkSession, root: str, prefix: str = "", observation: Observation | None = None
+) -> DataFrame:
+    """``name, html`` of the page files with a prefix; '' for a file that is not readable text.
+
+    Once the pages have been read, the ``observation`` tells how many files were ``unreadable``.
+    """
     pages = read_files(list_pages(spark, root, prefix), root, skip_unreadable=True)
+    if observation:
+        pages = pages.observe(observation, F.expr("count_if(content IS NULL) AS unreadable"))
     html = F.try_validate_utf8(F.col("content").cast("string"))
     return pages.select("name", F.coalesce(html, F.lit("")).alias("html"))
 
 
-def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def scan_lines(spark: SparkSession, pattern: str, range_bytes: int = 16 << 20) -> DataFrame:
     """``name, line`` for each line of the files that match a pattern like ``site/**/*.html``.
 
     ``*`` and ``?`` stay within a folder and ``**`` crosses folders. Names are relative to the
-    last folder before the first wildcard.
+    last folder before the first wildcard, which must exist. A large file is read by several tasks,
+    in ranges of ``range_bytes``.
     """
     fixed = re.split(r"[*?]", pattern)[0]
     root, prefix = posixpath.split(fixed)
@@ -180,7 +250,12 @@ def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:
     root = root or "."
     files = list_files(spark, root, prefix).where(F.col("name").rlike(rf"(?s)\A{regex}\z"))
     content = F.make_valid_utf8(F.col("content").cast("string"))
-    texts = read_files(files, root).select("name", content.alias("text"))
+    starts = F.expr(f"explode(sequence(0L, size_bytes, {range_bytes}L))")
+    ranges = files.withColumn("start", starts).selectExpr(
+        "name", "start", f"least(start + {range_bytes}, size_bytes) AS end", "end - start AS size_bytes"
+    )
+    read = partial(_read_contents, filesystem.qualified(spark, root), _read_lines, False)
+    texts = _read_spread(ranges.where("start < end"), read).select("name", content.alias("text"))
     return texts.select("name", F.explode(text.lines(F.col("text"))).alias("line"))
 
 

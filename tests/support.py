@@ -16,6 +16,8 @@ NOON = datetime(2025, 1, 31, 12, tzinfo=timezone.utc)
 
 def data_dir(scale: str) -> str:
     """The folder of the shared test tables at a scale such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

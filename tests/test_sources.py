@@ -1,12 +1,15 @@
 """Folders of files, exports and batch stores."""
 
 import csv
+import shutil
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from sitelens.sources import exports, files
+from sitelens.jobs.corpus_report import report_top_counts
+from sitelens.sources import exports, files, filesystem
 from sitelens.sources.merges import admit_new_rows, combine_with_stored
 from sitelens.sources.store import BatchStore, Table
 from tests.support import rows, table
@@ -53,7 +56,7 @@ def test_prefix_without_pages_is_an_error(spark, site, prefix):
 
 def test_file_that_vanishes_is_an_error_unless_skipped(spark, site):
     listed = spark.createDataFrame([("gone.html", 3)], "name string, size_bytes long")
-    assert rows(files.read_files(listed, site, skip_unreadable=True)) == [("gone.html", b"")]
+    assert rows(files.read_files(listed, site, skip_unreadable=True)) == [("gone.html", None)]
     with pytest.raises(PythonException, match="gone.html"):
         files.read_files(listed, site).collect()
 
@@ -148,3 +151,74 @@ def test_a_copy_is_recognised_however_late_it_comes(spark, tmp_path):
         with store.new_batch() as batch:
             admitted.append(rows(admit_new_rows(arriving, receipts, store, batch)))
     assert admitted == [[old, old], [new], [], [late]]
+
+
+def test_unreadable_pages_are_counted(spark, site, tmp_path):
+    (tmp_path / "my site/graph/broken.html").symlink_to(tmp_path / "nowhere")
+    scan = Observation()
+    assert ("graph/broken.html", "") in files.scan_pages(spark, site, "graph/", scan).collect()
+    assert scan.get == {"unreadable": 1}
+
+
+def test_a_passing_read_failure_is_retried(monkeypatch):
+    monkeypatch.setattr(files, "_RETRY_PAUSES", (0, 0))
+    failures = [OSError("slow down")] * 2
+
+    def read():
+        if failures:
+            raise failures.pop()
+        return b"page"
+
+    assert files._patiently(read) == b"page"
+
+
+@pytest.mark.parametrize("range_bytes", [1, 7, 100])
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path, range_bytes):
+    lines = ["", "é" * 90, "lone\rreturn", "", *map(str, range(200)), "last\r"]
+    (tmp_path / "big.html").write_bytes("\r\n".join(lines).encode())
+    scanned = files.scan_lines(spark, f"{tmp_path}/*.html", range_bytes)
+    found = rows(scanned.select("line", F.spark_partition_id()))
+    assert [line for line, _ in found] == sorted(lines) and len({task for _, task in found}) > 1
+
+
+def test_a_mistyped_folder_leaves_the_old_lists(spark, site, tmp_path):
+    report_top_counts(spark, f"{site}/**/a.html", str(tmp_path / "top"))
+    with pytest.raises(FileNotFoundError):
+        report_top_counts(spark, f"{site}s/**/a.html", str(tmp_path / "top"))
+    assert (tmp_path / "top/top_bigrams.txt").read_text() == "[('two two', 1)]\n"
+
+
+def test_a_half_copied_batch_is_hidden_until_the_writer_finishes_it(spark, tmp_path, monkeypatch):
+    log, store = Table("log", "id bigint"), BatchStore(spark, str(tmp_path))
+
+    def copy_one_file(_, source, target):
+        first = next(tmp_path.glob("_pending-*/log/part-*"))
+        (tmp_path / "batch-000000000000/log").mkdir(parents=True)
+        shutil.copy(first, tmp_path / "batch-000000000000/log")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "_move_missing", copy_one_file)
+        with store.new_batch() as batch:
+            batch.write(log, spark.range(8, numPartitions=4))
+    assert store.batches() == [] and rows(store.read(log)) == []
+    assert store.has(0) and rows(store.read(log)) == rows(spark.range(8))
+
+
+def test_compaction_changes_no_result_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
+    latest, store = Table("latest", "k int, v int", key=("k",)), BatchStore(spark, str(tmp_path))
+
+    def load(*content):
+        with store.new_batch() as batch:
+            batch.write(latest, spark.createDataFrame(content, latest.schema))
+
+    load((1, 1), (2, 1))
+    load((2, 2), (3, 2))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(filesystem, "_move_missing", lambda *_: 1 / 0)
+        store.compact(latest)
+    assert rows(store.read(latest)) == [(1, 1), (2, 2), (3, 2)]
+    store.compact(latest)
+    assert not any("batch-" in path for path in store.read(latest).inputFiles())
+    load((3, 3))
+    assert rows(store.read(latest)) == [(1, 1), (2, 2), (3, 3)]
