@@ -1,12 +1,4 @@
-"""How many links each page lies from the pages where visitors enter.
-
-The search keeps one row per page that is still open:
-
-``route``       the best ``depth`` and ``entry`` page found so far, or null
-``improved``    whether the last iteration changed the route
-``gate``        a page that every way to this one passes through; the page itself if none is known
-``gate_links``  the number of links from the gate to this page
-"""
+"""How many links each page lies from the pages where visitors enter."""
 
 from itertools import count
 
@@ -14,88 +6,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators.links import LinkGraph
-from sitelens.plans.lineage import Steps
+from sitelens.plans.lineage import Steps, materialize
 from sitelens.plans.skew import broadcast_if_few
 
-# Edges into settled pages are dropped each time the open pages have shrunk by this factor.
-_PRUNE_FACTOR = 8
+# The bulk of a site lies within a few links. What is still open at these levels is mostly chains.
+_SHORTCUT_LEVELS = {4**power for power in range(1, 16)}
+
 
+def _chain_links(edges: DataFrame) -> DataFrame:
+    """The links into pages with one or two ways in. A link back to a page's only parent is no way in."""
+    only_parents = edges.groupBy("dst").agg(F.expr("IF(count(*) = 1, min(src), NULL) AS src")).dropna()
+    backwards = only_parents.selectExpr("dst AS src", "src AS dst")
+    ways_in = (
+        edges.join(backwards, ["src", "dst"], "left_anti")
+        .groupBy("dst")
+        .agg(F.expr("IF(count(*) <= 2, array_distinct(array(min(src), max(src))), NULL) AS sources"))
+    )
+    return materialize(ways_in.selectExpr("explode(sources) AS src", "dst"))
 
-def _extended(route: str, links: str) -> str:
-    """SQL for a route that goes on for some more links."""
-    longer = f"named_struct('depth', {route}.depth + {links}, 'entry', {route}.entry)"
-    return f"IF({route} IS NULL, NULL, {longer})"
 
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """``src, dst, links``: real walks of 2, 4, 8... links along one-way and two-way chains.
 
-def _start(graph: LinkGraph, entries: DataFrame) -> DataFrame:
-    """Entry pages have a route. A page with a single linking page has that page as its gate."""
-    only_parents = (
-        graph.edges.groupBy(F.col("dst").alias("id"))
-        .agg(F.expr("IF(count(*) = 1, min(src), NULL) AS parent"))
-        .where("parent IS NOT NULL")
+    On a chain, a walk that never turns back can come to a link from only one other. Each pass doubles
+    how far before a link ``src, dst`` the link ``far_src, far_dst`` lies.
+    """
+    steps, chains = Steps(edges.sparkSession, "shortcuts", keep_all=True), _chain_links(edges)
+    before = chains.selectExpr("src AS far_src", "dst AS src")
+    jumps = (
+        chains.join(before, "src")
+        .where("far_src != dst")
+        .groupBy("src", "dst")
+        .agg(F.expr("IF(count(*) = 1, min(far_src), NULL) AS far_src"), F.col("src").alias("far_dst"))
+        .dropna()
     )
-    return (
-        graph.nodes.join(entries.selectExpr("name", "true AS is_entry"), "name", "left")
-        .join(only_parents, "id", "left")
-        .selectExpr(
-            "id",
-            "IF(is_entry, named_struct('depth', 0L, 'entry', id), NULL) AS route",
-            "is_entry IS NOT NULL AS improved",
-            "coalesce(parent, id) AS gate",
-            "IF(parent IS NULL, 0L, 1L) AS gate_links",
+    longest = chains.count()
+    for links in (2**power for power in count()):
+        jumps, found = steps.save(jumps.withColumn("links", F.lit(links).cast("long")), size=F.count("*"))
+        if not found["size"] or 2 * links > longest:
+            return steps.read_all().where("links > 1").selectExpr("far_dst AS src", "dst", "links")
+        further = jumps.drop("links").toDF("far_src", "far_dst", "next_src", "next_dst")
+        jumps = jumps.join(further, ["far_src", "far_dst"]).selectExpr(
+            "src", "dst", "next_src AS far_src", "next_dst AS far_dst"
         )
-    )
 
 
-def _advance(state: DataFrame, news: int, edges: DataFrame, level: int, pages: int) -> DataFrame:
-    """Offer the ``news`` improved routes to the pages that are not settled at this level."""
-    improved = state.where("improved").selectExpr("id AS src", f"{_extended('route', '1')} AS offer")
-    offers = edges.join(broadcast_if_few(improved, news), "src").groupBy(F.col("dst").alias("id"))
-    gates = state.selectExpr(
-        "id AS gate", "route AS gate_route", "gate AS next_gate", "gate_links AS next_links"
-    )
-    best = f"least(route, offer, {_extended('gate_route', 'gate_links')})"
-    # A way longer than the graph has pages runs in a ring.
-    moves = f"gate_route IS NULL AND gate_links + next_links < {pages}"
-    return (
-        state.where(f"route IS NULL OR route.depth > {level}")
-        .join(gates, "gate", "left")
-        .join(offers.agg(F.min("offer").alias("offer")), "id", "left")
-        .selectExpr(
-            "id",
-            f"NOT ({best} <=> route) AS improved",
-            f"{best} AS route",
-            f"IF({moves}, next_gate, gate) AS gate",
-            f"IF({moves}, gate_links + next_links, gate_links) AS gate_links",
-        )
-    )
+def _open_edges(edges: DataFrame, routes: DataFrame, level: int) -> DataFrame:
+    """The edges that can still give a page its route once all within ``level`` links have theirs."""
+    settled = routes.where(f"route.depth <= {level}").selectExpr("id AS dst")
+    return materialize(edges.join(settled, "dst", "left_anti").select("src", "dst"))
 
 
 def link_depth(graph: LinkGraph, entries: DataFrame) -> DataFrame:
     """``name, depth, entry_page``: the fewest links from one of the distinct ``entries(name)``.
 
-    ``entry_page`` is the least name at that distance; both are null for an unreachable page.
-    The search is breadth-first, and pages leave its state once their depth is certain. A page
-    that can only be reached through a gate page takes its route straight from there. Gates
-    double their reach each iteration, so a chain of n pages takes about log n iterations.
+    ``entry_page`` is the least name at that distance; both are null for an unreachable page. The
+    search is breadth-first, and an iteration stores only the routes that it improves. If it goes on
+    for long, it adds shortcuts, so that a chain of n pages takes some log n iterations.
     """
-    spark = graph.nodes.sparkSession
-    levels, pruned = Steps(spark, "depth", keep_all=True), Steps(spark, "open-edges")
-    state, edges = _start(graph, entries), graph.edges
-    pages = size_when_pruned = graph.nodes.count()
+    routes, edges = Steps(graph.nodes.sparkSession, "depth", keep_all=True), graph.edges
+    walks = edges.selectExpr("src", "dst", "1L AS links")
+    news = graph.nodes.join(entries, "name", "left_semi").selectExpr(
+        "id", "struct(0L AS depth, id AS entry) AS route"
+    )
     for level in count():
-        state, step = levels.save(
-            state.withColumn("level", F.lit(level)), size=F.count("*"), news=F.count_if("improved")
-        )
-        if not step["news"]:
+        news, found = routes.save(news, size=F.count("*"))
+        if not found["size"]:
             break
-        if step["size"] * _PRUNE_FACTOR <= size_when_pruned:
-            edges = pruned.store(edges.join(state.selectExpr("id AS dst"), "dst", "left_semi"))
-            size_when_pruned = step["size"]
-        state = _advance(state, step["news"], edges, level, pages)
+        if level in _SHORTCUT_LEVELS:
+            edges = _open_edges(edges, routes.read_all(), level)
+            walks = edges.selectExpr("src", "dst", "1L AS links").union(_shortcuts(edges))
+        offers = (
+            walks.join(broadcast_if_few(news, found["size"]), F.expr("src = id"))
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.expr("min(struct(route.depth + links AS depth, route.entry AS entry)) AS route"))
+        )
+        known = routes.read_all().toDF("page", "known")
+        news = offers.join(known, F.expr("id = page AND known <= route"), "left_anti")
     reached = (
-        levels.read_all()
-        .where(f"level = least(route.depth, {level}) AND route IS NOT NULL")
+        routes.read_all()
+        .groupBy("id")
+        .agg(F.min("route").alias("route"))
         .select("id", "route.*")
         .join(graph.nodes.selectExpr("id AS entry", "name AS entry_page"), "entry")
     )

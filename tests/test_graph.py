@@ -102,6 +102,8 @@ def test_stopped_pagerank_goes_on_from_its_last_iteration(spark, tmp_path, monke
     assert trace[-1][2] == pytest.approx(0.380024501)
     assert_same_rows(rows(spark.read.parquet(f"{output}/ranks")), rows(unbroken.ranks.drop("weight")))
     assert_same_rows(rows(resumable_pagerank.run_pagerank(pages, output)), trace)
+    with pytest.raises(FileExistsError, match="was begun with"):
+        resumable_pagerank.run_pagerank(pages, output, damping=0.5)
 
 
 def test_degree_quantiles_are_interpolated(spark):
@@ -153,3 +155,12 @@ def test_long_chains_and_rings_take_few_iterations(spark, stored_steps):
     expected = [(page, page, 1, False) if page < "r" else (page, "r0000", size, True) for page in site]
     assert rows(components.rank_traps(graph)) == expected
     assert len(stored_steps) < size / 5
+
+
+def test_pagination_with_previous_and_next_links_takes_few_iterations(spark, stored_steps):
+    size = 1000
+    site = {f"list{n:04}": [f"list{n - 1:04}", f"list{n + 1:04}", f"post{n:04}", "home"] for n in range(size)}
+    site |= {f"post{n:04}": [f"list{n:04}", "home"] for n in range(size)} | {"home": ["list0000"]}
+    found = depth.link_depth(graph_of(spark, site), spark.createDataFrame([("home",)], "name string"))
+    assert [row[1] for row in rows(found)] == [*range(size + 1), *range(2, size + 2)]
+    assert len(stored_steps) < 40
