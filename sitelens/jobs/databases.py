@@ -12,7 +12,7 @@ from sitelens.operators.clients import with_request_totals
 from sitelens.sources.database import (
     Database,
     append_table,
-    create_index,
+    ensure_index,
     ensure_table,
     key_range,
     read_sql,
@@ -34,14 +34,12 @@ def export_requests(store: BatchStore, database: Database, first_batch: int = 0)
 
 def load_clients(database: Database, clients: DataFrame, ips: DataFrame, requests: DataFrame) -> None:
     """Append to the tables ``ips``, ``clients`` and ``requests``."""
-    for rows, table, key in ((ips, "ips", "ip_id"), (clients, "clients", "client_id")):
+    keys = {"ips": "ip_id", "clients": "client_id", "requests": "request_id"}
+    for rows, (table, key) in zip((ips, clients, requests), keys.items()):
         ensure_table(rows, database, table, key)
         append_table(rows, database, table, key)
-    is_new = ensure_table(requests, database, "requests", "request_id")
-    append_table(requests, database, "requests", "request_id")
-    if is_new:
-        # For the counts of extract_clients. It is quicker to build once the rows are in.
-        create_index(requests.sparkSession, database, "requests", "client_id")
+    # For the counts of extract_clients. It is quicker to build once the rows are in.
+    ensure_index(requests.sparkSession, database, "requests", "client_id")
 
 
 def extract_clients(spark: SparkSession, database: Database) -> DataFrame:
