@@ -9,8 +9,9 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.jobs import (
@@ -31,25 +32,28 @@ from sitelens.session import session_builder
 from sitelens.sources import files
 from sitelens.sources.database import Database
 from sitelens.sources.store import BatchStore
-from sitelens.sources.tables import read_table, table_path
-from sitelens.streaming import topic
+from sitelens.sources.tables import read_table, stream_table, table_path
+from sitelens.streaming import monitors, pages, requests, sessions, topic
 from sitelens.streaming.catalog import STREAMS
 
+# A command with a parameter of this type gets the database options.
+Connect = Callable[[str], Database]
+
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def _database(url: str) -> Database:
+def _database(url: str, jdbc_class: str, connections: int) -> Database:
     """Credentials come from the environment, which keeps them out of process lists."""
     variables = {"user": "SITELENS_DB_USER", "password": "SITELENS_DB_PASSWORD"}
     options = {option: os.environ[name] for option, name in variables.items() if name in os.environ}
-    return Database(url, options)
+    return Database(url, options | ({"driver": jdbc_class} if jdbc_class else {}), connections)
 
 
-def _clients(spark: SparkSession, source: str) -> DataFrame:
+def _clients(spark: SparkSession, source: str, connect: Connect) -> DataFrame:
     if source.startswith("jdbc:"):
-        return databases.extract_clients(spark, _database(source))
+        return databases.extract_clients(spark, connect(source))
     return models.read_clients(spark, source)
 
 
@@ -65,12 +69,15 @@ def _print_evaluation(evaluation: models.Evaluation) -> None:
 
 def import_pages(spark: SparkSession, folder: str, data_dir: str, prefix: str = "") -> None:
     """Turn a folder of .html files into the web_pages table of a data folder."""
-    files.scan_pages(spark, folder, prefix).write.parquet(table_path(data_dir, "web_pages"))
+    scan = Observation()
+    files.scan_pages(spark, folder, prefix, scan).write.parquet(table_path(data_dir, "web_pages"))
+    print(f"Unreadable pages: {scan.get['unreadable']}")
 
 
 def import_objects(spark: SparkSession, folder: str, data_dir: str) -> None:
     """Turn a folder of served files into the bucket_objects table of a data folder."""
-    objects = files.scan_objects(spark, folder).select("name", "content")
+    # In sorted files, a lookup of a few names skips the pages that hold the others.
+    objects = files.scan_objects(spark, folder).select("name", "content").sortWithinPartitions("name")
     objects.write.parquet(table_path(data_dir, "bucket_objects"))
 
 
@@ -90,8 +97,11 @@ def rank_pages(
     tolerance: float = pagerank.TOLERANCE,
 ) -> None:
     """Write the PageRank of a folder of pages, resuming a stopped run with the same output."""
-    pages = files.scan_pages(spark, folder, prefix)
-    trace = resumable_pagerank.run_pagerank(pages, output, damping, tolerance)
+    scan, is_resumed = Observation(), BatchStore(spark, output).has(0)
+    site = files.scan_pages(spark, folder, prefix, scan)
+    trace = resumable_pagerank.run_pagerank(site, output, damping, tolerance)
+    if not is_resumed:
+        print(f"Unreadable pages: {scan.get['unreadable']}")
     for iteration, change, total in sorted(trace.collect()):
         print(f"{iteration:>3}  change {change:.6f}  rank left {total:.6f}")
 
@@ -121,15 +131,17 @@ def normalize(spark: SparkSession, data_dir: str, logged: str, output: str) -> N
     normalization.normalize_requests(requests, read_table(spark, data_dir, "income_ranges"), output)
 
 
-def export_requests(spark: SparkSession, logged: str, url: str, first_batch: int = 0) -> None:
+def export_requests(
+    spark: SparkSession, logged: str, url: str, connect: Connect, first_batch: int = 0
+) -> None:
     """Append the requests and failures that log-requests wrote to a JDBC database."""
-    databases.export_requests(BatchStore(spark, logged), _database(url), first_batch)
+    databases.export_requests(BatchStore(spark, logged), connect(url), first_batch)
 
 
-def export_clients(spark: SparkSession, data_dir: str, url: str) -> None:
+def export_clients(spark: SparkSession, data_dir: str, url: str, connect: Connect) -> None:
     """Append the three client tables to a JDBC database."""
     tables = _tables(spark, data_dir, "site_clients", "ips", "client_requests")
-    databases.load_clients(_database(url), *tables)
+    databases.load_clients(connect(url), *tables)
 
 
 def merge_addresses(spark: SparkSession, data_dir: str, output: str) -> None:
@@ -137,11 +149,13 @@ def merge_addresses(spark: SparkSession, data_dir: str, output: str) -> None:
     upserts.merge_addresses(*_tables(spark, data_dir, "ips", "request_log"), BatchStore(spark, output))
 
 
-def merge_traffic(spark: SparkSession, data_dir: str, output: str, until: str = "") -> None:
-    """Merge the log's arrival days, up to an ISO date, into the daily traffic table."""
+def merge_traffic(
+    spark: SparkSession, data_dir: str, output: str, since: str = "", until: str = ""
+) -> None:
+    """Merge the log's requests that it does not count yet into the daily traffic table."""
     log = read_table(spark, data_dir, "request_log")
-    last_day = date.fromisoformat(until) if until else None
-    upserts.merge_daily_traffic(log, BatchStore(spark, output), last_day)
+    days = (date.fromisoformat(day) if day else None for day in (since, until))
+    upserts.merge_daily_traffic(log, BatchStore(spark, output), *days)
 
 
 def subscribe(
@@ -158,23 +172,39 @@ def stream(spark: SparkSession, job: str, data_dir: str, output: str, interval:
     STREAMS[job].start(data_dir, BatchStore(spark, output), interval or None).awaitTermination()
 
 
+def ingest(
+    spark: SparkSession, data_dir: str, output: str, url: str, connect: Connect, interval: str = ""
+) -> None:
+    """Run the ingest stream, and append its requests and failures to a JDBC database as they come."""
+    log, store = stream_table(spark, data_dir, "request_log"), BatchStore(spark, output)
+    objects = read_table(spark, data_dir, "bucket_objects")
+    requests.ingest_requests(log, objects, store, interval or None, connect(url)).awaitTermination()
+
+
+def compact(spark: SparkSession, table: str, output: str) -> None:
+    """Write the current rows of a keyed table, so that reading it skips those that were replaced."""
+    BatchStore(spark, output).compact(_KEYED_TABLES[table])
+
+
 def predict_income(
     spark: SparkSession,
     source: str,
     output: str,
+    connect: Connect,
     model: str = "neighbours",
     neighbours: int = income.NEIGHBOURS,
 ) -> None:
     """Train and evaluate an income model on the clients of a data folder or JDBC URL."""
+    people = _clients(spark, source, connect)
     if model == "boosting":
-        _print_evaluation(models.run_income_boosting(_clients(spark, source), output))
+        _print_evaluation(models.run_income_boosting(people, output))
     else:
-        _print_evaluation(models.run_income_neighbours(_clients(spark, source), output, neighbours))
+        _print_evaluation(models.run_income_neighbours(people, output, neighbours))
 
 
-def predict_country(spark: SparkSession, source: str, output: str) -> None:
+def predict_country(spark: SparkSession, source: str, output: str, connect: Connect) -> None:
     """Train and evaluate the country model on the clients of a data folder or JDBC URL."""
-    pairs = clients.ip_country_pairs(_clients(spark, source))
+    pairs = clients.ip_country_pairs(_clients(spark, source, connect))
     _print_evaluation(models.run_country_forest(pairs, output))
 
 
@@ -210,17 +240,33 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
     merge_traffic,
     subscribe,
     stream,
+    ingest,
+    compact,
     predict_income,
     predict_country,
     model_from_log,
     query,
 )
+_KEYED_TABLES = {
+    table.name: table
+    for table in (
+        upserts.IP_DIRECTORY,
+        upserts.DAILY_TRAFFIC,
+        monitors.ERROR_WINDOWS,
+        monitors.ALERTS,
+        pages.CORPUS_COUNTS,
+        sessions.SESSIONS,
+        topic.HOURLY_COUNTS,
+        topic.DELIVERY_CHECKS,
+    )
+}
 _CHOICES = {
     "profile": list(handlers.PROFILES),
     "clock": ["now", "published"],
     "model": ["neighbours", "boosting"],
     "name": list(QUERIES),
     "job": list(STREAMS),
+    "table": list(_KEYED_TABLES),
 }
 _HELP = {
     "folder": "a folder of files, on any file system",
@@ -237,13 +283,20 @@ _HELP = {
     "damping": "the share of rank that follows links",
     "tolerance": "stop once the summed change is below this",
     "first_batch": "skip the batches before this one",
-    "until": "the last complete arrival day",
+    "since": "the first arrival day to look at, as an ISO date",
+    "until": "the last arrival day to look at, as an ISO date",
     "interval": "keep running with a micro-batch this often, like '10 minutes'",
     "neighbours": "how many neighbours vote",
 }
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.annotation is Connect:
+        command.add_argument("--jdbc-class", default="", help="the JDBC class, if the URL does not tell")
+        command.add_argument(
+            "--connections", type=int, default=Database.connections, help="how many to open at a time"
+        )
+        return
     name, required = parameter.name, parameter.default is parameter.empty
     flag = name if required else f"--{name.replace('_', '-')}"
     text = "one of: %(choices)s" if name in _CHOICES else _HELP[name]
@@ -274,6 +327,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     arguments = vars(_parser().parse_args(argv))
+    if "connections" in arguments:
+        settings = {name: arguments.pop(name) for name in ("jdbc_class", "connections")}
+        arguments["connect"] = partial(_database, **settings)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sitelens").setLevel(logging.INFO)
     try:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.operators import corpus, degrees, links
 from sitelens.plans.lineage import materialize
+from sitelens.plans.skew import narrow
 from sitelens.sources.store import Batch, BatchStore, Table
 from sitelens.streaming.runner import start_aggregate, start_batches
 
@@ -23,35 +24,49 @@ def count_corpus(files: DataFrame, store: BatchStore, interval: str | None = Non
     return start_aggregate(counts, store, CORPUS_COUNTS, "update", interval)
 
 
+def _waiting_links(store: BatchStore) -> DataFrame:
+    return store.read(EARLY_LINKS).join(store.read(NODES).toDF("dst"), "dst", "left_anti")
+
+
 def grow_link_graph(
     files: DataFrame,
     store: BatchStore,
     prefix: str = links.GRAPH_PREFIX,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append to ``NODES`` and ``EDGES``. An edge is written when the later of its pages arrives."""
+    """Append to ``NODES`` and ``EDGES``. An edge is written when the later of its pages arrives.
+
+    Stored pages and early links that a micro-batch does not name are dropped at the scan. Whenever one
+    of those tables has doubled it is compacted: sorted, so that scans can skip most of it, and without
+    the links that have become edges.
+    """
 
     def write(rows: DataFrame, batch: Batch) -> None:
         pages = materialize(rows)
         arrived = batch.write(NODES, pages)
-        known = store.read(NODES).union(arrived).selectExpr("name AS dst", "true AS known")
         candidates = links.candidate_edges(pages).where(links.is_page_name(F.col("dst"), prefix))
+        nodes, early = store.read(NODES), store.read(EARLY_LINKS)
+        if store.batches():
+            nodes = narrow(nodes, candidates.selectExpr("dst AS name"))
+            early = narrow(early, arrived.toDF("dst"))
+        known = nodes.union(arrived).selectExpr("name AS dst", "true AS known")
         candidates = materialize(candidates.join(known, "dst", "left"))
-        completed = store.read(EARLY_LINKS).join(arrived.toDF("dst"), "dst", "left_semi")
+        completed = early.join(arrived.toDF("dst"), "dst", "left_semi")
         batch.write(EDGES, candidates.where("known").drop("known").unionByName(completed))
         batch.write(EARLY_LINKS, candidates.where("known IS NULL"))
 
+    def compact(_: int) -> None:
+        if store.is_overgrown(NODES):
+            store.compact(NODES, store.read(NODES).orderBy("name"))
+        if store.is_overgrown(EARLY_LINKS):
+            store.compact(EARLY_LINKS, _waiting_links(store).orderBy("dst"))
+
     targets = links.link_targets(links.select_pages(files, prefix))
-    return start_batches(targets, store, write, interval)
+    return start_batches(targets, store, write, interval, then=compact)
 
 
 def read_graph_status(store: BatchStore) -> DataFrame:
     """``name, out_degree, in_degree, waiting_links`` for every page that has arrived."""
-    nodes = store.read(NODES)
-    waiting = (
-        store.read(EARLY_LINKS)
-        .join(nodes.toDF("dst"), "dst", "left_anti")
-        .groupBy(F.col("src").alias("name"))
-        .agg(F.count("*").alias("waiting_links"))
-    )
-    return degrees.page_degrees(nodes, store.read(EDGES)).join(waiting, "name", "left").fillna(0)
+    waiting = _waiting_links(store).groupBy("src").count().toDF("name", "waiting_links")
+    counted = degrees.page_degrees(store.read(NODES), store.read(EDGES))
+    return counted.join(waiting, "name", "left").fillna(0)

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.functions import times
 from sitelens.operators.handlers import unique_requests
-from sitelens.plans.lineage import materialize, measured
+from sitelens.plans.lineage import measured
+from sitelens.plans.skew import narrow
+from sitelens.sources import filesystem
 from sitelens.sources.merges import REQUEST_RECEIPTS
 from sitelens.sources.store import Batch, BatchStore, Table
 from sitelens.streaming.runner import start_batches
@@ -25,8 +27,7 @@ SESSIONS = Table(
     key=("client_ip", "session_start"),
     clock="unix_micros(session_end)",
 )
-# Whenever a visit changes, all of its distinct paths are filed under its last slot. So recent
-# batches hold the whole of a recent visit, however long ago it began.
+# A path is filed once per visit. Its slot stays the visit's even if a late request moves the start.
 SESSION_PATHS = Table(
     "session_paths", "client_ip string, session_start timestamp, slot bigint, path string", clock="slot"
 )
@@ -50,18 +51,21 @@ def _spans(requests: DataFrame, sessions: DataFrame) -> DataFrame:
         F.lit(True).alias("changed"),
     )
     stored = sessions.selectExpr(
-        "client_ip", "session_start AS start", "session_end AS end", "requests", "false AS changed"
+        "client_ip", "session_start AS start", "session_end AS end", "requests", "false AS changed", "paths"
     )
-    return new.drop("slot").unionByName(stored)
+    return new.drop("slot").unionByName(stored, allowMissingColumns=True)
 
 
 def _chain(spans: DataFrame, gap: int) -> DataFrame:
-    """The visits that hold a new span, and an empty row for each stored visit that they absorb."""
+    """The visits that hold a new span, and an empty row for each stored visit that they absorb.
+
+    ``parts`` counts the stored visits in a visit, and ``paths`` adds up theirs.
+    """
     in_order = Window.partitionBy("client_ip").orderBy("start", "changed")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = times.micros_between(covered, F.col("start")) <= gap
-    visit = "struct(session_start, end, requests, changed)"
-    absorbed = "struct(start AS session_start, end, NULL AS requests, true AS changed)"
+    visit = "struct(session_start, end, requests, changed, paths)"
+    absorbed = "struct(start AS session_start, end, NULL AS requests, true AS changed, NULL AS paths)"
     parts = f"IF(NOT changed AND start > session_start, array({visit}, {absorbed}), array({visit}))"
     return (
         spans.withColumn("opens", F.when(continues, None).otherwise(F.col("start")))
@@ -72,6 +76,8 @@ def _chain(spans: DataFrame, gap: int) -> DataFrame:
             F.max("end").alias("session_end"),
             F.sum("requests").alias("requests"),
             F.max("changed").alias("changed"),
+            F.sum("paths").alias("paths"),
+            F.count("paths").alias("parts"),
         )
         .where("changed")
     )
@@ -83,15 +89,42 @@ def _paths_of(visits: DataFrame, slot_paths: DataFrame, gap: int) -> DataFrame:
     return (
         visits.withColumn("slot", F.explode(F.sequence(first, last)))
         .join(slot_paths, ["client_ip", "slot"])
-        .select(*SESSIONS.key, last.alias("slot"), "path")
-        .distinct()
+        .groupBy(*SESSIONS.key, "path")
+        .agg(F.max("slot").alias("slot"))
+    )
+
+
+def _with_count(visits: DataFrame, paths: DataFrame, name: str) -> DataFrame:
+    counts = paths.groupBy(*SESSIONS.key).agg(F.count("*").alias(name))
+    return visits.join(counts, list(SESSIONS.key), "left")
+
+
+def _write_visits(visits: DataFrame, requests: DataFrame, gap: int, store: BatchStore, batch: Batch) -> None:
+    """File the paths that are new to their visit, and add their number to its running count."""
+    visits, found = measured(
+        visits,
+        since=F.min(F.when(F.col("parts") > 0, times.time_slot(F.col("session_start"), gap))),
+        joined=F.count_if(F.col("parts") > 1),
     )
+    current = _without_absorbed(visits)
+    filed = store.read_since(SESSION_PATHS, found["since"]).drop("session_start")
+    fresh = _paths_of(current, requests, gap)
+    if found["since"] is not None:
+        seen = _paths_of(current, narrow(filed, requests.select("path", "client_ip")), gap)
+        fresh = fresh.join(seen, [*SESSIONS.key, "path"], "left_anti")
+    if found["joined"]:
+        # Visits that a late request has joined may share paths, so theirs are counted anew.
+        visits = _with_count(visits, _paths_of(visits.where("parts > 1"), filed, gap), "united")
+        visits = visits.withColumn("paths", F.coalesce("united", "paths"))
+    visits = _with_count(visits, batch.write(SESSION_PATHS, fresh), "added")
+    batch.write(SESSIONS, visits.withColumn("paths", F.expr("coalesce(paths + added, paths, added)")))
 
 
 def track_sessions(
     log: DataFrame, store: BatchStore, gap_minutes: int = 30, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``SESSIONS``. A longer pause than the gap ends a visit; a late row may join two."""
+    filesystem.pin_parameters(store.spark, store.root, gap_minutes=gap_minutes)
     gap = gap_minutes * times.MINUTE
     slot = times.time_slot(F.col("ts"), gap)
 
@@ -99,15 +132,9 @@ def track_sessions(
         requests, reach = measured(
             unique_requests(rows, "client_ip", "ts", "path").withColumn("slot", slot),
             time=F.min(F.unix_micros("ts")) - gap,
-            slot=F.min("slot") - 1,
         )
         recent = _without_absorbed(store.read_since(SESSIONS, reach["time"]))
-        visits = materialize(_chain(_spans(requests, recent), gap))
-        recent_paths = store.read_since(SESSION_PATHS, reach["slot"]).drop("session_start")
-        slot_paths = recent_paths.union(requests.select(recent_paths.columns))
-        paths = batch.write(SESSION_PATHS, _paths_of(_without_absorbed(visits), slot_paths, gap))
-        counts = paths.groupBy(*SESSIONS.key).agg(F.count("*").alias("paths"))
-        batch.write(SESSIONS, visits.join(counts, list(SESSIONS.key), "left"))
+        _write_visits(_chain(_spans(requests, recent), gap), requests, gap, store, batch)
 
     needed = log.select(*REQUEST_RECEIPTS.columns, "client_ip", "ts", "path")
     return start_batches(needed, store, write, interval, REQUEST_RECEIPTS)

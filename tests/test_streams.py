@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from sitelens.jobs import models
+from sitelens.jobs import databases, models
 from sitelens.jobs.request_handling import TOPIC
-from sitelens.jobs.request_logging import log_requests
+from sitelens.jobs.request_logging import FAILED_REQUESTS, REQUESTS, log_requests
 from sitelens.operators import clients, messages
 from sitelens.queries import requests_sql, streams_sql
 from sitelens.sources import filesystem
+from sitelens.sources.database import append_table, read_sql
 from sitelens.sources.store import BatchStore
 from sitelens.sources.tables import read_table, stream_table
 from sitelens.streaming import monitors, pages, requests, sessions, topic
@@ -250,3 +251,42 @@ def test_running_stream_keeps_up_and_cleans_its_scratch(spark, site):
         running.stop()
     site.check(sessions.read_sessions(site.store), streams_sql.VISITOR_SESSIONS_STREAM)
     assert set(scratch.glob("sitelens-*/*")) == before
+
+
+def test_an_endless_visit_writes_only_its_new_paths(site):
+    for number in range(10):
+        # Each load has 20 new paths and repeats the 20 of the load before.
+        load = [request(100 * number + n, 1500 * number + n, path=f"/{20 * number + n}") for n in range(40)]
+        odd_tables.append(site.input, "request_log", load)
+        sessions.track_sessions(site.log, site.store).awaitTermination()
+    written = [site.store.read(sessions.SESSION_PATHS, [number]).count() for number in range(10)]
+    assert written == [40, *[20] * 9]
+    assert [row[3:] for row in rows(sessions.read_sessions(site.store))] == [(400, 220)]
+
+
+def test_links_that_became_edges_are_retired(site):
+    for number in range(4):
+        html = f'<a href="graph/{number + 1}.html"> <a href="graph/never.html">'
+        odd_tables.append(site.input, "web_pages", [{"name": f"graph/{number}.html", "html": html}])
+        pages.grow_link_graph(site.pages, site.store).awaitTermination()
+    assert ("graph/0.html", "graph/1.html") not in rows(site.store.read(pages.EARLY_LINKS))
+    site.check(pages.read_graph_status(site.store), streams_sql.LINK_GRAPH_STREAM)
+
+
+def test_ingest_reaches_the_database_once_despite_a_stop_between_its_tables(spark, site, database):
+    def start():
+        return requests.ingest_requests(site.log, site.objects, site.store, database=database)
+
+    def append_and_stop(*arguments):
+        append_table(*arguments)
+        raise InterruptedError
+
+    site.arrive(0)
+    with site.monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        patch.setattr(databases, "append_table", append_and_stop)
+        start().awaitTermination()
+    site.arrive(1)
+    start().awaitTermination()
+    for table in (REQUESTS, FAILED_REQUESTS):
+        stored = read_sql(spark, database, f"SELECT * FROM {table.name}", "request_id", None)
+        assert rows(stored) == rows(site.store.read(table)) != []
