@@ -90,12 +90,12 @@ def _cuts(sized: DataFrame, recipe: Recipe) -> DataFrame:
     keyed = sized.where("size > 0").groupBy("source", "key")
     keyed = materialize(keyed.agg(F.sum("size").alias("size"), F.count("*").alias("copies")))
     placed, sources = _by_source(with_total_before(keyed, ["source", "key"], "size", "before"), sources)
+    columns = ["of_source AS source", "source_size", "target", "epochs"]
     cuts = placed.where("before <= cut AND cut < before + size").selectExpr(
-        "source", "source_size", "target", "epochs", "key AS cut_key", "(cut - before) DIV copies AS cut_words"
-    )
-    return cuts.union(
-        sources.where("source_size = 0").selectExpr("of_source", "source_size", "target", "0L", "0L", "0L")
+        *columns, "key AS cut_key", "(cut - before) DIV copies AS cut_words"
     )
+    wordless = sources.where("source_size = 0").selectExpr(*columns)
+    return cuts.unionByName(wordless, allowMissingColumns=True)
 
 
 def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -57,7 +57,8 @@ def test_unseen_texts_get_their_language(spark, dictionaries):
 
 def test_the_whole_text_decides_not_its_start(spark, dictionaries):
     text = f"{speech(77, 2000, 'aa')} {speech(78, 8000, 'cc')}"
-    assert identify_languages(spark.createDataFrame([(1, text)], DOCS), dictionaries).first().lang_pred == "cc"
+    docs = spark.createDataFrame([(1, text)], DOCS)
+    assert identify_languages(docs, dictionaries).first().lang_pred == "cc"
 
 
 def test_texts_without_letters_or_a_margin_are_rejected(spark, dictionaries):

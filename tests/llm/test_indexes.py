@@ -75,8 +75,8 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 @quick
 @given(st.lists(st.integers(0, 12), max_size=60), st.integers(1, 9), st.integers(1, 9))
 def test_regrouping_splits_no_key(keys, batch_size, size):
-    table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    parts = [part["key"].to_pylist() for part in arrays.whole_groups(table.to_batches(batch_size), "key", size)]
+    batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(batch_size)
+    parts = [part["key"].to_pylist() for part in arrays.whole_groups(batches, "key", size)]
     assert sum(parts, []) == sorted(keys)
     assert sum(len(set(part)) for part in parts) == len(set(keys))
     assert all(part.index(part[-1]) < size for part in parts)

@@ -105,7 +105,8 @@ def test_empty_tables_give_no_rows(spark):
 def test_components_do_not_depend_on_how_much_one_task_takes(spark, links_per_task):
     rng = random.Random(0)
     links = [(n, n + 1) for n in range(100)] + [tuple(rng.sample(range(101, 300), 2)) for _ in range(110)]
-    labels = dict(connected_components(spark.createDataFrame(links, "src long, dst long"), links_per_task).collect())
+    table = spark.createDataFrame(links, "src long, dst long")
+    labels = dict(connected_components(table, links_per_task).collect())
     expected = components(300, links)
     assert set(labels) == {node for link in links for node in link}
     assert all(expected[node] == expected[label] for node, label in labels.items())
