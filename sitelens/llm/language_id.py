@@ -6,6 +6,7 @@ is in the language whose dictionary makes it smallest.
 
 import string
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -25,6 +26,7 @@ _PART_BYTES = 1024
 # Zstandard stores a few words as they are unless coding saves much. This ending sees that it does.
 _FILLER = bytes(64)
 _LEVEL = 5
+_SHORTEST_EXCERPT = 128
 
 
 def _has_letter(text: Column) -> Column:
@@ -37,30 +39,35 @@ def _normalize(text: str) -> bytes:
 
 def train_dictionaries(
     docs: DataFrame,
-    sample_docs: int = 1000,
+    sample_docs: int = 2000,
     dictionary_bytes: int = 256 << 10,
     model_bytes: int = 32 << 20,
+    max_languages: int = 1000,
 ) -> dict[str, bytes]:
-    """One dictionary per ``lang``, from rows that have one and a letter in their ``text``.
+    """One dictionary per ``lang``, commonest first, from rows that have one and a letter in ``text``.
 
-    At most ``sample_docs`` texts per language are drawn by hash, and each gives an excerpt from its
-    middle. A dictionary has at most ``dictionary_bytes``, and less if all of them together would
-    exceed ``model_bytes``; that bounds what is collected and broadcast. Commoner languages come first.
+    Up to ``sample_docs`` distinct texts of each of the ``max_languages`` commonest languages are drawn
+    by hash. Each gives an equal excerpt, so a dictionary holds no passage that would decide a text on
+    its own. It has at most ``dictionary_bytes``, and less if all together would exceed ``model_bytes``,
+    which thus bounds what is collected and broadcast.
     """
-    labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).where("lang IS NOT NULL")
-    languages = labelled.groupBy("lang").count().collect()
-    size = max(8, min(dictionary_bytes, model_bytes // max(len(languages), 1)))
-    drawn = max(1, min(sample_docs, 4 * size // _PART_BYTES))
-    middle = F.greatest((F.length("text") - _PART_BYTES) / 2, F.lit(1)).cast("int")
-    excerpts = labelled.where(_has_letter(F.col("text"))).select(
-        "lang", F.xxhash64("text").alias("draw"), F.substring("text", middle, _PART_BYTES).alias("text")
-    )
-    # Copies are merged, or one much-copied text could fill a language's whole sample.
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))
+    if not counts:
+        return {}
+    size = min(dictionary_bytes, model_bytes // len(counts))
+    drawn = min(sample_docs, size // _SHORTEST_EXCERPT + 1)
+    shares = {lang: size // min(count, drawn) + 1 for lang, count in counts.items()}
+    share = F.try_element_at(F.create_map(*map(F.lit, chain(*shares.items()))), F.col("lang"))
+    draw = F.xxhash64("text")
+    start = 1 + F.pmod(draw, F.greatest(F.length("text") - share + 1, F.lit(1)))
+    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), share))
+    excerpts = labelled.where(share.isNotNull()).select("lang", draw.alias("draw"), excerpt.alias("text"))
     sample = top_rows_per_group(excerpts.distinct(), ["lang"], ["draw", "text"], drawn)
-    parts = {lang: [] for lang, _ in sorted(languages, key=lambda row: (-row["count"], row.lang))}
+    parts = {lang: [] for lang in counts}
     for lang, _, text in sorted(sample.select("lang", "position", "text").collect()):
         parts[lang].append(_normalize(text))
-    return {lang: b"".join(texts)[:size] for lang, texts in parts.items() if texts}
+    return {lang: b"".join(texts)[:size] for lang, texts in parts.items()}
 
 
 def _compressor(dictionary: bytes, longest: int) -> zstandard.ZstdCompressor:
