@@ -12,8 +12,9 @@ import numpy as np
 
 from sitelens.llm import arrays
 
-# Shorter vectors are padded with zeros: in few dimensions a rare cap is too narrow to hold a pair.
-_LEAST_DIMENSIONS = 64
+# Vectors of any length are brought to about this many dimensions. In fewer, a rare cap would be too
+# narrow to hold a pair; more would only make decoding slower.
+_DIMENSIONS = 64
 _MOST_WORDS = 512
 _FILTERS_PASSED_PER_CODE = 3
 _STRANGERS_PER_FILTER = 0.05
@@ -43,7 +44,7 @@ class CapFilters:
     seed: int
 
     @classmethod
-    def design(cls, count: int, dimensions: int, cosine: float, recall: float, seed: int) -> "CapFilters":
+    def design(cls, count: int, cosine: float, recall: float, seed: int) -> "CapFilters":
         """Filters of which a pair at exactly ``cosine`` shares one with probability ``recall``.
 
         Codes grow with ``count``, so a vector meets a constant number of unrelated ones. Vectors
@@ -52,7 +53,7 @@ class CapFilters:
         filters = max(count, _TRIAL_PAIRS) * _FILTERS_PASSED_PER_CODE / _STRANGERS_PER_FILTER
         blocks = max(3, math.ceil(math.log(filters, _MOST_WORDS)))
         words = math.ceil(filters ** (1 / blocks))
-        width = math.ceil(max(dimensions, _LEAST_DIMENSIONS) / blocks)
+        width = math.ceil(_DIMENSIONS / blocks)
         threshold = _cap_threshold(blocks * width, _FILTERS_PASSED_PER_CODE / words**blocks)
         single = cls(blocks, width, words, threshold, 1, seed)
 
@@ -71,11 +72,12 @@ class CapFilters:
         """By block, unit vector and word: that word's part of the inner product with a filter."""
         random = np.random.default_rng([self.seed, code + 1])
         dimensions = self.blocks * self.width
-        vectors = np.pad(vectors, [(0, 0), (0, dimensions - vectors.shape[1])])
+        vectors = np.pad(vectors, [(0, 0), (0, max(dimensions - vectors.shape[1], 0))])
         # Random signs and a Hartley transform, twice, rotate in O(d log d) and need no matrix.
-        for signs in random.choice([-1.0, 1.0], (2, dimensions)):
+        for signs in random.choice([-1.0, 1.0], (2, vectors.shape[1])):
             spectrum = np.fft.fft(vectors * signs, norm="ortho")
             vectors = spectrum.real - spectrum.imag
+        vectors = _unit(vectors[:, :dimensions])
         words = _unit(random.normal(size=(self.blocks, self.words, self.width))) / math.sqrt(self.blocks)
         return vectors.reshape(-1, self.blocks, self.width).swapaxes(0, 1) @ words.swapaxes(1, 2)
 

@@ -8,6 +8,7 @@ so tasks return link counts and a spanning forest, never the pairs.
 """
 
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,13 @@ _IS_USABLE = (
 )
 
 
-def _unit_vectors(column: pa.ListArray) -> np.ndarray:
-    """The vectors scaled to length 1, as a matrix; shorter ones end in zeros."""
-    lengths = np.asarray(column.value_lengths())
-    matrix = np.zeros((len(column), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = np.asarray(column.flatten())
+def _by_length(points: pa.RecordBatch) -> Batches:
+    lengths = np.asarray(points["embedding"].value_lengths())
+    return (points.filter(lengths == length) for length in np.unique(lengths))
+
+
+def _unit_vectors(points: pa.RecordBatch) -> np.ndarray:
+    matrix = np.array(points["embedding"].flatten(), np.float64).reshape(len(points), -1)
     # Squares of very large or very small components would overflow or vanish.
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -43,9 +46,9 @@ def _unit_vectors(column: pa.ListArray) -> np.ndarray:
 def _list_filters(filters: CapFilters, batches: Batches) -> Batches:
     for batch in batches:
         for at in range(0, len(batch), _DECODED_AT_ONCE):
-            points = batch.slice(at, _DECODED_AT_ONCE)
-            rows, ids = filters.passed(_unit_vectors(points["embedding"]))
-            yield points.select(["id", "rank"]).take(rows).append_column("filter", pa.array(ids))
+            for points in _by_length(batch.slice(at, _DECODED_AT_ONCE)):
+                rows, ids = filters.passed(_unit_vectors(points))
+                yield points.select(["id", "rank"]).take(rows).append_column("filter", pa.array(ids))
 
 
 def _met_earlier(points: pa.RecordBatch) -> np.ndarray:
@@ -65,11 +68,12 @@ def _met_earlier(points: pa.RecordBatch) -> np.ndarray:
 
 def _verify(threshold: float, batches: Batches) -> Batches:
     """Compare a large meeting of tiles, or many small ones, in one matrix product."""
-    for points in arrays.whole_groups(batches, "meeting", _COMPARED_AT_ONCE):
+    meetings = arrays.whole_groups(batches, "meeting", _COMPARED_AT_ONCE)
+    for points in chain.from_iterable(map(_by_length, meetings)):
         ids, copies, tiles, one, other = arrays.numbers(points, "id", "copies", "tile", "one", "other")
-        vectors = _unit_vectors(points["embedding"])
+        vectors = _unit_vectors(points)
         linked = vectors @ vectors.T >= threshold
-        for shared in (np.asarray(points["cell"]), one, other, points["embedding"].value_lengths()):
+        for shared in (np.asarray(points["cell"]), one, other):
             linked &= np.equal.outer(shared, shared)
         linked &= np.not_equal.outer(tiles, tiles) | (one == other)
         linked = np.triu(linked, 1)
@@ -120,9 +124,8 @@ def _grouped(rows: DataFrame, threshold: float, recall: float, tile_size: int, s
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumns({"id": F.monotonically_increasing_id(), "digest": digest}),
         count=F.count("*"),
-        dimensions=F.max(F.size("embedding")),
     )
-    filters = CapFilters.design(found["count"], found["dimensions"] or 0, threshold, recall, seed)
+    filters = CapFilters.design(found["count"], threshold, recall, seed)
     links = materialize(_verified_links(points, materialize(_cells(points, filters)), threshold, tile_size))
     members = materialize(
         points.drop("embedding")
@@ -162,6 +165,6 @@ def near_duplicate_vectors(
     Exact link counts take time quadratic in the number of distinct vectors of one tight cluster. That
     work is spread over tasks in tiles of about ``tile_size`` vectors.
     """
-    # Adding zero turns -0.0 into 0.0, as grouping does.
-    rows = vectors.select("vec_id", F.expr("transform(embedding, x -> x + 0D) AS embedding"))
+    # Adding zero turns -0.0 into 0.0, as grouping does. Floats stay floats until they are compared.
+    rows = vectors.select("vec_id", F.expr("transform(embedding, x -> x + 0F) AS embedding"))
     return frames.distill(rows.sparkSession, partial(_grouped, rows, threshold, recall, tile_size, seed))

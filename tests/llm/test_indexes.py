@@ -94,9 +94,19 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
 
 
 def test_list_decoding_finds_exactly_the_filters_above_the_threshold():
-    filters = CapFilters.design(100, 64, 0.95, 0.999, seed=0)
+    filters = CapFilters.design(100, 0.95, 0.999, seed=0)
     vectors = np.random.default_rng(0).normal(size=(40, 64))
     scores = filters.scores(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), code=3)
     products = scores[0][:, :, None, None] + scores[1][:, None, :, None] + scores[2][:, None, None, :]
     expected = np.nonzero(products.reshape(40, -1) >= filters.threshold)
     assert len(expected[0]) > 40 and np.array_equal(filters.decode(scores), expected)
+
+
+@pytest.mark.parametrize("count, dimensions", [(1000, 3), (1000, 768), (10**7, 64)])
+def test_pairs_right_at_the_threshold_share_a_filter(count, dimensions):
+    # Orthonormal pairs of directions.
+    ours, aside = np.linalg.qr(np.random.default_rng(1).normal(size=(1000, dimensions, 2))).Q.T
+    theirs = 0.95 * ours + (1 - 0.95**2) ** 0.5 * aside
+    filters = CapFilters.design(count, 0.95, 0.999, seed=0)
+    shared = set(zip(*filters.passed(ours.T))) & set(zip(*filters.passed(theirs.T)))
+    assert len({pair for pair, _ in shared}) >= 995
