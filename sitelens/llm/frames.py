@@ -21,14 +21,17 @@ _FRUGAL_SETTINGS = {
 
 @contextmanager
 def _frugal(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    before = {name: spark.conf.get(name, None) for name in _FRUGAL_SETTINGS}
     try:
         for name, value in _FRUGAL_SETTINGS.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?\z"
 _CUES = "(?i)licen[cs]|rights|permission|redistribut|public domain|released under"
-_WORD = r"\d+(\.\d+)+|[\p{L}\p{N}]+"
+_WORD = r"\d+(\.\d+){1,3}|[\p{L}\p{N}]+"
 _BLANK_LINE = r"\n[ \t\r]*\n"
 # A line of nothing but comment marks separates the paragraphs inside a comment.
 _WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*\n"

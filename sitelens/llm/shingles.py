@@ -5,7 +5,8 @@ its shared shingles and keeps the others as one total.
 
 Texts are handled in blocks. Each block tells the counting tasks its distinct shingles, in packed
 rows, and hears back only about those that occur twice. A shingle that is in every text therefore
-costs its task one entry per block.
+costs its task one entry per block. The larger the corpus, the fewer shingles share a row; at worst
+each has its own, as in a plain ``groupBy``.
 """
 
 import math

@@ -96,6 +96,11 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert findings(near_duplicate_vectors(table), *VECTOR_COLUMNS) == in_order([*linked, *alone])
 
 
+def test_texts_without_any_word_have_no_shingles(spark):
+    docs = spark.createDataFrame([(1, ""), (2, " ")], DOCS)
+    assert findings(near_duplicate_classes(docs), "doc_id", "class_id") == [(1, 1), (2, 2)]
+
+
 def test_empty_tables_give_no_rows(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).collect() == []
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).collect() == []
