@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns that they were given.
+
+From a shell: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from sitelens.llm import decontamination, language_id, minhash_dedup, mixing, su
 from sitelens.llm.queries import MIX, read
 from sitelens.llm.units import WORD
 from sitelens.plans.lineage import Steps
+from sitelens.session import session_builder
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -78,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = steps.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the mix as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
