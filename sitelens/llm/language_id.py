@@ -27,6 +27,7 @@ _PART_BYTES = 1024
 _FILLER = bytes(64)
 _LEVEL = 5
 _SHORTEST_EXCERPT = 128
+_OVERDRAW = 4
 
 
 def _has_letter(text: Column) -> Column:
@@ -57,17 +58,18 @@ def train_dictionaries(
         return {}
     size = min(dictionary_bytes, model_bytes // len(counts))
     drawn = min(sample_docs, size // _SHORTEST_EXCERPT + 1)
-    shares = {lang: size // min(count, drawn) + 1 for lang, count in counts.items()}
-    share = F.try_element_at(F.create_map(*map(F.lit, chain(*shares.items()))), F.col("lang"))
-    draw = F.xxhash64("text")
+    count = F.try_element_at(F.create_map(*map(F.lit, chain(*counts.items()))), F.col("lang"))
+    share, draw = (size / F.least(count, F.lit(drawn)) + 1).cast("int"), F.xxhash64("text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - share + 1, F.lit(1)))
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), share))
-    excerpts = labelled.where(share.isNotNull()).select("lang", draw.alias("draw"), excerpt.alias("text"))
+    # Only the lowest draws are shuffled: a few times the sample, which leaves room for copies.
+    is_low = draw / 2.0**64 + 0.5 <= _OVERDRAW * drawn / count
+    excerpts = labelled.where(is_low).select("lang", draw.alias("draw"), excerpt.alias("text"))
     sample = top_rows_per_group(excerpts.distinct(), ["lang"], ["draw", "text"], drawn)
     parts = {lang: [] for lang in counts}
     for lang, _, text in sorted(sample.select("lang", "position", "text").collect()):
         parts[lang].append(_normalize(text))
-    return {lang: b"".join(texts)[:size] for lang, texts in parts.items()}
+    return {lang: b"".join(texts)[:size] for lang, texts in parts.items() if texts}
 
 
 def _compressor(dictionary: bytes, longest: int) -> zstandard.ZstdCompressor:
