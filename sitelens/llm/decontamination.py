@@ -1,6 +1,8 @@
 """Finding benchmark text in a corpus with an Aho-Corasick automaton."""
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Sequence
 
 import ahocorasick
 import numpy as np
@@ -27,18 +29,44 @@ def _normalized(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _automaton(items: Sequence[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton | None:
-    """Maps each window to its number of words and its items. None if there are no windows."""
-    owners: dict[str, set[str | None]] = {}
-    for item_id, text in items:
-        words = bytes(text).translate(_FOLD).split()
-        for at in range(max(len(words) - window + 1, bool(words))):
-            owners.setdefault(_normalized(words[at : at + window]), set()).add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton if owners else None
+class _Matcher:
+    """Finds the windows of benchmark items in one pass over a normalised text.
+
+    Windows overlap, so an automaton of all of them would hold each word many times. This one holds
+    each word once, in consecutive stretches of half a window. Every window contains one stretch
+    whole, and each match is widened to the windows that it belongs to.
+    """
+
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
+        half, owners, reaches = (window + 1) // 2, defaultdict(set), defaultdict(set)
+        for item_id, text in items:
+            words = bytes(text).translate(_FOLD).split()
+            for start in range(max(len(words) - window + 1, bool(words))):
+                first = start + -start % half
+                end, last = min(start + window, len(words)), min(first + half, len(words))
+                owners[_normalized(words[start:end])].add(item_id)
+                reaches[_normalized(words[first:last])].add((start - last, end - last))
+        self._owners = {pattern: tuple(item_ids - {None}) for pattern, item_ids in owners.items()}
+        self._automaton = ahocorasick.Automaton()
+        for stretch, offsets in reaches.items():
+            self._automaton.add_word(stretch, tuple(offsets))
+        self._automaton.make_automaton()
+
+    def find(self, text: str) -> tuple[list[tuple[int, int]], set[str]]:
+        """Start and end, in words, of each occurrence of a window, and the items that occur."""
+        matches = list(self._automaton.iter(text)) if self._owners else []
+        if not matches:
+            return [], set()
+        spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 32).tolist()
+        runs, patterns = [], set()
+        for place, offsets in matches:
+            last = bisect_left(spaces, place)
+            for start, end in ((last + before, last + after) for before, after in offsets):
+                is_inside = start >= 0 and end < len(spaces)
+                if is_inside and (pattern := text[spaces[start] : spaces[end] + 1]) in self._owners:
+                    runs.append((start, end))
+                    patterns.add(pattern)
+        return runs, set().union(*map(self._owners.get, patterns))
 
 
 def _character_spans(folded: bytes, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -50,17 +78,13 @@ def _character_spans(folded: bytes, starts: np.ndarray, ends: np.ndarray) -> lis
     return list(map(tuple, places - np.searchsorted(continuation_bytes, places)))
 
 
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict | None) -> tuple:
+def _scan(matcher: _Matcher, text: bytes, earlier: dict | None) -> tuple:
+    """The ``_HITS`` of a text, united with those from ``earlier`` parts of the benchmark."""
     folded = text.translate(_FOLD)
     words = folded.split()
-    normalized = _normalized(words)
-    matches = list(automaton.iter(normalized)) if automaton else []
-    if not matches:
-        return tuple(earlier.values()) if earlier else (len(words), [], [], [])
-    spaces = np.flatnonzero(np.frombuffer(normalized.encode("latin-1"), np.uint8) == 32)
-    ends = np.searchsorted(spaces, [last for last, _ in matches])
-    runs = [(end - length, end) for end, (_, (length, _)) in zip(ends.tolist(), matches)]
-    items = set().union(*{item_ids for _, (_, item_ids) in matches})
+    runs, items = matcher.find(_normalized(words))
+    if not runs and not earlier:
+        return len(words), [], [], []
     if earlier:
         runs += [(run["start"], run["end"]) for run in earlier["words"]]
         items.update(earlier["items"])
@@ -68,11 +92,11 @@ def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict |
     return len(words), list(zip(starts, ends)), _character_spans(folded, starts, ends), sorted(items)
 
 
-def _hits(automaton: Broadcast, earlier: Column) -> Column:
+def _hits(matcher: Broadcast, earlier: Column) -> Column:
     @F.arrow_udf(_HITS)
     def scan(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = zip(texts, found.to_pylist())
-        return pa.array([_scan(automaton.value, text.as_py(), hits) for text, hits in rows], _ARROW_HITS)
+        return pa.array([_scan(matcher.value, text.as_py(), hits) for text, hits in rows], _ARROW_HITS)
 
     return scan(frames.text_bytes(), earlier)
 
@@ -93,7 +117,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     words_per_hit: int = 20,
-    automaton_bytes: int = 256 << 10,
+    automaton_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Mark the words of ``docs`` (``doc_id, text``) that are part of a benchmark item.
 
@@ -110,7 +134,7 @@ def find_contamination(
     A null text has no words. An item without an id hits words but is not listed, and rows with one
     ``item_id`` are one item. Repeated documents get equal results. Either table may be empty.
 
-    An automaton takes up to 700 times the memory of its text. A benchmark of over
+    An automaton takes about 100 times the memory of its text. A benchmark of over
     ``automaton_bytes`` is therefore taken in parts, with one scan each and the same result.
     """
     context, name = docs.sparkSession.sparkContext, frames.unused_name(docs, "hits")
@@ -118,12 +142,12 @@ def find_contamination(
     parts = _parts(benchmark.select(F.col("item_id").cast("string"), texts), automaton_bytes)
     hits, scanned = F.col(name), docs.withColumn(name, F.lit(None).cast(_HITS))
     for number, part in enumerate(parts, 1):
-        automaton = context.broadcast(_automaton(part.select("item_id", "text").collect(), window))
-        scanned = scanned.withColumn(name, _hits(automaton, hits))
+        matcher = context.broadcast(_Matcher(part.select("item_id", "text").collect(), window))
+        scanned = scanned.withColumn(name, _hits(matcher, hits))
         if number < len(parts):
             found = scanned.select(*frames.document_key(scanned), hits).where(F.size(hits.words) > 0)
             scanned = frames.with_finding(docs, materialize(found.distinct()), name)
-            automaton.destroy()
+            matcher.destroy()
     n_hit = F.col("n_hit")
     return (
         scanned.withColumns({"n_words": hits.n_words, "n_hit": frames.covered(f"{name}.words")})
