@@ -6,8 +6,9 @@ expanded into its pairs, yet the classes hold every such link:
 
 1. Each text is verified against the most typical text, the *pivot*, of each of its buckets. That
    takes linear time and settles nearly all buckets.
-2. A bucket that still spans several classes is compared in full, in tiles of bounded size that
-   are spread over tasks and return only the links that merge classes.
+2. Where a bucket still spans several classes, the texts outside the pivot's class are compared with
+   all of the bucket's. That work is their number times its size. It is done in tiles of bounded size,
+   which are spread over tasks and return only the links that merge classes.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from sitelens.llm.components import connected_components, least_reachable
 from sitelens.llm.shingles import pair_overlaps, tfidf_vectors, weighted_jaccard
 from sitelens.llm.weighted_minhash import WeightedMinHash
 from sitelens.plans.lineage import materialize, measured
-from sitelens.plans.skew import broadcast_if_few, lookup_table
+from sitelens.plans.skew import broadcast_if_few, lookup_table, salted_join
 
 # Lets a similarity of exactly the threshold pass, whatever the order in which it was summed.
 _ROUNDING = 1e-12
@@ -86,7 +87,7 @@ def _pivot_links(members: DataFrame, vectors: DataFrame, threshold: float) -> Da
     overlap = F.arrow_udf(pair_overlaps, "double")("features", "weights", "pivot_features")
     similarity = F.expr("overlap / (own + shared + pivot_total - overlap)")
     return (
-        pairs.join(pivots, "pivot")
+        salted_join(pairs, pivots, ["pivot"], "id")
         .join(vectors, "id")
         .withColumn("overlap", overlap)
         .where(similarity >= threshold - _ROUNDING)
@@ -112,16 +113,18 @@ def _tile_links(members: DataFrame, vectors: DataFrame, settings: MinHash) -> Da
     """Links between labels, from all pairs of tiles that bring different labels to one bucket."""
     tiles = materialize(_tiles(members, settings.tile_texts))
     present = materialize(
-        members.select("bucket", "id")
+        members.select("bucket", "main", "id")
         .join(tiles, "id")
-        .groupBy("bucket", "tile")
+        .groupBy("bucket", "main", "tile")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"))
     )
+    # Tiles that lie wholly in the bucket's main class need not meet each other.
     meetings = materialize(
-        present.alias("a")
+        present.where("low != main OR high != main")
+        .alias("a")
         .join(present.alias("b"), "bucket")
-        .where("a.tile <= b.tile AND least(a.low, b.low) < greatest(a.high, b.high)")
-        .selectExpr("a.tile AS one", "b.tile AS other")
+        .where("least(a.low, b.low) < greatest(a.high, b.high)")
+        .selectExpr("least(a.tile, b.tile) AS one", "greatest(a.tile, b.tile) AS other")
         .distinct()
     )
 
@@ -148,13 +151,14 @@ def _labels(vectors: DataFrame, settings: MinHash) -> DataFrame:
     members = members.join(labels, "id", "left").withColumns(
         {"is_linked": F.col("label").isNotNull(), "label": F.coalesce("label", "id")}
     )
-    unsettled, found = measured(
-        members.groupBy("bucket").agg(F.expr("min(label) < max(label) AS mixed")).where("mixed"),
-        buckets=F.count("*"),
+    buckets = members.groupBy("bucket").agg(
+        F.expr("min(label) < max(label) AS is_mixed"),
+        F.expr("coalesce(min(label) FILTER (WHERE id = pivot), min(label)) AS main"),
     )
+    unsettled, found = measured(buckets.where("is_mixed"), buckets=F.count("*"))
     if not found["buckets"]:
         return labels
-    members = materialize(members.join(broadcast_if_few(unsettled, found["buckets"]), "bucket", "semi"))
+    members = materialize(members.join(broadcast_if_few(unsettled, found["buckets"]), "bucket"))
     return connected_components(_tile_links(members, vectors, settings).union(labels))
 
 
