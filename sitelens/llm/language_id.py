@@ -18,7 +18,7 @@ from sitelens.plans.ordering import top_rows_per_group
 
 UNDETERMINED = "und"
 
-_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _BLANK_NOT_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 # A long text is coded in parts. In one piece it would soon become its own best dictionary.
@@ -122,13 +122,13 @@ def identify_languages(
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = Classifier(model.value)
         for texts in batches:
-            yield pa.array([classifier(text.as_py()) for text in texts], _VERDICT)
+            yield pa.array([classifier(text.as_py()) for text in texts], _PREDICTION)
 
-    name, text = frames.unused_name(docs, "verdict"), F.col("text")
-    verdict = F.col(name)
+    name, text = frames.unused_name(docs, "prediction"), F.col("text")
+    prediction = F.col(name)
     return (
         docs.withColumn(name, classify(F.when(_has_letter(text), F.make_valid_utf8(text))))
-        .withColumns({"lang_pred": verdict.lang_pred, "score": verdict.score})
-        .withColumn("rejected", (verdict.score < min_margin) | (verdict.lang_pred == UNDETERMINED))
+        .withColumns({"lang_pred": prediction.lang_pred, "score": prediction.score})
+        .withColumn("rejected", (prediction.score < min_margin) | (prediction.lang_pred == UNDETERMINED))
         .drop(name)
     )

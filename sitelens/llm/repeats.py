@@ -29,13 +29,14 @@ from sitelens.llm.units import Bytes, RollingHash, Words
 from sitelens.plans.lineage import materialize, measured
 from sitelens.plans.skew import broadcast_if_few
 
-# Takes a shard's ``doc_id, copies, text``; returns row, start and end of its repeated spans.
+# Takes a shard's ``doc_id, text, has_copy`` and returns row, start and end of its repeated spans.
+# ``has_copy`` tells that an equal piece was combined with this one on the way.
 ShardSearch = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
 
 # A ``span`` is its start times 2**32 plus its end.
 _ANCHORS = "anchor long, doc_id long, version int, span long, shared boolean"
 _PIECES = (
-    "anchor long, doc_id long, version int, starts array<long>, length long, copies long, text binary"
+    "anchor long, doc_id long, version int, starts array<long>, length long, has_copy boolean, text binary"
 )
 _MATCHES = "doc_id long, version int, starts array<long>, start long, end long"
 
@@ -116,6 +117,7 @@ def _find_pieces(texts: Bytes | Words, sharding: Sharding) -> tuple[np.ndarray,
 
 
 def _list_anchors(sharding: Sharding, batches: Batches) -> Batches:
+    """A row per piece. It is ``shared`` if its block already shows that the anchor occurs twice."""
     for docs in arrays.blocks(batches, "text", _COUNTED_BYTES):
         texts = sharding.units(docs["text"])
         rows, starts, ends, anchors = _find_pieces(texts, sharding)
@@ -131,6 +133,7 @@ def _list_anchors(sharding: Sharding, batches: Batches) -> Batches:
 
 
 def _merged(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Row, start and end of the maximal runs that each row's list of spans covers."""
     spans = np.asarray(lists.flatten())
     rows = arrays.row_numbers(np.asarray(lists.value_lengths()))
     return arrays.merge_spans(rows, spans >> 32, spans & 0xFFFFFFFF)
@@ -143,8 +146,8 @@ def _cut(sharding: Sharding, batches: Batches) -> Batches:
         rows, starts, ends, anchors = _find_pieces(texts, sharding)
         pieces = texts.excerpts(starts, ends).dictionary_encode()
         codes = np.asarray(pieces.indices)
-        columns = arrays.numbers(excerpts, "doc_id", "version", "start", "copies")
-        doc_ids, versions, origins, copies = (column[rows] for column in columns)
+        columns = arrays.numbers(excerpts, "doc_id", "version", "start", "has_copy")
+        doc_ids, versions, origins, has_copy = (column[rows] for column in columns)
         order = np.lexsort((versions, doc_ids, codes))
         groups = arrays.run_offsets(codes[order], doc_ids[order], versions[order])
         heads = order[groups[:-1]]
@@ -158,19 +161,21 @@ def _cut(sharding: Sharding, batches: Batches) -> Batches:
                 "version": versions[heads],
                 "starts": pa.ListArray.from_arrays(groups, places),
                 "length": (ends - starts)[heads],
-                "copies": np.bincount(codes, copies).astype(np.int64)[codes[heads]],
+                "has_copy": np.bincount(codes, 1 + has_copy)[codes[heads]] > 1,
                 "text": pieces.dictionary.take(pa.array(codes[heads], mask=is_later)),
             }
         )
 
 
 def _excerpts(sharding: Sharding, batches: Batches) -> Batches:
+    """The stretches of each document that its ``spans`` cover."""
     for docs in arrays.blocks(batches, "text", _COUNTED_BYTES):
         texts = sharding.units(docs["text"])
         rows, starts, ends = _merged(docs["spans"])
         excerpts = texts.excerpts(texts.offsets[rows] + starts, texts.offsets[rows] + ends)
         keys = {name: docs[name].take(rows) for name in ("doc_id", "version")}
-        yield pa.record_batch({**keys, "start": starts, "copies": np.ones_like(rows), "text": excerpts})
+        has_copy = np.zeros(len(rows), bool)
+        yield pa.record_batch({**keys, "start": starts, "has_copy": has_copy, "text": excerpts})
 
 
 def _search_shards(sharding: Sharding, search: ShardSearch, batches: Batches) -> Batches:
@@ -224,7 +229,7 @@ def _thin_out_crowds(pieces: DataFrame, sharding: Sharding) -> DataFrame:
             marked.where(is_crowded)
             .repartition("anchor", F.pmod(F.xxhash64("doc_id", "version"), F.col("salts")))
             .sortWithinPartitions("anchor")
-            .select("doc_id", "version", F.explode("starts").alias("start"), "copies", "text")
+            .select("doc_id", "version", F.explode("starts").alias("start"), "has_copy", "text")
         )
         pieces = materialize(excerpts.mapInArrow(partial(_cut, finer), _PIECES))
     return reduce(DataFrame.unionByName, settled, pieces)

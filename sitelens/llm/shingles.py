@@ -10,6 +10,7 @@ each has its own, as in a plain ``groupBy``.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -57,6 +58,7 @@ def _packed_by(name: str, keys: np.ndarray, shingles: np.ndarray, counts: np.nda
 
 
 def _announce(width: int, buckets: int, batches: Batches) -> Batches:
+    """Per block and bucket of the hash range: the shingles, and how many of the block's texts have each."""
     for texts in arrays.whole_groups(batches, "block", 1):
         parts = (_shingles(part["text"], width) for part in arrays.blocks([texts], "text", _WEIGHED_BYTES))
         distinct = np.concatenate([hashes[repeats == 0] for _, hashes, repeats in parts])
@@ -66,6 +68,7 @@ def _announce(width: int, buckets: int, batches: Batches) -> Batches:
 
 
 def _count(batches: Batches) -> Batches:
+    """Add up each bucket, and answer every block with its shingles that several texts have."""
     for bucket in arrays.whole_groups(batches, "bucket", 1):
         shingles, offsets = arrays.unpack(bucket["shingles"], np.uint64)
         order = np.argsort(shingles)
@@ -134,7 +137,7 @@ def tfidf_vectors(texts: DataFrame, count: int, size: int, width: int, least_sha
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, _VECTORS)
 
 
-def _dense(vectors: pa.Table, features: np.ndarray):
+def _dense(vectors: pa.Table, features: np.ndarray) -> Iterator[np.ndarray]:
     """Yield the weights of the given sorted features as matrices, a few columns at a time."""
     listed, offsets = arrays.unpack(vectors["features"], np.uint64)
     order = np.argsort(listed)

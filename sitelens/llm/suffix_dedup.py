@@ -15,33 +15,34 @@ from sitelens.llm.units import Bytes
 _BUCKET_SUFFIXES = 1 << 16
 
 
-def _search_shard(window: int, shard: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Sort the suffixes that begin a window; equal windows are then neighbours.
-
-    Equal pieces enter the suffix array once, and their suffixes count once per copy.
-    """
-    pieces = shard["text"].dictionary_encode()
-    texts, codes = Bytes(pieces.dictionary), np.asarray(pieces.indices)
-    windows = np.diff(texts.offsets) - window + 1
-    starts = arrays.ranges(texts.offsets[:-1], windows)
-    is_repeated = np.zeros(len(texts.data), bool)
-    is_repeated[starts] = np.repeat(np.bincount(codes, np.asarray(shard["copies"])) > 1, windows)
-
-    sorter, previous = BlockwiseSuffixSorter(texts.data), starts[:0]
+def _equal_to_a_neighbour(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Whether the window at each start equals another. Sorted as suffixes, the two are adjacent."""
+    sorter, previous = BlockwiseSuffixSorter(data), starts[:0]
+    is_repeated = np.zeros(len(data), bool)
     for bucket in sorter.buckets(starts, _BUCKET_SUFFIXES):
         suffixes = np.concatenate([previous, bucket])
         equal = sorter.agreeing(suffixes[:-1], suffixes[1:], window)
         is_repeated[suffixes[equal]] = is_repeated[suffixes[equal + 1]] = True
         previous = suffixes[-1:]
+    return is_repeated[starts]
+
 
-    owners = arrays.row_numbers(windows)
-    runs = arrays.run_offsets(owners, is_repeated[starts])
-    found = np.flatnonzero(is_repeated[starts[runs[:-1]]])
-    per_piece = np.bincount(owners[runs[found]], minlength=len(windows))
-    found = found[arrays.ranges(arrays.offsets_of(per_piece)[codes], per_piece[codes])]
-    first, last = runs[found], runs[found + 1] - 1
-    origins = texts.offsets[owners[first]]
-    return arrays.row_numbers(per_piece[codes]), starts[first] - origins, starts[last] + window - origins
+def _search_shard(window: int, shard: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Equal pieces enter the suffix array once, and their suffixes count once per copy."""
+    pieces = shard["text"].dictionary_encode()
+    texts, codes = Bytes(pieces.dictionary), np.asarray(pieces.indices)
+    copies = np.bincount(codes, 1 + np.asarray(shard["has_copy"]))
+    windows = np.diff(texts.offsets) - window + 1
+    owners, places = arrays.row_numbers(windows), arrays.ranges(0, windows)
+    is_repeated = _equal_to_a_neighbour(texts.data, texts.offsets[owners] + places, window)
+    is_repeated |= (copies > 1)[owners]
+
+    runs = arrays.run_offsets(owners, is_repeated)
+    first, last = (edge[is_repeated[runs[:-1]]] for edge in (runs[:-1], runs[1:] - 1))
+    # Every row gets the runs of its piece.
+    counts = np.bincount(owners[first], minlength=len(windows))
+    own = arrays.ranges(arrays.offsets_of(counts)[codes], counts[codes])
+    return arrays.row_numbers(counts[codes]), places[first[own]], places[last[own]] + window
 
 
 def _between_spans(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:

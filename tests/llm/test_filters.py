@@ -63,8 +63,9 @@ def test_the_whole_text_decides_not_its_start(spark, dictionaries):
 
 def test_texts_without_letters_or_a_margin_are_rejected(spark, dictionaries):
     texts = [None, "", "12 + 3 = ½ …", prose(1, 100, "абвгдежз")]
-    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).selectExpr("*", "7 AS verdict", "'x' AS score")
-    assert findings(identify_languages(docs, dictionaries), "doc_id", "lang_pred", "rejected", "verdict") == [
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    result = identify_languages(docs.selectExpr("*", "7 AS prediction", "'x' AS score"), dictionaries)
+    assert findings(result, "doc_id", "lang_pred", "rejected", "prediction") == [
         *((n, "und", True, 7) for n in range(3)),
         (3, "bb", True, 7),
     ]

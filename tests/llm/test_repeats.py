@@ -1,5 +1,6 @@
 """Removing repeated runs of words and of bytes, against brute force."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -47,6 +48,18 @@ def test_every_occurrence_of_a_repeated_string_is_removed(spark, tuning):
     assert findings(result, "doc_id", "spans", "kept_bytes") == in_order(repeated_bytes(with_repeats()))
 
 
+def test_dense_overlapping_repeats_of_two_symbols(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("ab", [9, rng.randint(1, 9)], k=rng.randint(0, 90))) for _ in range(900)]
+    as_bytes = [(n // 2, text) for n, text in enumerate(texts)]
+    result = remove_repeated_bytes(spark.createDataFrame(as_bytes, DOCS), min_bytes=21, anchor=17, crowd=9)
+    assert findings(result, "doc_id", "spans", "kept_bytes") == in_order(repeated_bytes(as_bytes, 21))
+
+    as_words = [(doc_id, " ".join(text)) for doc_id, text in as_bytes]
+    result = remove_repeated_words(spark.createDataFrame(as_words, DOCS), min_words=19)
+    assert findings(result, "doc_id", "spans") == in_order(row[:2] for row in repeated_words(as_words, 19))
+
+
 def test_kept_text_keeps_its_layout_and_other_columns_pass_through(spark):
     rows = [(1, "a b c", 1, 2, 3), (2, "x\n\ny a  b\tc z\n", 4, 5, 6), (3, None, 7, 8, 9)]
     docs = spark.createDataFrame(rows, f"{DOCS}, spans int, version int, `an.chor` int")
