@@ -100,3 +100,16 @@ def test_raw_log_reaches_a_model_through_the_database(run, odd_dir, tmp_path, da
     report = run("predict-country", database.url, tmp_path / "from-database")
     assert report.startswith("Test accuracy")
     assert report == run("predict-country", normalized, tmp_path / "from-folder")
+
+
+def test_ingest_takes_database_options(spark, run, odd_dir, tmp_path, database):
+    options = ["--connections", 2, "--jdbc-class", "org.apache.derby.iapi.jdbc.AutoloadedDriver"]
+    run("ingest", odd_dir, tmp_path, database.url, *options)
+    logged = spark.read.parquet(f"{tmp_path}/batch-*/requests")
+    assert rows(spark.read.jdbc(database.url, "requests")) == rows(logged) != []
+
+
+def test_a_keyed_table_is_compacted(run, odd_dir, tmp_path):
+    run("merge-addresses", odd_dir, tmp_path)
+    run("compact", "ips", tmp_path)
+    assert list(tmp_path.glob("as-of-*-ips/ips/*.parquet"))
