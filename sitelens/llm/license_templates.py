@@ -36,6 +36,10 @@ _GNU = (
     "GNU {} as published by the Free Software Foundation, either version {} of the License, or (at "
     "your option) any later version."
 )
+_GFDL = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU "
+    "Free Documentation License, Version {} or any later version published by the Free Software Foundation"
+)
 _GRANTS = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -59,15 +63,22 @@ _GRANTS = {
         "to endorse or promote products derived from this software without specific prior written "
         "permission."
     ),
+    "MPL-1.1": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); '
+        "you may not use this file except in compliance with the License."
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
         "of the MPL was not distributed with this file, You can obtain one at"
     ),
     "GPL-2.0": _GNU.format("General Public License", "2"),
     "GPL-3.0": _GNU.format("General Public License", "3"),
+    "LGPL-2.0": _GNU.format("Library General Public License", "2"),
     "LGPL-2.1": _GNU.format("Lesser General Public License", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General Public License", "3"),
     "AGPL-3.0": _GNU.format("Affero General Public License", "3"),
+    "GFDL-1.2": _GFDL.format("1.2"),
+    "GFDL-1.3": _GFDL.format("1.3"),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-Proprietary": "All rights reserved.",
 }

@@ -15,8 +15,9 @@ from sitelens.plans.lineage import materialize
 
 UNRECOGNISED = "NOASSERTION"
 
-_LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?\z"
-_CUES = "(?i)licen[cs]|rights|permission|redistribut|public domain|released under"
+# Like LICENSE, LICENSE-MIT, COPYING.LESSER or licence.md, but not license.py.
+_LICENCE_FILE = r"(^|/)(?i:(un)?licen[cs]e|copying)([-_][^/.]*)?(\.[A-Z\d]+)*(\.txt|\.md|\.rst)?\z"
+_CUES = "(?i)licen[cs]|rights|permission|redistribut|public domain|released under|creative commons|cc0 1"
 _WORD = r"\d+(\.\d+){1,3}|[\p{L}\p{N}]+"
 _BLANK_LINE = r"\n[ \t\r]*\n"
 # A line of nothing but comment marks separates the paragraphs inside a comment.

@@ -32,7 +32,7 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
         ("book.txt", f"{prose(6, 30_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", None),
         ("lib/odd/LICENSE", "Ask before use.", "NOASSERTION", "licence_file", None),
         ("lib/odd/f", "x", "NOASSERTION", "inherited", "lib/odd/LICENSE"),
-        ("two/LICENSE-MIT", GRANTS["MIT"], "MIT", "licence_file", None),
+        ("two/LICENSE.MIT", GRANTS["MIT"], "MIT", "licence_file", None),
         ("two/LICENSE-ISC", GRANTS["ISC"], "ISC", "licence_file", None),
         ("two/f", "x", "ISC", "inherited", "two/LICENSE-ISC"),
         (None, "All rights reserved.", "LicenseRef-Proprietary", "header", None),
