@@ -54,12 +54,20 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(stored, found["count"])
 
 
+def _is_small(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def narrow(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Before a join: drop, without a shuffle, the rows of a table that no row of ``keys`` asks for.
 
     ``keys`` has text columns of the table. Few keys are broadcast, and very few also go into the scan,
-    which skips the row groups without them. With many keys the table is returned whole.
+    which skips the row groups without them. With many keys the table is returned whole, and so is
+    a table that Spark would broadcast as it is.
     """
+    if _is_small(table):
+        return table
     size = F.sum(F.octet_length(F.concat(*keys.columns)))
     keys, found = measured(keys.dropna().distinct(), count=F.count("*"), size=size)
     if found["count"] > MAX_BROADCAST_ROWS or (found["size"] or 0) > MAX_BROADCAST_BYTES:

@@ -72,7 +72,9 @@ class Site:
 
 
 @pytest.fixture
-def site(spark, tmp_path, monkeypatch):
+def site(spark, tmp_path, monkeypatch, settings):
+    # Plan as for large tables, which are narrowed to each micro-batch's keys.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "0"})
     return Site(spark, tmp_path, monkeypatch)
 
 
