@@ -41,6 +41,7 @@ _PIECES = (
 _MATCHES = "doc_id long, version int, starts array<long>, start long, end long"
 
 _HASHED_AT_ONCE = 1 << 15
+_EXCERPT_WINDOWS = 1 << 13
 _COUNTED_BYTES = 8 << 20
 _CUT_BYTES = 2 << 20
 
@@ -92,6 +93,14 @@ def _anchor_runs(grams: np.ndarray, choices: int, breaks: np.ndarray) -> tuple[n
     return starts, least[starts]
 
 
+def _subdivide(starts: np.ndarray, ends: np.ndarray, window: int, most: int) -> tuple[np.ndarray, ...]:
+    """Number, start and end of the overlapping parts of spans, with at ``most`` so many windows each."""
+    parts = np.maximum(ends - starts - window + most, 0) // most
+    spans = arrays.row_numbers(parts)
+    starts = starts[spans] + most * arrays.ranges(0, parts)
+    return spans, starts, np.minimum(starts + most + window - 1, ends[spans])
+
+
 def _find_pieces(texts: Bytes | Words, sharding: Sharding) -> tuple[np.ndarray, ...]:
     """Row, start, end and anchor of each piece. Every window lies in exactly one piece."""
     window, anchor, total = sharding.window, sharding.anchor, texts.offsets[-1]
@@ -108,12 +117,8 @@ def _find_pieces(texts: Bytes | Words, sharding: Sharding) -> tuple[np.ndarray,
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
     stops = np.minimum(np.append(starts, total)[1:], texts.offsets[rows + 1] - window + 1)
     # Periodic text keeps one anchor for as long as it goes on; it is cut into short pieces too.
-    longest = 2 * choices
-    parts = np.maximum(stops - starts + longest - 1, 0) // longest
-    run = arrays.row_numbers(parts)
-    starts = starts[run] + longest * arrays.ranges(0, parts)
-    ends = np.minimum(starts + longest, stops[run]) + window - 1
-    return rows[run], starts, ends, anchors[run].view(np.int64)
+    runs, starts, ends = _subdivide(starts, stops + window - 1, window, 2 * choices)
+    return rows[runs], starts, ends, anchors[runs].view(np.int64)
 
 
 def _list_anchors(sharding: Sharding, batches: Batches) -> Batches:
@@ -168,10 +173,12 @@ def _cut(sharding: Sharding, batches: Batches) -> Batches:
 
 
 def _excerpts(sharding: Sharding, batches: Batches) -> Batches:
-    """The stretches of each document that its ``spans`` cover."""
+    """The stretches of each document that its ``spans`` cover, in parts of bounded length."""
     for docs in arrays.blocks(batches, "text", _COUNTED_BYTES):
         texts = sharding.units(docs["text"])
         rows, starts, ends = _merged(docs["spans"])
+        spans, starts, ends = _subdivide(starts, ends, sharding.window, _EXCERPT_WINDOWS)
+        rows = rows[spans]
         excerpts = texts.excerpts(texts.offsets[rows] + starts, texts.offsets[rows] + ends)
         keys = {name: docs[name].take(rows) for name in ("doc_id", "version")}
         has_copy = np.zeros(len(rows), bool)
