@@ -39,6 +39,9 @@ from sitelens.streaming.catalog import STREAMS
 # A command with a parameter of this type gets the database options.
 Connect = Callable[[str], Database]
 
+# A larger confusion matrix is only written.
+_MOST_PRINTED_CELLS = 50 * 50
+
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
@@ -62,7 +65,7 @@ def _print_evaluation(evaluation: models.Evaluation) -> None:
         print("There is nothing to evaluate.")
         return
     print(f"Test accuracy: {evaluation.accuracy:.4f}")
-    if evaluation.confusion is not None:
+    if evaluation.confusion is not None and evaluation.confusion.count() <= _MOST_PRINTED_CELLS:
         matrix = evaluation.confusion.groupBy("true_label").pivot("pred_label").sum("n")
         matrix.orderBy("true_label").show(len(matrix.columns))
 
