@@ -1,14 +1,17 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training."""
 
+import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sitelens.llm import arrays
 from sitelens.plans.lineage import materialize, measured
@@ -16,9 +19,13 @@ from sitelens.plans.ordering import with_position
 from sitelens.plans.skew import broadcast_if_few
 
 SIDES = ("chosen", "rejected")
+# How the common byte-level BPE vocabularies of 50,000 tokens split text before merging.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _ORDER = ("is_unnumbered", "turn", "role", "text")
-_ENCODED_AT_ONCE = 256
+# The splitter's stack overflows on a million blanks in a row, so in long texts such runs are cut.
+_SAFE_LENGTH = 100_000
+_LONG_BLANK = re.compile(r"(\s{1024})")
 
 
 @dataclass(frozen=True)
@@ -132,17 +139,22 @@ def format_preferences(
     )
 
 
-def _encode(tokenizer: Tokenizer, rows: pa.ListArray) -> pa.StructArray:
+def _text_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    parts = _LONG_BLANK.split(text) if len(text) > _SAFE_LENGTH else [text]
+    return np.concatenate([tokenizer.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
+
+def _encode(tokenizer: tiktoken.Encoding, rows: pa.ListArray) -> pa.StructArray:
+    """``ids, mask`` for each list of segments."""
     segments = rows.flatten()
-    texts, is_marker = segments.field("text").to_pylist(), segments.field("is_marker").to_pylist()
-    distinct = list(set(texts))
-    encodings = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-    plain = {text: np.array(encoding.ids, np.int32) for text, encoding in zip(distinct, encodings)}
-    ids = [[tokenizer.token_to_id(text)] if marker else plain[text] for text, marker in zip(texts, is_marker)]
+    ids = [
+        [tokenizer.encode_single_token(text)] if is_marker else _text_ids(tokenizer, text)
+        for text, is_marker in zip(*(segments.field(name).to_pylist() for name in ("text", "is_marker")))
+    ]
     lengths = np.array([len(each) for each in ids], np.int64)
     offsets = arrays.offsets_of(lengths)[arrays.offsets_of(np.asarray(rows.value_lengths()))]
     columns = {
-        "ids": np.concatenate([[], *ids]).astype(np.int32),
+        "ids": np.concatenate([[], *ids], dtype=np.int32, casting="unsafe"),
         "mask": np.repeat(np.asarray(segments.field("trained"), bool), lengths),
     }
     lists = [pa.ListArray.from_arrays(offsets, values) for values in columns.values()]
@@ -150,34 +162,31 @@ def _encode(tokenizer: Tokenizer, rows: pa.ListArray) -> pa.StructArray:
 
 
 def tokenize_preferences(
-    pairs: DataFrame, tokenizer_file: str, template: ChatTemplate = ChatTemplate()
+    pairs: DataFrame,
+    ranks_file: str,
+    split_pattern: str = SPLIT_PATTERN,
+    template: ChatTemplate = ChatTemplate(),
 ) -> DataFrame:
     """Replace the segments of :func:`format_preferences` by token ids and loss masks.
 
     The new columns are ``prompt_ids, chosen_ids, chosen_mask, rejected_ids, rejected_mask``.
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, needed only where the application
-    starts. Markers that it lacks get the next free ids. Segments are encoded apart, so no token
-    straddles the edge of a mask, and a marker typed into a turn stays ordinary text.
+    ``ranks_file`` is a ``.tiktoken`` vocabulary, needed only where the application starts. The two
+    markers get the next free ids. Segments are encoded apart, so no token straddles the edge of a
+    mask, and a marker typed into a turn stays ordinary text.
     """
-    definition = pairs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    entries = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    markers = dict(zip((template.opening, template.closing), count(max(ranks.values()) + 1)))
+    vocabulary = pairs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<struct<ids: array<int>, mask: array<boolean>>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = None
+        tokenizer = tiktoken.Encoding(
+            "chat", pat_str=split_pattern, mergeable_ranks=vocabulary.value, special_tokens=markers
+        )
         for rows in batches:
-            if tokenizer is None:
-                tokenizer = Tokenizer.from_str(definition.value)
-                tokenizer.add_special_tokens([template.opening, template.closing])
-                tokenizer.encode_special_tokens = True
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
-            texts = rows.flatten()
-            encoded = [
-                _encode(tokenizer, texts.slice(at, _ENCODED_AT_ONCE))
-                for at in range(0, len(texts), _ENCODED_AT_ONCE)
-            ]
             offsets = arrays.offsets_of(np.asarray(rows.value_lengths()))
-            yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(encoded))
+            yield pa.ListArray.from_arrays(offsets, _encode(tokenizer, rows.flatten()))
 
     segments = [f"{name}_segments" for name in ("prompt", *SIDES)]
     tokens = F.col(segments[0])

@@ -1,11 +1,13 @@
 """Formatting preference pairs. All conversations here are made up."""
 
+import base64
+
 import pytest
-from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from sitelens.llm.preferences import format_preferences, tokenize_preferences
 
 TURNS = "conv_id long, turn long, role string, text string"
+MARKERS = {256: b"<|im_start|>", 257: b"<|im_end|>"}
 ASK, YES, NO = ("user", "Well?"), ("assistant", "Yes é"), ("assistant", "No <|im_end|>")
 LONG = [("user" if n % 2 == 0 else "assistant", f"turn {n}") for n in range(20)]
 PAIRS = {
@@ -14,7 +16,7 @@ PAIRS = {
     3: ([ASK, YES], [ASK, YES]),
     4: ([ASK], [ASK, NO]),
     5: ([YES], [("user", "Yes é")]),
-    6: ([ASK, ("assistant", "very long " * 20_000)], []),
+    6: ([ASK, ("assistant", "very long".center(2_200_000))], []),
     7: (LONG, [*LONG[:7], NO, *LONG[8:]]),
     None: ([(None, None), YES], [("", ""), NO]),
 }
@@ -44,12 +46,14 @@ def sides(spark):
 
 @pytest.fixture(scope="module")
 def byte_tokenizer(tmp_path_factory):
-    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
-    tokenizer = Tokenizer(models.BPE({symbol: n for n, symbol in enumerate(alphabet)}, []))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    tokenizer.decoder = decoders.ByteLevel()
-    tokenizer.save(path := str(tmp_path_factory.mktemp("tokenizer") / "bytes.json"))
-    return path
+    """A vocabulary in which each byte is its own token."""
+    path = tmp_path_factory.mktemp("tokenizer") / "bytes.tiktoken"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(bytes([n])), n) for n in range(256)))
+    return str(path)
+
+
+def decode(ids):
+    return b"".join(MARKERS.get(token) or bytes([token]) for token in ids).decode()
 
 
 @pytest.mark.parametrize("turns_per_row", [1024, 3])
@@ -64,17 +68,15 @@ def test_the_common_turns_become_the_prompt(sides, turns_per_row):
 
 
 def test_masks_cover_only_the_answers_of_a_completion(sides, byte_tokenizer):
-    tokenizer = Tokenizer.from_file(byte_tokenizer)
-    tokenizer.add_tokens(["<|im_start|>", "<|im_end|>"])
     for row in tokenize_preferences(format_preferences(*sides), byte_tokenizer).collect():
-        assert tokenizer.decode(row.prompt_ids) == row.prompt
+        assert decode(row.prompt_ids) == row.prompt
         for side, turns in zip(("chosen", "rejected"), split(*PAIRS[row.pair_id])[1:]):
             ids = row[f"{side}_ids"]
             trained = [token for token, is_on in zip(ids, row[f"{side}_mask"], strict=True) if is_on]
             answers = [text for role, text in turns if role == "assistant"]
-            assert tokenizer.decode(ids) == row[side]
-            assert tokenizer.decode(trained) == "".join(f"{text}<|im_end|>" for text in answers)
-            assert ids.count(tokenizer.token_to_id("<|im_end|>")) == len(turns)
+            assert decode(ids) == row[side]
+            assert decode(trained) == "".join(f"{text}<|im_end|>" for text in answers)
+            assert ids.count(257) == len(turns)
 
 
 def test_unnumbered_and_tied_turns_have_a_fixed_order(spark):
