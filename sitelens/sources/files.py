@@ -31,6 +31,7 @@ _ARROW_BATCH_BYTES = 16 << 20
 _ARROW_BATCH_NAMES = 10_000
 # Opening a file counts as much as reading this many bytes.
 _OPEN_COST_BYTES = 32 << 10
+_SIZES_PER_FOLDER = 10_000
 _LINE_END_BYTES = 64 << 10
 _RETRY_PAUSES = (0.2, 1.0, 5.0)
 _WILDCARDS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
@@ -45,18 +46,23 @@ def connect(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
 
 
+def _size(entry: os.DirEntry) -> int:
+    return entry.stat().st_size if entry.is_file() else 0
+
+
 def _entries(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, bool]]:
     """Name, size and whether it is a folder, for all that a folder holds.
 
-    A POSIX folder is streamed, without sizes, which cost a call each. Other stores send sizes with
-    their listing, and Arrow hands that over only as a whole.
+    A POSIX folder is streamed. Its sizes cost a call each, so past the first few they are left to other
+    tasks. Other stores send sizes with their listing, and Arrow hands that over only as a whole.
     """
     if not isinstance(store, fs.LocalFileSystem):
         for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            yield info.base_name, info.size, info.type == fs.FileType.Directory
+            yield info.base_name, info.size or 0, info.type == fs.FileType.Directory
     elif os.path.isdir(folder):
         with os.scandir(folder) as listing:
-            yield from ((entry.name, None, entry.is_dir()) for entry in listing)
+            for number, entry in enumerate(listing):
+                yield entry.name, _size(entry) if number < _SIZES_PER_FOLDER else None, entry.is_dir()
 
 
 def _list_folders(root: str, batches: Batches) -> Batches:
@@ -151,22 +157,26 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         raise FileNotFoundError(f"{root} does not exist")
     root = filesystem.qualified(spark, root)
     list_folders = partial(_list_folders, root)
-    depths = Steps(spark, "listing", keep_all=True)
+    depths, unsized = Steps(spark, "listing", keep_all=True), 0
     folders = spark.range(1, numPartitions=1).select(F.lit(posixpath.dirname(prefix)).alias("name"))
     while True:
         entries = folders.mapInArrow(list_folders, "name string, size_bytes long, is_folder boolean")
         entries, found = depths.save(
-            entries.where(F.col("name").startswith(prefix)), folders=F.count_if("is_folder")
+            entries.where(F.col("name").startswith(prefix)),
+            folders=F.count_if("is_folder"),
+            unsized=F.count_if(F.isnull("size_bytes")),
         )
+        unsized += found["unsized"]
         if not found["folders"]:
             break
         tasks = min(found["folders"], 4 * spark.sparkContext.defaultParallelism)
         folders = entries.where("is_folder").select("name").repartition(tasks)
     files = depths.read_all().where(~F.col("is_folder")).drop("is_folder")
-    if not root.startswith("file:"):
+    if not unsized:
         return files
-    names = files.select("name").repartition(spark.sparkContext.defaultParallelism, "name")
-    return materialize(names.mapInArrow(partial(_fetch_sizes, root), files.schema))
+    names = files.where("size_bytes IS NULL").select("name")
+    names = names.repartition(spark.sparkContext.defaultParallelism, "name")
+    return files.dropna().union(materialize(names.mapInArrow(partial(_fetch_sizes, root), files.schema)))
 
 
 def _read_spread(parts: DataFrame, read: Callable[[Batches], Batches]) -> DataFrame:

@@ -153,6 +153,12 @@ def test_a_copy_is_recognised_however_late_it_comes(spark, tmp_path):
     assert admitted == [[old, old], [new], [], [late]]
 
 
+def test_sizes_in_a_long_listing_are_fetched_by_other_tasks(spark, site, monkeypatch):
+    monkeypatch.setattr(files, "_SIZES_PER_FOLDER", 1)
+    monkeypatch.setattr(files, "_ARROW_BATCH_NAMES", 2)
+    assert dict(rows(files.list_files(spark, site))) == {name: len(data) for name, data in FILES.items()}
+
+
 def test_unreadable_pages_are_counted(spark, site, tmp_path):
     (tmp_path / "my site/graph/broken.html").symlink_to(tmp_path / "nowhere")
     scan = Observation()
