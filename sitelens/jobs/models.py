@@ -158,13 +158,13 @@ def publish_codes(pairs: DataFrame, output: str) -> DataFrame:
 def publish_features(clients: DataFrame, output: str, scaled: bool) -> DataFrame:
     """Write the labelled clients' feature ``matrix`` and return it.
 
-    ``feature_names`` beside it has text files with the names in order, one per line.
+    ``feature_names`` beside it has a text file with the names in order, one per line.
     """
     spark, data = clients.sparkSession, income.income_features(clients)
     encode = data.space.standardize if scaled else data.space.one_hot
     matrix = encode(data.labelled).select(income.KEY, income.LABEL, "features")
     with filesystem.publishing(spark, output) as pending:
         matrix.write.parquet(f"{pending}/matrix")
-        names = data.space.feature_names().orderBy("position").select("name")
+        names = data.space.feature_names().coalesce(1).sortWithinPartitions("position").select("name")
         names.write.text(f"{pending}/feature_names")
     return spark.read.schema(matrix.schema).parquet(f"{output}/matrix")

@@ -113,11 +113,15 @@ class FeatureSpace:
         return materialize(with_position(self.levels, order, "position", self.level_count))
 
     def feature_names(self) -> DataFrame:
-        """``position, name``, like ``country_New_Verim``, with a number added where two would be alike."""
+        """``position, name``, like ``country_New_Verim``, with a number added where two would be alike.
+
+        There is one name per entry of a single vector, so one task takes them all.
+        """
         last = self.levels.sparkSession.range(self.level_count, self.level_count + 1, numPartitions=1)
         names = (
             self._numbered_levels.select("position", F.concat_ws("_", "category", "level").alias("name"))
             .union(last.withColumn("name", F.lit(self.amount)))
+            .coalesce(1)
             .withColumn("name", F.regexp_replace("name", r"[^\p{L}\p{N}_]+", "_"))
         )
         # Spark and most databases ignore case in column names.
@@ -135,7 +139,8 @@ class FeatureSpace:
         """
         copies = shuffle_partitions(rows)
         levels = self._numbered_levels.selectExpr("*", f"{off} AS off", f"{on} AS on")
-        blanks = levels.agg(F.expr("sort_array(collect_list(struct(position, off))).off AS _blank"))
+        blank = F.expr("sort_array(collect_list(struct(position, off))).off AS _blank")
+        blanks = levels.coalesce(1).agg(blank)
         blanks = blanks.withColumn("_copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
 
         def switch_on(vector: Column, level: Column) -> Column:
