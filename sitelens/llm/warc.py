@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sitelens.llm import arrays, frames
 from sitelens.llm.arrays import Batches
 from sitelens.plans.lineage import materialize
-from sitelens.plans.skew import lookup_table
+from sitelens.plans.skew import lookup_table, shuffle_partitions
 from sitelens.sources import filesystem
 from sitelens.sources.files import connect
 
@@ -244,7 +244,9 @@ def _read(folder: str, max_gap: int, batches: Batches) -> Batches:
 def _with_records(entries: DataFrame, folder: str, max_gap: int, *spread_by: str) -> DataFrame:
     read = partial(_read, filesystem.qualified(entries.sparkSession, f"{folder}/records"), max_gap)
     schema = entries.withColumn("record", F.lit(None).cast(f"struct<{RECORDS}>")).schema
-    dealt = entries.repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}"), *spread_by)
+    # Index rows are tiny but costly, so adaptive execution must not merge their partitions.
+    stretch = F.expr(f"offset DIV {_STRETCH_BYTES}")
+    dealt = entries.repartition(shuffle_partitions(entries), "file", stretch, *spread_by)
     return dealt.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
 
