@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,13 +160,16 @@ class BatchStore:
                 with new_output(self.spark, folder) as output:
                     output.write(table, self.read(table) if rows is None else rows)
 
-    def is_overgrown(self, table: Table) -> bool:
-        """Whether a table has doubled since it was compacted. Compacting only then takes linear time."""
+    def is_overgrown(self, table: Table, *successors: Table) -> bool:
+        """Whether as much has been written since a table was compacted as it held then.
+
+        Compacting only then takes linear time in all. Rows of ``successors``, which may make the table's
+        own obsolete, count as written too.
+        """
         folders = self._current_folders(table)
-        if len(folders) < 2:
-            return False
-        first, *later = (filesystem.total_bytes(self.spark, f"{each}/{table.name}") for each in folders)
-        return sum(later) >= first
+        later = [f"{folder}/{each.name}" for folder in folders[1:] for each in (table, *successors)]
+        size = partial(filesystem.total_bytes, self.spark)
+        return bool(later) and sum(map(size, later)) >= size(f"{folders[0]}/{table.name}")
 
     def _current_folders(self, table: Table) -> list[str]:
         """The table's latest compaction, if any, and the batches after it."""

@@ -36,9 +36,9 @@ def grow_link_graph(
 ) -> StreamingQuery:
     """Append to ``NODES`` and ``EDGES``. An edge is written when the later of its pages arrives.
 
-    Stored pages and early links that a micro-batch does not name are dropped at the scan. Whenever one
-    of those tables has doubled it is compacted: sorted, so that scans can skip most of it, and without
-    the links that have become edges.
+    Stored pages and early links that a micro-batch does not name are dropped at the scan. From time to
+    time those tables are compacted: sorted, so that scans can skip most of them, and without the links
+    that have become edges.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -58,7 +58,7 @@ def grow_link_graph(
     def compact(_: int) -> None:
         if store.is_overgrown(NODES):
             store.compact(NODES, store.read(NODES).orderBy("name"))
-        if store.is_overgrown(EARLY_LINKS):
+        if store.is_overgrown(EARLY_LINKS, EDGES):
             store.compact(EARLY_LINKS, _waiting_links(store).orderBy("dst"))
 
     targets = links.link_targets(links.select_pages(files, prefix))
