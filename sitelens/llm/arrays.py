@@ -94,6 +94,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batches
         lengths = values if pa.types.is_integer(values.type) else pc.binary_length(values).fill_null(0)
         for start, end in pairwise(run_offsets(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and Arrow would keep the memory of the largest part for them.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Batches:

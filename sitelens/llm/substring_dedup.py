@@ -63,5 +63,6 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 13, **tuning: int) -
     sharding = repeats.Sharding(Words, min_words, **{"anchor": (min_words + 1) // 2, **tuning})
     marked = repeats.with_repeated_spans(docs, sharding, partial(_search_shard, min_words))
     affected = F.when(F.size("spans") > 0, frames.text_bytes())
-    kept = F.arrow_udf(_kept_text, "binary")(affected, "spans")
+    # Marked so that a later filter on the result does not compute it again, in a second worker.
+    kept = F.arrow_udf(_kept_text, "binary").asNondeterministic()(affected, "spans")
     return marked.withColumn("kept_text", F.coalesce(kept.cast("string"), "text"))

@@ -80,8 +80,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, **tuning: int)
     marked = repeats.with_repeated_spans(docs, sharding, partial(_search_shard, min_bytes))
     is_cut = F.size("spans") > 0
     arguments = F.when(is_cut, frames.text_bytes()), F.col("spans")
-    kept_bytes = F.arrow_udf(_kept_bytes, "binary")(*arguments)
-    kept_text = F.arrow_udf(_kept_text, "string")(*arguments)
+    # Marked so that a later filter on the result does not compute it again, in a second worker.
+    kept_bytes = F.arrow_udf(_kept_bytes, "binary").asNondeterministic()(*arguments)
+    kept_text = F.arrow_udf(_kept_text, "string").asNondeterministic()(*arguments)
     return marked.withColumns(
         {
             "kept_bytes": F.when(is_cut, kept_bytes).otherwise(frames.text_bytes()),
