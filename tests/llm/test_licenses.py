@@ -28,7 +28,7 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
         ("library/z.c", prose(2, 50), "MIT", "inherited", "LICENSE"),
         ("lib/x/bsd.py", f"{bsd}\n#\n# {DISCLAIMER}\n\n{prose(3, 500)}", "BSD-3-Clause", "header", None),
         ("lib/gnu.py", f"{commented(GRANTS['LGPL-3.0'])}\n\n{prose(4, 500)}", "LGPL-3.0", "header", None),
-        ("lib/tag.c", f"// SPDX-License-Identifier: Apache-2.0\n{prose(5, 50)}", "Apache-2.0", "header", None),
+        ("lib/t.c", f"// SPDX-License-Identifier: Apache-2.0\n{prose(5, 50)}", "Apache-2.0", "header", None),
         ("book.txt", f"{prose(6, 30_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", None),
         ("lib/odd/LICENSE", "Ask before use.", "NOASSERTION", "licence_file", None),
         ("lib/odd/f", "x", "NOASSERTION", "inherited", "lib/odd/LICENSE"),
