@@ -82,8 +82,10 @@ def with_total_before(rows: DataFrame, order: Order, amount: str, name: str) ->
     return ranged.withColumn(name, within + _per_range(starts)).drop("_range")
 
 
-def with_last_value(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the last non-null ``value`` up to and including each row; ``order`` is unique.
+def with_last_value(
+    rows: DataFrame, order: Sequence[str], value: Column, name: str, inclusive: bool = True
+) -> DataFrame:
+    """Add the last non-null ``value`` up to each row, its own only if ``inclusive``; ``order`` is unique.
 
     Tasks fill one key range each. A range's last value is handed on, as an extra first row, up to
     the next range that has a value of its own. Only the numbers of the ranges are collected.
@@ -100,10 +102,11 @@ def with_last_value(rows: DataFrame, order: Sequence[str], value: Column, name:
         .withColumn("_range", F.explode(F.sequence(F.col("_range") + 1, reach)))
     )
     in_order = Window.partitionBy("_range").orderBy(F.asc_nulls_first("_own"), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     return (
         ranged.withColumn("_own", F.lit(True))
         .unionByName(handed_on, allowMissingColumns=True)
-        .withColumn(name, F.last(name, True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(name, F.last(name, True).over(so_far))
         .where("_own")
         .drop("_range", "_own")
     )
