@@ -72,6 +72,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file appear whole, also where a file can be seen while it is written."""
+    draft = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    filesystem, location = hadoop_path(spark, path)
+    if filesystem.exists(location) or not filesystem.rename(hadoop_path(spark, draft)[1], location):
+        raise FileExistsError(f"could not publish {path}; is another job writing it?")
+
+
 def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
     """Note the parameters with which an output is begun, and refuse to go on with others."""
     path, text = f"{folder}/_parameters.json", json.dumps(parameters, sort_keys=True)
