@@ -278,6 +278,11 @@ def _denial_members(profile: Profile) -> list[Column]:
     ]
 
 
+def denial_message(profile: Profile) -> Column:
+    """The JSON text that a handler publishes for a log row that it denies."""
+    return F.to_json(F.struct(*_denial_members(profile)), {"ignoreNullFields": "true"})
+
+
 def forbidden_events(log: DataFrame, *profiles: Profile) -> DataFrame:
     """The JSON ``message`` that each handler publishes for a denied request, with its members."""
     events = [

@@ -32,9 +32,14 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(deliveries: DataFrame) -> DataFrame:
-    """Deliveries as the ``key, value`` rows that Spark's Kafka sink takes."""
-    return deliveries.selectExpr("binary(string(message_id)) AS key", "payload AS value")
+def as_records(deliveries: DataFrame, topic: str) -> DataFrame:
+    """Deliveries as the ``topic, key, value, timestamp`` rows that a broker is sent."""
+    return deliveries.select(
+        F.lit(topic).alias("topic"),
+        F.col("message_id").cast("string").cast("binary").alias("key"),
+        F.col("payload").alias("value"),
+        F.col("publish_time").alias("timestamp"),
+    )
 
 
 def read_events(deliveries: DataFrame) -> DataFrame:

@@ -169,4 +169,5 @@ def test_broker_records_map_to_deliveries_and_back(spark):
     records = spark.createDataFrame([(0, 7, b"{}"), (1, 7, None)], "partition int, offset long, value binary")
     deliveries = messages.from_kafka(records.withColumn("timestamp", F.current_timestamp()))
     assert deliveries.columns == ["message_id", "publish_time", "payload"]
-    assert messages.to_kafka(deliveries).collect() == [(b"7", b"{}"), (b"%d" % (2**48 + 7), b"")]
+    sent = messages.as_records(deliveries, "denied").drop("timestamp").collect()
+    assert sent == [("denied", b"7", b"{}"), ("denied", b"%d" % (2**48 + 7), b"")]
