@@ -20,16 +20,35 @@ from sitelens.sources.database import (
 from sitelens.sources.store import BatchStore
 
 
-def export_requests(store: BatchStore, database: Database, first_batch: int = 0) -> None:
-    """Append a store's logged requests, from a batch on, to ``requests`` and ``failed_requests``.
+def ensure_request_tables(spark: SparkSession, database: Database) -> None:
+    """Create what is missing of ``requests``, ``failed_requests`` and their unique keys."""
+    for table in (REQUESTS, FAILED_REQUESTS):
+        ensure_table(table.read(spark), database, table.name, "request_id")
+
 
-    Parents are written first, so a failure's foreign key always holds.
+def append_requests(store: BatchStore, database: Database, *batches: int) -> None:
+    """Append some batches of a store's logged requests to ``requests`` and ``failed_requests``.
+
+    All parents are committed first, so no failure is ever seen without its request.
     """
-    batches = [number for number in store.batches() if number >= first_batch]
     for table in (REQUESTS, FAILED_REQUESTS):
-        rows = store.read(table, batches)
-        ensure_table(rows, database, table.name, "request_id")
-        append_table(rows, database, table.name, "request_id")
+        append_table(store.read(table, list(batches)), database, table.name, "request_id")
+
+
+def export_requests(store: BatchStore, database: Database, first_batch: int = 0) -> None:
+    """Append a store's logged requests and failures, from a batch on, to a database."""
+    ensure_request_tables(store.spark, database)
+    append_requests(store, database, *(number for number in store.batches() if number >= first_batch))
+
+
+def extract_requests(spark: SparkSession, database: Database) -> DataFrame:
+    """Every request in the database, with the ``error_code`` of its failure if it has one."""
+    bounds = key_range(spark, database, REQUESTS.name, "request_id")
+    requests, failures = (
+        read_sql(spark, database, f"SELECT * FROM {table.name}", "request_id", bounds)
+        for table in (REQUESTS, FAILED_REQUESTS)
+    )
+    return requests.join(failures.select("request_id", "error_code"), "request_id", "left")
 
 
 def load_clients(database: Database, clients: DataFrame, ips: DataFrame, requests: DataFrame) -> None:
