@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.jobs import (
+    archive,
     corpus_report,
     databases,
     link_report,
@@ -30,10 +31,11 @@ from sitelens.operators import clients, corpus, handlers, income, links, pageran
 from sitelens.queries.catalog import QUERIES
 from sitelens.session import session_builder
 from sitelens.sources import files
+from sitelens.sources.brokers import open_topic
 from sitelens.sources.database import Database
 from sitelens.sources.store import BatchStore
 from sitelens.sources.tables import read_table, stream_table, table_path
-from sitelens.streaming import monitors, pages, requests, sessions, topic
+from sitelens.streaming import exchange, monitors, pages, requests, sessions, topic
 from sitelens.streaming.catalog import STREAMS
 
 # A command with a parameter of this type gets the database options.
@@ -161,6 +163,33 @@ def merge_traffic(
     upserts.merge_daily_traffic(log, BatchStore(spark, output), *days)
 
 
+def archive_requests(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Add the log's new requests to a daily archive and compact it; print the folders that can go."""
+    archived = archive.archive_requests(read_table(spark, data_dir, "request_log"), output)
+    for folder in archived.unused_pieces():
+        print(folder)
+
+
+def produce(
+    spark: SparkSession,
+    data_dir: str,
+    broker: str,
+    topic_name: str,
+    output: str,
+    partition: int = 0,
+    interval: str = "",
+) -> None:
+    """Send a record for each denied request of the log to a broker's topic."""
+    log, target = stream_table(spark, data_dir, "request_log"), open_topic(broker, topic_name, partition)
+    exchange.produce_denials(log, target, BatchStore(spark, output), interval or None).awaitTermination()
+
+
+def consume(spark: SparkSession, broker: str, topic_name: str, output: str, interval: str = "") -> None:
+    """Keep a table of the records of a broker's topic, setting the undecodable ones aside."""
+    source = open_topic(broker, topic_name)
+    exchange.consume_records(source, BatchStore(spark, output), interval or None).awaitTermination()
+
+
 def subscribe(
     spark: SparkSession, messages: str, output: str, clock: str = "now", interval: str = ""
 ) -> None:
@@ -241,6 +270,9 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
     export_clients,
     merge_addresses,
     merge_traffic,
+    archive_requests,
+    produce,
+    consume,
     subscribe,
     stream,
     ingest,
@@ -278,6 +310,9 @@ _HELP = {
     "logged": "the output of log-requests or of the ingest stream",
     "source": "a data folder or a JDBC URL",
     "messages": "the topic: Parquet files of deliveries, or a pattern for them",
+    "broker": "kafka://host:port, or a folder that stands in for a broker",
+    "topic_name": "the topic on that broker",
+    "partition": "in a folder, the partition that this producer alone writes",
     "url": "a JDBC URL; set SITELENS_DB_USER and SITELENS_DB_PASSWORD if it needs them",
     "pattern": "file names, like 'site/**/*.html'",
     "prefix": "how the names of the pages start",

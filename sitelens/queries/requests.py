@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelens.jobs import request_handling, upserts
+from sitelens.jobs import archive, request_handling, upserts
 from sitelens.jobs import request_logging as logging_job
-from sitelens.operators import deny_list, handlers, sketches, traffic, zones
+from sitelens.operators import deny_list, handlers, sketches, traffic, visitors, zones
 from sitelens.plans.lineage import scratch_path
 from sitelens.sources.store import BatchStore
 from sitelens.sources.tables import read_table
@@ -53,6 +53,11 @@ def failed_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return handlers.failed_request_rows(_log(spark, data_dir), _objects(spark, data_dir))
 
 
+def request_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request once, read from a daily archive that was published load by load and compacted."""
+    return archive.archive_requests(_log(spark, data_dir), scratch_path(spark, "archive")).read()
+
+
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serverless handler's audit events, which are also written as JSON lines."""
     output = scratch_path(spark, "audit")
@@ -132,6 +137,16 @@ def top_files_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_files_per_country(_log(spark, data_dir), _objects(spark, data_dir))
 
 
+def click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How visitors move from one served page to the next, and whether a link explains the move."""
+    return visitors.click_paths(_log(spark, data_dir), _objects(spark, data_dir))
+
+
+def address_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's busiest 60 seconds, to spot crawlers and choose a rate limit."""
+    return visitors.peak_rates(_log(spark, data_dir))
+
+
 def distinct_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses per country, daily and over the trailing seven days."""
     return sketches.distinct_visitors(_log(spark, data_dir))

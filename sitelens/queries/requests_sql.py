@@ -233,3 +233,35 @@ SELECT country,
        object_key, count(*) AS served
 FROM statuses WHERE logged_status = 200 GROUP BY country, object_key QUALIFY position <= 5
 """
+
+REQUEST_ARCHIVE = """
+SELECT DISTINCT request_id, make_timestamp(epoch_us(ts))::DATE AS day, * EXCLUDE request_id FROM request_log
+"""
+
+CLICK_PATHS = f"""{REQUESTS},
+steps AS (
+    SELECT if(epoch_us(ts) - epoch_us(lag(ts) OVER visit) <= 1800000000, lag(name) OVER visit, '') AS src,
+           name AS dst
+    FROM requests JOIN bucket_objects ON name = object_key
+    WHERE method = 'GET' AND NOT denied AND NOT failing AND ends_with(name, '.html')
+    WINDOW visit AS (PARTITION BY client_ip ORDER BY ts, request_id)),
+moves AS (SELECT src, dst, count(*) AS views FROM steps GROUP BY ALL),
+pages AS (
+    SELECT name AS src, regexp_extract_all(try(decode(content)), '(?i)href="([^"]+)"', 1) AS links
+    FROM bucket_objects)
+SELECT src, dst,
+       CASE WHEN src = '' THEN 'entry' WHEN src = dst THEN 'reload'
+            WHEN list_contains(links, dst) THEN 'link' ELSE 'jump' END AS kind,
+       views, views / sum(views) OVER (PARTITION BY src) AS share
+FROM moves LEFT JOIN pages USING (src)
+"""
+
+ADDRESS_PEAK_RATES = f"""{REQUESTS}
+SELECT client_ip, count(*) OVER (PARTITION BY client_ip) AS requests, peak_start, peak_requests, peak_paths
+FROM (SELECT client_ip, ts AS peak_start, count(*) OVER span AS peak_requests,
+             count(DISTINCT path) OVER span AS peak_paths
+      FROM requests
+      WINDOW span AS (PARTITION BY client_ip ORDER BY epoch_us(ts)
+                      RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING))
+QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY peak_requests DESC, peak_start) = 1
+"""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.jobs.databases import extract_requests
 from sitelens.jobs.request_handling import TOPIC
 from sitelens.operators import messages
 from sitelens.plans.lineage import scratch_path
+from sitelens.sources.database import embedded_database
 from sitelens.sources.store import BatchStore
-from sitelens.sources.tables import stream_table
+from sitelens.sources.tables import read_table, stream_table
 from sitelens.streaming import monitors, pages, requests, sessions, topic
 from sitelens.streaming.catalog import STREAMS
 
@@ -27,6 +29,17 @@ def request_logging_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.read_ingest_totals(_catch_up(spark, data_dir, "ingest"))
 
 
+def request_database_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and their failures, read from the SQL tables that the request stream fills.
+
+    The database is an embedded one, which needs a local master. ``sitelens ingest`` takes any JDBC URL.
+    """
+    log, objects = stream_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "bucket_objects")
+    database = embedded_database(spark)
+    requests.ingest_requests(log, objects, _new_store(spark), database=database).awaitTermination()
+    return extract_requests(spark, database)
+
+
 def object_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each GET request with the size of the content that was written beside it."""
     responses = _catch_up(spark, data_dir, "lookup").read(requests.RESPONSES)

@@ -1,7 +1,7 @@
 """The final results of the streaming queries, as batch queries in DuckDB SQL."""
 
 from sitelens.queries import corpus_sql, graph_sql
-from sitelens.queries.requests_sql import REQUESTS, STATUSES
+from sitelens.queries.requests_sql import REQUEST_LOGGING, REQUESTS, STATUSES
 
 
 def _member(name: str) -> str:
@@ -17,11 +17,11 @@ json_valid(text) AND NOT regexp_matches(
     regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')
 """
 
-_MESSAGES = rf"""
+MESSAGES = rf"""
 messages AS (
     SELECT *, {_member("country")} AS country, {_member("path")} AS path,
-           {_member("method")} AS method,
-           TRY_CAST(regexp_extract({_member("timestamp")},
+           {_member("method")} AS method, {_member("timestamp")} AS time_text,
+           TRY_CAST(regexp_extract(time_text,
                                    '^\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?$')
                     AS TIMESTAMP) AS event_time
     FROM (SELECT *, CASE WHEN {_STRICT} THEN text END AS value
@@ -36,33 +36,35 @@ SELECT day, country, count(*) AS requests, count(*) FILTER (logged_status <> 200
 FROM statuses WHERE logged GROUP BY ALL
 """
 
+REQUEST_DATABASE_STREAM = REQUEST_LOGGING
+
 OBJECT_LOOKUP_STREAM = f"""{STATUSES}
 SELECT request_id, object_key, size_bytes IS NOT NULL AS found, size_bytes AS content_bytes
 FROM statuses WHERE method = 'GET'
 """
 
 FORBIDDEN_MESSAGE_TABLE = f"""
-WITH {_MESSAGES}
+WITH {MESSAGES}
 SELECT message_id, publish_time, country, path, method, event_time
 FROM messages WHERE value IS NOT NULL
 """
 
 BAD_MESSAGE_QUARANTINE = f"""
-WITH {_MESSAGES}
+WITH {MESSAGES}
 SELECT message_id, publish_time, payload, if(text IS NULL, 'not_utf8', 'not_json') AS reason,
        deliveries
 FROM messages WHERE value IS NULL
 """
 
 FORBIDDEN_HOURLY_COUNTS = f"""
-WITH {_MESSAGES}
+WITH {MESSAGES}
 SELECT date_trunc('hour', make_timestamp(micros)) AS hour_start, country, count(*) AS messages,
        count(*) FILTER (epoch_us(publish_time) - micros > 600000000) AS late
 FROM (SELECT *, coalesce(epoch_us(event_time), epoch_us(publish_time)) AS micros FROM messages)
 WHERE country IS NOT NULL GROUP BY ALL
 """
 
-FORBIDDEN_DELIVERY_CHECK = f"""{REQUESTS}, {_MESSAGES}
+FORBIDDEN_DELIVERY_CHECK = f"""{REQUESTS}, {MESSAGES}
 SELECT request_id, requests.country, target, count(message_id) AS messages,
        min(message_id) AS first_message_id
 FROM requests LEFT JOIN messages ON messages.country = requests.country AND messages.path = target

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from sitelens import cli
+from sitelens.jobs.archive import RequestArchive
 from sitelens.sources.tables import read_table
 from tests.support import linked_pages, rows
 
@@ -113,3 +114,19 @@ def test_a_keyed_table_is_compacted(run, odd_dir, tmp_path):
     run("merge-addresses", odd_dir, tmp_path)
     run("compact", "ips", tmp_path)
     assert list(tmp_path.glob("as-of-*-ips/ips/*.parquet"))
+
+
+def test_the_log_is_archived(spark, run, odd_dir, tmp_path):
+    assert run("archive-requests", odd_dir, tmp_path) == ""
+    archived = RequestArchive(spark, str(tmp_path)).read()
+    assert rows(archived.drop("day")) == rows(read_table(spark, odd_dir, "request_log").distinct())
+
+
+def test_denials_go_through_a_topic(spark, run, odd_dir, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("consume", tmp_path / "broker", "denied", tmp_path / "subscriber")
+    run("produce", odd_dir, tmp_path / "broker", "denied", tmp_path / "producer", "--partition", 4)
+    run("consume", tmp_path / "broker", "denied", tmp_path / "subscriber")
+    consumed = spark.read.parquet(f"{tmp_path}/subscriber/batch-*/consumed")
+    sent = spark.read.parquet(f"{tmp_path}/producer/batch-*/outbox").selectExpr("4", "message_id", "true")
+    assert rows(consumed.select("topic_partition", "record_offset", "accepted")) == rows(sent) != []
