@@ -1,17 +1,17 @@
 """Finding benchmark text in a corpus with an Aho-Corasick automaton."""
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm import arrays, frames
+from sitelens.llm.units import RollingHash, Words
 from sitelens.plans.lineage import materialize
 from sitelens.plans.ordering import with_total_before
 
@@ -23,50 +23,91 @@ _ARROW_HITS = pa.struct(
 # Lowers A-Z and blanks all other ASCII but digits and letters. Every byte keeps its place.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
+_SCANNED_BYTES = 2 << 20
+_SCANNED_WORDS = 1 << 16
 
-def _normalized(words: list[bytes]) -> str:
-    """One character per byte. The spaces at the ends make a pattern match only whole words."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+
+def _folded(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    data, offsets = arrays.unpack(texts, np.uint8)
+    return arrays.pack(np.frombuffer(data.tobytes().translate(_FOLD), np.uint8), offsets)
+
+
+def _spelt(hashes: np.ndarray) -> str:
+    """One of 64 letters per word. The automaton tries a state's edges in turn, so more would be slow."""
+    return ((hashes >> 58).astype(np.uint8) + ord("0")).tobytes().decode("ascii")
 
 
 class _Matcher:
-    """Finds the windows of benchmark items in one pass over a normalised text.
+    """Finds the windows of benchmark items, given as ``item_id, text``, in one pass over a text.
 
-    Windows overlap, so an automaton of all of them would hold each word many times. This one holds
-    each word once, in consecutive stretches of half a window. Every window contains one stretch
-    whole, and each match is widened to the windows that it belongs to.
+    An automaton of all windows would need a state for each byte, many times over. This one needs at
+    most one per word: it reads a word as one letter, and holds an item as consecutive stretches of half
+    a window, or whole if it is shorter than a window. Every window contains one stretch. A match is
+    widened to the windows around it, and those are compared with the items word for word.
     """
 
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
-        half, owners, reaches = (window + 1) // 2, defaultdict(set), defaultdict(set)
-        for item_id, text in items:
-            words = bytes(text).translate(_FOLD).split()
-            for start in range(max(len(words) - window + 1, bool(words))):
-                first = start + -start % half
-                end, last = min(start + window, len(words)), min(first + half, len(words))
-                owners[_normalized(words[start:end])].add(item_id)
-                reaches[_normalized(words[first:last])].add((start - last, end - last))
-        self._owners = {pattern: tuple(item_ids - {None}) for pattern, item_ids in owners.items()}
-        self._automaton = ahocorasick.Automaton()
-        for stretch, offsets in reaches.items():
-            self._automaton.add_word(stretch, tuple(offsets))
+    def __init__(self, items: pa.Table, window: int):
+        self._window, self._half = window, (window + 1) // 2
+        self._items = Words(_folded(items["text"]))
+        self._item_ids = items["item_id"].combine_chunks()
+        hashes = self._items.hashes(0, self._items.offsets[-1])
+
+        letters, (_, starts, ends) = _spelt(hashes), self._ranges(self._half, self._half)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for start, end in zip(starts, ends):
+            self._automaton.add_word(letters[start:end])
         self._automaton.make_automaton()
 
-    def find(self, text: str) -> tuple[list[tuple[int, int]], set[str]]:
-        """Start and end, in words, of each occurrence of a window, and the items that occur."""
-        matches = list(self._automaton.iter(text)) if self._owners else []
-        if not matches:
-            return [], set()
-        spaces = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 32).tolist()
-        runs, patterns = [], set()
-        for place, offsets in matches:
-            last = bisect_left(spaces, place)
-            for start, end in ((last + before, last + after) for before, after in offsets):
-                is_inside = start >= 0 and end < len(spaces)
-                if is_inside and (pattern := text[spaces[start] : spaces[end] + 1]) in self._owners:
-                    runs.append((start, end))
-                    patterns.add(pattern)
-        return runs, set().union(*map(self._owners.get, patterns))
+        # Sorted by hash, equal windows are neighbours. Each is listed once, with the items that have it.
+        owners, starts, ends = self._ranges(window, 1)
+        keys = RollingHash(len(hashes))(hashes, starts, ends)
+        order = np.argsort(keys)
+        self._owners = owners[order].astype(np.int32)
+        self._owner_offsets = arrays.run_offsets(keys[order]).astype(np.int32)
+        listed = order[self._owner_offsets[:-1]]
+        self._keys = keys[listed]
+        self._places = np.stack([starts[listed], ends[listed]], dtype=np.int32)
+
+    def _ranges(self, length: int, step: int) -> tuple[np.ndarray, ...]:
+        """Item, start and end of ``length`` words at every ``step``, and of each short item."""
+        sizes = np.diff(self._items.offsets)
+        is_short = sizes < self._window
+        counts = np.where(is_short, sizes > 0, (sizes - length) // step + 1)
+        items = arrays.row_numbers(counts)
+        starts = self._items.offsets[items] + step * arrays.ranges(0, counts)
+        return items, starts, starts + np.where(is_short, sizes, length)[items]
+
+    def _candidates(self, hashes: np.ndarray) -> np.ndarray:
+        """Start and end of the automaton's matches, and of the windows around those of a stretch."""
+        lasts, lengths = np.fromiter(self._automaton.iter(_spelt(hashes)), (np.int64, 2)).T
+        ends, reach = lasts + 1, np.arange(self._half, self._window + 1)
+        around = np.unique(np.subtract.outer(ends[lengths == self._half], reach))
+        around = around[(around >= 0) & (around + self._window <= len(hashes))]
+        return np.block([[ends - lengths, around], [ends, around + self._window]])
+
+    def find(self, texts: Words) -> np.ndarray:
+        """Start, end and number of each occurrence of a window among the words, sorted by start."""
+        found, total = [np.empty((3, 0), np.int64)], texts.offsets[-1] if len(self._keys) else 0
+        rolling = RollingHash(_SCANNED_WORDS + self._window)
+        for base in range(0, total, _SCANNED_WORDS):
+            hashes = texts.hashes(base, min(base + _SCANNED_WORDS + self._window, total))
+            places = self._candidates(hashes)
+            keys = rolling(hashes, *places)
+            numbers = np.searchsorted(self._keys, keys)
+            is_listed = self._keys.take(numbers, mode="clip") == keys
+            (starts, ends), numbers = base + places[:, is_listed], numbers[is_listed]
+            is_equal = pc.equal(texts.excerpts(starts, ends), self._items.excerpts(*self._places[:, numbers]))
+            in_one_text = ends <= texts.offsets[np.searchsorted(texts.offsets, starts, "right")]
+            found.append(np.stack([starts, ends, numbers])[:, np.asarray(is_equal) & in_one_text])
+        found = np.hstack(found)
+        return found[:, np.argsort(found[0])]
+
+    def item_ids(self, windows: np.ndarray) -> set[str]:
+        """The items that have any of these windows."""
+        windows = np.unique(windows)
+        starts, ends = self._owner_offsets[windows], self._owner_offsets[windows + 1]
+        owners = np.unique(self._owners[arrays.ranges(starts, ends - starts)])
+        return set(self._item_ids.take(owners).to_pylist()) - {None}
 
 
 def _character_spans(folded: bytes, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -78,32 +119,39 @@ def _character_spans(folded: bytes, starts: np.ndarray, ends: np.ndarray) -> lis
     return list(map(tuple, places - np.searchsorted(continuation_bytes, places)))
 
 
-def _scan(matcher: _Matcher, text: bytes, earlier: dict | None) -> tuple:
-    """The ``_HITS`` of a text, united with those from ``earlier`` parts of the benchmark."""
-    folded = text.translate(_FOLD)
-    words = folded.split()
-    runs, items = matcher.find(_normalized(words))
-    if not runs and not earlier:
-        return len(words), [], [], []
-    if earlier:
-        runs += [(run["start"], run["end"]) for run in earlier["words"]]
-        items.update(earlier["items"])
-    _, starts, ends = arrays.merge_spans(np.zeros(len(runs), int), *np.transpose(runs))
-    return len(words), list(zip(starts, ends)), _character_spans(folded, starts, ends), sorted(items)
+def _scan(matcher: _Matcher, docs: pa.RecordBatch) -> Iterator[tuple]:
+    """The ``_HITS`` of each ``text``, united with those from ``earlier`` parts of the benchmark."""
+    folded = _folded(docs["text"])
+    texts = Words(folded)
+    found = matcher.find(texts)
+    bounds, sizes = np.searchsorted(found[0], texts.offsets).tolist(), np.diff(texts.offsets).tolist()
+    for row, earlier in enumerate(docs["earlier"].to_pylist()):
+        if bounds[row] == bounds[row + 1] and not earlier:
+            yield sizes[row], [], [], []
+            continue
+        own = found[:, bounds[row] : bounds[row + 1]]
+        runs, items = own[:2].T - texts.offsets[row], matcher.item_ids(own[2])
+        if earlier:
+            runs = np.vstack([runs, [(run["start"], run["end"]) for run in earlier["words"]]])
+            items.update(earlier["items"])
+        _, starts, ends = arrays.merge_spans(np.zeros(len(runs), int), *runs.T)
+        spans = _character_spans(folded[row].as_py(), starts, ends)
+        yield sizes[row], list(zip(starts, ends)), spans, sorted(items)
 
 
 def _hits(matcher: Broadcast, earlier: Column) -> Column:
     @F.arrow_udf(_HITS)
     def scan(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(texts, found.to_pylist())
-        return pa.array([_scan(matcher.value, text.as_py(), hits) for text, hits in rows], _ARROW_HITS)
+        blocks = arrays.blocks([pa.record_batch({"text": texts, "earlier": found})], "text", _SCANNED_BYTES)
+        return pa.array([hits for docs in blocks for hits in _scan(matcher.value, docs)], _ARROW_HITS)
 
     return scan(frames.text_bytes(), earlier)
 
 
 def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The items in parts of about ``part_bytes``; nearly always one."""
-    items = items.withColumn("size", F.length("text"))
+    size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
+    items = items.where(F.length("text") > 0).withColumn("size", size)
     total = items.agg(F.sum("size")).first()[0] or 0
     if total <= part_bytes:
         return [items]
@@ -117,7 +165,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     words_per_hit: int = 20,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Mark the words of ``docs`` (``doc_id, text``) that are part of a benchmark item.
 
@@ -134,7 +182,7 @@ def find_contamination(
     A null text has no words. An item without an id hits words but is not listed, and rows with one
     ``item_id`` are one item. Repeated documents get equal results. Either table may be empty.
 
-    An automaton takes about 100 times the memory of its text. A benchmark of over
+    An automaton takes about ten times the memory of its text. A benchmark of over
     ``automaton_bytes`` is therefore taken in parts, with one scan each and the same result.
     """
     context, name = docs.sparkSession.sparkContext, frames.unused_name(docs, "hits")
@@ -142,7 +190,7 @@ def find_contamination(
     parts = _parts(benchmark.select(F.col("item_id").cast("string"), texts), automaton_bytes)
     hits, scanned = F.col(name), docs.withColumn(name, F.lit(None).cast(_HITS))
     for number, part in enumerate(parts, 1):
-        matcher = context.broadcast(_Matcher(part.select("item_id", "text").collect(), window))
+        matcher = context.broadcast(_Matcher(part.select("item_id", "text").toArrow(), window))
         scanned = scanned.withColumn(name, _hits(matcher, hits))
         if number < len(parts):
             found = scanned.select(*frames.document_key(scanned), hits).where(F.size(hits.words) > 0)

@@ -106,3 +106,25 @@ def test_questions_and_answers_are_separate_patterns(spark):
     assert findings(find_contamination(docs, items, ("q", "a")), "doc_id", "items") == [(1, ["q"]), (2, [])]
     assert findings(find_contamination(docs, items.limit(0), ("q",)), "n_words", "n_hit") == [(2, 0)] * 2
     assert find_contamination(docs.limit(0), items, ("q",)).collect() == []
+
+
+def test_dense_near_misses_equal_brute_force(spark):
+    """With three words, stretches recur everywhere; 300 one-word items share their 64 letters."""
+    draw = random.Random(0)
+
+    def babble(count):
+        return " ".join(draw.choices(["a", "b", "c"], k=count))
+
+    items = [(n % 50, babble(draw.randint(7, 40))) for n in range(200)] + list(enumerate(words(5, 300)))
+    rows = list(enumerate([*(babble(draw.randrange(60)) for _ in range(300)), babble(9000), prose(6, 900)]))
+    result = find_contamination(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS))
+    columns = ("doc_id", "n_words", "n_hit", "spans", "items", "contaminated")
+    assert findings(result, *columns) == in_order(contamination(rows, items))
+
+
+def test_a_window_is_found_anywhere_in_a_long_text_but_not_across_texts(spark):
+    question = words(1, 13)
+    texts = [" ".join(question[:9]), " ".join(question[9:]), " ".join([*question, "and"] * 12_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(1)
+    result = find_contamination(docs, spark.createDataFrame([(1, " ".join(question))], ITEMS))
+    assert findings(result, "doc_id", "n_hit") == [(0, 0), (1, 0), (2, 13 * 12_000)]
