@@ -61,7 +61,7 @@ def click_paths(log: DataFrame, objects: DataFrame, within_seconds: int = 1800)
 
 
 def _busiest_spans(requests: DataFrame, length: int) -> DataFrame:
-    """``client_ip, requests, start, peak_requests``, with ``start`` in microseconds.
+    """``client_ip, requests, peak_start, peak_requests`` for spans of ``length`` microseconds.
 
     As a span slides along the clock, a request enters it (+1) just after ``ts - length`` and leaves
     it (-1) just after ``ts``. The total before a request leaves is the size of the span that it starts.
@@ -78,7 +78,8 @@ def _busiest_spans(requests: DataFrame, length: int) -> DataFrame:
         spans.where("step < 0")
         .groupBy("client_ip")
         .agg(F.count("*").alias("requests"), fullest_then_earliest.alias("peak"))
-        .selectExpr("client_ip", "requests", "-peak.earliness AS start", "peak.held AS peak_requests")
+        .withColumn("peak_start", F.timestamp_micros(-F.col("peak.earliness")))
+        .selectExpr("client_ip", "requests", "peak_start", "peak.held AS peak_requests")
     )
 
 
@@ -92,11 +93,12 @@ def peak_rates(log: DataFrame, seconds: int = 60) -> DataFrame:
         raise ValueError("a span must last at least a second")
     length = seconds * times.SECOND
     peaks = materialize(_busiest_spans(unique_requests(log, "client_ip", "ts"), length))
-    summary = ["client_ip", "requests", F.timestamp_micros("start").alias("peak_start"), "peak_requests"]
+    # A span touches two slots of its own length. Joining on those spreads a gateway's requests.
+    slot = times.time_slot(F.col("peak_start"), length)
     return (
-        log.select("client_ip", "ts", "path")
-        .join(peaks, "client_ip")
-        .where((F.unix_micros("ts") - F.col("start")).between(0, length - 1))
-        .groupBy(summary)
+        log.withColumn("slot", times.time_slot(F.col("ts"), length))
+        .join(peaks.withColumn("slot", F.explode(F.array(slot, slot + 1))), ["client_ip", "slot"])
+        .where(times.micros_between(F.col("peak_start"), F.col("ts")).between(0, length - 1))
+        .groupBy(peaks.columns)
         .agg(F.countDistinct("path").alias("peak_paths"))
     )
