@@ -1,10 +1,12 @@
 """Which licence covers each file of a tree, in DataFrame functions alone.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors
-of words and word pairs. A file without a notice of its own inherits from the nearest directory that
-has a licence file.
+Passages are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs.
+A file without a notice of its own inherits from the nearest directory that has a licence file.
 """
 
+import math
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,18 +19,24 @@ UNRECOGNISED = "NOASSERTION"
 
 # Like LICENSE, LICENSE-MIT, COPYING.LESSER or licence.md, but not license.py.
 _LICENCE_FILE = r"(^|/)(?i:(un)?licen[cs]e|copying)([-_][^/.]*)?(\.[A-Z\d]+)*(\.txt|\.md|\.rst)?\z"
-_CUES = "(?i)licen[cs]|rights|permission|redistribut|public domain|released under|creative commons|cc0 1"
 _WORD = r"\d+(\.\d+){1,3}|[\p{L}\p{N}]+"
 _BLANK_LINE = r"\n[ \t\r]*\n"
 # A line of nothing but comment marks separates the paragraphs inside a comment.
 _WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 # Nearly every licence ends in the same disclaimer, which would drown out what tells them apart.
 _DISCLAIMER = r"(?is)\b(the|this) software is provided\b.*"
+# More than rounding can add to a score.
+_ROUNDING = 1e-6
+_COUNTED_SHARE = 0.05
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _term_weights(texts: DataFrame, key: str) -> DataFrame:
     """``key, term, tf`` for the words and word pairs of ``text``, with logarithmic frequencies."""
-    words = texts.select(key, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
+    words = texts.select(key, _words("text").alias("words"))
     pairs = "transform(slice(words, 2, size(words)), (word, at) -> concat(words[at], ' ', word))"
     terms = words.selectExpr(key, f"explode(concat(words, {pairs})) AS term")
     return terms.groupBy(key, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
@@ -52,19 +60,54 @@ def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike(_CUES)
+def _commonness(files: DataFrame, vocabulary: DataFrame) -> Counter[str]:
+    """How often the templates' words occur in a sample of the files. It affects speed, never a result."""
+    words = files.sample(_COUNTED_SHARE, seed=0).select(F.explode(_words("text")).alias("term"))
+    return Counter(dict(words.join(F.broadcast(vocabulary), "term").groupBy("term").count().collect()))
+
+
+def _cues(vocabulary: DataFrame, commonness: Counter[str], min_score: float) -> list[str]:
+    """Terms of which a passage needs at least one to reach ``min_score`` with any template.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage shares.
+    So each template gives terms until its others fall short of ``min_score``. That holds in any order;
+    those with the rarest and then the longest word go first, so that few passages need scoring.
+    """
+
+    def order(term: str) -> tuple:
+        words = term.split(" ")
+        return min((commonness[word], -len(word), word) for word in words), -len(words), term
+
+    vectors = defaultdict(dict)
+    for term, postings in vocabulary.select("term", "postings").collect():
+        for template, weight in postings:
+            vectors[template][term] = weight
+    cues = set()
+    for _, weights in sorted(vectors.items()):
+        spare = sorted(weights.keys() - cues, key=order, reverse=True)
+        while spare and math.hypot(*map(weights.get, spare)) >= min_score - _ROUNDING:
+            cues.add(spare.pop())
+    return sorted(cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split(" ")))
+
+
+def _has_cue(cues: list[str]) -> Column:
+    """True for every ``text`` with a cue. Leaving out all other words cannot part a pair."""
+    wanted = sorted({word for cue in cues for word in cue.split(" ")})
+    words = F.array_join(F.filter(_words("text"), lambda word: word.isin(wanted)), " ")
+    return F.concat(F.lit(" "), words, F.lit(" ")).rlike(f" (?:{'|'.join(map(re.escape, cues))}) ")
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """``file, text, passage``: whole licence files, and lines, paragraphs and comments with a cue."""
+def _passages(files: DataFrame, cues: list[str]) -> DataFrame:
+    """``file, text, passage``: the lines, paragraphs, comments and whole licence files with a cue."""
     text = F.col("text")
     parts = F.concat(*(F.split(text, mark) for mark in (_BLANK_LINE, _WORDLESS_LINE, r"\n")))
-    wanted = F.array_append(F.filter(parts, _has_cue), F.when(F.col("is_licence_file"), text))
+    parts = F.array_append(parts, F.when(F.col("is_licence_file"), text))
+    has_cue = _has_cue(cues)
     return (
-        files.where(F.col("is_licence_file") | _has_cue(text))
-        .select("file", F.explode(F.array_distinct(F.array_compact(wanted))).alias("text"))
+        files.where(has_cue)
+        .select("file", F.explode(F.array_distinct(F.array_compact(parts))).alias("text"))
         .withColumn("text", F.regexp_replace(text, _DISCLAIMER, ""))
+        .where(has_cue)
         .withColumn("passage", F.unhex(F.md5(text)))
     )
 
@@ -141,8 +184,10 @@ def scan_licenses(
         F.struct(path, F.xxhash64("text").alias("version")).alias("file"),
         F.coalesce(path.rlike(_LICENCE_FILE), F.lit(False)).alias("is_licence_file"),
     )
-    passages = materialize(_passages(files))
-    matches = _best_templates(passages, _vocabulary(files.sparkSession, templates))
+    vocabulary = materialize(_vocabulary(files.sparkSession, templates))
+    cues = _cues(vocabulary, _commonness(files, vocabulary), min_score)
+    passages = materialize(_passages(files, cues))
+    matches = _best_templates(passages, vocabulary)
     notices = (
         passages.join(materialize(matches.where(F.col("score") >= min_score)), "passage")
         .groupBy("file")

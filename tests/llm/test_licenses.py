@@ -1,7 +1,11 @@
 """Recognising licences and handing them down a tree of made-up files."""
 
+import random
 import textwrap
 
+import pytest
+
+from sitelens.llm import licenses
 from sitelens.llm.license_templates import TEMPLATES
 from sitelens.llm.licenses import scan_licenses
 from tests.llm.corpora import findings, in_order, prose
@@ -9,6 +13,8 @@ from tests.llm.corpora import findings, in_order, prose
 FILES = "doc_id long, path string, text string"
 GRANTS = dict(reversed(TEMPLATES))
 DISCLAIMER = f'THE SOFTWARE IS PROVIDED "AS IS", {prose(0, 90).upper()}'
+# Licences made up for the test.
+OWN_TEMPLATES = [("Frei", "Frei für jeden Zweck"), ("Svoboda", "СВОБОДНО ДЛЯ ВСЕХ"), ("X", "X 1.2")]
 
 
 def commented(*paragraphs):
@@ -52,5 +58,25 @@ def test_every_template_is_closest_to_itself(spark):
     )
 
 
+@pytest.mark.parametrize("templates", [TEMPLATES, OWN_TEMPLATES])
+def test_every_template_is_found_as_a_header_line(spark, templates):
+    rows = [(n, f"{n}.py", f"# {text}\n{prose(n, 50)}") for n, (_, text) in enumerate(templates)]
+    result = scan_licenses(spark.createDataFrame(rows, FILES), templates)
+    assert findings(result, "doc_id", "license", "score", "origin") == in_order(
+        (n, spdx, 1.0, "header") for n, (spdx, _) in enumerate(templates)
+    )
+
+
+@pytest.mark.parametrize("min_score", [0.4, 0.75])
+def test_partial_notices_fare_as_if_every_passage_were_scored(spark, monkeypatch, min_score):
+    rng = random.Random(0)
+    # Made up for the test: notices with words left out at random.
+    texts = [" ".join(word for word in text.split() if rng.random() < 0.7) for _, text in TEMPLATES * 5]
+    files = spark.createDataFrame([(n, f"{n}.py", text) for n, text in enumerate(texts)], FILES)
+    filtered = sorted(scan_licenses(files, min_score=min_score).collect())
+    monkeypatch.setattr(licenses, "_cues", lambda vocabulary, *_: [row.term for row in vocabulary.collect()])
+    assert filtered == sorted(scan_licenses(files, min_score=min_score).collect())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(spark.createDataFrame([], FILES)).collect() == []
