@@ -28,6 +28,7 @@ _FILLER = bytes(64)
 _LEVEL = 5
 _SHORTEST_EXCERPT = 128
 _OVERDRAW = 4
+_FEWEST_DRAWS = 100
 
 
 def _has_letter(text: Column) -> Column:
@@ -53,7 +54,10 @@ def train_dictionaries(
     which thus bounds what is collected and broadcast.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))
+    languages = labelled.groupBy("lang").agg(
+        F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")
+    )
+    counts = dict(languages.orderBy(F.desc("rows"), "lang").select("lang", "texts").take(max_languages))
     if not counts:
         return {}
     size = min(dictionary_bytes, model_bytes // len(counts))
@@ -62,8 +66,8 @@ def train_dictionaries(
     share, draw = (size / F.least(count, F.lit(drawn)) + 1).cast("int"), F.xxhash64("text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - share + 1, F.lit(1)))
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), share))
-    # Only the lowest draws are shuffled: a few times the sample, which leaves room for copies.
-    is_low = draw / 2.0**64 + 0.5 <= _OVERDRAW * drawn / count
+    # Only the lowest draws are shuffled: enough distinct texts that chance leaves no sample short.
+    is_low = draw / 2.0**64 + 0.5 <= max(_OVERDRAW * drawn, _FEWEST_DRAWS) / count
     excerpts = labelled.where(is_low).select("lang", draw.alias("draw"), excerpt.alias("text"))
     sample = top_rows_per_group(excerpts.distinct(), ["lang"], ["draw", "text"], drawn)
     parts = {lang: [] for lang in counts}

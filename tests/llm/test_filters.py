@@ -71,6 +71,16 @@ def test_texts_without_letters_or_a_margin_are_rejected(spark, dictionaries):
     ]
 
 
+@pytest.mark.parametrize("distinct", [5, 300])
+def test_copies_do_not_shrink_a_dictionary(spark, distinct):
+    rows = [(n, speech(n, 150, "aa"), "aa") for n in range(distinct)]
+    plain, copied = (
+        train_dictionaries(spark.createDataFrame(each, LABELLED), sample_docs=20, dictionary_bytes=4000)
+        for each in (rows, rows + rows[:1] * 5000)
+    )
+    assert copied == plain and len(plain["aa"]) > 3500
+
+
 def test_the_model_is_bounded_and_may_be_empty(spark):
     docs = spark.createDataFrame([(n, prose(n, 300), f"l{n % 20}") for n in range(100)], LABELLED)
     model = train_dictionaries(docs, model_bytes=10_000)
