@@ -23,8 +23,14 @@ _WORD = r"\d+(\.\d+){1,3}|[\p{L}\p{N}]+"
 _BLANK_LINE = r"\n[ \t\r]*\n"
 # A line of nothing but comment marks separates the paragraphs inside a comment.
 _WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*\n"
-# Nearly every licence ends in the same disclaimer, which would drown out what tells them apart.
-_DISCLAIMER = r"(?is)\b(the|this) software is provided\b.*"
+_GAP = r"[^\p{L}\p{N}]+"
+_REST_OF_SENTENCE = rf".*?(\.(?![\p{{L}}\p{{N}}])|(?={_WORDLESS_LINE})|\z)"
+# Nearly every licence has the same disclaimer, which would drown out what tells them apart: a sentence
+# on warranty, and often one on liability. Both may name the owner, and may be wrapped inside a comment.
+_DISCLAIMER = (
+    r"(?is)(?<![\p{L}\p{N}])(the|this) software is provided( by\b.{0,200}?)? as is\b"
+    rf"{_REST_OF_SENTENCE}( in no event\b.{{0,200}}?\bliable\b{_REST_OF_SENTENCE})?"
+).replace(" ", _GAP)
 # More than rounding can add to a score.
 _ROUNDING = 1e-6
 _COUNTED_SHARE = 0.05
@@ -34,12 +40,12 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _term_weights(texts: DataFrame, key: str) -> DataFrame:
-    """``key, term, tf`` for the words and word pairs of ``text``, with logarithmic frequencies."""
-    words = texts.select(key, _words("text").alias("words"))
+def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
+    """``*keys, term, tf`` for the words and word pairs of ``text``, with logarithmic frequencies."""
+    words = texts.select(*keys, _words("text").alias("words"))
     pairs = "transform(slice(words, 2, size(words)), (word, at) -> concat(words[at], ' ', word))"
-    terms = words.selectExpr(key, f"explode(concat(words, {pairs})) AS term")
-    return terms.groupBy(key, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
+    terms = words.selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
+    return terms.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
 
 
 def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -106,29 +112,36 @@ def _passages(files: DataFrame, cues: list[str]) -> DataFrame:
     return (
         files.where(has_cue)
         .select("file", F.explode(F.array_distinct(F.array_compact(parts))).alias("text"))
-        .withColumn("text", F.regexp_replace(text, _DISCLAIMER, ""))
         .where(has_cue)
         .withColumn("passage", F.unhex(F.md5(text)))
     )
 
 
 def _best_templates(passages: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``passage, license, score, evidence``. A term that no template has gets the least weight."""
-    distinct = passages.select("passage", "text").distinct()
+    """``passage, license, score, evidence``. A term that no template has gets the least weight.
+
+    A passage is read with and without its disclaimer, which may be part of a notice. The closer counts.
+    """
+    texts = F.array_distinct(F.array("text", F.regexp_replace("text", _DISCLAIMER, " ")))
+    # All groupings below start with the passage, so its terms stay in its task and are never shuffled.
+    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
+    readings = distinct.select("passage", F.posexplode(texts).alias("reading", "text"))
     # The vocabulary is no larger than the list of templates that the caller holds.
-    terms = _term_weights(distinct, "passage").join(F.broadcast(vocabulary), "term", "left")
-    vectors = terms.groupBy("passage").agg(
-        F.expr("sqrt(sum(pow(tf * coalesce(idf, 1), 2))) AS norm"),
-        F.expr("collect_list(struct(tf * idf AS amount, postings)) FILTER (WHERE idf > 0) AS known"),
-    )
+    terms = _term_weights(readings, "passage", "reading").join(F.broadcast(vocabulary), "term", "left")
+    # Unknown terms only lengthen a vector, so one row stands for them all.
+    known = F.when(F.col("idf").isNotNull(), F.col("term")).alias("term")
+    norm = F.sqrt(F.sum(F.col("amount") ** 2).over(Window.partitionBy("passage", "reading")))
     return (
-        vectors.selectExpr("passage", "norm", "inline(known)")
-        .selectExpr("passage", "norm", "amount", "inline(postings)")
-        .groupBy("passage", "norm", "template")
+        terms.groupBy("passage", "reading", known)
+        .agg(F.expr("sqrt(sum(pow(tf * coalesce(idf, 1), 2))) AS amount"))
+        .withColumn("norm", norm)
+        .join(F.broadcast(vocabulary), "term")
+        .selectExpr("passage", "reading", "norm", "amount", "inline(postings)")
+        .groupBy("passage", "reading", "norm", "template")
         .agg(F.expr("round(sum(amount * weight) / norm, 9) AS score"))
-        .groupBy("passage", "norm")
-        .agg(F.expr("max(struct(score, template.license)) AS best"))
-        .selectExpr("passage", "best.license", "best.score", "round(best.score * norm, 6) AS evidence")
+        .groupBy("passage")
+        .agg(F.expr("max(struct(score, template.license, norm)) AS best"))
+        .selectExpr("passage", "best.license", "best.score", "round(best.score * best.norm, 6) AS evidence")
     )
 
 

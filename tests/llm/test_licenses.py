@@ -78,5 +78,31 @@ def test_partial_notices_fare_as_if_every_passage_were_scored(spark, monkeypatch
     assert filtered == sorted(scan_licenses(files, min_score=min_score).collect())
 
 
+def test_a_disclaimer_takes_no_notice_with_it(spark):
+    apache = "This software is provided under the Apache License, Version 2.0."
+    # A disclaimer made up for the test, in the shape of the BSD one.
+    warranty = (
+        f'THIS SOFTWARE IS PROVIDED BY SOMEONE, INC. AND OTHERS "AS IS" AND {prose(1, 90)}. '
+        f"IN NO EVENT SHALL SOMEONE, INC. BE LIABLE FOR {prose(2, 400)}."
+    )
+    cases = [
+        ("a.py", f"# {apache}", "Apache-2.0"),
+        ("b/LICENSE", apache, "Apache-2.0"),
+        ("b/f", "x", "Apache-2.0"),
+        ("c.py", f"{DISCLAIMER}. Released under the MIT License.", "MIT"),
+        ("d.py", commented(DISCLAIMER, *GRANTS["BSD-3-Clause"].split(". ")), "BSD-3-Clause"),
+        ("e.py", commented(f"{warranty} {GRANTS['BSD-2-Clause']}"), "BSD-2-Clause"),
+    ]
+    files = spark.createDataFrame([(None, path, text) for path, text, _ in cases], FILES)
+    assert findings(scan_licenses(files), "path", "license") == [(path, spdx) for path, _, spdx in cases]
+
+
+def test_a_template_may_hold_a_disclaimer(spark):
+    # A licence made up for the test.
+    notice = 'This software is provided "as is" to all friends of Someone.'
+    files = spark.createDataFrame([(1, "a.py", f"# {notice}")], FILES)
+    assert findings(scan_licenses(files, [("Friends", notice)]), "license", "score") == [("Friends", 1.0)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(spark.createDataFrame([], FILES)).collect() == []
