@@ -5,8 +5,9 @@ is in the language whose dictionary makes it smallest.
 """
 
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
+from typing import Any
 
 import pyarrow as pa
 import zstandard
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm import frames
+from sitelens.plans.lineage import Steps
 from sitelens.plans.ordering import top_rows_per_group
 
 UNDETERMINED = "und"
 
-_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "smallest": pa.list_(pa.int64())})
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _BLANK_NOT_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 # A long text is coded in parts. In one piece it would soon become its own best dictionary.
@@ -29,6 +31,7 @@ _LEVEL = 5
 _SHORTEST_EXCERPT = 128
 _OVERDRAW = 4
 _FEWEST_DRAWS = 100
+_LANGUAGES_PER_PASS = 1000
 
 
 def _has_letter(text: Column) -> Column:
@@ -39,41 +42,54 @@ def _normalize(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_BLANK_NOT_LETTERS).split()) + b" "
 
 
+def _groups(by_language: Mapping[str, Any], size: int) -> list[dict[str, Any]]:
+    items = list(by_language.items())
+    return [dict(items[at : at + size]) for at in range(0, len(items), size)]
+
+
+def _sampled(labelled: DataFrame, counts: Mapping[str, int], drawn: int, size: int) -> dict[str, bytes]:
+    """The dictionaries of the languages in ``counts``, which has their numbers of distinct texts."""
+    count = F.try_element_at(F.create_map(*map(F.lit, chain(*counts.items()))), F.col("lang"))
+    share, draw = (size / F.least(count, F.lit(drawn)) + 1).cast("int"), F.xxhash64("text")
+    start = 1 + F.pmod(draw, F.greatest(F.length("text") - share + 1, F.lit(1)))
+    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), share))
+    # Only the lowest draws are shuffled: enough distinct texts that chance leaves no sample short.
+    is_low = draw / 2.0**64 + 0.5 <= max(_OVERDRAW * drawn, _FEWEST_DRAWS) / count
+    excerpts = labelled.where(is_low).select("lang", draw.alias("draw"), excerpt.alias("text"))
+    sample = top_rows_per_group(excerpts.distinct(), ["lang"], ["draw", "text"], drawn)
+    parts = {lang: [] for lang in counts}
+    for lang, _, text in sorted(sample.select("lang", "position", "text").collect()):
+        parts[lang].append(_normalize(text))
+    return {lang: b"".join(texts)[:size] for lang, texts in parts.items()}
+
+
 def train_dictionaries(
     docs: DataFrame,
     sample_docs: int = 2000,
     dictionary_bytes: int = 256 << 10,
     model_bytes: int = 32 << 20,
-    max_languages: int = 1000,
+    max_languages: int = _LANGUAGES_PER_PASS,
 ) -> dict[str, bytes]:
     """One dictionary per ``lang``, commonest first, from rows that have one and a letter in ``text``.
 
-    Up to ``sample_docs`` distinct texts of each of the ``max_languages`` commonest languages are drawn
-    by hash. Each gives an equal excerpt, so a dictionary holds no passage that would decide a text on
-    its own. It has at most ``dictionary_bytes``, and less if all together would exceed ``model_bytes``,
-    which thus bounds what is collected and broadcast.
+    Up to ``sample_docs`` distinct texts of every language are drawn by hash, in passes of at most
+    ``max_languages`` languages. Each gives an equal excerpt, so a dictionary holds no passage that would
+    decide a text on its own. It has at most ``dictionary_bytes``, and less if those of a full pass would
+    exceed ``model_bytes``, which thus bounds what is collected and broadcast at a time.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     languages = labelled.groupBy("lang").agg(
         F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")
     )
-    counts = dict(languages.orderBy(F.desc("rows"), "lang").select("lang", "texts").take(max_languages))
+    counts = {row.lang: row.texts for row in sorted(languages.collect(), key=lambda r: (-r.rows, r.lang))}
     if not counts:
         return {}
-    size = min(dictionary_bytes, model_bytes // len(counts))
+    size = min(dictionary_bytes, model_bytes // min(len(counts), max_languages))
     drawn = min(sample_docs, size // _SHORTEST_EXCERPT + 1)
-    count = F.try_element_at(F.create_map(*map(F.lit, chain(*counts.items()))), F.col("lang"))
-    share, draw = (size / F.least(count, F.lit(drawn)) + 1).cast("int"), F.xxhash64("text")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - share + 1, F.lit(1)))
-    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), share))
-    # Only the lowest draws are shuffled: enough distinct texts that chance leaves no sample short.
-    is_low = draw / 2.0**64 + 0.5 <= max(_OVERDRAW * drawn, _FEWEST_DRAWS) / count
-    excerpts = labelled.where(is_low).select("lang", draw.alias("draw"), excerpt.alias("text"))
-    sample = top_rows_per_group(excerpts.distinct(), ["lang"], ["draw", "text"], drawn)
-    parts = {lang: [] for lang in counts}
-    for lang, _, text in sorted(sample.select("lang", "position", "text").collect()):
-        parts[lang].append(_normalize(text))
-    return {lang: b"".join(texts)[:size] for lang, texts in parts.items() if texts}
+    dictionaries = {}
+    for group in _groups(counts, max_languages):
+        dictionaries |= _sampled(labelled, group, drawn, size)
+    return dictionaries
 
 
 def _compressor(dictionary: bytes, longest: int) -> zstandard.ZstdCompressor:
@@ -88,15 +104,19 @@ def _compressor(dictionary: bytes, longest: int) -> zstandard.ZstdCompressor:
 class Classifier:
     """Compares the coded sizes of a text. A sole language competes with having no dictionary."""
 
-    def __init__(self, dictionaries: Mapping[str, bytes]):
-        longest = max(map(len, dictionaries.values()), default=0)
+    def __init__(self, dictionaries: Mapping[str, bytes], longest: int):
         self._compressors = {lang: _compressor(text, longest) for lang, text in dictionaries.items()}
         self._plain = _compressor(b"", longest)
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        """The best language, and the share of the runner-up's size that it saves."""
+    def __call__(
+        self, text: str | None, leader: str = UNDETERMINED, smallest: Sequence[int] = ()
+    ) -> tuple[str, float, list[int]]:
+        """The best language, the share of the runner-up's size that it saves, and the sizes of both.
+
+        ``leader`` and ``smallest`` are that language and those sizes among earlier dictionaries.
+        """
         if text is None or not self._compressors:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, []
         data = b" " + _normalize(text)
         parts = [data[at : at + _PART_BYTES] + _FILLER for at in range(0, len(data), _PART_BYTES)]
 
@@ -104,12 +124,38 @@ class Classifier:
             return sum(map(len, map(compressor.compress, parts)))
 
         sizes = {lang: size(compressor) for lang, compressor in self._compressors.items()}
-        best, *others = sorted(sizes, key=sizes.get)
-        return best, max(0.0, 1 - sizes[best] / (sizes[others[0]] if others else size(self._plain)))
+        best = min(sizes, key=sizes.get)
+        if not smallest or sizes[best] < smallest[0]:
+            leader = best
+        smallest = sorted([*smallest, *sizes.values()])[:2]
+        runner_up = smallest[1] if len(smallest) > 1 else size(self._plain)
+        return leader, max(0.0, 1 - smallest[0] / runner_up), smallest
+
+
+def _challenged(docs: DataFrame, name: str, dictionaries: dict[str, bytes], longest: int) -> DataFrame:
+    """Let further dictionaries compete with the prediction in the column ``name``."""
+    model = docs.sparkSession.sparkContext.broadcast(dictionaries)
+
+    @F.arrow_udf("lang_pred string, score double, smallest array<long>")
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        classifier = Classifier(model.value, longest)
+        for rows in batches:
+            yield pa.array([classifier(**row.as_py()) for row in rows], _PREDICTION)
+
+    text, earlier = F.col("text"), F.col(name)
+    arguments = F.struct(
+        F.when(_has_letter(text), F.make_valid_utf8(text)).alias("text"),
+        earlier.lang_pred.alias("leader"),
+        earlier.smallest.alias("smallest"),
+    )
+    return docs.withColumn(name, classify(arguments))
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01
+    docs: DataFrame,
+    dictionaries: Mapping[str, bytes],
+    min_margin: float = 0.01,
+    max_languages: int = _LANGUAGES_PER_PASS,
 ) -> DataFrame:
     """Add these columns to each row, from its whole ``text``. They replace any of the same name.
 
@@ -118,20 +164,19 @@ def identify_languages(
     - ``rejected``: whether the margin is under ``min_margin``, as for noise or a foreign script.
 
     A text that is null or has no letter is ``und``, with score 0, and rejected. So is every text if
-    there is no dictionary. Rows are judged one by one, without a shuffle.
+    there is no dictionary. Rows are judged one by one, without a shuffle, in one pass for every
+    ``max_languages`` dictionaries. The number of passes does not change the result.
     """
-    model = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-
-    @F.arrow_udf("lang_pred string, score double")
-    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classifier = Classifier(model.value)
-        for texts in batches:
-            yield pa.array([classifier(text.as_py()) for text in texts], _PREDICTION)
-
-    name, text = frames.unused_name(docs, "prediction"), F.col("text")
-    prediction = F.col(name)
+    name, longest = frames.unused_name(docs, "prediction"), max(map(len, dictionaries.values()), default=0)
+    prediction, no_sizes = F.col(name), F.array().cast("array<long>")
+    docs = docs.withColumn(name, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), no_sizes.alias("smallest")))
+    *earlier, last = _groups(dictionaries, max_languages) or [{}]
+    if earlier:
+        steps = Steps(docs.sparkSession, "languages")
+        for group in earlier:
+            docs = steps.store(_challenged(docs, name, group, longest))
     return (
-        docs.withColumn(name, classify(F.when(_has_letter(text), F.make_valid_utf8(text))))
+        _challenged(docs, name, last, longest)
         .withColumns({"lang_pred": prediction.lang_pred, "score": prediction.score})
         .withColumn("rejected", (prediction.score < min_margin) | (prediction.lang_pred == UNDETERMINED))
         .drop(name)

@@ -81,6 +81,18 @@ def test_copies_do_not_shrink_a_dictionary(spark, distinct):
     assert copied == plain and len(plain["aa"]) > 3500
 
 
+@pytest.mark.parametrize("max_languages", [1, 2])
+def test_languages_beyond_one_pass_are_learned_and_scored_alike(spark, max_languages):
+    rows = [(n, speech(n, 150, lang), lang) for n in range(10) for lang in LETTERS]
+    rows += [(10, None, "aa"), (11, prose(1, 100, "абвгдежз"), None)]
+    docs = spark.createDataFrame(rows, LABELLED)
+    model = train_dictionaries(docs, max_languages=max_languages)
+    assert list(model) == list(LETTERS) and model == train_dictionaries(docs)
+    in_passes = identify_languages(docs, model, max_languages=max_languages)
+    columns = in_passes.columns
+    assert findings(in_passes, *columns) == findings(identify_languages(docs, model), *columns)
+
+
 def test_the_model_is_bounded_and_may_be_empty(spark):
     docs = spark.createDataFrame([(n, prose(n, 300), f"l{n % 20}") for n in range(100)], LABELLED)
     model = train_dictionaries(docs, model_bytes=10_000)
