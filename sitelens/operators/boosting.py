@@ -9,23 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from sitelens.plans.lineage import materialize
+from sitelens.plans.lineage import Steps, materialize
 
 # How many rows the overall class shares count for in the shares of each category value.
 _PRIOR_ROWS = 2
 _PARALLEL_FITS = 8
 
 
-def _booster_classes(train: DataFrame, label: str, boosters: int) -> tuple[dict[int, int], int | None]:
-    """The rows of each booster's class, in label order, and the class that stands for all rarer ones."""
-    counts = train.groupBy(label).count().orderBy(F.desc("count"), label).take(boosters + 1)
-    sizes, shared = dict(sorted(counts[:boosters])), None
-    if len(counts) > boosters:
-        shared = counts[boosters - 1][0]
-        sizes[shared] += train.count() - sum(sizes.values())
-    return sizes, shared
-
-
 def _with_features(
     cells: DataFrame, categories: Sequence[str], amount: str, priors: list[float]
 ) -> DataFrame:
@@ -49,6 +39,28 @@ def _with_features(
     return cells.withColumn("features", features).drop(*parts)
 
 
+def _margins(cells: DataFrame, classes: int, iterations: int, depth: int, seed: int) -> DataFrame:
+    """Add ``margins`` to the cells, from one booster for each entry of their ``class_rows``."""
+
+    @inheritable_thread_target(cells.sparkSession)
+    def fit(index: int):
+        hits = f"class_rows[{index}]"
+        examples = cells.selectExpr("features", f"stack(2, 1, {hits}, 0, rows - {hits}) (label, weight)")
+        booster = GBTClassifier(
+            weightCol="weight", maxIter=iterations, maxDepth=depth, stepSize=0.3, seed=seed
+        )
+        return booster.fit(examples.where("weight > 0"))
+
+    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
+        boosters = list(pool.map(fit, range(classes)))
+    scored, margins = cells, []
+    for index, booster in enumerate(boosters):
+        booster.setRawPredictionCol(f"raw_{index}").setPredictionCol("").setProbabilityCol("")
+        scored = booster.transform(scored)
+        margins.append(vector_to_array(f"raw_{index}")[1])
+    return scored.withColumn("margins", F.array(*margins))
+
+
 def boosted_classify(
     rows: DataFrame,
     categories: Sequence[str],
@@ -61,54 +73,33 @@ def boosted_classify(
 ) -> DataFrame:
     """Learn from the rows where ``is_test`` is false, and add a ``prediction`` to every row.
 
-    There is one booster per class against the rest, and the highest margin wins. Rows with
-    equal features are trained on, and scored, as one weighted cell.
+    There is one booster per class against the rest, and the highest margin wins, then the least label.
+    Rows with equal features are trained on, and scored, as one weighted cell.
 
-    If there are more classes than ``max_boosters``, the rarest share the last booster. Where that one
-    wins, a cell gets the commonest of those classes among its own training rows, or else overall.
+    Classes are fitted in groups of at most ``max_boosters``, each on the shares of its own classes,
+    which bounds the width of a row and the number of models held at a time.
     """
     train = ~F.col("is_test")
-    sizes, shared = _booster_classes(rows.where(train), label, max_boosters)
+    sizes = dict(rows.where(train).groupBy(label).count().collect())
     if len(sizes) < 2:
         return rows.withColumn("prediction", F.lit(min(sizes, default=None)).cast("bigint"))
-    booster_class = F.when(F.col(label).isin(*sizes), F.col(label)).otherwise(shared)
-    class_rows = F.array(*(F.count_if(train & (booster_class == value)) for value in sizes))
-    cells = rows.groupBy(*categories, amount).agg(
-        F.count_if(train).alias("rows"), class_rows.alias("class_rows")
-    )
-    priors = [size / sum(sizes.values()) for size in sizes.values()]
-    cells = materialize(_with_features(materialize(cells), categories, amount, priors))
-
-    @inheritable_thread_target(rows.sparkSession)
-    def fit(index: int):
-        hits = f"class_rows[{index}]"
-        examples = cells.selectExpr("features", f"stack(2, 1, {hits}, 0, rows - {hits}) (label, weight)")
-        booster = GBTClassifier(
-            weightCol="weight", maxIter=iterations, maxDepth=depth, stepSize=0.3, seed=seed
-        )
-        return booster.fit(examples.where("weight > 0"))
-
-    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        boosters = list(pool.map(fit, range(len(sizes))))
-    scored, margins = cells, []
-    for index, booster in enumerate(boosters):
-        booster.setRawPredictionCol(f"raw_{index}").setPredictionCol("").setProbabilityCol("")
-        scored = booster.transform(scored)
-        margins.append(vector_to_array(f"raw_{index}")[1])
-    best = F.array_position("margins", F.array_max("margins")).cast("int")
-    cell = F.struct(*categories, amount).alias("_cell")
-    predictions = scored.withColumn("margins", F.array(*margins)).select(
-        cell, F.element_at(F.lit(list(sizes)), best).cast("bigint").alias("prediction")
-    )
-    if shared is not None:
-        own = (
-            rows.where(train & (booster_class == shared))
-            .groupBy(cell, label)
-            .count()
-            .groupBy("_cell")
-            .agg(F.min_by(label, F.struct(-F.col("count"), label)).alias("own"))
+    classes, total = sorted(sizes), sum(sizes.values())
+    cell, margin = F.struct(*categories, amount).alias("_cell"), F.array_max("margins")
+    best, steps = None, Steps(rows.sparkSession, "boosting")
+    for start in range(0, len(classes), max_boosters):
+        group = classes[start : start + max_boosters]
+        class_rows = F.array(*(F.count_if(train & (F.col(label) == value)) for value in group))
+        cells = rows.groupBy(*categories, amount).agg(
+            F.count_if(train).alias("rows"), class_rows.alias("class_rows")
         )
-        predictions = predictions.join(own, "_cell", "left").selectExpr(
-            "_cell", f"IF(prediction = {shared}, coalesce(own, prediction), prediction) AS prediction"
+        priors = [sizes[value] / total for value in group]
+        cells = materialize(_with_features(materialize(cells), categories, amount, priors))
+        winner = F.element_at(F.lit(group), F.array_position("margins", margin).cast("int"))
+        winners = _margins(cells, len(group), iterations, depth, seed).select(
+            cell, winner.cast("bigint").alias("prediction"), margin.alias("margin")
         )
-    return rows.select("*", cell).join(materialize(predictions), "_cell").drop("_cell")
+        if best is not None:
+            overall = F.expr("min_by(prediction, struct(-margin, prediction)) AS prediction")
+            winners = winners.union(best).groupBy("_cell").agg(overall, F.max("margin").alias("margin"))
+        best = steps.store(winners)
+    return rows.select("*", cell).join(best.drop("margin"), "_cell").drop("_cell")

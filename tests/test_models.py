@@ -199,12 +199,20 @@ def test_over_ten_thousand_labels_are_split_exactly(spark):
     assert Counter(label for _, label, _, is_test in split if is_test) == Counter(quotas)
 
 
-def test_rare_classes_share_a_booster_and_are_still_predicted(spark):
+def test_classes_beyond_one_group_of_boosters_are_predicted(spark):
     labelled = spark.range(300).selectExpr("id % 6 AS y", "string(y) AS c", "1 AS n", "id < 30 AS is_test")
     predicted = boosting.boosted_classify(labelled, ["c"], "n", "y", iterations=2, max_boosters=3)
     assert predicted.count() == predicted.where("prediction = y").count() == 300
 
 
+def test_every_class_can_be_predicted_in_a_cell_without_training_rows(spark):
+    labelled = spark.range(250).selectExpr(
+        "id % 5 AS y", "string(y) AS c", "id < 25 AS is_test", "IF(is_test, 2, 1) AS n"
+    )
+    predicted = boosting.boosted_classify(labelled, ["c"], "n", "y", iterations=2, max_boosters=2)
+    assert predicted.count() == predicted.where("prediction = y").count() == 250
+
+
 def test_split_is_exact_repeatable_and_even(spark):
     labelled = spark.range(5001).withColumn("label", F.expr("int(log2(id + 1))"))
     split = rows(splits.stratified_split(labelled, "id", "label"))
