@@ -11,9 +11,6 @@ from sitelens.llm import arrays
 from sitelens.llm.arrays import Batches
 from sitelens.plans.lineage import materialize, measured
 
-# About 100 MB while they are being merged.
-LINKS_PER_TASK = 1_000_000
-
 
 def least_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some links, and for each the least node that those links connect it to."""
@@ -33,12 +30,12 @@ def _merge_all(batches: Batches) -> Batches:
         yield pa.record_batch({"id": nodes, "label": labels})
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 0) -> DataFrame:
     """``id, label`` for each end of the links ``src, dst``. A label is one node of its component.
 
     Each pass merges every node into the first of its neighbours in a random order, which shrinks
-    the graph by a constant factor (Bögeholz, Brand and Todor, 2020). One task merges the remainder
-    once that has at most ``links_per_task`` links.
+    the graph by a constant factor (Bögeholz, Brand and Todor, 2020), until no links remain. To save
+    passes, a caller may let one task merge the last ``links_per_task`` links, at about 100 bytes each.
     """
     merges = []
     for seed in count():
@@ -55,7 +52,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
             .distinct()
         )
-    labels = materialize(links.coalesce(1).mapInArrow(_merge_all, "id long, label long"))
+    if found["links"]:
+        labels = materialize(links.coalesce(1).mapInArrow(_merge_all, "id long, label long"))
+    else:
+        labels = merges.pop() if merges else links.toDF("id", "label")
     for earlier in reversed(merges):
         followed = earlier.join(labels.toDF("label", "final"), "label", "left")
         labels = materialize(followed.selectExpr("id", "coalesce(final, label) AS label"))

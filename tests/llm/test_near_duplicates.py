@@ -106,7 +106,15 @@ def test_empty_tables_give_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).collect() == []
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 20])
+def test_components_are_found_without_gathering_the_links_in_one_task(spark, monkeypatch):
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (5, 6), (7, 7)], "src long, dst long")
+    monkeypatch.setattr(type(links), "coalesce", lambda *_: pytest.fail("the links went to one task"))
+    groups = connected_components(links).groupBy("label").agg({"id": "collect_list"}).collect()
+    assert sorted(sorted(ids) for _, ids in groups) == [[1, 2, 3, 4], [5, 6], [7]]
+    assert connected_components(links.where("src > 7")).collect() == []
+
+
+@pytest.mark.parametrize("links_per_task", [1000, 20, 0])
 def test_components_do_not_depend_on_how_much_one_task_takes(spark, links_per_task):
     rng = random.Random(0)
     links = [(n, n + 1) for n in range(100)] + [tuple(rng.sample(range(101, 300), 2)) for _ in range(110)]
