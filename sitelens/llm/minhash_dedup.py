@@ -213,7 +213,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHash = MinHash()) -> Da
 
     A class is all documents that a chain of links connects. It is named by its least ``doc_id``,
     and that document is ``kept``. Weights are those of :func:`shingles.tfidf_vectors`, with equal
-    texts counted once, so that copying a text does not make its near copies look less alike.
+    texts counted once and near copies about once, so that copies look alike however many there are.
 
     Equal texts, empty ones too, are always in one class. A null text is in a class of its own. A
     null id counts as the largest. Repeated rows get equal results, and an empty table no rows.

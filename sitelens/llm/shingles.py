@@ -3,6 +3,10 @@
 Most shingles occur in one text only. They can add nothing to an overlap, so a vector lists just
 its shared shingles and keeps the others as one total.
 
+Near copies must not make their own wording look like boilerplate, or a group of them falls apart as
+it grows. So shingles are counted twice: first by texts, which tells how many copies each text has,
+and then with each text as one over that number, so that a whole group counts about once.
+
 Texts are handled in blocks. Each block tells the counting tasks its distinct shingles, in packed
 rows, and hears back only about those that occur twice. A shingle that is in every text therefore
 costs its task one entry per block. The larger the corpus, the fewer shingles share a row; at worst
@@ -10,14 +14,14 @@ each has its own, as in a plain ``groupBy``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sitelens.llm import arrays
@@ -25,16 +29,19 @@ from sitelens.llm.arrays import Batches
 from sitelens.llm.units import RollingHash, Words
 from sitelens.plans.lineage import materialize
 
+_PROFILES = "id long, block long, unshared long, vote long, shingles binary"
 _VECTORS = "id long, own double, shared double, features binary, weights binary"
 
 _BLOCK_BYTES = 8 << 20
 _BYTES_PER_BUCKET = 8 << 20
 _WEIGHED_BYTES = 2 << 20
 _DENSE_COLUMNS = 2048
+# Votes are whole numbers, so that their sums do not depend on the order of the texts.
+_WHOLE_VOTE = 1 << 28
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
-    """Row, hash and repeat of each shingle. A row's equal shingles have the repeats 0, 1, 2..."""
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each shingle, sorted by both."""
     words = Words(pc.utf8_lower(texts))
     lengths, total = np.diff(words.offsets), words.offsets[-1]
     counts = np.maximum(lengths - width + 1, lengths > 0)
@@ -43,8 +50,17 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     hashes = arrays.scramble(RollingHash(total)(words.hashes(0, total), starts, ends))
     for start, end in pairwise(arrays.offsets_of(counts).tolist()):
         hashes[start:end].sort()
-    rows = arrays.row_numbers(counts)
-    return rows, hashes, arrays.ranges(0, np.diff(arrays.run_offsets(rows, hashes)))
+    return arrays.row_numbers(counts), hashes
+
+
+def _shared_shingles(profiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = arrays.unpack(profiles["shingles"], np.uint64)
+    return arrays.row_numbers(np.diff(offsets)), hashes
+
+
+def _repeats(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Number a row's equal shingles 0, 1, 2..."""
+    return arrays.ranges(0, np.diff(arrays.run_offsets(rows, hashes)))
 
 
 def _packed_by(name: str, keys: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> dict:
@@ -57,14 +73,28 @@ def _packed_by(name: str, keys: np.ndarray, shingles: np.ndarray, counts: np.nda
     }
 
 
+def _by_bucket(block: pa.Scalar, buckets: int, shingles: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    rows = _packed_by("bucket", (shingles >> 32) * buckets >> 32, shingles, counts)
+    return pa.record_batch({**rows, "block": pa.repeat(block, len(rows["bucket"]))})
+
+
 def _announce(width: int, buckets: int, batches: Batches) -> Batches:
     """Per block and bucket of the hash range: the shingles, and how many of the block's texts have each."""
     for texts in arrays.whole_groups(batches, "block", 1):
         parts = (_shingles(part["text"], width) for part in arrays.blocks([texts], "text", _WEIGHED_BYTES))
-        distinct = np.concatenate([hashes[repeats == 0] for _, hashes, repeats in parts])
-        shingles, counts = np.unique(distinct, return_counts=True)
-        rows = _packed_by("bucket", (shingles >> 32) * buckets >> 32, shingles, counts)
-        yield pa.record_batch({**rows, "block": pa.repeat(texts["block"][0], len(rows["bucket"]))})
+        distinct = np.concatenate([hashes[_repeats(rows, hashes) == 0] for rows, hashes in parts])
+        yield _by_bucket(texts["block"][0], buckets, *np.unique(distinct, return_counts=True))
+
+
+def _announce_votes(buckets: int, batches: Batches) -> Batches:
+    """Like :func:`_announce`, for the shared shingles and the votes of the texts that have each."""
+    for profiles in arrays.whole_groups(batches, "block", 1):
+        rows, hashes = _shared_shingles(profiles)
+        is_first = _repeats(rows, hashes) == 0
+        shingles, places = np.unique(hashes[is_first], return_inverse=True)
+        votes = np.zeros(len(shingles), np.int64)
+        np.add.at(votes, places, np.asarray(profiles["vote"])[rows[is_first]])
+        yield _by_bucket(profiles["block"][0], buckets, shingles, votes)
 
 
 def _count(batches: Batches) -> Batches:
@@ -81,29 +111,69 @@ def _count(batches: Batches) -> Batches:
         yield pa.record_batch(_packed_by("block", blocks, shingles[shared], counts[shared]))
 
 
-def _weigh(width: int, corpus: int, least_shared: float, texts: pa.Table, answers: pa.Table) -> pa.Table:
+def _totals(rows: DataFrame, announce: Callable[[Batches], Batches]) -> GroupedData:
+    """By block: the corpus's totals of what the block announces, for shingles in several texts."""
+    return materialize(
+        rows.mapInArrow(announce, "bucket long, shingles binary, counts binary, block long")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_count, "block long, shingles binary, counts binary")
+    ).groupBy("block")
+
+
+def _answered(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles that a block has heard about, and their totals."""
     known, first = np.unique(arrays.unpack(answers["shingles"], np.uint64)[0], return_index=True)
-    frequencies = np.append(arrays.unpack(answers["counts"], np.int64)[0][first], 1)
-    idf = 1 + np.log((1 + corpus) / (1 + frequencies))
-    known = np.append(known, ~np.uint64(0))
-    vectors = []
+    return known, arrays.unpack(answers["counts"], np.int64)[0][first]
+
+
+def _profile(width: int, texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Of each text that shares shingles: those, the number of its others, and its vote."""
+    known, frequencies = _answered(answers)
+    known, frequencies = np.append(known, ~np.uint64(0)), np.append(frequencies, 1)
+    profiles = []
     for part in arrays.blocks(texts.to_batches(), "text", _WEIGHED_BYTES):
-        rows, hashes, repeats = _shingles(part["text"], width)
+        rows, hashes = _shingles(part["text"], width)
         places = np.searchsorted(known, hashes)
-        is_shared = known[places] == hashes
-        shared = np.bincount(rows, idf[places] * is_shared, len(part)).astype(float)
-        own = np.bincount(rows[~is_shared], minlength=len(part)) * idf[-1]
-        wanted = (shared > 0) & (shared >= least_shared * (shared + own))
-        listed = np.flatnonzero(is_shared & wanted[rows])
+        holders = np.where(known[places] == hashes, frequencies[places], 1)
+        lengths = np.bincount(rows, minlength=len(part))
+        shared = np.bincount(rows[holders > 1], minlength=len(part))
+        wanted = shared > 0
+        middles = arrays.offsets_of(lengths)[:-1] + (lengths - 1) // 2
+        copies = holders[np.lexsort((holders, rows))[middles[wanted]]]
+        profiles.append(
+            {
+                "id": part["id"].filter(wanted),
+                "block": part["block"].filter(wanted),
+                "unshared": (lengths - shared)[wanted],
+                "vote": np.maximum(_WHOLE_VOTE // copies, 1),
+                "shingles": arrays.pack(hashes[holders > 1], arrays.offsets_of(shared[wanted])),
+            }
+        )
+    return pa.concat_tables(map(pa.table, profiles))
+
+
+def _weigh(corpus: int, least_shared: float, profiles: pa.Table, answers: pa.Table) -> pa.Table:
+    known, votes = _answered(answers)
+    frequencies = np.append(np.maximum(votes / _WHOLE_VOTE, 1), 1)
+    idf = 1 + np.log((1 + corpus) / (1 + frequencies))
+    vectors = []
+    for part in arrays.blocks(profiles.to_batches(), "shingles", _WEIGHED_BYTES):
+        rows, hashes = _shared_shingles(part)
+        weights = idf[np.searchsorted(known, hashes)]
+        shared = np.bincount(rows, weights, len(part))
+        own = np.asarray(part["unshared"]) * idf[-1]
+        wanted = shared >= least_shared * (shared + own)
+        listed = np.flatnonzero(wanted[rows])
         offsets = arrays.run_offsets(rows[listed])
-        features = hashes[listed] + repeats[listed].astype(np.uint64) * arrays.GOLDEN
+        features = hashes[listed] + _repeats(rows, hashes)[listed].astype(np.uint64) * arrays.GOLDEN
         vectors.append(
             {
                 "id": part["id"].filter(wanted),
                 "own": own[wanted],
                 "shared": shared[wanted],
                 "features": arrays.pack(features, offsets),
-                "weights": arrays.pack(idf[places[listed]], offsets),
+                "weights": arrays.pack(weights[listed], offsets),
             }
         )
     return pa.concat_tables(map(pa.table, vectors))
@@ -114,7 +184,11 @@ def tfidf_vectors(texts: DataFrame, count: int, size: int, width: int, least_sha
 
     ``texts`` has ``count`` rows of ``id, text`` with ``size`` bytes in all, and is fastest with runs
     of consecutive ids. Words are compared in lower case, and a text of under ``width`` words is one
-    shingle. Each occurrence of a shingle weighs ``1 + ln((1 + count) / (1 + texts with it))``.
+    shingle. Each occurrence of a shingle weighs ``1 + ln((1 + count) / (1 + frequency))``.
+
+    The frequency is the sum of the votes of the texts with the shingle, and at least 1. A text's
+    vote is one over the lower median, among its shingles, of the number of texts that have each.
+    A footer under many different texts thus weighs little, and the body of many near copies much.
 
     ``own`` and ``shared`` are the total weights of unshared and of shared shingles. ``features``
     packs a hash for the first, second, ... occurrence of each shared shingle and ``weights`` their
@@ -122,19 +196,18 @@ def tfidf_vectors(texts: DataFrame, count: int, size: int, width: int, least_sha
     """
     per_block = max(1, _BLOCK_BYTES * count // max(size, 1))
     texts = texts.select("id", F.expr(f"id DIV {per_block} AS block"), "text")
-    announce = partial(_announce, width, max(1, math.ceil(size / _BYTES_PER_BUCKET)))
-    answers = materialize(
-        texts.drop("id")
-        .mapInArrow(announce, "bucket long, shingles binary, counts binary, block long")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_count, "block long, shingles binary, counts binary")
-    )
+    buckets = max(1, math.ceil(size / _BYTES_PER_BUCKET))
+
+    def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _profile(width, block, answers)
 
-    def weigh(block: pa.Table, frequencies: pa.Table) -> pa.Table:
-        return _weigh(width, count, least_shared, block, frequencies)
+    def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _weigh(count, least_shared, block, answers)
 
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, _VECTORS)
+    holders = _totals(texts.drop("id"), partial(_announce, width, buckets))
+    profiles = materialize(texts.groupBy("block").cogroup(holders).applyInArrow(profile, _PROFILES))
+    votes = _totals(profiles, partial(_announce_votes, buckets))
+    return profiles.groupBy("block").cogroup(votes).applyInArrow(weigh, _VECTORS)
 
 
 def _dense(vectors: pa.Table, features: np.ndarray) -> Iterator[np.ndarray]:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -23,8 +24,12 @@ def text_classes(rows):
     counts = []
     for words in (text.lower().split() for text in texts):
         counts.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))))
-    frequencies = Counter(shingle for each in counts for shingle in each)
-    idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + n)) for shingle, n in frequencies.items()}
+    holders = Counter(shingle for each in counts for shingle in each)
+    frequencies = Counter()
+    for each in counts:
+        copies = median_low(holders[shingle] for shingle in each.elements())
+        frequencies.update(dict.fromkeys(each, 1 / copies))
+    idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + max(n, 1))) for shingle, n in frequencies.items()}
 
     def weight(shingles):
         return sum(idf[shingle] * n for shingle, n in shingles.items())
@@ -65,6 +70,16 @@ def test_text_classes_hold_every_link(spark, tile_texts):
     assert findings(result, *CLASS_COLUMNS) == in_order(text_classes(rows))
 
 
+def test_a_large_group_of_near_copies_stays_one_class_and_a_footer_still_weighs_little(spark):
+    copies = [edited(prose(1, 200), n, 2) for n in range(1, 301)]
+    footer = prose(2, 60)
+    others = [f"{prose(1000 + n, 100)} {footer}" for n in range(100)]
+    others += [f"{prose(2000 + n, 5)} {footer}" for n in range(2)]
+    docs = spark.createDataFrame(list(enumerate(copies + others)), DOCS)
+    expected = [(n, 0 if n < len(copies) else n) for n in range(len(copies + others))]
+    assert findings(near_duplicate_classes(docs), "doc_id", "class_id") == in_order(expected)
+
+
 def test_one_row_of_each_class_stays_whatever_is_null_or_repeated(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(1, None), (2, None), (3, ""), (4, ""), (None, text), (6, text), (6, text)]
