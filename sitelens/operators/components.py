@@ -18,7 +18,7 @@ from sitelens.plans.skew import broadcast_if_few, salted_join
 
 def _label_all_nodes(graph: LinkGraph, labels: DataFrame) -> DataFrame:
     """``id, name, label``; a node without a label is alone."""
-    labelled = graph.nodes.join(labels, "id", "left")
+    labelled = graph.nodes.join(labels.hint("merge"), "id", "left")
     return materialize(labelled.withColumn("label", F.coalesce("label", "id")))
 
 
@@ -31,7 +31,8 @@ def _summarize(members: DataFrame) -> DataFrame:
 def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     sources = labels.selectExpr("id AS src", "label AS src_label")
     targets = labels.selectExpr("id AS dst", "label AS dst_label")
-    return edges.join(sources, "src").join(targets, "dst")
+    nodes = labels.count()
+    return edges.join(broadcast_if_few(sources, nodes), "src").join(broadcast_if_few(targets, nodes), "dst")
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _order_from(pivot: int, seed: int) -> Column:
     return F.expr(f"xxhash64({seed}, label) ^ xxhash64({seed}, {pivot}L) ^ shiftleft(1L, 63)")
 
 
-def _first_relatives(edges: DataFrame, order: Column) -> DataFrame:
+def _first_relatives(edges: DataFrame, pivot: int, seed: int) -> DataFrame:
     """``id, label``: the first ``ancestor`` and ``descendant`` of each node, itself included.
 
     Labels move along the edges in both directions at once. A node also adopts the label of its
@@ -82,17 +83,20 @@ def _first_relatives(edges: DataFrame, order: Column) -> DataFrame:
     offers = arcs.selectExpr(
         "forward", "stack(3, id, id, id, next, next, next, next, id, NULL) AS (id, label, old)"
     )
-    first = F.min_by("label", order)
+    first = F.min_by("label", _order_from(pivot, seed))
+    # Nothing comes before the pivot, so the many nodes that have its label can skip no further.
+    may_skip = (F.col("label") != F.col("id")) & (F.col("label") != pivot)
     while True:
         state = offers.groupBy("forward", "id").agg(
             first.alias("label"), (first != F.max("old")).alias("changed")
         )
-        state, step = steps.save(state, changes=F.count_if("changed"))
+        state, step = steps.save(state, changes=F.count_if("changed"), skippers=F.count_if(may_skip))
         if not step["changes"]:
             break
         along = arcs.join(broadcast_if_few(state.where("changed"), step["changes"]), ["forward", "id"])
         relays = state.where("label != id").selectExpr("forward", "id AS label", "label AS further")
-        skipping = state.join(relays, ["forward", "label"])
+        skippers = broadcast_if_few(state.where(may_skip), step["skippers"])
+        skipping = skippers.join(relays, ["forward", "label"])
         offers = (
             state.selectExpr("forward", "id", "label", "label AS old")
             .union(along.selectExpr("forward", "next", "label", "NULL"))
@@ -113,10 +117,12 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int | None]:
     ways = F.expr("double(count_if(outgoing)) * count_if(NOT outgoing) AS ways")
     passable, found = measured(
         edge_ends(edges).groupBy("node").agg(ways).where("ways > 0"),
+        nodes=F.count("*"),
         busiest=F.max_by("node", F.struct("ways", F.xxhash64("node"))),
     )
     for end in ("src", "dst"):
-        edges = edges.join(passable.selectExpr(f"node AS {end}"), end, "left_semi")
+        ends = broadcast_if_few(passable.selectExpr(f"node AS {end}"), found["nodes"])
+        edges = edges.join(ends, end, "left_semi")
     return edges, found["busiest"]
 
 
@@ -135,7 +141,7 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
         edges, left = steps.save(edges, edges=F.count("*"))
         if not left["edges"]:
             break
-        relatives = _first_relatives(edges, _order_from(pivot, seed))
+        relatives = _first_relatives(edges, pivot, seed)
         complete = F.expr("label.ancestor = label.descendant")
         settled = settled.union(relatives.where(complete).select("id", "label.ancestor"))
         edges = _with_end_labels(edges, relatives.where(~complete))

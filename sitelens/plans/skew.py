@@ -41,11 +41,12 @@ def salted_join(
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast narrow rows of a known ``count`` if they are few; otherwise leave them to shuffle.
+    """Broadcast narrow rows of a known ``count`` if they are few; otherwise have them shuffled.
 
-    Adaptive execution would see how few they are only after shuffling the other side as well.
+    Adaptive execution would see how few they are only after shuffling the other side as well. And
+    Spark goes by compressed sizes, at which millions of similar rows pass for a small table.
     """
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from sitelens.jobs import resumable_pagerank
 from sitelens.operators import components, degrees, depth, links, pagerank
+from sitelens.plans import lineage, skew
 from sitelens.plans.lineage import Steps
 from sitelens.sources.store import Batch, BatchStore
 from tests.support import assert_same_rows, linked_pages, rows, table
@@ -142,6 +143,20 @@ def test_components_traps_and_depth_equal_brute_force(spark, seed, edges):
     assert_same_rows(rows(found), [(page, *min(r, default=(None, None))) for page, r in routes.items()])
 
 
+def test_search_for_cycles_broadcasts_no_table_over_the_row_limit(spark, monkeypatch):
+    graph, plans, store = graph_of(spark, FIVE_PAGES), [], lineage._write_and_read
+
+    def store_and_note_the_plan(frame, path):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(frame, path)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(lineage, "_write_and_read", store_and_note_the_plan)
+    labels = components._strong_labels(graph.edges)
+    assert rows(labels.groupBy("label").count().select("count")) == [(3,)]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_long_chains_and_rings_take_few_iterations(spark, stored_steps):
     size = 1000
     site = {f"c{number:04}": [f"c{number + 1:04}"] for number in range(size)}
