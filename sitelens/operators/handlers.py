@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import headers, times, urls
-from sitelens.plans.skew import narrow, salted_join
+from sitelens.plans.skew import distinct_rows, narrow, salted_join
 
 # The countries whose requests are refused.
 DENIED_COUNTRIES = (
@@ -149,10 +149,9 @@ def _denied_by_any(profiles: Iterable[Profile]) -> Column:
 def unique_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
     """``request_id`` and the given columns, once per request.
 
-    Rows with one id are exact copies, so only the columns in use have to be shuffled, and the
-    copies within a task are removed before that.
+    Rows with one id are exact copies, so only the columns in use have to be shuffled.
     """
-    return log.select("request_id", *columns).distinct()
+    return distinct_rows(log.select("request_id", *columns), "request_id")
 
 
 def parse_requests(log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ small, and otherwise splits the partitions of hot keys. :func:`salted_join` is f
 leaves alone: against an aggregate on the same key, or where small rows pick up large values.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,12 @@ from sitelens.plans.lineage import materialize, measured
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 20 << 20
 ROWS_PER_SALT = 250
+# In a hash table or a sort, rows take ten to twenty times their size in Parquet.
+STORED_BYTES_PER_TASK = 8 << 20
 
 _MAX_PUSHED_KEYS = 200
+# Past this many tasks a shuffle's blocks get too small, and larger tasks that spill cost less.
+_MAX_SIZED_TASKS = 10_000
 
 
 def salted_join(
@@ -86,6 +91,32 @@ def spread_by(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(min(tasks, shuffle_partitions(rows)), *keys)
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are read from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
+def tasks_by_size(rows: DataFrame) -> int | None:
+    """How many tasks give each a fixed amount of the input; None if a task per core is enough."""
+    tasks = 0 if rows.isStreaming else math.ceil(_stored_bytes(rows) / STORED_BYTES_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return None
+    return min(tasks, max(_MAX_SIZED_TASKS, shuffle_partitions(rows)))
+
+
+def distinct_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """``distinct`` for rows with few copies, whose columns ``keys`` spread them evenly.
+
+    A task holds nearly every row that it sees, so a large input is first dealt to tasks of a fixed
+    size. That is the only shuffle, and no task builds a hash table of a whole file.
+    """
+    tasks = tasks_by_size(rows)
+    return (rows.repartition(tasks, *keys) if tasks else rows).distinct()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle feeds, before adaptive execution merges any."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

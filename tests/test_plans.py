@@ -125,6 +125,21 @@ def test_only_few_rows_are_broadcast(skewed, plan, count, broadcasts):
     assert ("Broadcast" in plan(joined)) == broadcasts
 
 
+def test_requests_per_task_do_not_grow_with_the_log(spark, monkeypatch, plan):
+    def stored_log(requests: int):
+        twice = spark.range(2 * requests, numPartitions=2)
+        return lineage.materialize(twice.selectExpr(f"xxhash64(id % {requests}) AS request_id", "'/' path"))
+
+    monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", 16 << 10)
+    cores = spark.sparkContext.defaultParallelism
+    for requests in (2000 * cores, 8000 * cores):
+        unique = handlers.unique_requests(stored_log(requests), "path")
+        per_task = [size for _, size in rows(unique.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == requests and max(per_task) < 1500
+    _, before_the_shuffle = plan(unique).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+
+
 def test_top_of_a_group_is_cut_before_the_shuffle(skewed, plan):
     top = ordering.top_rows_per_group(skewed, ["key"], ["id"], 2)
     assert re.search("WindowGroupLimit.*Partial", plan(top))
