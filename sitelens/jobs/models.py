@@ -92,7 +92,7 @@ def _write_scaled_results(space: FeatureSpace, tested: DataFrame, folder: str) -
     outcome = F.array(*(F.concat_ws("", name) for name in (TRUTH, PREDICTED)))
     values = F.concat(F.col("features").cast("array<string>"), outcome)
     files = space.rows * width * splits.TEST_SHARE // _VALUES_PER_FILE + 1
-    write_wide_csv(names, space.standardize(tested).select(values.alias("values")), folder, files)
+    write_wide_csv(names, space.standardize(tested).select(values.alias("values"), income.KEY), folder, files)
 
 
 def read_income_evaluation(spark: SparkSession, output: str) -> Evaluation:

@@ -259,12 +259,13 @@ def request_rows(log: DataFrame) -> DataFrame:
 def failed_request_rows(log: DataFrame, objects: DataFrame) -> DataFrame:
     """The child row of each of :func:`request_rows` whose status is not 200."""
     failed = classify_requests(log.where(is_logged()), objects, LOGGED).where("outcome != 'served'")
-    return failed.select(
+    failures = failed.select(
         F.col("ts").alias("time_of_request"),
         target().alias("requested_file"),
         F.col("status").alias("error_code"),
         "request_id",
-    ).distinct()
+    )
+    return distinct_rows(failures, "request_id")
 
 
 def _denial_members(profile: Profile) -> list[Column]:

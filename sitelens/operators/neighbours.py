@@ -131,7 +131,8 @@ def _nearest_in_lanes(stops: DataFrame, members: DataFrame, k: int) -> DataFrame
         numbered.where("neighbour_id IS NULL")
         .selectExpr(*_STOP, "up", f"explode(sequence(greatest(up - {k} + 1, 1), up + {k})) AS place")
         .withColumn("upwards", F.col("place") > F.col("up"))
-        .join(places, [*_LANE, "upwards", "place"])
+        # Both sides compress so well that Spark would copy one of them, whole, to every task.
+        .join(places.hint("merge"), [*_LANE, "upwards", "place"])
         .withColumn("gap", F.abs(F.col("neighbour_amount") - F.col("amount")))
     )
     nearest = top_rows_per_group(candidates, _STOP, ["gap", "neighbour_id"], k)

@@ -29,11 +29,12 @@ def write_wide_csv(names: DataFrame, rows: DataFrame, folder: str, files: int) -
     """Write CSV files with a header, where there are too many columns to plan one by one.
 
     ``names`` has ``position, name`` and ``rows`` one array of texts each. None may need quoting.
+    A key in further columns of ``rows`` is not written, but spreads equal lines over the files.
     """
     header = names.agg(F.expr("array_join(sort_array(collect_list(struct(position, name))).name, ',')"))
     headers = header.select("*", F.lit(0), F.explode(F.sequence(F.lit(0), F.lit(files - 1))))
-    lines = rows.select(F.array_join(rows.columns[0], ",").alias("line"))
-    lines = lines.selectExpr("line", "1 AS place", f"pmod(hash(line), {files}) AS file").union(headers)
+    lines = rows.select(F.array_join(rows.columns[0], ",").alias("line"), *rows.columns[1:])
+    lines = lines.selectExpr("line", "1 AS place", f"pmod(hash(*), {files}) AS file").union(headers)
     in_files = lines.repartitionById(files, F.col("file")).sortWithinPartitions("place")
     # With another separator, the writer takes a line for one plain value.
     in_files.select("line").write.csv(folder, sep="\t")

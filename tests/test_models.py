@@ -372,3 +372,15 @@ def test_run_from_the_raw_log_resumes_after_its_last_stage(spark, odd_dir, tmp_p
     assert 0 <= resumed.accuracy == log_to_model.run_log_to_model(log, *rest, str(tmp_path)).accuracy
     with pytest.raises(FileExistsError, match="was begun with"):
         log_to_model.run_log_to_model(log, *rest, str(tmp_path), k=3)
+
+
+def test_clients_with_equal_results_are_spread_over_the_csv_files(spark, tmp_path, monkeypatch):
+    alike = spark.range(1000).selectExpr(
+        "id AS client_id", "'A' AS country", "'F' AS gender", "1L AS total_requests", "1L AS income_range_id"
+    )
+    monkeypatch.setattr(models, "_VALUES_PER_FILE", 50)
+    models.run_income_neighbours(alike, str(tmp_path / "model"))
+    files = [path.read_text().splitlines() for path in (tmp_path / "model" / "results").glob("*.csv")]
+    assert {lines[0] for lines in files} == {"total_requests,true_income_range_id,pred_income_range_id"}
+    assert [line for lines in files for line in lines[1:]] == ["0.0,1,1"] * 200
+    assert max(map(len, files)) < 70
