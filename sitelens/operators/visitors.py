@@ -19,7 +19,9 @@ def page_views(log: DataFrame, objects: DataFrame) -> DataFrame:
     """``request_id, client_ip, ts, page`` for each request that the logging handler serves a page."""
     asked = log.where(LOGGED.reaches_store()).withColumn("page", LOGGED.object_key())
     stored = links.select_pages(objects).select(F.col("name").alias("page"))
-    return unique_requests(asked.join(stored, "page", "left_semi"), "client_ip", "ts", "page")
+    # Copies go first. After the join, all views of a popular page would be compared in one task.
+    requests = unique_requests(asked, "client_ip", "ts", "page")
+    return requests.join(stored, "page", "left_semi").select(requests.columns)
 
 
 def _count_moves(views: DataFrame, reach: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """Ranks and running totals without sending a table, or a hot group, through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.plans.lineage import materialize
+from sitelens.plans.skew import tasks_by_size
 
 Order = Sequence[Column | str]
 
@@ -66,8 +67,15 @@ def with_position(rows: DataFrame, order: Order, name: str, count: int | None =
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Store the rows in key ranges of about equal size, numbered by ``_range``."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    """The rows in key ranges of about equal size, numbered by ``_range``. Store them before use."""
+    tasks = tasks_by_size(rows)
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranged.withColumn("_range", F.spark_partition_id())
+
+
+def _one_range_per_task(rows: DataFrame, ranges: Iterable[int]) -> DataFrame:
+    """Hashing the numbers of the ranges would give some tasks several of them and others none."""
+    return rows.repartitionById(max(ranges, default=0) + 1, "_range")
 
 
 def with_total_before(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
@@ -75,11 +83,11 @@ def with_total_before(rows: DataFrame, order: Order, amount: str, name: str) ->
 
     Tasks sum one key range each. Only the totals of the ranges are collected.
     """
-    ranged = _in_ranges(rows, order)
+    ranged = materialize(_in_ranges(rows, order))
     totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
     starts = dict(zip(totals, accumulate(totals.values(), initial=0)))
     within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order)) - F.col(amount)
-    return ranged.withColumn(name, within + _per_range(starts)).drop("_range")
+    return _one_range_per_task(ranged, totals).withColumn(name, within + _per_range(starts)).drop("_range")
 
 
 def with_last_value(
@@ -88,25 +96,25 @@ def with_last_value(
     """Add the last non-null ``value`` up to each row, its own only if ``inclusive``; ``order`` is unique.
 
     Tasks fill one key range each. A range's last value is handed on, as an extra first row, up to
-    the next range that has a value of its own. Only the numbers of the ranges are collected.
+    the next range that has a value of its own. Only one row number per range is collected.
     """
-    ranged = _in_ranges(rows.withColumn(name, value), order)
-    counts = sorted(ranged.groupBy("_range").agg(F.count(name)).collect())
-    with_values = [index for index, count in counts if count]
-    past_the_end = max((index + 1 for index, _ in counts), default=0)
-    reach = _per_range(dict(pairwise([*with_values, past_the_end])))
+    ranged = _in_ranges(rows.withColumn(name, value), order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()))
+    last_with_value = F.max(F.when(F.col(name).isNotNull(), F.col("_row")))
+    ranges = dict(sorted(ranged.groupBy("_range").agg(last_with_value).collect()))
+    last_rows = {index: row for index, row in ranges.items() if row is not None}
+    reach = _per_range(dict(pairwise([*last_rows, max(ranges, default=0)])))
     handed_on = (
-        ranged.where(F.col(name).isNotNull())
-        .groupBy("_range")
-        .agg(F.max_by(name, F.struct(*order)).alias(name))
-        .withColumn("_range", F.explode(F.sequence(F.col("_range") + 1, reach)))
+        ranged.where(F.col("_row").isin(list(last_rows.values())) & (F.col("_range") < reach))
+        .select("_range", "_row", name)
+        .withColumn("_range", F.explode(F.sequence(F.col("_range") + 1, reach.cast("int"))))
     )
-    in_order = Window.partitionBy("_range").orderBy(F.asc_nulls_first("_own"), *order)
+    in_order = Window.partitionBy("_range").orderBy("_row")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    together = ranged.withColumn("_own", F.lit(True)).unionByName(handed_on, allowMissingColumns=True)
     return (
-        ranged.withColumn("_own", F.lit(True))
-        .unionByName(handed_on, allowMissingColumns=True)
+        _one_range_per_task(together, ranges)
         .withColumn(name, F.last(name, True).over(so_far))
         .where("_own")
-        .drop("_range", "_own")
+        .drop("_range", "_row", "_own")
     )

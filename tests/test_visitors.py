@@ -6,8 +6,10 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from sitelens.operators import visitors
+from sitelens.plans import lineage, ordering, skew
 from tests.support import NOON, request, rows, table
 
 PAGES = [
@@ -39,6 +41,35 @@ def burst():
     return log, log + log[::7]
 
 
+def rows_per_task(frame) -> list[int]:
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
+def test_views_of_a_popular_page_are_split_over_tasks(spark, settings, many_ranges):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        }
+    )
+    log = table(spark, "request_log", [request(number % 4000, path="/a.html") for number in range(5000)])
+    sizes = rows_per_task(visitors.page_views(log, table(spark, "bucket_objects", PAGES)))
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
+def test_views_that_one_task_sorts_do_not_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", 8 << 10)
+    cores = spark.sparkContext.defaultParallelism
+    for size in (2000 * cores, 6000 * cores):
+        views = lineage.materialize(spark.range(size, numPartitions=2).selectExpr("xxhash64(id) AS view"))
+        followed = ordering.with_last_value(views, ["view"], F.col("view"), "before", inclusive=False)
+        in_order = [None, *(view for (view,) in rows(views))]
+        assert rows(followed) == [(view, before) for before, view in pairwise(in_order)]
+        assert max(rows_per_task(followed)) < 1500
+
+
 def test_moves_are_told_apart(spark):
     log = [
         request(1, 0, path="/a.html"),
