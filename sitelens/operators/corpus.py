Keep rare bigrams out of task memory in document_top_bigrams

Symptom: each task held every distinct bigram of its split in a hash table, so larger splits or less memory made it spill.
Evidence: on 0.51 GB of documents a scan task held 386 MB and a ranking task 218 MB; 78 million rows were shuffled for 20 result rows.
Fix: a first pass totals bigrams in hash buckets per language, and only buckets that can reach the top five are counted bigram by bigram; the lists stay exact.
Effect: at 1 GB of input CPU 1115 -> 452 s, shuffle 1.86 -> 0.01 GB, spill 1.69 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 80 -> 23 s, peak JVM execution memory of a task 885 -> 69 MB; at 6 GB of input CPU 5635 -> 2022 s, shuffle 10.52 -> 0.05 GB, spill 9.83 -> 0.00 GB, read 5.87 -> 11.74 GB, longest task 113 -> 33 s, peak JVM execution memory of a task 885 -> 70 MB; with hot keys, at 1 GB of input CPU 251 -> 230 s, shuffle 0.68 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 69 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import text
-from sitelens.plans.ordering import top_rows, top_rows_per_group
+from sitelens.plans.counting import top_counts_per_group
+from sitelens.plans.ordering import top_rows
 
 TOP_K = 5
 
@@ -91,6 +92,9 @@ def top_linking_pages(lines: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_bigrams(lines: DataFrame, *group: str, k: int = TOP_K) -> DataFrame:
     """``position, bigram, n`` of the commonest bigrams, overall or per group."""
-    counts, order = bigram_counts(lines, *group), [F.desc("n"), "bigram"]
-    top = top_rows_per_group(counts, group, order, k) if group else top_rows(counts, order, k)
+    counts = bigram_counts(lines, *group)
+    if group:
+        top = top_counts_per_group(bigrams(tokenize(lines), *group), counts, group, "bigram", k)
+    else:
+        top = top_rows(counts, [F.desc("n"), "bigram"], k)
     return top.select(*group, "position", "bigram", "n")

@@ -3,6 +3,7 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
+from sitelens.plans import lineage
 from sitelens.sources.database import Database
 from tests import odd_tables
 from tests.support import data_dir
@@ -72,3 +73,30 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+def _rows_written(node) -> int:
+    own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(_rows_written(children.apply(index)) for index in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+@pytest.fixture
+def shuffled_rows(settings, monkeypatch):
+    """Call an operator and count the rows that its result and its stored steps write to shuffles."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    steps, store = [], lineage._write_and_read
+
+    def note_and_store(step, path):
+        steps.append(step)
+        return store(step, path)
+
+    def count(operator, *arguments) -> int:
+        steps.clear()
+        steps.append(operator(*arguments))
+        for step in steps:
+            step.collect()
+        return sum(_rows_written(step._jdf.queryExecution().executedPlan()) for step in steps)
+
+    monkeypatch.setattr(lineage, "_write_and_read", note_and_store)
+    return count
