@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import corpus
+from sitelens.plans.counting import top_counts_per_group
 from sitelens.plans.lineage import materialize
-from sitelens.plans.ordering import top_rows_per_group
 from sitelens.sources.exports import write_topk
 from sitelens.sources.files import scan_lines
 
@@ -22,9 +22,11 @@ def report_top_counts(
     The files are read once for all lists. A rerun replaces the three outputs, unless the pattern's
     folder does not exist, which is an error.
     """
-    items = corpus.corpus_items(scan_lines(spark, pattern), "link", "bigram")
+    # Ranking takes more than one pass, and stored lines are cheaper to read again than many small files.
+    lines = materialize(scan_lines(spark, pattern).select("line"))
+    items = corpus.corpus_items(lines, "link", "bigram")
     counts = items.groupBy("kind", "item").agg(F.count("*").alias("n"))
-    top = materialize(top_rows_per_group(counts, ["kind"], [F.desc("n"), "item"], k))
+    top = top_counts_per_group(items, counts, ["kind"], "item", k)
     ranked = sorted(top.collect(), key=lambda row: row.position)
     for name, kind in LISTS.items():
         ranking = [(row.item, row.n) for row in ranked if row.kind == kind]

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from sitelens.jobs.corpus_report import report_top_counts
 from sitelens.operators import corpus
 from sitelens.plans import counting
 from tests.support import rows, table
@@ -74,3 +75,25 @@ def test_rare_bigrams_of_a_language_are_not_held_or_shuffled(spark, shuffled_row
     monkeypatch.setattr(counting, "BUCKETS", 1024)
     lines = document_lines(spark, [("en", text) for text in LONG_TAIL]).coalesce(2)
     assert shuffled_rows(corpus.top_bigrams, lines, "lang") < 10_000
+
+
+def test_rare_links_and_bigrams_of_page_files_are_not_shuffled(spark, shuffled_rows, monkeypatch, tmp_path):
+    monkeypatch.setattr(counting, "BUCKETS", 1024)
+    links = [*"abcde" * 100, *range(20_000)]
+    (tmp_path / "page.html").write_text("\n".join([*LONG_TAIL, *(f'href="{link}"' for link in links)]))
+    assert shuffled_rows(report_top_counts, spark, f"{tmp_path}/*.html", str(tmp_path / "top")) < 10_000
+    assert (tmp_path / "top/incoming_links.txt").read_text() == f"{[(link, 100) for link in 'abcde']}\n"
+
+
+@pytest.mark.parametrize(
+    "pages, bigrams",
+    [([b""], []), ([b"", b"\n\none\n", b"A b\xffc", b"A b\xffc"], [("a b", 2), ("b c", 2)])],
+)
+def test_empty_broken_and_equal_page_files_give_short_lists(spark, tmp_path, pages, bigrams):
+    # The invalid byte is made up for the test.
+    for number, content in enumerate(pages):
+        (tmp_path / f"{number}.html").write_bytes(content)
+    top = report_top_counts(spark, f"{tmp_path}/*.html", str(tmp_path / "top"))
+    assert rows(top) == [("top_bigrams", position, *entry) for position, entry in enumerate(bigrams, 1)]
+    assert (tmp_path / "top/top_bigrams.txt").read_text() == f"{bigrams}\n"
+    assert (tmp_path / "top/outgoing_links.txt").read_text() == "[]\n"
