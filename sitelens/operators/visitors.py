Shuffle ordinary addresses once in address_peak_rates

Symptom: every request was shuffled by id, twice more as two span steps, and again to count paths, although only gateways need to be spread that way.
Evidence: 0.05 GB of log caused 331 MB of shuffle writes and 385 MB of reads; the span steps alone were 87 and 91 MB.
Fix: count rows per address first; addresses of up to 10,000 rows get one shuffle and one sort, and larger ones keep the even key ranges. The list of large addresses is broadcast only while it is short.
Effect: at 1 GB of input CPU 720 -> 394 s, shuffle 3.60 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.94 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 315 -> 73 MB; at 6 GB of input CPU 2898 -> 1258 s, shuffle 22.09 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 5.62 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 660 -> 450 s, shuffle 3.40 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 315 -> 80 MB.

@@ -1,10 +1,10 @@
 """What single addresses do over time: how they move between pages, and how fast they ask.
 
-Both operators sort requests by address and time into even key ranges, so a gateway is spread
+Both operators sort a gateway's requests by address and time into even key ranges, so it is spread
 over many tasks, even if all of its requests come in one burst.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions import times
@@ -12,7 +12,10 @@ from sitelens.operators import links
 from sitelens.operators.handlers import LOGGED, unique_requests
 from sitelens.plans.lineage import materialize
 from sitelens.plans.ordering import with_last_value, with_total_before
-from sitelens.plans.skew import narrow
+from sitelens.plans.skew import lookup_table, narrow, tasks_by_size
+
+# An address with more log rows counts as a gateway. This is a small share of what one task takes.
+MAX_ROWS_PER_ADDRESS = 10_000
 
 
 def page_views(log: DataFrame, objects: DataFrame) -> DataFrame:
@@ -85,15 +88,8 @@ def _busiest_spans(requests: DataFrame, length: int) -> DataFrame:
     )
 
 
-def peak_rates(log: DataFrame, seconds: int = 60) -> DataFrame:
-    """``client_ip, requests, peak_start, peak_requests, peak_paths``: each address's busiest span.
-
-    A span starts at one of the address's requests and ends just before ``seconds`` have passed. Of
-    equally busy spans the earliest counts, and ``peak_paths`` is its number of distinct raw paths.
-    """
-    if seconds <= 0:
-        raise ValueError("a span must last at least a second")
-    length = seconds * times.SECOND
+def _gateway_peaks(log: DataFrame, length: int) -> DataFrame:
+    """The peaks of addresses of any size, at the price of several shuffles."""
     peaks = materialize(_busiest_spans(unique_requests(log, "client_ip", "ts"), length))
     # A span touches two slots of its own length. Joining on those spreads a gateway's requests.
     slot = times.time_slot(F.col("peak_start"), length)
@@ -104,3 +100,44 @@ def peak_rates(log: DataFrame, seconds: int = 60) -> DataFrame:
         .groupBy(peaks.columns)
         .agg(F.countDistinct("path").alias("peak_paths"))
     )
+
+
+def _visitor_peaks(log: DataFrame, length: int) -> DataFrame:
+    """The peaks of addresses that each fit in a task, from one shuffle and one sort.
+
+    An address's requests are numbered in time order, and copies share a number. A span then holds
+    the numbers from that of its first request to the highest before its end.
+    """
+    requests = log.select("client_ip", "request_id", "path", F.unix_micros("ts").alias("start"))
+    tasks = tasks_by_size(requests)
+    dealt = requests.repartition(tasks, "client_ip") if tasks else requests
+    address = Window.partitionBy("client_ip")
+    to_span_end = address.orderBy("start").rangeBetween(Window.unboundedPreceding, length - 1)
+    span = F.when(F.col("start").isNotNull(), F.struct("held", (-F.col("start")).alias("earliness")))
+    peak_start = -F.col("peak.earliness")
+    return (
+        dealt.withColumn("number", F.dense_rank().over(address.orderBy("start", "request_id")).cast("long"))
+        .withColumn("held", F.max("number").over(to_span_end) - F.col("number") + 1)
+        .withColumns({"requests": F.max("number").over(address), "peak": F.max(span).over(address)})
+        .where((F.col("start") - peak_start).between(0, length - 1))
+        .withColumns({"peak_start": F.timestamp_micros(peak_start), "peak_requests": F.col("peak.held")})
+        .groupBy("client_ip", "requests", "peak_start", "peak_requests")
+        # The sets are small here, and ``countDistinct`` would stack four hash tables in the task.
+        .agg(F.size(F.collect_set("path")).cast("long").alias("peak_paths"))
+    )
+
+
+def peak_rates(log: DataFrame, seconds: int = 60) -> DataFrame:
+    """``client_ip, requests, peak_start, peak_requests, peak_paths``: each address's busiest span.
+
+    A span starts at one of the address's requests and ends just before ``seconds`` have passed. Of
+    equally busy spans the earliest counts, and ``peak_paths`` is its number of distinct raw paths.
+    """
+    if seconds <= 0:
+        raise ValueError("a span must last at least a second")
+    length = seconds * times.SECOND
+    log = log.where(F.col("client_ip").isNotNull())
+    sizes = log.groupBy("client_ip").count()
+    gateways = lookup_table(sizes.where(F.col("count") > MAX_ROWS_PER_ADDRESS).select("client_ip"))
+    visitor_peaks = _visitor_peaks(log.join(gateways, "client_ip", "left_anti"), length)
+    return visitor_peaks.unionByName(_gateway_peaks(log.join(gateways, "client_ip", "left_semi"), length))

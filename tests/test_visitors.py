@@ -41,6 +41,11 @@ def burst():
     return log, log + log[::7]
 
 
+@pytest.fixture(params=[0, 100], ids=["all gateways", "few gateways"])
+def gateway_size(request, monkeypatch):
+    monkeypatch.setattr(visitors, "MAX_ROWS_PER_ADDRESS", request.param)
+
+
 def rows_per_task(frame) -> list[int]:
     tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return list(Counter(tasks.to_pylist()).values())
@@ -108,14 +113,14 @@ def test_moves_carry_on_across_key_ranges(spark, many_ranges, burst):
     assert {(src, dst): views for src, dst, _, views, _ in rows(moves)} == expected
 
 
-def test_a_span_excludes_its_end_and_the_earliest_peak_wins(spark):
+def test_a_span_excludes_its_end_and_the_earliest_peak_wins(spark, gateway_size):
     seconds = [0, 60, 60, 119.999999, 120, 500, 500, 500]
     log = [request(number, time, path=f"/{number % 2}") for number, time in enumerate(seconds)]
     peaks = visitors.peak_rates(table(spark, "request_log", log + log[-1:]))
     assert rows(peaks) == [("10.0.0.1", 8, NOON + timedelta(seconds=60), 3, 2)]
 
 
-def test_peaks_equal_brute_force_across_key_ranges(spark, many_ranges, burst):
+def test_peaks_equal_brute_force_across_key_ranges(spark, many_ranges, burst, gateway_size):
     requests, log = burst
     expected = []
     for address in sorted({row["client_ip"] for row in requests}):
@@ -127,3 +132,34 @@ def test_peaks_equal_brute_force_across_key_ranges(spark, many_ranges, burst):
         start, paths = max(spans.items(), key=lambda span: len(span[1]))
         expected.append((address, len(own), start, len(paths), len(set(paths))))
     assert rows(visitors.peak_rates(table(spark, "request_log", log))) == expected
+
+
+def test_peaks_of_rows_with_nulls_and_reused_ids(spark, gateway_size):
+    log = [
+        request(1, client_ip=None),
+        request(2, client_ip="no time", ts=None),
+        *(request(number, client_ip="some times", ts=None) for number in (3, 4, 4, 5)),
+        request(6, 9, client_ip="some times", path=None),
+        *(request(None, time, client_ip="no id") for time in (0, 0, 1)),
+        *(request(7, number // 2, client_ip="one id", path=f"/{number}") for number in range(3)),
+    ]
+    assert rows(visitors.peak_rates(table(spark, "request_log", log))) == [
+        ("no id", 2, NOON, 2, 1),
+        ("one id", 2, NOON, 2, 3),
+        ("some times", 4, NOON + timedelta(seconds=9), 1, 0),
+    ]
+
+
+def test_requests_of_ordinary_addresses_are_shuffled_once(spark, shuffled_rows):
+    log = [request(number, 7 * number, client_ip=f"10.0.0.{number % 20}") for number in range(4000)]
+    assert shuffled_rows(visitors.peak_rates, table(spark, "request_log", log)) < 1.2 * len(log)
+
+
+def test_a_gateway_is_kept_out_of_the_windows_per_address(spark, monkeypatch, burst):
+    def no_peaks(log, length):
+        return visitors._visitor_peaks(log.limit(0), length)
+
+    monkeypatch.setattr(visitors, "MAX_ROWS_PER_ADDRESS", 100)
+    monkeypatch.setattr(visitors, "_gateway_peaks", no_peaks)
+    peaks = visitors.peak_rates(table(spark, "request_log", burst[1]))
+    assert [address for address, *_ in rows(peaks)] == ["10.0.0.1", "visitor"]
